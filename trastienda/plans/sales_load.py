@@ -1,6 +1,5 @@
 """Loading till records into the fact table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -18,8 +17,7 @@ from trastienda.plans.sales_transform import (
 )
 from trastienda.scratch import staging
 from trastienda.session import run_together
-from trastienda.sources.csv_files import corrupt_lines, read_pos_csv, sound_lines
-from trastienda.sources.landing import ARRIVAL_ORDER
+from trastienda.sources.ingest import as_feed, scan_folder
 from trastienda.sources.systems import POS
 from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES
 from trastienda.warehouse.calendar import cover_sales
@@ -48,26 +46,18 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = No
     with next_increment(warehouse, POS, feed, mark) as increment:
         if not increment.count:
             return LoadReport(0, 0, 0, 0, increment.next_mark)
-        report = _load_batch(warehouse, increment.rows, ["seq"], feed.columns)
+        report = _load_batch(warehouse, increment.rows)
     return replace(report, watermark=increment.next_mark)
 
 
 def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
-    """`load_sales_files` for a landing folder of CSV files."""
-    return load_sales_files(warehouse, read_pos_csv(warehouse.spark, landing))
+    """`load_all_sales` for a landing folder of CSV files. Corrupt lines go to the error table."""
+    return load_all_sales(warehouse, as_feed(scan_folder(warehouse, POS, landing), POS))
 
 
-def load_sales_files(warehouse: Warehouse, parsed: DataFrame) -> LoadReport:
-    """Load parsed CSV lines whatever their time, as a first load does, and save the watermark.
-
-    Corrupt lines go to the error table and are not counted in the report.
-    """
-    with staging(warehouse.spark) as stage:
-        lines = stage(parsed)
-        quarantine(warehouse, POS, corrupt_lines(lines))
-        records = sound_lines(lines)
-        # A large file's line numbers depend on how it is split, so they identify no error.
-        report = _load_batch(warehouse, records, ARRIVAL_ORDER, records.drop("linea").columns)
+def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:
+    """Load a whole feed whatever its times, as a first load does, and save the watermark."""
+    report = _load_batch(warehouse, feed)
     save_mark(warehouse, POS, report.watermark, report.extracted)
     return report
 
@@ -92,17 +82,15 @@ def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     warehouse.upsert(SALES, sales, CORRECTABLE)
 
 
-def _load_batch(
-    warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str], raw_columns: Sequence[str]
-) -> LoadReport:
+def _load_batch(warehouse: Warehouse, raw: DataFrame) -> LoadReport:
     with staging(warehouse.spark) as stage:
         checked = stage(check_against(warehouse, raw))
-        facts = conform_sales(first_arrivals(checked, arrival), warehouse.read(CUSTOMERS))
+        facts = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
         sales, counts, _ = run_together(
             warehouse.spark,
             partial(stage, facts),
             summarize(checked, None).first,
-            partial(quarantine, warehouse, POS, rejected(checked, raw_columns)),
+            partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
         )
         upsert_sales(warehouse, sales)
     return LoadReport(*counts)

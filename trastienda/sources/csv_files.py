@@ -2,57 +2,57 @@
 
 A line is sound only if all of it has the declared shape. Spark's CSV reader is too forgiving for
 that: it takes `1e3` for a price, skips lines of spaces and mends broken quotes. Any other line
-keeps its text in `linea_corrupta` and has null fields.
+has null fields and an `error`, and keeps its `texto`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import iso_date
-from trastienda.sources.landing import ARRIVAL_ORDER, read_lines
+from trastienda.sources.landing import ARRIVAL_ORDER, read_lines, split_lines
 from trastienda.tables.declaration import MONEY, Field, Table
 from trastienda.tables.feeds import CRM_RECORD, POS_RECORD
 
 CORRUPT_LINE = "linea corrupta"
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-_NUMBER_SHAPES = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, MONEY: r"^[+-]?[0-9]+(\.[0-9]+)?\z"}
+_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_NUMBER_SHAPES = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, MONEY: _AMOUNT}
 
 # Possessive quantifiers keep the match linear, and off the stack, on very long fields.
 _QUOTABLE_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def read_pos_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_pos_lines` over a landing folder."""
-    return parse_pos_lines(read_lines(spark, folder))
+    """`parse_pos_files` for a landing folder, whose files may have any size."""
+    return _parse(read_lines(spark, folder), POS_RECORD, _plain_fields())
 
 
 def read_crm_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_crm_lines` over a landing folder."""
-    return parse_crm_lines(read_lines(spark, folder))
+    """`parse_crm_files` for a landing folder, whose files may have any size."""
+    return _parse(read_lines(spark, folder), CRM_RECORD, _quotable_fields())
 
 
-def parse_pos_lines(lines: DataFrame) -> DataFrame:
+def parse_pos_files(files: DataFrame) -> DataFrame:
     """Till records from unquoted lines. Prices go to the nearest cent, halves away from zero."""
-    return _parse(lines, POS_RECORD, F.split("texto", ","))
+    return _parse(split_lines(files), POS_RECORD, _plain_fields())
 
 
-def parse_crm_lines(lines: DataFrame) -> DataFrame:
+def parse_crm_files(files: DataFrame) -> DataFrame:
     """Customer versions from lines whose fields are quoted where they hold commas or quotes."""
-    terminated = F.concat("texto", F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_QUOTABLE_FIELD}),"))
-    well_quoted = terminated.rlike(rf"^(?:{_QUOTABLE_FIELD},)++\z")
-    return _parse(lines, CRM_RECORD, F.when(well_quoted, F.transform(fields, _unquoted)))
+    return _parse(split_lines(files), CRM_RECORD, _quotable_fields())
 
 
-def sound_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("linea_corrupta").isNull()).drop("linea_corrupta")
+def _plain_fields() -> Column:
+    return F.split("texto", ",")
 
 
-def corrupt_lines(parsed: DataFrame) -> DataFrame:
-    """The corrupt lines, ready for quarantine."""
-    corrupt = parsed.where(F.col("linea_corrupta").isNotNull())
-    return corrupt.select("id_archivo", "linea_corrupta", F.lit(CORRUPT_LINE).alias("error"))
+def _quotable_fields() -> Column:
+    """A line's fields without their quoting, or null if that is broken."""
+    terminated = F.concat("texto", F.lit(","))
+    fields = F.regexp_extract_all(terminated, F.lit(f"({_QUOTABLE_FIELD}),"))
+    well_quoted = terminated.rlike(rf"^(?:{_QUOTABLE_FIELD},)++\z")
+    return F.when(well_quoted, F.transform(fields, _unquoted))
 
 
 def _parse(lines: DataFrame, record: Table, fields: Column) -> DataFrame:
@@ -68,7 +68,8 @@ def _parse(lines: DataFrame, record: Table, fields: Column) -> DataFrame:
     return judged.select(
         *ARRIVAL_ORDER,
         *(F.when(F.col("sound"), F.col(name)).alias(name) for name in record.columns),
-        F.when(~F.col("sound"), F.col("texto")).alias("linea_corrupta"),
+        F.when(~F.col("sound"), CORRUPT_LINE).alias("error"),
+        F.when(~F.col("sound"), F.col("texto")).alias("texto"),
     )
 
 

@@ -77,11 +77,6 @@ def with_json_fields(rows: DataFrame, column: str, record: Table) -> DataFrame:
     return parsed.select(*rows.columns, *fields)
 
 
-def unreadable(parsed: DataFrame) -> DataFrame:
-    """The files and lines that gave no record, ready for quarantine."""
-    return parsed.where(F.col("error").isNotNull()).select("id_archivo", "texto", "error")
-
-
 def _web_events(texts: DataFrame) -> DataFrame:
     error = F.when(F.col("record").isNull(), UNREADABLE)
     return _records(texts.where(F.col("texto").rlike(r"\S")), WEB_FEED.fields, error)

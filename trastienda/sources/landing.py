@@ -2,7 +2,7 @@
 
 The parsers take either *files* (`id_archivo`, `contenido`) or *lines* (`id_archivo`, `linea`,
 `texto`). `id_archivo` identifies a file and sorts in arrival order: a number in a table of files,
-and the modification time and path in a folder. `linea` is 1 for a file's first line and grows.
+and the modification time and path in a folder. `linea` numbers a file's lines from 1.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,18 +40,21 @@ def read_files(spark: SparkSession, folder: str, names: str = "") -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, names: str = "") -> DataFrame:
     """The lines of the files in a folder. A large file is read, and numbered, in many pieces.
 
-    A piece numbers its lines from its byte offset on, which keeps them in order without knowing
-    how many lines came before.
+    A first pass counts each piece's lines, which tells the next piece where its numbers begin.
     """
     lines = _read_text(spark, folder, names, lineSep="\n").select(
         _file_id(),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("position"),
         F.regexp_replace("value", r"\r\z", "").alias("texto"),
     )
-    piece = Window.partitionBy("id_archivo", "offset").orderBy("read_order")
-    number = F.col("offset") + F.row_number().over(piece)
-    return lines.select("id_archivo", number.alias("linea"), "texto")
+    pieces = lines.groupBy("id_archivo", "piece").agg(
+        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    )
+    last_number = F.sum("lines").over(Window.partitionBy("id_archivo").orderBy("piece"))
+    shifts = pieces.withColumn("shift", last_number - F.col("last_position"))
+    number = (F.col("position") + F.col("shift")).alias("linea")
+    return lines.join(shifts, ["id_archivo", "piece"]).select("id_archivo", number, "texto")
 
 
 def _read_text(spark: SparkSession, folder: str, names: str, **options) -> DataFrame:

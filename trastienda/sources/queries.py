@@ -1,41 +1,36 @@
-"""Reading the landed files of a data folder.
-
-These only read. `trastienda.plans.ingest` also quarantines what the parsers cannot read.
-"""
+"""Reading the landed files of a data folder. Unreadable ones are quarantined in a working copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.sources.audit import audit_files
-from trastienda.sources.csv_files import parse_crm_lines, parse_pos_lines
+from trastienda.sources.ingest import scan_table
 from trastienda.sources.inventory import confirmed_entries
-from trastienda.sources.json_files import parse_inventory_files, parse_web_files
-from trastienda.sources.landing import files_of, split_lines
 from trastienda.sources.parquet import read_table
 from trastienda.sources.systems import CRM, POS, STOCK, WEB, Source
 from trastienda.tables.feeds import LANDED_FILES, STOCK_ENTRY
+from trastienda.warehouse.setup import working_copy
 
 
 def scan_pos_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the landed till files as typed records, with corrupt lines kept apart."""
-    return parse_pos_lines(split_lines(_files(spark, folder, POS))).drop("linea")
+    return _scan_csv(spark, folder, POS)
 
 
 def scan_crm_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the landed CRM files as typed records, with corrupt lines kept apart."""
-    return parse_crm_lines(split_lines(_files(spark, folder, CRM))).drop("linea")
+    return _scan_csv(spark, folder, CRM)
 
 
 def scan_web_json(spark: SparkSession, folder: str) -> DataFrame:
     """The events in the landed web logs, and a flagged row for each corrupt line or file."""
-    events = parse_web_files(_files(spark, folder, WEB))
     flags = {"num_items": F.array_size("items"), "corrupto": F.col("error").isNotNull()}
-    return events.withColumns(flags).drop("items", "error", "texto")
+    return _scan(spark, folder, WEB).withColumns(flags).drop("items", "error", "texto")
 
 
 def scan_inventory_json(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the successful responses among the landed inventory files."""
-    entries = confirmed_entries(parse_inventory_files(_files(spark, folder, STOCK)))
+    entries = confirmed_entries(_scan(spark, folder, STOCK))
     return entries.select("id_archivo", "posicion", "ts", *STOCK_ENTRY.columns)
 
 
@@ -44,5 +39,10 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_files(read_table(spark, folder, LANDED_FILES))
 
 
-def _files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    return files_of(read_table(spark, folder, LANDED_FILES), source)
+def _scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    return scan_table(working_copy(spark, folder), source, read_table(spark, folder, LANDED_FILES))
+
+
+def _scan_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    lines = _scan(spark, folder, source)
+    return lines.drop("linea", "error").withColumnRenamed("texto", "linea_corrupta")
