@@ -42,12 +42,12 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 def surplus_copies(rows: DataFrame, present: DataFrame) -> DataFrame:
     """The copies of each row beyond those in `present`. The columns must not hold nulls.
 
-    This equals `rows.exceptAll(present)`, except that only the relevant part of `present` is
-    grouped and that the copies of a much-repeated row are spread over many tasks.
+    This equals `rows.exceptAll(present)`, except that the copies of a much-repeated row are made
+    by many tasks.
     """
     columns = rows.columns
     wanted = rows.groupBy(columns).agg(F.count("*").alias("_wanted"))
-    found = present.join(rows, columns, "semi").groupBy(columns).agg(F.count("*").alias("_found"))
+    found = present.groupBy(columns).agg(F.count("*").alias("_found"))
     missing = F.col("_wanted") - F.zeroifnull("_found")
     return repeat_rows(wanted.join(found, columns, "left"), missing, "_copy").select(columns)
 

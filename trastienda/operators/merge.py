@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import time_literal
 from trastienda.tables.declaration import Field, Generated, Table
 
 INSERT = "insert"
@@ -21,14 +20,14 @@ def apply_defaults(rows: DataFrame, table: Table, load_time: datetime | None = N
     """
     present = set(rows.columns)
 
-    def value(field: Field) -> Column:
+    def value(field: Field) -> str:
         if field.name in present:
-            return F.col(field.name)
-        if field.default is Generated.LOAD_TIME:
-            return time_literal(load_time)
-        return F.lit(None if field.default is Generated.SERIAL else field.default)
+            return field.name
+        if field.default is Generated.LOAD_TIME and load_time:
+            return f"'{load_time.isoformat()}'"
+        return str(field.default) if isinstance(field.default, bool | int) else "NULL"
 
-    return rows.select(*(value(field).cast(field.type).alias(field.name) for field in table.fields))
+    return rows.selectExpr(*(f"CAST({value(f)} AS {f.type}) AS {f.name}" for f in table.fields))
 
 
 def upsert_changes(
@@ -39,13 +38,11 @@ def upsert_changes(
     Both sides have the same columns and one row per key. `operacion` tells inserts, updates and
     unchanged rows apart, and `antes` is the stored row, null for an insert.
     """
-    before = F.col("antes")
     paired = rows.join(stored.select(*key, F.struct("*").alias("antes")), list(key), "left")
-    same = F.struct(*update) == F.struct(*(before[name].alias(name) for name in update))
-    kept = {
-        name: F.when(before.isNull(), F.col(name)).otherwise(before[name])
+    same = " AND ".join(f"{name} <=> antes.{name}" for name in update) or "true"
+    operation = f"if(antes IS NULL, '{INSERT}', if({same}, '{UNCHANGED}', '{UPDATE}'))"
+    after = [
+        name if name in (*key, *update) else f"if(antes IS NULL, {name}, antes.{name}) AS {name}"
         for name in rows.columns
-        if name not in (*key, *update)
-    }
-    operation = F.when(before.isNull(), INSERT).when(same, UNCHANGED).otherwise(UPDATE)
-    return paired.withColumns({**kept, "operacion": operation})
+    ]
+    return paired.selectExpr(*after, f"{operation} AS operacion", "antes")

@@ -1,32 +1,32 @@
 """Row numbers and running totals over a whole table, without sorting it in a single task.
 
 The rows are cut into ordered ranges and checkpointed, so that a retried task sees the same cut.
-Each range counts on its own and adds the totals of the ranges before it.
+Only the ranges' totals are collected. Each range then counts on from the total of those before it.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from trastienda.functions import ColumnOrName
 from trastienda.scratch import checkpoint
 
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_POSITION_BITS = 33
+
 
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[ColumnOrName] = (), after: Column | int = 0
 ) -> DataFrame:
     """Add consecutive numbers from `after + 1` on, in `order` or else as the rows lie."""
     placed = _place(rows, order)
-    ranges = placed.groupBy("_range").agg(
-        F.count("*").alias("_rows"), F.min("_position").alias("_first")
-    )
-    shifts = ranges.select("_range", (_before_range("_rows") - F.col("_first")).alias("_shift"))
-    return (
-        placed.join(F.broadcast(shifts), "_range")
-        .withColumn(name, F.col("_position") + F.col("_shift") + 1 + after)
-        .drop("_range", "_position", "_shift")
-    )
+    earlier, _ = _range_totals(placed, {name: F.lit(1)})[name]
+    numbered = placed.withColumn(name, earlier + F.col("_position") + 1 + after)
+    return numbered.drop("_range", "_position")
 
 
 def running_totals(
@@ -34,27 +34,15 @@ def running_totals(
 ) -> DataFrame:
     """Add a column per entry of `totals`: the sum of its value over this and all earlier rows.
 
-    Each comes with a column `NAME_total`, the sum over all rows.
+    Each comes with a column `NAME_total`, the sum over all rows. The values must not be null.
     """
     placed = _place(rows, order)
-    offsets = {name: f"_before_{name}" for name in totals}
-    ranges = placed.groupBy("_range").agg(*(F.sum(totals[name]).alias(name) for name in totals))
-    before = ranges.select(
-        "_range",
-        *(_before_range(name).alias(offsets[name]) for name in totals),
-        *(F.sum(name).over(Window.partitionBy()).alias(f"{name}_total") for name in totals),
-    )
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy("_position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {name: F.col(offsets[name]) + F.sum(totals[name]).over(so_far) for name in totals}
-    return (
-        placed.join(F.broadcast(before), "_range")
-        .withColumns(sums)
-        .drop("_range", "_position", *offsets.values())
-    )
+    so_far = Window.partitionBy("_range").orderBy("_position")
+    added = {}
+    for name, (earlier, overall) in _range_totals(placed, totals).items():
+        added[name] = earlier + F.sum(totals[name]).over(so_far)
+        added[f"{name}_total"] = overall
+    return placed.withColumns(added).drop("_range", "_position")
 
 
 def order_report(
@@ -66,14 +54,28 @@ def order_report(
 
 
 def _place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Fix each row's `_range` and its `_position`, which is consecutive within a range."""
+    """Fix each row's `_range` and its `_position` in it, both from 0."""
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return checkpoint(rows.withColumns(place))
+    position = F.monotonically_increasing_id() % 2**_POSITION_BITS
+    return checkpoint(rows.withColumns({"_range": F.spark_partition_id(), "_position": position}))
+
+
+def _range_totals(
+    placed: DataFrame, values: Mapping[str, ColumnOrName]
+) -> dict[str, tuple[Column, Column]]:
+    """For each value, its sum over the ranges before a row's own and its sum over all ranges."""
+    ranges = placed.groupBy("_range").agg(*(F.sum(values[name]).alias(name) for name in values))
+    by_range = {row["_range"]: row for row in ranges.collect()}
+    places = range(max(by_range, default=0) + 1)
+    totals = {}
+    for name in values:
+        own = [by_range[place][name] if place in by_range else 0 for place in places]
+        earlier = _numbers(list(accumulate(own, initial=0)), ranges.schema[name].dataType)
+        totals[name] = earlier[F.col("_range")], earlier[len(own)]
+    return totals
 
 
-def _before_range(total: str) -> Column:
-    """The sum over earlier ranges. This window, and the broadcast of it, hold one row per range."""
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(total).over(earlier))
+def _numbers(numbers: Sequence[int | Decimal], kind: DataType) -> Column:
+    """A constant array, sent as one text rather than as an expression per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(ArrayType(kind))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trastienda.functions.records import Rule, first_failure
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import lookup
-from trastienda.operators.merge import UPDATE
 from trastienda.operators.routing import accepted, rejected
 from trastienda.quality.constraints import not_allowed, too_long
 from trastienda.scratch import checkpoint, staging
@@ -99,7 +98,7 @@ def restate_unclassified_sales(warehouse: Warehouse, versions: DataFrame) -> Dat
         .withColumnRenamed("segmento_cliente", "segmento_anterior")
     )
     restated = checkpoint(lookup(unclassified, segments, ["id_cliente"], "inner"))
-    warehouse.apply(SALES, restated.withColumn("operacion", F.lit(UPDATE)))
+    warehouse.update(SALES, restated)
     return restated
 
 

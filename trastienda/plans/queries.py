@@ -121,9 +121,9 @@ def refresh_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
         sales, _ = run_together(
             spark, lambda: stage(facts), lambda: sales_changes.rebuild_daily_summary(warehouse)
         )
-        changes = stage(warehouse.compare(SALES, sales, CORRECTABLE).drop("antes"))
-        warehouse.apply(SALES, changes)
-        return sales_changes.refresh_daily_summary(warehouse, changes)
+        with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
+            warehouse.apply(SALES, changes)
+            return sales_changes.refresh_daily_summary(warehouse, changes)
 
 
 def recover_late_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,21 +49,21 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
         deliveries = stage(delivery_marks(feed, saved_mark(warehouse, POS)))
         marked = feed.join(deliveries.select("lote", "watermark"), "lote")
         extracted = marked.where(is_pending(POS.time(), F.col("watermark")))
-        checked = stage(check_against(warehouse, extracted))
+        checked = check_against(warehouse, extracted)
         standing, _ = run_together(
             spark,
             partial(stage, standing_per_delivery(checked, warehouse.read(CUSTOMERS))),
             partial(quarantine, warehouse, POS, rejected(checked, feed.columns)),
         )
         sales = stage(fold_deliveries(standing))
-        changes = stage(warehouse.compare(SALES, sales, CORRECTABLE).drop("antes"))
-        inserted = sales.join(changes.where(F.col("operacion") == INSERT), "id_venta", "semi")
-        log, _ = run_together(
-            spark,
-            partial(stage, _run_log(deliveries, checked, standing, inserted)),
-            partial(add_missing_parents, warehouse, sales),
-        )
-        warehouse.apply(SALES, changes)
+        with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
+            inserted = sales.join(changes.where(F.col("operacion") != INSERT), "id_venta", "anti")
+            log, _ = run_together(
+                spark,
+                partial(stage, _run_log(deliveries, checked, standing, inserted)),
+                partial(add_missing_parents, warehouse, sales),
+            )
+            warehouse.apply(SALES, changes)
         warehouse.insert_new(RUN_LOG, log)
         if last_advance := log.orderBy(F.desc("nuevo_watermark"), "lote").first():
             save_mark(warehouse, POS, last_advance.nuevo_watermark, last_advance.extraidos)

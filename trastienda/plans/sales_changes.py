@@ -62,8 +62,7 @@ def upsert_and_publish(warehouse: Warehouse, sales: DataFrame, batch_id: int) ->
         "total_antes": F.col("antes.total_venta"),
         "segmento_antes": F.col("antes.segmento_cliente"),
     }
-    with staging(warehouse.spark) as stage:
-        changes = stage(warehouse.compare(SALES, sales, CORRECTABLE))
+    with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
         unpublished = changes.join(published_changes(warehouse, batch_id), "id_venta", "anti")
         warehouse.append(CHANGE_FEED, unpublished.withColumns(before))
         add_missing_parents(warehouse, sales)

@@ -1,6 +1,6 @@
 """Loading till records into the fact table."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 
 from trastienda.operators.routing import rejected
 from trastienda.plans.customers import stub_customers
-from trastienda.plans.sales_transform import (
-    CORRECTABLE,
-    check_sales,
-    conform_sales,
-    first_arrivals,
-    summarize,
-)
+from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
 from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.sources.ingest import as_feed, scan_folder
@@ -23,7 +17,7 @@ from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES
 from trastienda.warehouse.calendar import cover_sales
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.store import Warehouse
-from trastienda.warehouse.watermarks import next_increment, save_mark
+from trastienda.warehouse.watermarks import Increment, increment_after, next_increment, save_mark
 
 
 @dataclass(frozen=True)
@@ -44,10 +38,7 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = No
     corrects the stored sale. A run that stopped is finished by running it again.
     """
     with next_increment(warehouse, POS, feed, mark) as increment:
-        if not increment.count:
-            return LoadReport(0, 0, 0, 0, increment.next_mark)
-        report = _load_batch(warehouse, increment.rows)
-    return replace(report, watermark=increment.next_mark)
+        return _load_increment(warehouse, increment)
 
 
 def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
@@ -57,8 +48,9 @@ def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
 
 def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:
     """Load a whole feed whatever its times, as a first load does, and save the watermark."""
-    report = _load_batch(warehouse, feed)
-    save_mark(warehouse, POS, report.watermark, report.extracted)
+    everything = increment_after(feed, POS, None)
+    report = _load_increment(warehouse, everything)
+    save_mark(warehouse, POS, everything.next_mark, everything.count)
     return report
 
 
@@ -76,21 +68,25 @@ def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
     )
 
 
-def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Insert new fact rows and apply the others as corrections. `sales` should be staged."""
-    add_missing_parents(warehouse, sales)
-    warehouse.upsert(SALES, sales, CORRECTABLE)
-
-
-def _load_batch(warehouse: Warehouse, raw: DataFrame) -> LoadReport:
+def store_batch(warehouse: Warehouse, sales: DataFrame, invalid: DataFrame) -> tuple[int, int]:
+    """Quarantine the `invalid` records, then upsert the fact rows. Returns the number of each."""
     with staging(warehouse.spark) as stage:
-        checked = stage(check_against(warehouse, raw))
-        facts = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
-        sales, counts, _ = run_together(
-            warehouse.spark,
-            partial(stage, facts),
-            summarize(checked, None).first,
-            partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
+        staged, rejections = run_together(
+            warehouse.spark, partial(stage, sales), partial(quarantine, warehouse, POS, invalid)
+        )
+        loaded, _ = run_together(
+            warehouse.spark, staged.count, partial(add_missing_parents, warehouse, staged)
         )
-        upsert_sales(warehouse, sales)
-    return LoadReport(*counts)
+        warehouse.upsert(SALES, staged, CORRECTABLE)
+    return loaded, rejections
+
+
+def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
+    loaded = rejections = 0
+    if increment.count:
+        checked = check_against(warehouse, increment.rows)
+        sales = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
+        invalid = rejected(checked, increment.rows.columns)
+        loaded, rejections = store_batch(warehouse, sales, invalid)
+    duplicates = increment.count - loaded - rejections
+    return LoadReport(increment.count, loaded, rejections, duplicates, increment.next_mark)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import time_literal
-from trastienda.operators.merge import UPDATE
 from trastienda.operators.routing import accepted
 from trastienda.plans.sales_load import add_missing_parents, check_against
 from trastienda.plans.sales_transform import conform_sales, first_arrivals
@@ -52,8 +51,7 @@ def reprocess_quarantine(warehouse: Warehouse) -> DataFrame:
     records = with_json_fields(warehouse.read(ERRORS).where(waiting), "registro_json", POS_RECORD)
     checked = checkpoint(check_against(warehouse, records))
     inserted = _insert_missing(warehouse, first_arrivals(checked, ["id_error"]), keep="id_error")
-    handled = {"procesado": F.lit(True), "operacion": F.lit(UPDATE)}
-    warehouse.apply(ERRORS, accepted(checked).withColumns(handled))
+    warehouse.update(ERRORS, accepted(checked).withColumn("procesado", F.lit(True)))
 
     valid = F.col("error").isNull()
     loaded = inserted.select("id_error", F.lit("cargada").alias("resultado"))

@@ -88,7 +88,7 @@ def stock_movements(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     A negative `diferencia` is a loss and a positive one a delivery. Units sold between two
     snapshots are the difference of a running total, which needs no join on a range of days.
     """
-    store = F.regexp_extract("ubicacion", _STORE_LOCATION, 1).try_cast("bigint")
+    store = F.get(F.regexp_extract_all("ubicacion", F.lit(_STORE_LOCATION)), 0).cast("bigint")
     counted = snapshots.withColumn("id_tienda", store).dropna(subset=["id_tienda"])
     period = [snapshots.agg(end("fecha_snapshot")).scalar() for end in (F.min, F.max)]
     sold = (

@@ -10,16 +10,14 @@ from trastienda.functions.money import ratio
 from trastienda.functions.records import record_json
 from trastienda.functions.times import day_of, floor_time
 from trastienda.operators.routing import rejected
-from trastienda.plans.sales_load import check_against, upsert_sales
+from trastienda.plans.sales_load import check_against, store_batch
 from trastienda.plans.sales_transform import first_arrivals, fold_deliveries, standing_per_delivery
 from trastienda.scratch import staging
 from trastienda.session import run_together
-from trastienda.sources.systems import POS
 from trastienda.streaming.runner import read_arrivals, start
 from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByPeriod, Field, Table
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import CUSTOMERS
-from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.store import Warehouse
 
 # A store's day is flagged from this many rows on, if more than this share of them is invalid.
@@ -111,13 +109,7 @@ def follow_rejections(
 def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
     checked = check_against(warehouse, raw)
     folded = fold_deliveries(standing_per_delivery(checked, warehouse.read(CUSTOMERS)))
-    with staging(warehouse.spark) as stage:
-        sales, _ = run_together(
-            warehouse.spark,
-            partial(stage, folded),
-            partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
-        )
-        upsert_sales(warehouse, sales)
+    store_batch(warehouse, folded, rejected(checked, raw.columns))
 
 
 def _count_sales(warehouse: Warehouse, raw: DataFrame, number: int) -> None:

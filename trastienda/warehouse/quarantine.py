@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.records import record_json
 from trastienda.operators.dedup import surplus_copies
+from trastienda.scratch import staging
 from trastienda.sources.systems import Source
 from trastienda.tables.star import ERRORS
 from trastienda.warehouse.store import Warehouse
@@ -22,13 +23,23 @@ def error_records(rejected: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, source: Source, rejected: DataFrame) -> None:
-    """Store one error per rejected row.
+def quarantine(warehouse: Warehouse, source: Source, rejected: DataFrame) -> int:
+    """Store one error per rejected row, and return the number of those rows.
 
     Copies that the table already holds are not stored again. Two identical rejected rows are thus
     two errors, while a replayed batch adds none.
     """
-    with warehouse.lock(ERRORS):
-        stored = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
-        new = surplus_copies(error_records(rejected), stored)
-        warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))
+    with staging(warehouse.spark) as stage:
+        records = stage(error_records(rejected))
+        count = records.count()
+        if count:
+            with warehouse.lock(ERRORS):
+                _add_missing(warehouse, source, records)
+    return count
+
+
+def _add_missing(warehouse: Warehouse, source: Source, records: DataFrame) -> None:
+    stored = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
+    replayed = stored.join(records, records.columns, "semi")
+    new = records if replayed.isEmpty() else surplus_copies(records, replayed)
+    warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions import sql_text
 from trastienda.scratch import new_folder
 from trastienda.session import run_together
 from trastienda.sources.parquet import read_table
@@ -48,7 +49,7 @@ def register(warehouse: Warehouse) -> None:
     if warehouse.name is None:
         raise ValueError("Only a warehouse with a name can be registered")
     spark = warehouse.spark
-    location = _quoted(warehouse.location)
+    location = sql_text(warehouse.location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.name}` LOCATION {location}")
     run_together(spark, *(partial(_register_table, warehouse, table) for table in STAR_SCHEMA))
     for view in VIEWS:
@@ -91,7 +92,7 @@ def _register_table(warehouse: Warehouse, table: Table) -> None:
     if not warehouse.has(table):
         warehouse.append(table, warehouse.read(table))
     columns = {
-        field.name: field.type + (f" COMMENT {_quoted(field.comment)}" if field.comment else "")
+        field.name: field.type + (f" COMMENT {sql_text(field.comment)}" if field.comment else "")
         for field in table.fields
     }
     partitioned_by = ""
@@ -102,10 +103,6 @@ def _register_table(warehouse: Warehouse, table: Table) -> None:
         f"CREATE TABLE IF NOT EXISTS `{warehouse.name}`.{table.name}"
         f" ({', '.join(f'{name} {definition}' for name, definition in columns.items())})"
         f" USING parquet {partitioned_by}"
-        f" COMMENT {_quoted(table.comment)} LOCATION {_quoted(warehouse.path(table))}"
+        f" COMMENT {sql_text(table.comment)} LOCATION {sql_text(warehouse.path(table))}"
     )
     warehouse.refresh_catalog(table)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,18 +2,19 @@
 
 import secrets
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions import ColumnOrName
+from trastienda.functions import ColumnOrName, sql_text
 from trastienda.functions.times import day_of, month_of, time_literal
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import broadcast_if_few
-from trastienda.operators.merge import INSERT, UNCHANGED, UPDATE, apply_defaults, upsert_changes
+from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_changes
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import exists, staging
 from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, Table
@@ -93,7 +94,7 @@ class Warehouse:
         return None
 
     def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """A table's rows; none if it was never written. `since` skips a dated table's older days."""
+        """A table's rows, or none before its first write. `since` skips older days."""
         rows = self._scan(table)
         if since:
             period, period_start = PERIODS[self.period]
@@ -102,12 +103,12 @@ class Warehouse:
             rows = rows.where((F.col(period) >= period_start(first)) & (day >= first))
         return rows.selectExpr(*table.columns)
 
-    def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows that a dated table has on some days. Other partitions are not opened."""
-        days = set(days)
         periods = days if self.period == "day" else {day.replace(day=1) for day in days}
-        wanted = _among(PERIODS[self.period][0], periods) & _among(table.partitioning.column, days)
-        return self._scan(table).where(wanted).selectExpr(*table.columns)
+        nearby = self._scan(table).where(_among(self.partition(table).name, "date", periods))
+        on_days = nearby.where(_among(table.partitioning.column, "date", days))
+        return on_days.selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
         """Add rows. Absent columns take their defaults, and serial ids follow `order`."""
@@ -118,10 +119,14 @@ class Warehouse:
 
     def insert_new(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows whose key is new. Stored rows win, then the first row in `order`."""
+        unknown = rows.join(self.read(table), table.match_key, "anti")
+        new = first_per_key(unknown, table.match_key, order or rows.columns)
+        if table.partitioning or not self.has(table):
+            self.append(table, new, order)
+            return
+        # Without partitions, appending no rows would still add a file.
         with staging(self.spark) as stage:
-            unknown = rows.join(self.read(table), table.match_key, "anti")
-            new = stage(first_per_key(unknown, table.match_key, order or rows.columns))
-            if not new.isEmpty():
+            if not (new := stage(new)).isEmpty():
                 self.append(table, new, order)
 
     def upsert(
@@ -129,44 +134,46 @@ class Warehouse:
     ) -> None:
         """Insert new keys and change the `update` columns of stored ones; by default all given.
 
-        `rows` has one row per key and is read more than once, so stage it if it is costly.
-        `stamp` names a column that takes the load time whenever a row changes. Repeating an
-        upsert, whether it finished or not, ends in the same table.
+        `rows` must be staged and have one row per key. `stamp` names a column that takes the load
+        time whenever a row changes. Repeating an upsert, finished or not, ends in the same table.
         """
         if not self.has(table):
             self.append(table, rows)
             return
-        changes = self.compare(table, rows, update).where(F.col("operacion") != UNCHANGED)
-        if stamp:
-            changes = changes.withColumn(stamp, time_literal(self.clock()))
-        with staging(self.spark) as stage:
-            self.apply(table, stage(changes.drop("antes")))
-
-    def compare(self, table: Table, rows: DataFrame, update: Sequence[str] = ()) -> DataFrame:
-        """The first half of `upsert`: what it would do, as told by `upsert_changes`."""
+        with self.compare(table, rows, update) as changes:
+            stamps = {stamp: time_literal(self.clock())} if stamp else {}
+            self.apply(table, changes.withColumns(stamps))
+
+    @contextmanager
+    def compare(
+        self, table: Table, rows: DataFrame, update: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """The first half of `upsert`: its `upsert_changes`, which stay the same in the block."""
         key = table.match_key
         update = update or [c for c in rows.columns if c in table.columns and c not in key]
         incoming = apply_defaults(rows, table, self.clock())
-        return upsert_changes(incoming, self.stored_versions(table, rows), key, update)
+        with staging(self.spark) as stage:
+            yield upsert_changes(incoming, stage(self.stored_versions(table, rows)), key, update)
 
     def apply(self, table: Table, changes: DataFrame) -> None:
-        """The second half of `upsert`: write whole, staged rows as their `operacion` says."""
-        partition = self.partition(table)
-        if partition is None:
-            raise ValueError(f"{table.name} has no partitions to swap, so it only takes inserts")
+        """The second half of `upsert`: write whole rows as their `operacion` says."""
+        partition = self._swappable(table)
         operation = F.col("operacion")
         tally = changes.groupBy(operation, partition.value.alias("folder")).count().collect()
         updates = {row.folder: row["count"] for row in tally if row.operacion == UPDATE}
         if updates:
             updated = changes.where(operation == UPDATE)
             keys = broadcast_if_few(updated.select(table.match_key), sum(updates.values()))
-            folder = F.col(partition.name)
-            touched = folder.isin(list(updates)) | (folder.isNull() & F.lit(None in updates))
-            kept = self._scan(table).where(touched).join(keys, table.match_key, "anti")
+            touched = self._scan(table).where(_among(partition.name, partition.type, updates))
+            kept = touched.join(keys, table.match_key, "anti")
             self._write(table, self._gathered(table, updated).unionByName(kept), "overwrite")
         if any(row.operacion == INSERT for row in tally):
             given = [name for name in table.columns if name != table.serial]
-            self.append(table, changes.where(operation == INSERT).select(given))
+            self.append(table, changes.where(operation == INSERT).selectExpr(*given))
+
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Put changed, staged copies of whole stored rows in their place."""
+        self.apply(table, rows.withColumn("operacion", F.lit(UPDATE)))
 
     def stored_versions(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`, found without shuffling the table.
@@ -194,9 +201,7 @@ class Warehouse:
         `clustered` gives each file its own range of the table's sort order, at the price of a
         sampling pass. The key closes that order, so even a hot value is split between files.
         """
-        partition = self.partition(table)
-        if partition is None:
-            raise ValueError(f"{table.name} has no partitions to swap, so it only takes inserts")
+        partition = self._swappable(table)
         if clustered:
             order = (partition.name, *table.sort_by, *table.key)
             placed = self._completed(table, rows).repartitionByRange(*order)
@@ -212,6 +217,11 @@ class Warehouse:
                 catalog.recoverPartitions(registered)
             catalog.refreshTable(registered)
 
+    def _swappable(self, table: Table) -> Partition:
+        if partition := self.partition(table):
+            return partition
+        raise ValueError(f"{table.name} has no partitions to swap, so it only takes inserts")
+
     def _stored_period(self) -> str | None:
         for period, (column, _) in PERIODS.items():
             if exists(self.spark, f"{self.location}/*/{column}=*"):
@@ -252,6 +262,9 @@ class Warehouse:
         self.refresh_catalog(table)
 
 
-def _among(time: str, days: set[date]) -> Column:
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"date({time}) IN ({listed})") if days else F.lit(False)
+def _among(column: str, kind: str, values: Collection[object]) -> Column:
+    """Whether a column, cast to `kind`, has one of the values, of which one may be None."""
+    listed = ", ".join(f"CAST({sql_text(str(v))} AS {kind})" for v in values if v is not None)
+    tests = [f"CAST({column} AS {kind}) IN ({listed})"] if listed else []
+    tests += [f"{column} IS NULL"] if None in values else []
+    return F.expr(" OR ".join(tests) or "false")

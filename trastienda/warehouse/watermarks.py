@@ -55,6 +55,11 @@ def progress(extracted: DataFrame, source: Source, mark: datetime | None) -> Dat
     return extracted.agg(F.count("*").alias("extraidos"), latest.alias("nuevo_watermark"))
 
 
+def increment_after(feed: DataFrame, source: Source, mark: datetime | None) -> Increment:
+    rows = extract_after(feed, source.time(), mark)
+    return Increment(mark, rows, *progress(rows, source, mark).first())
+
+
 @contextmanager
 def next_increment(
     warehouse: Warehouse, source: Source, feed: DataFrame, mark: datetime | None = None
@@ -64,11 +69,9 @@ def next_increment(
     The mark is saved only when the block has succeeded. As every write of a load can be
     repeated, a load that stopped anywhere is finished by running it again.
     """
-    mark = mark or saved_mark(warehouse, source)
-    rows = extract_after(feed, source.time(), mark)
-    increment = Increment(mark, rows, *progress(rows, source, mark).first())
+    increment = increment_after(feed, source, mark or saved_mark(warehouse, source))
     yield increment
-    if increment.next_mark != mark:
+    if increment.next_mark != increment.mark:
         save_mark(warehouse, source, increment.next_mark, increment.count)
 
 
