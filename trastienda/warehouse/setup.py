@@ -24,14 +24,15 @@ SEEDED_TABLES = (STORES, PRODUCTS, CUSTOMERS, CROSSWALK)
 
 def set_up(
     spark: SparkSession,
-    name: str,
+    name: str | None,
     location: str,
     seeds: Mapping[Table, DataFrame],
     period: str = "month",
 ) -> Warehouse:
-    """Create the star schema as the database `name`, with its calendar and first watermarks.
+    """Create the star schema with its calendar and first watermarks.
 
-    `seeds` are the starting rows of any of its tables. Rows already stored win over them.
+    `seeds` are the starting rows of any of its tables; rows already stored win over them. With a
+    `name`, the tables and views are registered as that database.
     """
     warehouse = Warehouse(spark, location, name, period)
     run_together(
@@ -40,7 +41,8 @@ def set_up(
         partial(seed_marks, warehouse),
         *(partial(warehouse.insert_new, table, rows) for table, rows in seeds.items()),
     )
-    register(warehouse)
+    if name:
+        register(warehouse)
     return warehouse
 
 
