@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("sources", "warehouse", "plans", "quality", "reports", "streaming", "mining", "learning")
+PACKAGES = "sources warehouse plans quality reports streaming mining learning".split()
 
 
 def all_queries() -> dict[str, Query]:

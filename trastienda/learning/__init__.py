@@ -1 +1 @@
-"""Models learned from the warehouse. Those that predict return held-out rows to judge them by."""
+"""Models learned from the warehouse. Those that predict return held-out rows to test them on."""

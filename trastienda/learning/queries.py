@@ -34,7 +34,7 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_session_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Each web session's chance of a purchase, judged at its first moment."""
+    """Each web session's chance of a purchase, as seen at its first moment."""
     return sessions.predict_purchases(read_table(spark, folder, WEB_FEED))
 
 

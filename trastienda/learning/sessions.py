@@ -1,4 +1,4 @@
-"""How likely a web session is to end in a purchase, judged at its first moment."""
+"""How likely a web session is to end in a purchase, as seen at its first moment."""
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame

@@ -16,7 +16,7 @@ from trastienda.operators.merge import INSERT
 from trastienda.operators.routing import is_pending, rejected
 from trastienda.plans.sales_load import add_missing_parents, check_against
 from trastienda.plans.sales_transform import CORRECTABLE, fold_deliveries, standing_per_delivery
-from trastienda.scratch import staging
+from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
 from trastienda.sources.systems import POS
 from trastienda.tables.declaration import TIME, Field, Table
@@ -44,31 +44,43 @@ RUN_LOG = Table(
 
 def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Load every delivery (`lote`) of the feed, log each, and advance the watermark."""
-    spark = warehouse.spark
-    with staging(spark) as stage:
+    with staging(warehouse.spark) as stage:
         deliveries = stage(delivery_marks(feed, saved_mark(warehouse, POS)))
         marked = feed.join(deliveries.select("lote", "watermark"), "lote")
-        extracted = marked.where(is_pending(POS.time(), F.col("watermark")))
-        checked = check_against(warehouse, extracted)
-        standing, _ = run_together(
-            spark,
-            partial(stage, standing_per_delivery(checked, warehouse.read(CUSTOMERS))),
-            partial(quarantine, warehouse, POS, rejected(checked, feed.columns)),
-        )
-        sales = stage(fold_deliveries(standing))
+        extracted = marked.where(is_pending(POS.time(), F.col("watermark"))).select(feed.columns)
+        standing, sales = prepare_deliveries(warehouse, extracted, stage)
         with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
             inserted = sales.join(changes.where(F.col("operacion") != INSERT), "id_venta", "anti")
+            entries = _run_log(deliveries, check_against(warehouse, extracted), standing, inserted)
             log, _ = run_together(
-                spark,
-                partial(stage, _run_log(deliveries, checked, standing, inserted)),
-                partial(add_missing_parents, warehouse, sales),
+                warehouse.spark, partial(stage, entries), partial(warehouse.apply, SALES, changes)
             )
-            warehouse.apply(SALES, changes)
         warehouse.insert_new(RUN_LOG, log)
         if last_advance := log.orderBy(F.desc("nuevo_watermark"), "lote").first():
             save_mark(warehouse, POS, last_advance.nuevo_watermark, last_advance.extraidos)
 
 
+def prepare_deliveries(
+    warehouse: Warehouse, raw: DataFrame, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """Write all that must precede the upsert of some deliveries: errors, customers and days.
+
+    Returns their `standing_per_delivery` and, for the upsert, its `fold_deliveries`, both staged.
+    """
+    checked = check_against(warehouse, raw)
+    standing, _ = run_together(
+        warehouse.spark,
+        partial(stage, standing_per_delivery(checked, warehouse.read(CUSTOMERS))),
+        partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
+    )
+    sales, _ = run_together(
+        warehouse.spark,
+        partial(stage, fold_deliveries(standing)),
+        partial(add_missing_parents, warehouse, standing),
+    )
+    return standing, sales
+
+
 def delivery_marks(feed: DataFrame, mark: datetime | None) -> DataFrame:
     """Per delivery: its number of rows, and the watermark before and after loading it."""
     deliveries = feed.groupBy("lote").agg(

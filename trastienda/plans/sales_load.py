@@ -68,25 +68,18 @@ def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
     )
 
 
-def store_batch(warehouse: Warehouse, sales: DataFrame, invalid: DataFrame) -> tuple[int, int]:
-    """Quarantine the `invalid` records, then upsert the fact rows. Returns the number of each."""
-    with staging(warehouse.spark) as stage:
-        staged, rejections = run_together(
-            warehouse.spark, partial(stage, sales), partial(quarantine, warehouse, POS, invalid)
-        )
-        loaded, _ = run_together(
-            warehouse.spark, staged.count, partial(add_missing_parents, warehouse, staged)
-        )
-        warehouse.upsert(SALES, staged, CORRECTABLE)
-    return loaded, rejections
-
-
 def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
-    loaded = rejections = 0
-    if increment.count:
-        checked = check_against(warehouse, increment.rows)
-        sales = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
-        invalid = rejected(checked, increment.rows.columns)
-        loaded, rejections = store_batch(warehouse, sales, invalid)
-    duplicates = increment.count - loaded - rejections
-    return LoadReport(increment.count, loaded, rejections, duplicates, increment.next_mark)
+    """Write the errors, then the missing customers and days, then the sales."""
+    if not increment.count:
+        return LoadReport(0, 0, 0, 0, increment.next_mark)
+    spark, checked = warehouse.spark, check_against(warehouse, increment.rows)
+    with staging(spark) as stage:
+        sales, errors = run_together(
+            spark,
+            partial(stage, conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))),
+            partial(quarantine, warehouse, POS, rejected(checked, increment.rows.columns)),
+        )
+        loaded, _ = run_together(spark, sales.count, partial(add_missing_parents, warehouse, sales))
+        warehouse.upsert(SALES, sales, CORRECTABLE)
+    duplicates = increment.count - loaded - errors
+    return LoadReport(increment.count, loaded, errors, duplicates, increment.next_mark)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -35,7 +37,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that writes rows as Parquet and reads them back, valid inside the block.
 
     A staged batch does not change when the tables it came from are rewritten, and Spark knows

@@ -64,8 +64,8 @@ def _parse(lines: DataFrame, record: Table, fields: Column) -> DataFrame:
         text = F.nullif(F.get("fields", place), F.lit(""))
         values[field.name] = _typed(text, field)
         sound &= text.isNull() | F.col(field.name).isNotNull()
-    judged = body.withColumns(values).withColumn("sound", F.coalesce(sound, F.lit(False)))
-    return judged.select(
+    typed = body.withColumns(values).withColumn("sound", F.coalesce(sound, F.lit(False)))
+    return typed.select(
         *ARRIVAL_ORDER,
         *(F.when(F.col("sound"), F.col(name)).alias(name) for name in record.columns),
         F.when(~F.col("sound"), CORRUPT_LINE).alias("error"),

@@ -56,7 +56,7 @@ def parse_web_files(files: DataFrame) -> DataFrame:
 
 
 def parse_inventory_files(files: DataFrame) -> DataFrame:
-    """One inventory response (`ts`, `status`, `data`) per file.
+    """One inventory response (`ts`, `status`, `data`) per file that is not empty.
 
     A file that is no JSON object, or one without a status, has an `error` and keeps its `texto`.
     """
@@ -67,7 +67,7 @@ def parse_inventory_files(files: DataFrame) -> DataFrame:
         (no_response & _whole_json(F.col("texto"), "string").isNull(), UNREADABLE),
         (no_response, MISFILED),
     )
-    return _records(texts, fields, error)
+    return _records(texts.where(F.col("texto") != ""), fields, error)
 
 
 def with_json_fields(rows: DataFrame, column: str, record: Table) -> DataFrame:
@@ -83,7 +83,7 @@ def _web_events(texts: DataFrame) -> DataFrame:
 
 
 def _records(texts: DataFrame, fields: Iterable[Field], error: Column) -> DataFrame:
-    """Parse each `texto` into `record`, judge that by `error`, and give its fields their types."""
+    """Parse each `texto` into `record`, from which come its `error` and its typed fields."""
     parsed = texts.withColumn("record", _whole_json(F.col("texto"), _text_schema(fields)))
     return parsed.withColumn("error", error).select(
         "id_archivo",

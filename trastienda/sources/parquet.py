@@ -11,7 +11,7 @@ def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table of a data folder, which holds each as `NAME.parquet`. A warehouse is such a folder."""
+    """A table of a data folder, such as a warehouse, which holds each as `NAME.parquet`."""
     return read_path(spark, f"{folder}/{table.name}.parquet", table)
 
 

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from trastienda.functions.money import ratio
 from trastienda.functions.records import record_json
 from trastienda.functions.times import day_of, floor_time
-from trastienda.operators.routing import rejected
-from trastienda.plans.sales_load import check_against, store_batch
-from trastienda.plans.sales_transform import first_arrivals, fold_deliveries, standing_per_delivery
+from trastienda.plans.sales_catch_up import prepare_deliveries
+from trastienda.plans.sales_load import check_against
+from trastienda.plans.sales_transform import CORRECTABLE, first_arrivals
 from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.streaming.runner import read_arrivals, start
 from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByPeriod, Field, Table
 from trastienda.tables.feeds import POS_FEED
-from trastienda.tables.star import CUSTOMERS
+from trastienda.tables.star import SALES
 from trastienda.warehouse.store import Warehouse
 
 # A store's day is flagged from this many rows on, if more than this share of them is invalid.
@@ -107,9 +107,9 @@ def follow_rejections(
 
 
 def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
-    checked = check_against(warehouse, raw)
-    folded = fold_deliveries(standing_per_delivery(checked, warehouse.read(CUSTOMERS)))
-    store_batch(warehouse, folded, rejected(checked, raw.columns))
+    with staging(warehouse.spark) as stage:
+        _, sales = prepare_deliveries(warehouse, raw, stage)
+        warehouse.upsert(SALES, sales, CORRECTABLE)
 
 
 def _count_sales(warehouse: Warehouse, raw: DataFrame, number: int) -> None:

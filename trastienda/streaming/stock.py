@@ -99,6 +99,6 @@ def _add_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         recent = first_per_key(logged.where(F.col("ts") >= since), [*_SERIES, "ts"], last_sent)
         alerts = in_force(warehouse, STOCK_ALERTS).join(first_news, _SERIES)
         stale = alerts.where(ended.isNull() | (ended >= since))
-        already_low = stale.where(F.col("ts") < since)
-        readings = stage(recent.select(_READING_COLUMNS).union(already_low.select(_READING_COLUMNS)))
+        already_low = stale.where(F.col("ts") < since).select(_READING_COLUMNS)
+        readings = stage(recent.select(_READING_COLUMNS).union(already_low))
         revise(warehouse, STOCK_ALERTS, stale, low_stock_spells(readings))

@@ -18,6 +18,7 @@ from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_ch
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import exists, staging
 from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, Table
+from trastienda.tables.star import STAR_SCHEMA
 
 # For each length of period: the name of the partition column, and the first day of a period.
 PERIODS = {"month": ("periodo_mes", month_of), "day": ("periodo_dia", day_of)}
@@ -48,8 +49,8 @@ class Warehouse:
     failed job leaves the table as it was. A table takes one writer at a time.
 
     Args:
-        name: The catalog database under which SQL users see the tables, if any. Writes keep its
-            list of partitions current.
+        name: The catalog database under which SQL users see the tables, if any. Its lists of
+            partitions are brought up to date now, in case a run stopped short, and on each write.
         period: Whether dated tables are partitioned by `month` or by `day`. Days make updates
             cheaper on large tables. An existing warehouse keeps the period it has.
         clock: Gives the load time that is stamped on written rows.
@@ -71,6 +72,9 @@ class Warehouse:
         self.period = self._stored_period() or period
         self.clock = clock
         self._locks: dict[str, threading.Lock] = {}
+        if name and spark.catalog.databaseExists(f"`{name}`"):
+            for table in STAR_SCHEMA:
+                self.refresh_catalog(table)
 
     def lock(self, table: Table) -> threading.Lock:
         """The lock by which this warehouse's threads take turns on a table that they share."""
