@@ -15,6 +15,8 @@ HASHED_COLUMNS = ("id_tienda", "fecha_venta", "id_producto", "cantidad", "total_
 # Stock is low below this multiple of its reorder level.
 LOW_STOCK_FACTOR = Decimal("1.5")
 
+_WEB_SCHEME = "(?i)^https?://"
+
 
 def content_hash(columns: Sequence[str] = HASHED_COLUMNS) -> Column:
     """The hex MD5 of a sale's columns joined by `|`. None of them may be null.
@@ -39,6 +41,10 @@ def is_low_stock(factor: Decimal = LOW_STOCK_FACTOR) -> Column:
     return minimum.isNotNull() & (F.col("stock") < minimum * F.lit(factor))
 
 
+def is_web_address(referrer: ColumnOrName) -> Column:
+    return F.rlike(referrer, F.lit(_WEB_SCHEME))
+
+
 def referrer_host(referrer: ColumnOrName) -> Column:
     """The lower-case host of an http or https URL, and null for any other text."""
-    return F.get(F.regexp_extract_all(F.lower(referrer), F.lit(r"^https?://([^/?#]*)")), 0)
+    return F.lower(F.get(F.regexp_extract_all(referrer, F.lit(_WEB_SCHEME + "([^/?#]*)")), 0))

@@ -1,23 +1,29 @@
 """Finding sales whose price or quantity was probably mistyped.
 
-A slip of the finger multiplies a value, so both are judged as logarithms. What is normal is learned
-from percentiles, which the mistakes themselves barely move.
+A slip of the finger multiplies a value, so both are compared as logarithms. What is normal is
+learned from percentiles, which the mistakes themselves barely move.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import broadcast_if_few
 from trastienda.operators.ordering import number_rows
 from trastienda.reports.products import catalog
 from trastienda.scratch import checkpoint
 
-# A group with fewer sales is judged by what is normal in the whole chain.
+# A group with fewer sales is held to what is normal in the whole chain.
 MIN_GROUP_SALES = 300
 # However uniform a group is, values within this factor of its median count as normal.
 MIN_SPREAD_FACTOR = 2.0
+# Below this share of the usual price, larger quantities are to be expected.
+DEEP_DISCOUNT = 0.75
+
+# Each measure, and the columns that say which sales it is compared among.
+_PEERS = {"markup": ["tipo"], "size": ["categoria", "segmento_cliente", "deep_discount"]}
+_SHOWN = ["id_venta", "fecha_venta", "id_tienda", "id_producto", "cantidad", "precio_unitario"]
 
 
 def suspicious_sales(
@@ -36,58 +42,59 @@ def score_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     the greater of the two distances, where 1 is as far as one sale in a hundred strays, and
     `motivo` names it. Zero and negative values are left to the range checks.
     """
-    described = (
-        _with_usual_price(sales, products)
+    measured = (
+        sales.join(checkpoint(_usual_prices(sales, products)), "id_producto", "left")
         .join(stores.select("id_tienda", "tipo"), "id_tienda", "left")
         .withColumn("markup", F.log("precio_unitario") - F.log("usual_price"))
         .withColumn("size", F.log("cantidad"))
-        .withColumn("deep_discount", F.col("markup") < F.log(F.lit(0.75)))
+        .withColumn("deep_discount", F.col("markup") < math.log(DEEP_DISCOUNT))
+        .withColumns({f"{measure}_peers": F.xxhash64(*_PEERS[measure]) for measure in _PEERS})
     )
-    context = {"markup": ["tipo"], "size": ["categoria", "segmento_cliente", "deep_discount"]}
-    shown = ["id_venta", "fecha_venta", "id_tienda", "id_producto", "cantidad", "precio_unitario"]
-    judged = described
-    for measure, group in context.items():
-        judged = _with_norm(judged, described, measure, group)
+    # One pass counts the sales per hundredth of each measure; all percentiles come from that.
+    bins = [(F.rint(F.col(measure) * 100) / 100).alias(measure) for measure in _PEERS]
+    histogram = checkpoint(measured.groupBy("markup_peers", "size_peers", *bins).count())
+    for measure in _PEERS:
+        measured = _with_norm(measured, histogram, measure)
     price_off, size_off = _distance("markup"), _distance("size")
-    return judged.select(
-        *shown,
-        F.round(F.exp("size_norm.median")).alias("cantidad_esperada"),
-        F.round(F.col("usual_price") * F.exp("markup_norm.median"), 2).alias("precio_esperado"),
+    return measured.select(
+        *_SHOWN,
+        F.round(F.exp("size_median")).alias("cantidad_esperada"),
+        F.round(F.col("usual_price") * F.exp("markup_median"), 2).alias("precio_esperado"),
         F.when(price_off >= size_off, "precio_unitario").otherwise("cantidad").alias("motivo"),
         F.greatest(price_off, size_off).alias("puntaje"),
     )
 
 
-def _with_usual_price(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add `categoria` and the `usual_price`: the list price, or else the median charged."""
-    list_price = F.when(F.col("precio_sugerido") > 0, F.col("precio_sugerido"))
+def _usual_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold product's category and list price, or else the price most often charged."""
     charged = (
         sales.where(F.col("precio_unitario") > 0)
+        .groupBy("id_producto", "precio_unitario")
+        .count()
         .groupBy("id_producto")
-        .agg(F.percentile_approx("precio_unitario", 0.5, 100).alias("median_price"))
-    )
-    prices = charged.join(catalog(products), "id_producto", "left").select(
-        "id_producto", "categoria", F.coalesce(list_price, "median_price").alias("usual_price")
+        .agg(F.min(F.struct(-F.col("count"), "precio_unitario")).alias("commonest"))
     )
-    return sales.join(checkpoint(prices), "id_producto", "left")
-
-
-def _with_norm(rows: DataFrame, population: DataFrame, measure: str, group: Sequence[str]) -> DataFrame:
-    """Add `MEASURE_norm`: the low, median and high value of `population` in each row's group."""
-    levels = F.percentile_approx(measure, [0.01, 0.5, 0.99], 1_000)
-    norm = F.struct(levels[0].alias("low"), levels[1].alias("median"), levels[2].alias("high"))
-    key = F.struct(*group).alias("group")
-    norms = (
-        population.groupBy(key)
-        .agg(norm.alias("norm"), F.count(measure).alias("sales"))
-        .where(F.col("sales") >= MIN_GROUP_SALES)
-    )
-    own_or_overall = F.coalesce("norm", population.agg(norm).scalar())
-    matched = lookup(rows.select("*", key), norms.drop("sales"), ["group"])
-    return matched.withColumn(f"{measure}_norm", own_or_overall).drop("group", "norm")
+    list_price = F.when(F.col("precio_sugerido") > 0, F.col("precio_sugerido"))
+    usual = F.coalesce(list_price, "commonest.precio_unitario").alias("usual_price")
+    listed = charged.join(catalog(products), "id_producto", "left")
+    return listed.select("id_producto", "categoria", usual)
+
+
+def _with_norm(sales: DataFrame, histogram: DataFrame, measure: str) -> DataFrame:
+    """Add `MEASURE_median` and `MEASURE_spread`, as found among each sale's peers."""
+    peers = f"{measure}_peers"
+    levels = F.percentile(measure, [0.01, 0.5, 0.99], F.col("count"))
+    low, median, high = (levels[place] for place in range(3))
+    spread = F.greatest(median - low, high - median, F.lit(math.log(MIN_SPREAD_FACTOR)))
+    norm = [median.alias(f"{measure}_median"), spread.alias(f"{measure}_spread")]
+    known = histogram.dropna(subset=[measure])
+    overall = known.agg(*norm, F.count_distinct(peers).alias("groups")).fillna(0).first().asDict()
+    groups = overall.pop("groups")
+    norms = known.groupBy(peers).agg(*norm, F.sum("count").alias("sales"))
+    large = norms.where(F.col("sales") >= MIN_GROUP_SALES).drop("sales")
+    return sales.join(broadcast_if_few(large, groups), peers, "left").fillna(overall)
 
 
 def _distance(measure: str) -> Column:
-    low, median, high = (F.col(f"{measure}_norm")[level] for level in ("low", "median", "high"))
-    spread = F.greatest(median - low, high - median, F.log(F.lit(MIN_SPREAD_FACTOR)))
-    return F.zeroifnull(F.abs(F.col(measure) - median) / spread)
+    deviation = F.abs(F.col(measure) - F.col(f"{measure}_median"))
+    return F.zeroifnull(deviation / F.col(f"{measure}_spread"))

@@ -42,7 +42,8 @@ def predict_segments(sales: DataFrame, customers: DataFrame, products: DataFrame
         "label", F.array_position(segments, F.col("segmento_real")) - 1
     )
     best = F.array_max("chances")
-    return class_chances(training, examples, family="multinomial", regParam=1e-4, tol=1e-4).select(
+    scored = class_chances(training, examples, family="multinomial", regParam=1e-3, tol=1e-3)
+    return scored.select(
         "id_cliente",
         "conjunto",
         "segmento_real",

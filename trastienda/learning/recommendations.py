@@ -26,80 +26,77 @@ POPULARITY_WEIGHT = 3
 STRAND_LENGTH = 1_000
 
 # Scores are whole numbers of this fraction, so that their sums and ties never depend on order.
-_SCORE_UNIT = 1e-9
+_SCORE_UNIT = 1e-6
 _PURCHASE = ["id_cliente", "id_producto"]
 
 
 def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     """For each customer, the `count` best products that they have not bought, ranked by `puesto`.
 
-    Best sellers make up the number where a history suggests too few.
+    Best sellers make up the number where a history suggests too few. While they are scored,
+    products go by their `place` among the best sellers, which is cheaper to shuffle than a SKU.
     """
-    owned = checkpoint(
+    bought = checkpoint(
         purchases.groupBy(_PURCHASE).agg(
             F.count("*").alias("times"), F.max("created_at").alias("last_bought")
         )
     )
-    histories = owned.groupBy("id_cliente").agg(F.count("*").alias("products"))
-    popularity = number_rows(
-        owned.groupBy("id_producto").agg(F.count("*").alias("buyers")),
-        "place",
-        [F.desc("buyers"), "id_producto"],
-    )
-    suggested = owned.join(_related_products(owned, histories, popularity), "id_producto").select(
-        "id_cliente",
-        F.col("related").alias("id_producto"),
-        (F.col("times") * F.col("strength")).alias("score"),
+    buyers = bought.groupBy("id_producto").agg(F.count("*").alias("buyers"))
+    places = number_rows(buyers, "place", [F.desc("buyers"), "id_producto"])
+    histories = bought.groupBy("id_cliente").agg(F.count("*").alias("products"))
+    owned = bought.join(places.select("id_producto", "place"), "id_producto")
+
+    suggested = owned.join(checkpoint(_related(owned, histories, places)), "place").select(
+        "id_cliente", F.col("related").alias("place"), _score(F.sqrt("times") * F.col("strength"))
     )
-    share = F.col("buyers") / owned.agg(F.count("*")).scalar()
+    share = F.col("buyers") / bought.agg(F.count("*")).scalar()
     popular = (
         repeat_rows(histories, F.col("products") + count, "place")
-        .join(popularity, "place")
-        .select(*_PURCHASE, _as_score(share * POPULARITY_WEIGHT).alias("score"))
+        .join(places, "place")
+        .select("id_cliente", "place", _score(share * POPULARITY_WEIGHT))
     )
     candidates = (
-        suggested.unionByName(popular)
-        .groupBy(_PURCHASE)
-        .agg((F.sum("score") * _SCORE_UNIT).alias("puntaje"))
-        .join(owned, _PURCHASE, "anti")
+        suggested.union(popular)
+        .union(owned.select("id_cliente", "place", F.lit(None)))
+        .groupBy("id_cliente", "place")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
+        .where(~F.col("owned"))
     )
-    best_first = [F.desc("puntaje"), "id_producto"]
-    return top_per_key(candidates, ["id_cliente"], best_first, count, "puesto")
+    best = top_per_key(candidates, ["id_cliente"], [F.desc("score"), "place"], count, "puesto")
+    score = (F.col("score") * _SCORE_UNIT).alias("puntaje")
+    return best.join(places, "place").select("id_cliente", "puesto", "id_producto", score)
 
 
 def recommend_and_test(sales: DataFrame, count: int = 5) -> DataFrame:
     """Recommend from all but the last 28 days; `acierto` says if the customer bought it in them."""
     age = F.datediff(sales.agg(F.max("fecha_venta")).scalar(), "fecha_venta")
     purchases = sales.where(F.col("id_cliente").isNotNull() & (F.col("cantidad") > 0))
+    recommended = recommend(purchases.where(age >= TEST_DAYS), count)
     later = purchases.where(age < TEST_DAYS).select(*_PURCHASE, F.lit(True).alias("acierto"))
-    return (
-        recommend(purchases.where(age >= TEST_DAYS), count)
-        .join(later.distinct(), _PURCHASE, "left")
-        .fillna({"acierto": False})
-        .select("id_cliente", "puesto", "id_producto", "puntaje", "acierto")
-    )
+    tested = recommended.join(later.distinct(), _PURCHASE, "left").fillna({"acierto": False})
+    return tested.select(*recommended.columns, "acierto")
 
 
-def _related_products(owned: DataFrame, histories: DataFrame, popularity: DataFrame) -> DataFrame:
+def _related(owned: DataFrame, histories: DataFrame, places: DataFrame) -> DataFrame:
     """Each product's closest `related` products, with the `strength` of the relation."""
     strands = F.ceil(F.col("products") / STRAND_LENGTH)
     ahead = (
-        Window.partitionBy("id_cliente", F.pmod(F.xxhash64(*_PURCHASE), strands))
-        .orderBy("last_bought", "id_producto")
+        Window.partitionBy("id_cliente", F.pmod(F.xxhash64("id_cliente", "place"), strands))
+        .orderBy("last_bought", "place")
         .rowsBetween(1, REACH)
     )
     together = (
         lookup(owned, histories, ["id_cliente"])
-        .select(F.col("id_producto").alias("a"), F.collect_list("id_producto").over(ahead).alias("b"))
-        .withColumn("b", F.explode("b"))
-        .selectExpr("stack(2, a, b, b, a) AS (id_producto, related)")
-        .groupBy("id_producto", "related")
+        .withColumn("following", F.collect_list("place").over(ahead))
+        .select("place", F.explode("following").alias("related"))
+        .selectExpr("stack(2, place, related, related, place) AS (place, related)")
+        .groupBy("place", "related")
         .count()
     )
-    closest = top_per_key(together, ["id_producto"], [F.desc("count"), "related"], NEIGHBOURS, "nth")
-    strength = _as_score(F.col("count") / (F.col("buyers") + DAMPING)).alias("strength")
-    return checkpoint(closest.join(popularity, "id_producto").select("id_producto", "related", strength))
+    closest = top_per_key(together, ["place"], [F.desc("count"), "related"], NEIGHBOURS, "nth")
+    strength = F.col("count") / (F.col("buyers") + DAMPING)
+    return closest.join(places, "place").select("place", "related", strength.alias("strength"))
 
 
-def _as_score(value: Column) -> Column:
-    return F.round(value / _SCORE_UNIT).cast("decimal(12,0)")
+def _score(value: Column) -> Column:
+    return F.rint(value / _SCORE_UNIT).cast("bigint").alias("score")

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType
 
 from trastienda.functions.times import floor_time
 from trastienda.operators.joins import lookup
+from trastienda.scratch import Stage, checkpoint
 
 
 def as_of_join(
@@ -36,17 +37,24 @@ def as_of_join(
 
 
 def carry_forward(
-    series: DataFrame, key: Sequence[str], time: str, value: str, name: str, strict: bool = False
+    series: DataFrame,
+    key: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    strict: bool = False,
+    keep: Stage = checkpoint,
 ) -> DataFrame:
     """Add as `name` the key's last non-null `value` up to each row, or before it if `strict`.
 
-    `series` must have one row per key and time, and neither may be null.
+    `series` must have one row per key and time, and neither may be null. A series of instants is
+    read twice, and `keep` stores it for that.
     """
     if isinstance(series.schema[time].dataType, DateType):
         return series.withColumn(name, _last_known(value, key, time, strict))
 
     block = [*key, "_hour"]
-    hourly = series.withColumn("_hour", floor_time(time, 60))
+    hourly = keep(series.withColumn("_hour", floor_time(time, 60)))
     openings = (
         hourly.groupBy(block)
         .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_closing"))

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.times import duration, floor_time
 
-# Keys of fixed width fit in a broadcast of some tens of megabytes up to this many.
-MAX_BROADCAST_KEYS = 2_000_000
+# A broadcast may hold this many values of eight bytes each.
+MAX_BROADCAST_VALUES = 2_000_000
 
-_FIXED_WIDTH_TYPES = {"int", "bigint", "date", "timestamp_ntz"}
+_FIXED_WIDTH_TYPES = {"int", "bigint", "double", "date", "timestamp_ntz"}
 _MINUTES_PER_DAY = 24 * 60
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table that was just aggregated by `key`. Null keys match nothing.
+    """Join `rows` to a table with one row per `key`, such as an aggregate. Nulls match nothing.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of a join come
-    straight from a shuffle. A plain join would reuse the aggregate's partitioning and so leave
-    the hot key in one task. Null-safe equality partitions differently, which gives the small
-    side a shuffle of its own.
+    Adaptive execution splits a hot key over many tasks only if the join has shuffles of its own.
+    A plain join shares them with an aggregate or window on the same key, before it or after it,
+    and so leaves the hot key in one task. Null-safe equality partitions differently from those.
     """
     aliases = {name: f"_lookup_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
@@ -50,10 +49,11 @@ def join_within(
     )
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark `count` keys for broadcast if that proves them small; otherwise Spark decides."""
-    fixed_width = all(kind in _FIXED_WIDTH_TYPES for _, kind in keys.dtypes)
-    return F.broadcast(keys) if fixed_width and count <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark at most `count` rows for broadcast if that proves them small; else Spark decides."""
+    kinds = [kind for _, kind in rows.dtypes]
+    small = _FIXED_WIDTH_TYPES.issuperset(kinds) and count * len(kinds) <= MAX_BROADCAST_VALUES
+    return F.broadcast(rows) if small else rows
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.money import WIDE_TOTAL, money_sum
-from trastienda.functions.retail import referrer_host
+from trastienda.functions.retail import is_web_address, referrer_host
 from trastienda.functions.times import day_of, duration
 from trastienda.operators.as_of import as_of_join
 from trastienda.operators.dedup import first_per_key
@@ -113,10 +113,9 @@ def referrer_attribution(events: DataFrame, window: timedelta = ATTRIBUTION_WIND
         "order_id", "ts", "total_amount", _visitors()
     )
     touches = (
-        events.where(_is(PAGE_VIEW) & F.col("referrer").isNotNull())
-        .select("ts", referrer_host("referrer").alias("host"), _visitors())
-        .where(F.col("host").isNotNull())
-        .withColumn("touch", F.struct("ts", "host"))
+        events.where(_is(PAGE_VIEW) & is_web_address("referrer"))
+        .withColumn("touch", F.struct("ts", referrer_host("referrer").alias("host")))
+        .select("ts", "touch", _visitors())
     )
     age = F.col("ts") - F.col("touch.ts")
     freshest = F.min(F.when(age <= duration(window), F.struct(age.alias("age"), "touch.host")))

@@ -15,6 +15,7 @@ from trastienda.plans.sales_transform import CORRECTABLE, first_arrivals
 from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.streaming.runner import read_arrivals, start
+from trastienda.streaming.totals import LAST_BATCH, add_to_totals
 from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByPeriod, Field, Table
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import SALES
@@ -27,7 +28,7 @@ ALERT_RATE = 0.25
 COUNTED_SALES = Table(
     "ventas_contadas",
     "The sales that the hourly totals include, and the micro-batch that brought each",
-    (Field("id_venta", "bigint"), Field("microlote", "bigint")),
+    (Field("id_venta", "bigint"), LAST_BATCH),
     key=("id_venta",),
     sort_by=("id_venta",),
 )
@@ -41,7 +42,7 @@ HOURLY_SALES = Table(
         Field("num_ventas", "bigint"),
         Field("unidades", "bigint"),
         Field("total", MONEY_TOTAL),
-        Field("microlote", "bigint", comment="The last micro-batch that added to the row"),
+        LAST_BATCH,
     ),
     key=("id_tienda", "hora"),
     partitioning=ByPeriod("hora"),
@@ -89,21 +90,9 @@ def follow_hourly_sales(
 def follow_rejections(
     warehouse: Warehouse, landing: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `REJECTION_RATES` current, by the crosswalk and stores as they are at the start."""
-    checked = check_against(warehouse, read_arrivals(warehouse.spark, landing, POS_FEED))
-    rate = ratio("errores", "filas")
-    rates = (
-        checked.groupBy("id_tienda", day_of("momento").alias("fecha"))
-        .agg(F.count("*").alias("filas"), F.count("error").alias("errores"))
-        .withColumns(
-            {
-                "clave": record_json(["fecha", "id_tienda"]),
-                "tasa": rate,
-                "alerta": (F.col("filas") >= ALERT_MIN_ROWS) & (rate > ALERT_RATE),
-            }
-        )
-    )
-    return start(rates, lambda rows, _: warehouse.upsert(REJECTION_RATES, rows), progress, every)
+    """Keep `REJECTION_RATES` current. A late record counts on its own day."""
+    arrivals = read_arrivals(warehouse.spark, landing, POS_FEED)
+    return start(arrivals, partial(_count_rejections, warehouse), progress, every)
 
 
 def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -115,36 +104,38 @@ def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
 def _count_sales(warehouse: Warehouse, raw: DataFrame, number: int) -> None:
     """Add the sales that no earlier micro-batch brought to their hours.
 
-    Both tables note the micro-batch's number, so a repeat finds the same sales and leaves alone
-    the hours that it has already added them to.
+    Sales are noted with the micro-batch's number, so that a repeat finds the same ones new.
     """
-    this_batch = F.col("microlote").eqNullSafe(number)
+    hour = floor_time("momento", 60).alias("hora")
     with staging(warehouse.spark) as stage:
-        sales = stage(
-            first_arrivals(check_against(warehouse, raw)).select(
-                "id_venta",
-                "id_tienda",
-                floor_time("momento", 60).alias("hora"),
-                F.lit(1).alias("num_ventas"),
-                F.col("cantidad").alias("unidades"),
-                F.col("total_venta").alias("total"),
+        valid = first_arrivals(check_against(warehouse, raw))
+        sales = stage(valid.select("id_venta", "id_tienda", hour, "cantidad", "total_venta"))
+        seen = stage(warehouse.stored_versions(COUNTED_SALES, sales))
+        unseen = sales.join(seen, "id_venta", "anti").withColumn(LAST_BATCH.name, F.lit(number))
+        gains = (
+            sales.join(seen.where(F.col(LAST_BATCH.name) != number), "id_venta", "anti")
+            .groupBy(HOURLY_SALES.match_key)
+            .agg(
+                F.count("*").alias("num_ventas"),
+                F.sum("cantidad").alias("unidades"),
+                F.sum("total_venta").alias("total"),
             )
         )
-        seen = stage(warehouse.stored_versions(COUNTED_SALES, sales))
-        unseen = sales.join(seen, "id_venta", "anti").withColumn("microlote", F.lit(number))
-        sums = [F.sum(name).alias(name) for name in ("num_ventas", "unidades", "total")]
-        hour = HOURLY_SALES.match_key
-        new = sales.join(seen.where(~this_batch), "id_venta", "anti")
-        gains, _ = run_together(
+        amounts = ["num_ventas", "unidades", "total"]
+        run_together(
             warehouse.spark,
-            partial(stage, new.groupBy(hour).agg(*sums)),
-            partial(warehouse.append, COUNTED_SALES, unseen),
+            lambda: warehouse.append(COUNTED_SALES, unseen),
+            lambda: add_to_totals(warehouse, HOURLY_SALES, gains, amounts, number),
         )
-        totals = (
-            warehouse.stored_versions(HOURLY_SALES, gains)
-            .unionByName(gains, allowMissingColumns=True)
-            .groupBy(hour)
-            .agg(*sums, F.max("microlote").alias("microlote"))
-            .where(~this_batch)
-        )
-        warehouse.upsert(HOURLY_SALES, stage(totals.withColumn("microlote", F.lit(number))))
+
+
+def _count_rejections(warehouse: Warehouse, raw: DataFrame, number: int) -> None:
+    gains = (
+        check_against(warehouse, raw)
+        .groupBy(day_of("momento").alias("fecha"), "id_tienda")
+        .agg(F.count("*").alias("filas"), F.count("error").alias("errores"))
+        .withColumn("clave", record_json(["fecha", "id_tienda"]))
+    )
+    rate = ratio("errores", "filas")
+    verdict = {"tasa": rate, "alerta": (F.col("filas") >= ALERT_MIN_ROWS) & (rate > ALERT_RATE)}
+    add_to_totals(warehouse, REJECTION_RATES, gains, ["filas", "errores"], number, verdict)

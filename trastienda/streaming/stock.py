@@ -8,7 +8,8 @@ from trastienda.functions.retail import is_low_stock
 from trastienda.functions.times import day_of
 from trastienda.operators.as_of import carry_forward
 from trastienda.operators.dedup import first_per_key
-from trastienda.scratch import staging
+from trastienda.operators.joins import lookup
+from trastienda.scratch import Stage, checkpoint, staging
 from trastienda.session import run_together
 from trastienda.sources.inventory import confirmed_entries
 from trastienda.streaming.revisions import IN_FORCE, in_force, revise
@@ -58,7 +59,7 @@ def follow_stock(
     return start(entries, lambda batch, _: _add_entries(warehouse, batch), progress, every)
 
 
-def low_stock_spells(readings: DataFrame) -> DataFrame:
+def low_stock_spells(readings: DataFrame, keep: Stage = checkpoint) -> DataFrame:
     """The first reading of each run of low ones, and when the run ended.
 
     `readings` has one row per product, location and time. A run is known by the last sufficient
@@ -67,7 +68,7 @@ def low_stock_spells(readings: DataFrame) -> DataFrame:
     low = is_low_stock()
     marked = readings.withColumn("sufficient_at", F.when(~low, F.col("ts")))
     return (
-        carry_forward(marked, _SERIES, "ts", "sufficient_at", "run", strict=True)
+        carry_forward(marked, _SERIES, "ts", "sufficient_at", "run", strict=True, keep=keep)
         .groupBy(*_SERIES, "run")
         .agg(
             F.min(F.when(low, F.struct("ts", "stock", "stock_minimo"))).alias("first_low"),
@@ -94,11 +95,11 @@ def _add_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         if not days:
             return
         since, ended = F.col("desde"), F.col("resuelta_en")
-        logged = warehouse.read(READING_LOG, since=days[0]).join(first_news, _SERIES)
+        logged = lookup(warehouse.read(READING_LOG, since=days[0]), first_news, _SERIES)
         last_sent = [F.desc("id_respuesta"), F.desc("posicion")]
         recent = first_per_key(logged.where(F.col("ts") >= since), [*_SERIES, "ts"], last_sent)
-        alerts = in_force(warehouse, STOCK_ALERTS).join(first_news, _SERIES)
+        alerts = lookup(in_force(warehouse, STOCK_ALERTS), first_news, _SERIES)
         stale = alerts.where(ended.isNull() | (ended >= since))
         already_low = stale.where(F.col("ts") < since).select(_READING_COLUMNS)
-        readings = stage(recent.select(_READING_COLUMNS).union(already_low))
-        revise(warehouse, STOCK_ALERTS, stale, low_stock_spells(readings))
+        readings = recent.select(_READING_COLUMNS).union(already_low)
+        revise(warehouse, STOCK_ALERTS, stale, low_stock_spells(readings, stage))
