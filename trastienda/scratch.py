@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -53,16 +55,5 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     try:
         yield stage
     finally:
-        file_system, own_folder = _resolve(spark, folder)
+        file_system, own_folder = resolve(spark, folder)
         file_system.delete(own_folder, True)
-
-
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or glob, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -60,6 +60,7 @@ REJECTION_RATES = Table(
         Field("errores", "bigint"),
         Field("tasa", "double"),
         Field("alerta", "boolean"),
+        LAST_BATCH,
     ),
     key=("clave",),
     partitioning=ByPeriod("fecha"),

@@ -95,10 +95,10 @@ def _add_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         if not days:
             return
         since, ended = F.col("desde"), F.col("resuelta_en")
-        logged = lookup(warehouse.read(READING_LOG, since=days[0]), first_news, _SERIES)
+        logged = lookup(warehouse.read(READING_LOG, since=days[0]), first_news, _SERIES, "inner")
         last_sent = [F.desc("id_respuesta"), F.desc("posicion")]
         recent = first_per_key(logged.where(F.col("ts") >= since), [*_SERIES, "ts"], last_sent)
-        alerts = lookup(in_force(warehouse, STOCK_ALERTS), first_news, _SERIES)
+        alerts = lookup(in_force(warehouse, STOCK_ALERTS), first_news, _SERIES, "inner")
         stale = alerts.where(ended.isNull() | (ended >= since))
         already_low = stale.where(F.col("ts") < since).select(_READING_COLUMNS)
         readings = recent.select(_READING_COLUMNS).union(already_low)

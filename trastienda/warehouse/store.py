@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.files import exists, make_folder
 from trastienda.functions import ColumnOrName, sql_text
 from trastienda.functions.times import day_of, month_of, time_literal
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import broadcast_if_few
 from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_changes
 from trastienda.operators.ordering import number_rows
-from trastienda.scratch import exists, staging
+from trastienda.scratch import staging
 from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, Table
 from trastienda.tables.star import STAR_SCHEMA
 
@@ -227,10 +228,11 @@ class Warehouse:
         raise ValueError(f"{table.name} has no partitions to swap, so it only takes inserts")
 
     def _stored_period(self) -> str | None:
-        for period, (column, _) in PERIODS.items():
-            if exists(self.spark, f"{self.location}/*/{column}=*"):
-                return period
-        return None
+        return next((name for name in PERIODS if exists(self.spark, self._marker(name))), None)
+
+    def _marker(self, period: str) -> str:
+        """The empty folder by which a warehouse remembers its period."""
+        return f"{self.location}/_partitioned_by_{period}"
 
     def _scan(self, table: Table) -> DataFrame:
         """The table's columns and its partition column."""
@@ -262,6 +264,7 @@ class Warehouse:
             "parquet.bloom.filter.adaptive.enabled": True,
             **{f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters},
         }
+        make_folder(self.spark, self._marker(self.period))
         rows.write.options(**options).parquet(self.path(table), mode, partitionBy=folders or None)
         self.refresh_catalog(table)
 
