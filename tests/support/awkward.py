@@ -112,7 +112,7 @@ CRM_LINES = [
     "",
 ]
 JSON_TIMES = ["2025-03-09T02:30:00.123Z", "2025-01-15T23:00:00-03:00", "yesterday", None]
-NOT_OBJECTS = ["null", "7", '"text"', "{'a': 1}", '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a":', " "]
+NOT_OBJECTS = ["null", "7", '"a"', '""', "{'a': 1}", "{} x", "{}{}", "{},{}", '{"a":', "[{}]", " "]
 
 
 class Draw(Random):

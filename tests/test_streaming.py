@@ -92,6 +92,12 @@ def test_restarts_quarantine_each_rejected_row_once(spark, interrupted, awkward_
     assert values(records, "record.*") == values(unusable)
 
 
+def test_totals_carry_on_under_a_new_progress_folder(spark, warehouse):
+    backfill(sales.follow_hourly_sales, warehouse, [till_feed(spark, sale(1))])
+    backfill(sales.follow_hourly_sales, warehouse, [till_feed(spark, sale(1), sale(2))])
+    assert values(warehouse.read(sales.HOURLY_SALES), "num_ventas") == [2]
+
+
 def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse):
     def views(*minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]

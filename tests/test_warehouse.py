@@ -19,7 +19,7 @@ from trastienda.tables.star import CALENDAR, CUSTOMERS, ERRORS, SALES, STORES, W
 from trastienda.warehouse import calendar, layout
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.setup import object_sizes, set_up
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import UnfinishedSwap, Warehouse
 from trastienda.warehouse.watermarks import save_mark, saved_mark, seed_marks
 
 NOTES = Table(
@@ -68,6 +68,14 @@ def test_files_that_a_killed_write_left_are_not_committed(spark, empty_warehouse
     assert values(empty_warehouse.read(NOTES), "id") == [1, 2]
 
 
+def test_a_table_with_a_half_swapped_partition_takes_no_writes(spark, empty_warehouse):
+    empty_warehouse.append(NOTES, frame(spark, NOTES, (1, JANUARY), (2, JANUARY)))
+    month = Path(empty_warehouse.path(NOTES), "periodo_mes=2025-01-01")
+    shutil.copytree(month, month.parent / ".spark-staging-killed" / month.name)
+    with pytest.raises(UnfinishedSwap, match=month.name):
+        empty_warehouse.upsert(NOTES, frame(spark, NOTES, (1, JANUARY, "a")))
+
+
 def test_a_warehouse_keeps_the_period_it_was_made_with(spark, tmp_path):
     later = date(2025, 1, 21)
     daily = Warehouse(spark, str(tmp_path), period="day")

@@ -8,6 +8,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = resolve(spark, pattern)
+    return [str(status.getPath()) for status in file_system.globStatus(path) or []]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = resolve(spark, location)
     file_system.mkdirs(path)

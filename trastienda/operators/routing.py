@@ -14,7 +14,7 @@ def is_pending(time: Column, mark: Column) -> Column:
 
     A row without a usable time is pending too, so that it is rejected rather than overlooked.
     """
-    return F.coalesce(time > mark, F.lit(True))
+    return (time > mark) | time.isNull() | mark.isNull()
 
 
 def extract_after(feed: DataFrame, time: Column, mark: datetime | None) -> DataFrame:

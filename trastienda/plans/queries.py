@@ -24,8 +24,8 @@ from trastienda.plans import (
 from trastienda.plans.inventory_load import load_inventory
 from trastienda.plans.refresh import refresh_all
 from trastienda.plans.restart_drill import run_drill, sales_load_state
-from trastienda.plans.sales_catch_up import RUN_LOG, load_deliveries
-from trastienda.plans.sales_transform import CORRECTABLE, check_sales, first_arrivals
+from trastienda.plans.sales_catch_up import RUN_LOG, delivery_marks, load_deliveries
+from trastienda.plans.sales_transform import CORRECTABLE, check_sales, first_arrivals_after
 from trastienda.reports.sales import sales_by_store
 from trastienda.scratch import staging
 from trastienda.session import run_together
@@ -134,6 +134,13 @@ def recover_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     return inserted.select(*leading, "id_tienda", "id_cliente", "id_producto", *CORRECTABLE)
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sales the watermark would lose, and the lookback in days that recovers them."""
+    raw, mappings, stores, sales = read_tables(spark, folder, POS_FEED, CROSSWALK, STORES, SALES)
+    marks = delivery_marks(raw, POS.first_mark)
+    return sales_recovery.lateness_profile(check_sales(raw, mappings, stores), marks, sales)
+
+
 def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of retrying each unhandled till error against the current crosswalk."""
     warehouse = working_copy(spark, folder, SALES, CROSSWALK, STORES, CUSTOMERS, ERRORS)
@@ -314,9 +321,8 @@ def _checked_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_sales(spark: SparkSession, folder: str) -> DataFrame:
-    # Valid times sort like their text, and a condition on the text reaches the files.
-    recent = F.col("created_at") > POS.first_mark.isoformat(" ")
-    return first_arrivals(_checked_increment(spark, folder).where(recent))
+    checked = check_sales(*read_tables(spark, folder, POS_FEED, CROSSWALK, STORES))
+    return first_arrivals_after(checked, POS.first_mark)
 
 
 def _last_error_id(spark: SparkSession, folder: str) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from trastienda.operators.routing import rejected
 from trastienda.plans.customers import stub_customers
-from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
+from trastienda.plans.sales_transform import (
+    CORRECTABLE,
+    check_sales,
+    conform_sales,
+    first_arrivals_after,
+)
 from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.sources.ingest import as_feed, scan_folder
@@ -73,10 +78,11 @@ def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
     if not increment.count:
         return LoadReport(0, 0, 0, 0, increment.next_mark)
     spark, checked = warehouse.spark, check_against(warehouse, increment.rows)
+    valid = first_arrivals_after(checked, increment.mark)
     with staging(spark) as stage:
         sales, errors = run_together(
             spark,
-            partial(stage, conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))),
+            partial(stage, conform_sales(valid, warehouse.read(CUSTOMERS))),
             partial(quarantine, warehouse, POS, rejected(checked, increment.rows.columns)),
         )
         loaded, _ = run_together(spark, sales.count, partial(add_missing_parents, warehouse, sales))

@@ -8,10 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import time_literal
-from trastienda.operators.routing import accepted
+from trastienda.functions.money import ratio
+from trastienda.operators.dedup import first_per_key
+from trastienda.operators.ordering import running_totals
+from trastienda.operators.routing import accepted, is_pending
 from trastienda.plans.sales_load import add_missing_parents, check_against
-from trastienda.plans.sales_transform import conform_sales, first_arrivals
+from trastienda.plans.sales_transform import conform_sales, first_arrivals, first_arrivals_after
 from trastienda.scratch import checkpoint, staging
 from trastienda.sources.json_files import with_json_fields
 from trastienda.sources.systems import POS
@@ -33,14 +35,32 @@ def recover_late_sales(
     mark = saved_mark(warehouse, POS)
     if mark is None:
         raise ValueError("No sales have been loaded yet, so none can be late")
-    start = mark - lookback
-    # Well-formed times sort like their text, and a condition on the text reaches the files.
-    near = F.col("created_at").between(start.date().isoformat(), mark.isoformat(" "))
-    late = (POS.time() > time_literal(start)) & (POS.time() <= time_literal(mark))
-    candidates = first_arrivals(check_against(warehouse, feed.where(near & late)))
+    behind = check_against(warehouse, feed.where(F.col("created_at") <= mark.isoformat(" ")))
+    candidates = first_arrivals_after(behind, mark - lookback)
     return _insert_missing(warehouse, candidates, keep="lote")
 
 
+def lateness_profile(checked: DataFrame, marks: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales that only ever arrive behind the watermark, by days of lookback needed for them.
+
+    `checked` is a feed after `check_sales`, and `marks` its `delivery_marks`. Sales that are stored
+    already are not lost. `cuota_acumulada` is the share of the lost ones that a lookback recovers.
+    """
+    behind = F.expr("(watermark - momento) div INTERVAL 1 DAY + 1")
+    needed = F.when(is_pending(F.col("momento"), F.col("watermark")), 0).otherwise(behind)
+    records = accepted(checked).join(marks, "lote").withColumn("dias", needed)
+    lost = (
+        first_per_key(records, ["id_venta"], ["dias", "seq"])
+        .where(F.col("dias") > 0)
+        .join(sales.select("id_venta", F.lit(True).alias("stored")), "id_venta", "left")
+        .where(F.col("stored").isNull())
+        .groupBy("dias")
+        .agg(F.count("*").alias("ventas"), F.sum("total_venta").alias("importe"))
+    )
+    summed = running_totals(lost, ["dias"], {"so_far": "ventas"})
+    return summed.select(*lost.columns, ratio("so_far", "so_far_total").alias("cuota_acumulada"))
+
+
 def reprocess_quarantine(warehouse: Warehouse) -> DataFrame:
     """Check the unhandled till errors again, load those that now pass and mark them handled.
 

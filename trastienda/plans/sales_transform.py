@@ -55,6 +55,15 @@ def first_arrivals(checked: DataFrame, arrival: Sequence[str] = ("seq",)) -> Dat
     return first_per_key(accepted(checked), ["id_venta"], arrival)
 
 
+def first_arrivals_after(checked: DataFrame, mark: datetime | None) -> DataFrame:
+    """`first_arrivals` among the records later than `mark`, if there is one.
+
+    Valid times sort like their text, and a condition on the text lets the scan skip old files.
+    """
+    recent = checked.where(F.col("created_at") > mark.isoformat(" ")) if mark else checked
+    return first_arrivals(recent)
+
+
 def add_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `segmento_cliente` from the customer dimension."""
     joined = sales.join(customers.select("id_cliente", "segmento"), "id_cliente", "left")

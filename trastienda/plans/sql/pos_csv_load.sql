@@ -4,7 +4,7 @@ WITH valid AS (
     JOIN producto_map m ON m.sistema = 'pos' AND m.activo AND m.id_sistema = l.id_producto
     WHERE sound
         AND strftime(try_cast(created_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = created_at
-        AND id_venta IS NOT NULL
+        AND created_at >= '0001' AND id_venta IS NOT NULL
         AND id_tienda IN (SELECT id_tienda FROM dim_tienda)
         AND cantidad >= 0 AND precio_unitario >= 0 AND amount < 100000000
     QUALIFY row_number() OVER (PARTITION BY id_venta ORDER BY id_archivo, linea) = 1

@@ -11,7 +11,7 @@ WITH waiting AS (
         try_cast(r ->> '$.precio_unitario' AS DECIMAL(10, 2))::DECIMAL(20, 2) AS price,
         coalesce(
             strftime(try_cast(created_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = created_at
-            AND id_venta IS NOT NULL AND sku_unificado IS NOT NULL
+            AND created_at >= '0001' AND id_venta IS NOT NULL AND sku_unificado IS NOT NULL
             AND try_cast(r ->> '$.id_tienda' AS BIGINT) IN (SELECT id_tienda FROM dim_tienda)
             AND cantidad >= 0 AND price >= 0 AND cantidad * price < 100000000, false
         ) AS valid

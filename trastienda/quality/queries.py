@@ -14,7 +14,7 @@ from trastienda.quality.constraints import orphans, row_id
 from trastienda.sources.inventory import stock_entries
 from trastienda.sources.parquet import read_table, read_tables
 from trastienda.tables.declaration import Table
-from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, STOCK_ENTRY
+from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, STOCK_ENTRY, WEB_FEED
 from trastienda.tables.star import (
     CALENDAR,
     CROSSWALK,
@@ -126,6 +126,11 @@ def reconcile_feed_with_fact(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile_feed(*read_tables(spark, folder, POS_FEED, SALES))
 
 
+def purchase_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The web purchases whose amount differs from the sum of their items."""
+    return audits.purchase_total_mismatches(read_table(spark, folder, WEB_FEED))
+
+
 def segment_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored sale's segment against the CRM's version of that day."""
     return audits.segment_as_of_sale(*read_tables(spark, folder, SALES, CRM_FEED))

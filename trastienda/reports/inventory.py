@@ -49,11 +49,9 @@ def days_of_cover(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
             F.sum("stock").alias("stock_total"),
         )
     )
-    last_day = F.max("fecha_snapshot")
-    period = [snapshots.agg(day).scalar() for day in (last_day - (_RATE_DAYS - 1), last_day)]
     sold = (
-        sales.where(F.col("fecha_venta").between(*period))
-        .groupBy(F.col("id_producto").alias("sku_unificado"))
+        _recent_sales(snapshots, sales)
+        .groupBy("sku_unificado")
         .agg(F.sum("cantidad").alias("unidades_28d"))
     )
     units = F.col("unidades_28d")
@@ -62,6 +60,28 @@ def days_of_cover(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     return paired.withColumn("dias_cobertura", cover)
 
 
+def replenishment_orders(snapshots: DataFrame, sales: DataFrame, days: int = 14) -> DataFrame:
+    """The units each store needs of a product to sell for `days` more and not end up low.
+
+    Demand is the store's own rate in the last 28 days, and stock its latest count.
+    """
+    sold = (
+        _recent_sales(snapshots, sales)
+        .groupBy("sku_unificado", "id_tienda")
+        .agg(F.sum("cantidad").alias("unidades_28d"))
+    )
+    demand = F.ceil(F.greatest("unidades_28d", F.lit(0)) * days / _RATE_DAYS)
+    reserve = F.ceil(F.zeroifnull("stock_minimo") * F.lit(LOW_STOCK_FACTOR)).cast("bigint")
+    return (
+        first_per_key(_in_stores(snapshots), _SERIES, [F.desc("fecha_snapshot")])
+        .join(sold, ["sku_unificado", "id_tienda"], "left")
+        .fillna(0, ["unidades_28d"])
+        .select(*_SERIES, "fecha_snapshot", "stock", "stock_minimo", "unidades_28d")
+        .withColumn("pedido", demand + reserve - F.col("stock"))
+        .where(F.col("pedido") > 0)
+    )
+
+
 def stockout_episodes(snapshots: DataFrame) -> DataFrame:
     """Each run of snapshots without stock, and the day on which stock was seen again."""
     day, in_stock = F.col("fecha_snapshot"), F.col("stock") > 0
@@ -88,8 +108,6 @@ def stock_movements(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     A negative `diferencia` is a loss and a positive one a delivery. Units sold between two
     snapshots are the difference of a running total, which needs no join on a range of days.
     """
-    store = F.get(F.regexp_extract_all("ubicacion", F.lit(_STORE_LOCATION)), 0).cast("bigint")
-    counted = snapshots.withColumn("id_tienda", store).dropna(subset=["id_tienda"])
     period = [snapshots.agg(end("fecha_snapshot")).scalar() for end in (F.min, F.max)]
     sold = (
         sales.where(F.col("fecha_venta").between(*period))
@@ -100,7 +118,8 @@ def stock_movements(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     in_store = Window.partitionBy("id_tienda", "sku_unificado").orderBy("fecha_snapshot")
     series = Window.partitionBy("id_tienda", *_SERIES).orderBy("fecha_snapshot")
     steps = (
-        counted.unionByName(sold, allowMissingColumns=True)
+        _in_stores(snapshots)
+        .unionByName(sold, allowMissingColumns=True)
         .withColumn("sold_so_far", F.zeroifnull(F.sum("sold").over(in_store)))
         .where(F.col("ubicacion").isNotNull())
         .select(
@@ -161,5 +180,19 @@ def inventory_valuation(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _in_stores(snapshots: DataFrame) -> DataFrame:
+    """The snapshots taken in stores rather than depots, with their `id_tienda`."""
+    store = F.get(F.regexp_extract_all("ubicacion", F.lit(_STORE_LOCATION)), 0).cast("bigint")
+    return snapshots.withColumn("id_tienda", store).dropna(subset=["id_tienda"])
+
+
+def _recent_sales(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales of the 28 days up to the latest snapshot, by `sku_unificado`."""
+    last_day = F.max("fecha_snapshot")
+    period = [snapshots.agg(day).scalar() for day in (last_day - (_RATE_DAYS - 1), last_day)]
+    recent = sales.where(F.col("fecha_venta").between(*period))
+    return recent.withColumnRenamed("id_producto", "sku_unificado")
+
+
 def _by_day() -> WindowSpec:
     return Window.partitionBy(*_SERIES).orderBy("fecha_snapshot")

@@ -104,6 +104,11 @@ def inventory_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.days_of_cover(*read_tables(spark, folder, INVENTORY, SALES))
 
 
+def replenishment_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The units each store should order of a product to get through two weeks without low stock."""
+    return inventory.replenishment_orders(*read_tables(spark, folder, INVENTORY, SALES))
+
+
 def stockout_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The spells during which a product was out of stock at a location."""
     return inventory.stockout_episodes(read_table(spark, folder, INVENTORY))

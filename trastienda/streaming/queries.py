@@ -35,7 +35,7 @@ def stream_rejection_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The share of invalid till records per store and day, flagged where it is high."""
     warehouse = working_copy(spark, folder, CROSSWALK, STORES)
     backfill(sales.follow_rejections, warehouse, _slices(spark, folder, POS_FEED, "seq"))
-    return warehouse.read(sales.REJECTION_RATES).drop("clave")
+    return warehouse.read(sales.REJECTION_RATES).drop("clave", "microlote")
 
 
 def stream_customer_changes(spark: SparkSession, folder: str) -> DataFrame:

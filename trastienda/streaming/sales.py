@@ -102,19 +102,19 @@ def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.upsert(SALES, sales, CORRECTABLE)
 
 
-def _count_sales(warehouse: Warehouse, raw: DataFrame, number: int) -> None:
+def _count_sales(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Add the sales that no earlier micro-batch brought to their hours.
 
-    Sales are noted with the micro-batch's number, so that a repeat finds the same ones new.
+    Sales are noted with the micro-batch's name, so that a repeat finds the same ones new.
     """
     hour = floor_time("momento", 60).alias("hora")
     with staging(warehouse.spark) as stage:
         valid = first_arrivals(check_against(warehouse, raw))
         sales = stage(valid.select("id_venta", "id_tienda", hour, "cantidad", "total_venta"))
         seen = stage(warehouse.stored_versions(COUNTED_SALES, sales))
-        unseen = sales.join(seen, "id_venta", "anti").withColumn(LAST_BATCH.name, F.lit(number))
+        unseen = sales.join(seen, "id_venta", "anti").withColumn(LAST_BATCH.name, F.lit(batch))
         gains = (
-            sales.join(seen.where(F.col(LAST_BATCH.name) != number), "id_venta", "anti")
+            sales.join(seen.where(F.col(LAST_BATCH.name) != batch), "id_venta", "anti")
             .groupBy(HOURLY_SALES.match_key)
             .agg(
                 F.count("*").alias("num_ventas"),
@@ -126,11 +126,11 @@ def _count_sales(warehouse: Warehouse, raw: DataFrame, number: int) -> None:
         run_together(
             warehouse.spark,
             lambda: warehouse.append(COUNTED_SALES, unseen),
-            lambda: add_to_totals(warehouse, HOURLY_SALES, gains, amounts, number),
+            lambda: add_to_totals(warehouse, HOURLY_SALES, gains, amounts, batch),
         )
 
 
-def _count_rejections(warehouse: Warehouse, raw: DataFrame, number: int) -> None:
+def _count_rejections(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     gains = (
         check_against(warehouse, raw)
         .groupBy(day_of("momento").alias("fecha"), "id_tienda")
@@ -139,4 +139,4 @@ def _count_rejections(warehouse: Warehouse, raw: DataFrame, number: int) -> None
     )
     rate = ratio("errores", "filas")
     verdict = {"tasa": rate, "alerta": (F.col("filas") >= ALERT_MIN_ROWS) & (rate > ALERT_RATE)}
-    add_to_totals(warehouse, REJECTION_RATES, gains, ["filas", "errores"], number, verdict)
+    add_to_totals(warehouse, REJECTION_RATES, gains, ["filas", "errores"], batch, verdict)

@@ -9,7 +9,7 @@ from trastienda.scratch import staging
 from trastienda.tables.declaration import Field, Table
 from trastienda.warehouse.store import Warehouse
 
-LAST_BATCH = Field("microlote", "bigint", comment="The last micro-batch that wrote the row")
+LAST_BATCH = Field("microlote", "string", comment="The last micro-batch that wrote the row")
 
 
 def add_to_totals(
@@ -17,12 +17,12 @@ def add_to_totals(
     table: Table,
     gains: DataFrame,
     amounts: Sequence[str],
-    number: int,
+    batch_name: str,
     derived: dict[str, Column] | None = None,
 ) -> None:
-    """Add the `amounts` of micro-batch `number`, whose `gains` have one row per key.
+    """Add the `amounts` of a micro-batch, whose `gains` have one row per key.
 
-    A row that already bears this number is left alone, so a repeat adds only what the stopped
+    A row that already bears its name is left alone, so a repeat adds only what the stopped
     attempt had not. `derived` are columns that follow from the new totals.
     """
     batch = LAST_BATCH.name
@@ -34,6 +34,6 @@ def add_to_totals(
                 .unionByName(totals, allowMissingColumns=True)
                 .groupBy([name for name in gains.columns if name not in amounts])
                 .agg(*(F.sum(name).alias(name) for name in amounts), F.max(batch).alias(batch))
-                .where(~F.col(batch).eqNullSafe(number))
+                .where(~F.col(batch).eqNullSafe(batch_name))
             )
-        warehouse.upsert(table, totals.withColumns({batch: F.lit(number), **(derived or {})}))
+        warehouse.upsert(table, totals.withColumns({batch: F.lit(batch_name), **(derived or {})}))

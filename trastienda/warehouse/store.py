@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.files import exists, make_folder
+from trastienda.files import exists, make_folder, matching
 from trastienda.functions import ColumnOrName, sql_text
 from trastienda.functions.times import day_of, month_of, time_literal
 from trastienda.operators.dedup import first_per_key
-from trastienda.operators.joins import broadcast_if_few
+from trastienda.operators.joins import broadcast_if_few, lookup
 from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_changes
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import staging
@@ -33,6 +33,17 @@ class Partition(NamedTuple):
     value: Column
 
 
+class UnfinishedSwap(RuntimeError):
+    """An application was killed while it swapped rewritten partitions in, so some may be gone."""
+
+    def __init__(self, partitions: Sequence[str]):
+        super().__init__(
+            f"A killed rewrite left {', '.join(partitions)}. If a _SUCCESS file lies beside these"
+            " folders, put them in place of the table's folders of the same name; otherwise"
+            " discard them. Then run the job again."
+        )
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -68,7 +79,7 @@ class Warehouse:
         if period not in PERIODS:
             raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self.name = name
         self.period = self._stored_period() or period
         self.clock = clock
@@ -124,7 +135,7 @@ class Warehouse:
 
     def insert_new(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows whose key is new. Stored rows win, then the first row in `order`."""
-        unknown = rows.join(self.read(table), table.match_key, "anti")
+        unknown = lookup(rows, self.read(table), table.match_key, "anti")
         new = first_per_key(unknown, table.match_key, order or rows.columns)
         if table.partitioning or not self.has(table):
             self.append(table, new, order)
@@ -248,12 +259,19 @@ class Warehouse:
         return rows.withColumn(partition.name, partition.value) if partition else rows
 
     def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Complete rows, with small partitions merged into a task and large ones split."""
+        """Complete rows, shuffled so that a file holds few days. Spark splits a large day up."""
         rows = self._completed(table, rows)
-        partition = self.partition(table)
-        return rows.hint("rebalance", partition.name) if partition else rows.hint("rebalance")
+        match table.partitioning:
+            case ByPeriod(column):
+                dated = rows.withColumn("_day", day_of(column))
+                return dated.hint("rebalance", "_day").drop("_day")
+            case ByHash():
+                return rows.hint("rebalance", self.partition(table).name)
+        return rows.hint("rebalance")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        if stranded := matching(self.spark, f"{self.path(table)}/.spark-staging-*/*=*"):
+            raise UnfinishedSwap(stranded)
         folders = [partition.name] if (partition := self.partition(table)) else []
         if order := [*folders, *table.sort_by]:
             rows = rows.sortWithinPartitions(order)
