@@ -162,6 +162,7 @@ def tables(seed: int) -> dict[Table, list]:
 def _dimensions(draw: Draw) -> dict[Table, list]:
     one = draw.choice
     codes = draw.sample(list(product(["pos", "inventario", "legado"], CODES[:-3])), 34)
+    codes += [("unificado", sku) for sku in SKUS[:2]]
     counts = draw.sample(list(product(SKUS[:3] + SKUS[-1:], PLACES, DAYS[2:])), 200)
     return {
         star.STORES: [

@@ -104,12 +104,13 @@ def test_components_of_a_long_chain_a_large_star_and_small_groups(spark, kind, n
     nodes = [name(number) for number in range(-1000, 2000)]
     Random(3).shuffle(nodes)
     chain, star, rest = nodes[:1000], nodes[1000:2100], nodes[2100:]
+    loop = name(5000)
     triangles = [rest[start : start + 3] for start in range(0, len(rest), 3)]
     edges = [
         *pairwise(chain),
         *((star[0], node) for node in star),
         *(pair for triangle in triangles for pair in combinations(triangle, 2)),
-        (name(5000), name(5000)),
+        (loop, loop),
         (name(5001), None),
     ]
     settings = {
@@ -121,7 +122,7 @@ def test_components_of_a_long_chain_a_large_star_and_small_groups(spark, kind, n
     components = connected_components(graph, chunk=200).groupBy("component")
 
     groups = components.agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert values(groups, "nodes") == sorted(map(sorted, [chain, star, *triangles]))
+    assert values(groups, "nodes") == sorted(map(sorted, [chain, star, *triangles, [loop]]))
 
 
 @pytest.mark.parametrize("large", [4, 50])

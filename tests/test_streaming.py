@@ -1,5 +1,6 @@
 """The streams give the same tables however their input is cut, ordered or interrupted."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -98,6 +99,16 @@ def test_totals_carry_on_under_a_new_progress_folder(spark, warehouse):
     assert values(warehouse.read(sales.HOURLY_SALES), "num_ventas") == [2]
 
 
+def test_a_file_that_is_moved_in_long_after_it_was_written_counts(spark, warehouse, tmp_path):
+    landing, progress = tmp_path / "landing", str(tmp_path / "progress")
+    for number, age_in_days in enumerate([0, 30]):
+        till_feed(spark, sale(number)).write.parquet(str(landing / str(number)))
+        for file in (landing / str(number)).iterdir():
+            os.utime(file, (0, time.time() - age_in_days * 86_400))
+        sales.follow_rejections(warehouse, str(landing), progress).awaitTermination()
+    assert values(warehouse.read(sales.REJECTION_RATES), "filas") == [2]
+
+
 def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse):
     def views(*minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]

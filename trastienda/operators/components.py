@@ -23,11 +23,12 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Each `node` that has an edge to another, with a `component` that is some node of its group.
+    """Each `node` that has an edge, with a `component` that is some node of its group.
 
-    `edges` has two columns of one type, numbers or text. Their direction does not matter.
+    `edges` has two columns of one type, numbers or text. Their direction does not matter, and
+    an edge with a null end is ignored.
     """
-    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b")).distinct()
+    edges = edges.toDF("a", "b").dropna().distinct()
     contractions = []
     for seed in count():
         roots = checkpoint(_local_roots(edges, seed, chunk))

@@ -149,7 +149,7 @@ SALES = Table(
         ForeignKey("fk_fecha", "fecha_venta", CALENDAR),
     ),
     partitioning=ByPeriod("fecha_venta"),
-    sort_by=("fecha_venta", "id_tienda", "id_producto"),
+    sort_by=("fecha_venta", "id_tienda", "id_producto", "created_at"),
     bloom_filters=("id_producto", "id_cliente", "dedup_hash"),
 )
 

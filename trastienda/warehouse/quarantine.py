@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.records import record_json
 from trastienda.operators.dedup import surplus_copies
+from trastienda.operators.joins import lookup
 from trastienda.scratch import staging
 from trastienda.sources.systems import Source
 from trastienda.tables.star import ERRORS
@@ -40,6 +41,6 @@ def quarantine(warehouse: Warehouse, source: Source, rejected: DataFrame) -> int
 
 def _add_missing(warehouse: Warehouse, source: Source, records: DataFrame) -> None:
     stored = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
-    replayed = stored.join(records, records.columns, "semi")
+    replayed = lookup(stored, records.distinct(), records.columns, "semi")
     new = records if replayed.isEmpty() else surplus_copies(records, replayed)
     warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))
