@@ -135,7 +135,7 @@ def test_equal_events_are_stored_once_and_equal_rejections_each(spark, warehouse
 
 def test_the_run_over_all_sources_survives_stops_and_repeats(spark, awkward_folder):
     tables = (*SEEDED_TABLES, SALES, INVENTORY, ERRORS, WATERMARKS)
-    warehouse, clean = (working_copy(spark, awkward_folder, *tables) for _ in range(2))
+    warehouse, clean = (working_copy(spark, awkward_folder, *tables, named=True) for _ in range(2))
     register(warehouse)
     feeds = {source: read_table(spark, awkward_folder, source.feed) for source in SOURCES}
     refresh_all(clean, feeds)

@@ -88,10 +88,10 @@ def _related(owned: DataFrame, histories: DataFrame, places: DataFrame) -> DataF
     together = (
         lookup(owned, histories, ["id_cliente"])
         .withColumn("following", F.collect_list("place").over(ahead))
-        .select("place", F.explode("following").alias("related"))
-        .selectExpr("stack(2, place, related, related, place) AS (place, related)")
-        .groupBy("place", "related")
+        .select("place", F.explode("following").alias("other"))
+        .groupBy(F.least("place", "other").alias("a"), F.greatest("place", "other").alias("b"))
         .count()
+        .selectExpr("count", "stack(2, a, b, b, a) AS (place, related)")
     )
     closest = top_per_key(together, ["place"], [F.desc("count"), "related"], NEIGHBOURS, "nth")
     strength = F.col("count") / (F.col("buyers") + DAMPING)

@@ -99,7 +99,8 @@ def upsert_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after the upsert of the new sales alone, without the rest of the load."""
     warehouse = working_copy(spark, folder, SALES)
     with staging(spark) as stage:
-        warehouse.upsert(SALES, stage(conform_sales(spark, folder)), CORRECTABLE)
+        sales = sales_load.stage_sales(conform_sales(spark, folder), stage)
+        warehouse.upsert(SALES, sales, CORRECTABLE)
     return warehouse.read(SALES).drop(*_SALE_PROVENANCE)
 
 
@@ -107,7 +108,7 @@ def upsert_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What upserting the new sales changed, with the values before and after."""
     warehouse = working_copy(spark, folder, SALES, CUSTOMERS)
     with staging(spark) as stage:
-        sales = stage(conform_sales(spark, folder))
+        sales = sales_load.stage_sales(conform_sales(spark, folder), stage)
         changes = sales_changes.upsert_and_publish(warehouse, sales, batch_id=1)
     return changes.drop("id_carga", "id_tienda")
 
@@ -119,7 +120,9 @@ def refresh_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     facts = sales_transform.conform_sales(_new_sales(spark, folder), warehouse.read(CUSTOMERS))
     with staging(spark) as stage:
         sales, _ = run_together(
-            spark, lambda: stage(facts), lambda: sales_changes.rebuild_daily_summary(warehouse)
+            spark,
+            lambda: sales_load.stage_sales(facts, stage),
+            lambda: sales_changes.rebuild_daily_summary(warehouse),
         )
         with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
             warehouse.apply(SALES, changes)
@@ -211,7 +214,7 @@ def load_web_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals after one run over all four sources."""
-    warehouse = working_copy(spark, folder, *_SALES_LOAD_TABLES, INVENTORY)
+    warehouse = working_copy(spark, folder, *_SALES_LOAD_TABLES, INVENTORY, named=True)
     feeds = {source: read_table(spark, folder, source.feed) for source in SOURCES}
     totals = refresh_all(warehouse, feeds)
     register(warehouse)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.times import time_literal
 from trastienda.operators.merge import INSERT
 from trastienda.operators.routing import is_pending, rejected
-from trastienda.plans.sales_load import add_missing_parents, check_against
+from trastienda.plans.sales_load import add_missing_parents, check_against, stage_sales
 from trastienda.plans.sales_transform import CORRECTABLE, fold_deliveries, standing_per_delivery
 from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
@@ -70,7 +70,7 @@ def prepare_deliveries(
     checked = check_against(warehouse, raw)
     standing, _ = run_together(
         warehouse.spark,
-        partial(stage, standing_per_delivery(checked, warehouse.read(CUSTOMERS))),
+        partial(stage_sales, standing_per_delivery(checked, warehouse.read(CUSTOMERS)), stage),
         partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
     )
     sales, _ = run_together(

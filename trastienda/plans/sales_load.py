@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from trastienda.functions.retail import content_hash
 from trastienda.operators.routing import rejected
 from trastienda.plans.customers import stub_customers
 from trastienda.plans.sales_transform import (
@@ -14,7 +15,7 @@ from trastienda.plans.sales_transform import (
     conform_sales,
     first_arrivals_after,
 )
-from trastienda.scratch import staging
+from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
 from trastienda.sources.ingest import as_feed, scan_folder
 from trastienda.sources.systems import POS
@@ -64,6 +65,11 @@ def check_against(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return check_sales(raw, warehouse.read(CROSSWALK), warehouse.read(STORES))
 
 
+def stage_sales(facts: DataFrame, stage: Stage) -> DataFrame:
+    """Stage newly conformed fact rows. Their hash, half of their bytes, is worked out on demand."""
+    return stage(facts.drop("dedup_hash")).withColumn("dedup_hash", content_hash())
+
+
 def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
     """Add the customers and days that `sales` lack. Done first, it leaves no sale an orphan."""
     run_together(
@@ -82,7 +88,7 @@ def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
     with staging(spark) as stage:
         sales, errors = run_together(
             spark,
-            partial(stage, conform_sales(valid, warehouse.read(CUSTOMERS))),
+            partial(stage_sales, conform_sales(valid, warehouse.read(CUSTOMERS)), stage),
             partial(quarantine, warehouse, POS, rejected(checked, increment.rows.columns)),
         )
         loaded, _ = run_together(spark, sales.count, partial(add_missing_parents, warehouse, sales))

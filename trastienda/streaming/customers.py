@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trastienda.functions.records import first_failure
 from trastienda.operators.routing import accepted, rejected
 from trastienda.plans.customers import identity_rules
+from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.sources.systems import CRM
 from trastienda.streaming.runner import read_arrivals, start
@@ -47,9 +48,12 @@ def follow_customers(
     return start(latest, lambda rows, _: _store(warehouse, rows), progress, every)
 
 
-def _store(warehouse: Warehouse, changed: DataFrame) -> None:
-    run_together(
-        warehouse.spark,
-        partial(quarantine, warehouse, CRM, rejected(changed, CRM_FEED.columns)),
-        partial(warehouse.upsert, CURRENT_CUSTOMERS, accepted(changed)),
-    )
+def _store(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Staged, the batch updates the state only once, and adaptive execution applies to it."""
+    with staging(warehouse.spark) as stage:
+        changed = stage(batch)
+        run_together(
+            warehouse.spark,
+            partial(quarantine, warehouse, CRM, rejected(changed, CRM_FEED.columns)),
+            partial(warehouse.upsert, CURRENT_CUSTOMERS, accepted(changed)),
+        )

@@ -5,17 +5,16 @@ per half-hour slot, and only slots are chained into visits. A session with a thi
 still has just 48 slots a day, and a late event means counting one slot again.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.functions.records import record_json
 from trastienda.functions.times import day_of, duration, floor_time
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import lookup
-from trastienda.scratch import staging
+from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
 from trastienda.streaming.revisions import IN_FORCE, revise
 from trastienda.streaming.runner import read_arrivals, start
@@ -25,6 +24,8 @@ from trastienda.warehouse.store import Warehouse, days_in
 
 PAUSE_MINUTES = 30
 
+_LOGGED = ("session_id", "ts", "event_type", "user_id")
+_DETAILS = [name for name in WEB_FEED.columns if name not in _LOGGED]
 _SLOT = ["session_id", "tramo"]
 _EVENTS_OF_TYPE = {"vistas": PAGE_VIEW, "adiciones": ADD_TO_CART, "compras": PURCHASE}
 _COUNTS = ("eventos", *_EVENTS_OF_TYPE)
@@ -41,8 +42,8 @@ EVENT_LOG = Table(
     "What visits need to know of each event. A repeated micro-batch repeats its rows",
     (
         Field("fecha", "date"),
-        *(WEB_FEED.field(name) for name in ("session_id", "ts", "event_type", "user_id")),
-        Field("huella", "binary", comment="SHA-256 of the whole event"),
+        *(WEB_FEED.field(name) for name in _LOGGED),
+        Field("huella", "binary", comment="MD5 of the other columns, by which copies are known"),
     ),
     partitioning=ByPeriod("fecha"),
     sort_by=("fecha", "session_id"),
@@ -70,13 +71,7 @@ def follow_visits(
     warehouse: Warehouse, landing: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `VISITS` current. Late events take their place in time and may join two visits."""
-    added = {"fecha": day_of("ts"), "huella": F.unhex(F.sha2(record_json(WEB_FEED.columns), 256))}
-    events = (
-        read_arrivals(warehouse.spark, landing, WEB_FEED)
-        .dropna(subset=["session_id", "ts"])
-        .withColumns(added)
-        .select(EVENT_LOG.columns)
-    )
+    events = read_arrivals(warehouse.spark, landing, WEB_FEED).dropna(subset=["session_id", "ts"])
     return start(events, lambda batch, _: _add_events(warehouse, batch), progress, every)
 
 
@@ -103,37 +98,40 @@ def chain_slots(slots: DataFrame) -> DataFrame:
 
 
 def _add_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Count the touched slots again, then rebuild each session from its first affected visit."""
-    spark = warehouse.spark
-    days, _ = run_together(
-        spark, lambda: days_in(events, "fecha"), lambda: warehouse.append(EVENT_LOG, events)
-    )
-    if not days:
-        return
+    """Log the events, count the slots that they fall in again, and pass those on."""
     slot = floor_time("ts", PAUSE_MINUTES).alias("tramo")
-    logged = warehouse.read_days(EVENT_LOG, days).select("*", slot)
-    touched = lookup(logged, events.select("session_id", slot).distinct(), _SLOT, "semi")
+    added = {"fecha": day_of("ts"), "huella": F.unhex(F.md5(F.to_json(F.struct(*_DETAILS))))}
+    with staging(warehouse.spark) as stage:
+        touched, _ = run_together(
+            warehouse.spark,
+            lambda: stage(events.select("session_id", slot).distinct()),
+            lambda: warehouse.append(EVENT_LOG, events.withColumns(added)),
+        )
+        if days := days_in(touched, "tramo"):
+            logged = warehouse.read_days(EVENT_LOG, days).select("*", slot)
+            slots = stage(summarize_slots(lookup(logged, touched, _SLOT, "semi")))
+            _add_slots(warehouse, slots, days[0], stage)
 
-    first_news = events.groupBy("session_id").agg(F.min("ts").alias("desde"))
-    recent = warehouse.read(VISITS).where(F.col("fecha_fin") >= days[0] - timedelta(days=1))
+
+def _add_slots(warehouse: Warehouse, slots: DataFrame, first_day: date, stage: Stage) -> None:
+    """Log the slots, and rebuild each of their sessions from the first visit they can affect."""
+    first_news = slots.groupBy("session_id").agg(F.min("inicio").alias("desde"))
+    recent = warehouse.read(VISITS).where(F.col("fecha_fin") >= first_day - timedelta(days=1))
     reached = F.col("desde") - F.col("fin") <= _longest_pause()
-    with staging(spark) as stage:
-        stale, _ = run_together(
-            spark,
-            lambda: stage(recent.join(first_news, "session_id").where(reached)),
-            lambda: warehouse.append(SLOT_LOG, summarize_slots(touched)),
-        )
-        starts = first_news.unionByName(stale.selectExpr("session_id", "inicio AS desde"))
-        first_slots = starts.groupBy("session_id").agg(
-            floor_time(F.min("desde"), PAUSE_MINUTES).alias("first_slot")
-        )
-        versions = (
-            warehouse.read(SLOT_LOG, since=min(days + days_in(stale, "inicio")))
-            .join(first_slots, "session_id")
-            .where(F.col("tramo") >= F.col("first_slot"))
-        )
-        slots = first_per_key(versions, _SLOT, [F.desc("eventos")])
-        revise(warehouse, VISITS, stale, chain_slots(slots))
+    stale, _ = run_together(
+        warehouse.spark,
+        lambda: stage(recent.join(first_news, "session_id").where(reached)),
+        lambda: warehouse.append(SLOT_LOG, slots),
+    )
+    starts = slots.select("session_id", "inicio").union(stale.select("session_id", "inicio"))
+    first_slot = floor_time(F.min("inicio"), PAUSE_MINUTES).alias("first_slot")
+    versions = (
+        warehouse.read(SLOT_LOG, since=min([first_day, *days_in(stale, "inicio")]))
+        .join(starts.groupBy("session_id").agg(first_slot), "session_id")
+        .where(F.col("tramo") >= F.col("first_slot"))
+    )
+    current = first_per_key(versions, _SLOT, [F.desc("eventos")])
+    revise(warehouse, VISITS, stale, chain_slots(current))
 
 
 def _extent(first: str, last: str) -> list[Column]:

@@ -28,7 +28,7 @@ from trastienda.warehouse.watermarks import skip_to_end
 
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """The row count of every table and view after setting up a new warehouse twice."""
-    empty = working_copy(spark, folder)
+    empty = working_copy(spark, folder, named=True)
     seeds = {table: read_table(spark, folder, table) for table in SEEDED_TABLES}
     set_up(spark, empty.name, empty.location, seeds)
     return object_sizes(set_up(spark, empty.name, empty.location, seeds))

@@ -70,14 +70,17 @@ def object_sizes(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+def working_copy(
+    spark: SparkSession, folder: str, *tables: Table, named: bool = False
+) -> Warehouse:
     """A new warehouse in the shared folder that holds copies of some tables of a data folder.
 
     Jobs can be tried on it without touching the original. If `WATERMARKS` is among the tables
-    and the folder has none, the copy starts from each source's first mark.
+    and the folder has none, the copy starts from each source's first mark. A `named` copy gets a
+    database name of its own, under which it can be registered.
     """
     original = Warehouse(spark, folder)
-    name = f"copia_{uuid.uuid4().hex}"
+    name = f"copia_{uuid.uuid4().hex}" if named else None
     copy = Warehouse(spark, new_folder(spark, "warehouse"), name, original.period)
 
     def copy_table(table: Table) -> None:

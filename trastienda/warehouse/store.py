@@ -50,7 +50,7 @@ def utc_now() -> datetime:
 
 def days_in(rows: DataFrame, time: str) -> list[date]:
     """The days on which a date or time column has values, in order. The calendar bounds them."""
-    return sorted(rows.agg(F.collect_set(day_of(time))).first()[0])
+    return sorted(day for [day] in rows.select(day_of(time)).distinct().collect() if day)
 
 
 class Warehouse:
@@ -250,8 +250,11 @@ class Warehouse:
         types = {field.name: field.type for field in table.fields}
         if partition := self.partition(table):
             types[partition.name] = partition.type
-        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        return reader.parquet(self.path(table)) if self.has(table) else reader.parquet().limit(0)
+        if not self.has(table):
+            columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+            return self.spark.range(0).selectExpr(*columns).limit(0)
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _completed(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = apply_defaults(rows, table, self.clock())
@@ -275,12 +278,14 @@ class Warehouse:
         folders = [partition.name] if (partition := self.partition(table)) else []
         if order := [*folders, *table.sort_by]:
             rows = rows.sortWithinPartitions(order)
+        # Bloom filters slow a write by a third, so appended rows get theirs when rewritten.
+        filtered = table.bloom_filters if mode == "overwrite" else ()
         options = {
             "partitionOverwriteMode": "dynamic",
             # Its own attempt number keeps a write from committing files that a killed one left.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
             "parquet.bloom.filter.adaptive.enabled": True,
-            **{f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters},
+            **{f"parquet.bloom.filter.enabled#{name}": True for name in filtered},
         }
         make_folder(self.spark, self._marker(self.period))
         rows.write.options(**options).parquet(self.path(table), mode, partitionBy=folders or None)
