@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import iso_date
-from trastienda.sources.landing import ARRIVAL_ORDER, read_lines, split_lines
+from trastienda.sources.landing import ARRIVAL_ORDER, lines_of, read_lines, split_files
 from trastienda.tables.declaration import MONEY, Field, Table
 from trastienda.tables.feeds import CRM_RECORD, POS_RECORD
 
@@ -35,12 +35,12 @@ def read_crm_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_pos_files(files: DataFrame) -> DataFrame:
     """Till records from unquoted lines. Prices go to the nearest cent, halves away from zero."""
-    return _parse(split_lines(files), POS_RECORD, _plain_fields())
+    return _parse(split_files(files, lines_of("contenido")), POS_RECORD, _plain_fields())
 
 
 def parse_crm_files(files: DataFrame) -> DataFrame:
     """Customer versions from lines whose fields are quoted where they hold commas or quotes."""
-    return _parse(split_lines(files), CRM_RECORD, _quotable_fields())
+    return _parse(split_files(files, lines_of("contenido")), CRM_RECORD, _quotable_fields())
 
 
 def _plain_fields() -> Column:

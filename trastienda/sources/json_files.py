@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.records import first_failure
 from trastienda.functions.times import iso_instant
-from trastienda.sources.landing import read_files, read_lines, without_byte_order_mark
+from trastienda.sources.landing import (
+    lines_of,
+    read_files,
+    read_lines,
+    split_files,
+    without_byte_order_mark,
+)
 from trastienda.tables.declaration import TIME, Field, Table
 from trastienda.tables.feeds import INVENTORY_FEED, PURCHASE_ITEM, STOCK_ENTRY, WEB_FEED
 
@@ -44,15 +50,13 @@ def parse_web_files(files: DataFrame) -> DataFrame:
     """The events in files that hold either one JSON array or one JSON object per line.
 
     A broken array, or a line that is no object, gives one row with an `error` and the `texto`.
+    In an array, `linea` is the event's place.
     """
     content = F.col("contenido")
     elements = F.coalesce(_whole_json(content, "array<string>"), F.array(content))
-    records = F.when(content.rlike(r"^\s*\["), elements).otherwise(F.split(content, r"\r?\n"))
-    return _web_events(
-        files.withColumn("contenido", without_byte_order_mark(content))
-        .select("id_archivo", F.explode(records).alias("texto"))
-        .fillna({"texto": "null"})
-    )
+    records = F.when(content.rlike(r"^\s*\["), elements).otherwise(lines_of(content))
+    unmarked = files.withColumn("contenido", without_byte_order_mark(content))
+    return _web_events(split_files(unmarked, records).fillna({"texto": "null"}))
 
 
 def parse_inventory_files(files: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def _records(texts: DataFrame, fields: Iterable[Field], error: Column) -> DataFr
     """Parse each `texto` into `record`, from which come its `error` and its typed fields."""
     parsed = texts.withColumn("record", _whole_json(F.col("texto"), _text_schema(fields)))
     return parsed.withColumn("error", error).select(
-        "id_archivo",
+        *(name for name in texts.columns if name != "texto"),
         *(_typed(F.col("record"), field) for field in fields),
         "error",
         F.when(F.col("error").isNotNull(), F.col("texto")).alias("texto"),

@@ -25,10 +25,18 @@ def files_of(landed: DataFrame, source: Source) -> DataFrame:
     return landed.where(F.col("fuente") == source.name).select("id_archivo", "contenido")
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """The lines of each file, without their LF or CRLF ends."""
-    lines = F.posexplode(F.split("contenido", r"\r?\n")).alias("linea", "texto")
-    return files.select("id_archivo", lines).withColumn("linea", F.col("linea") + 1)
+def lines_of(content: ColumnOrName) -> Column:
+    """The lines of a text, without their LF or CRLF ends."""
+    return F.split(content, r"\r?\n")
+
+
+def split_files(files: DataFrame, parts: Column) -> DataFrame:
+    """Turn files into lines, given a file's list of `parts`.
+
+    The lines are dealt out afresh, so that a large file is not parsed by a single task.
+    """
+    listed = files.select("id_archivo", F.posexplode(parts).alias("linea", "texto"))
+    return listed.withColumn("linea", F.col("linea") + 1).hint("rebalance", *ARRIVAL_ORDER)
 
 
 def read_files(spark: SparkSession, folder: str, names: str = "") -> DataFrame:

@@ -25,7 +25,7 @@ def scan_crm_csv(spark: SparkSession, folder: str) -> DataFrame:
 def scan_web_json(spark: SparkSession, folder: str) -> DataFrame:
     """The events in the landed web logs, and a flagged row for each corrupt line or file."""
     flags = {"num_items": F.array_size("items"), "corrupto": F.col("error").isNotNull()}
-    return _scan(spark, folder, WEB).withColumns(flags).drop("items", "error", "texto")
+    return _scan(spark, folder, WEB).withColumns(flags).drop("linea", "items", "error", "texto")
 
 
 def scan_inventory_json(spark: SparkSession, folder: str) -> DataFrame:
