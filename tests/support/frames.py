@@ -31,9 +31,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else tuple(row) for row in found]
 
 
+def folder_of(warehouse: Warehouse, table: Table | None = None) -> Path:
+    return Path((warehouse.path(table) if table else warehouse.location).removeprefix("file:"))
+
+
 def data_files(warehouse: Warehouse, table: Table | None = None) -> set[str]:
     """The Parquet files of one table, or of all. A write never reuses a file's name."""
-    root = Path(warehouse.path(table) if table else warehouse.location)
+    root = folder_of(warehouse, table)
+    assert root.is_dir()
     return {str(path.relative_to(root)) for path in root.rglob("part-*.parquet")}
 
 

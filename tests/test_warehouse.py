@@ -1,5 +1,6 @@
 """Storing, setting up and laying out the warehouse's tables."""
 
+import os
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import shop
-from tests.support.frames import data_files, frame, plan, values
+from tests.support.frames import data_files, folder_of, frame, plan, values
 from trastienda.scratch import shared_folder, staging
 from trastienda.sources.parquet import read_table
 from trastienda.sources.systems import CRM, POS, WEB
@@ -57,7 +58,7 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, empty_warehouse):
 
 def test_files_that_a_killed_write_left_are_not_committed(spark, empty_warehouse):
     empty_warehouse.append(NOTES, frame(spark, NOTES, (1, JANUARY)))
-    table = Path(empty_warehouse.path(NOTES))
+    table = folder_of(empty_warehouse, NOTES)
     month = "periodo_mes=2025-01-01"
     shutil.copytree(table / month, table / "_temporary/0/task_2025_0001_m_000000" / month)
     for leftover in (table / "_temporary").rglob("part-*"):
@@ -70,7 +71,7 @@ def test_files_that_a_killed_write_left_are_not_committed(spark, empty_warehouse
 
 def test_a_table_with_a_half_swapped_partition_takes_no_writes(spark, empty_warehouse):
     empty_warehouse.append(NOTES, frame(spark, NOTES, (1, JANUARY), (2, JANUARY)))
-    month = Path(empty_warehouse.path(NOTES), "periodo_mes=2025-01-01")
+    month = folder_of(empty_warehouse, NOTES) / "periodo_mes=2025-01-01"
     shutil.copytree(month, month.parent / ".spark-staging-killed" / month.name)
     with pytest.raises(UnfinishedSwap, match=month.name):
         empty_warehouse.upsert(NOTES, frame(spark, NOTES, (1, JANUARY, "a")))
@@ -141,7 +142,7 @@ def test_the_calendar_grows_by_whole_years_and_keeps_holidays(spark, empty_wareh
 
 
 def test_setup_completes_a_broken_run_and_shows_later_writes_in_sql(spark, tmp_path):
-    seeds, location = shop.dimensions(spark), str(tmp_path / "the shop's data")
+    seeds, location = shop.dimensions(spark), os.path.relpath(tmp_path / "the shop's data")
     Warehouse(spark, location).append(STORES, frame(spark, STORES, (3, "Stored first")))
 
     warehouse = set_up(spark, "tienda", location, seeds)
@@ -174,7 +175,7 @@ def test_clustered_tables_lose_nothing_and_let_reads_skip(spark, empty_warehouse
 
     for table, rows in tables.items():
         assert values(empty_warehouse.read(table)) == values(rows)
-    for file in Path(empty_warehouse.path(SALES)).rglob("part-*.parquet"):
+    for file in folder_of(empty_warehouse, SALES).rglob("part-*.parquet"):
         order = list(zip(*pq.read_table(file).select(SALES.sort_by).to_pydict().values()))
         assert order == sorted(order)
     one_day = plan(empty_warehouse.read_days(SALES, [date(2024, 12, 31)]))

@@ -25,8 +25,9 @@ from trastienda.streaming.sales import follow_hourly_sales, follow_rejections, f
 from trastienda.streaming.stock import follow_stock
 from trastienda.streaming.visits import follow_visits
 from trastienda.warehouse import layout
+from trastienda.warehouse.partitions import PERIODS
 from trastienda.warehouse.setup import SEEDED_TABLES, set_up
-from trastienda.warehouse.store import PERIODS, Warehouse
+from trastienda.warehouse.store import Warehouse
 
 _SOURCES = {source.name: source for source in SOURCES}
 _LOADS = {POS: load_sales, CRM: refresh_customers, STOCK: load_inventory, WEB: load_web_events}

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and whole path, which means the same to the catalog."""
+    file_system, path = resolve(spark, location)
+    return str(file_system.makeQualified(path))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = resolve(spark, location)
     return file_system.exists(path)

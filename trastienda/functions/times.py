@@ -1,6 +1,6 @@
 """Times and dates. Times carry no zone and mean UTC, whatever the session's time zone is."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast(TIME)
 
 
+def date_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def duration(length: timedelta) -> Column:
     """A constant interval, to compare with the difference of two times."""
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

@@ -8,7 +8,8 @@ from trastienda.plans.sales_transform import CORRECTABLE
 from trastienda.scratch import checkpoint, staging
 from trastienda.tables.declaration import MONEY, MONEY_TOTAL, ByPeriod, ByValue, Field, Table
 from trastienda.tables.star import SALES
-from trastienda.warehouse.store import Warehouse, days_in
+from trastienda.warehouse.partitions import days_in
+from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.views import DAILY_SUMMARY
 
 CHANGE_FEED = Table(

@@ -1,7 +1,7 @@
 """Typed rows from the JSON files of the web shop and the inventory service.
 
-Values are read as text and converted one by one, so a value of the wrong type becomes null
-without taking its record or file with it.
+Values are read as text and converted one by one, so a value of the wrong type does not take
+its record or file with it.
 """
 
 from collections.abc import Iterable
@@ -100,11 +100,12 @@ def _records(texts: DataFrame, fields: Iterable[Field], error: Column) -> DataFr
 def _whole_json(text: Column, schema: str) -> Column:
     """The value of a text that is exactly one JSON value of that shape, and otherwise null.
 
-    `from_json` ignores whatever follows a value and keeps the start of a cut-off object. So the
-    text is wrapped, and counts only if the parser reaches the end of the wrapping.
+    `from_json` ignores whatever follows a value. So the text is wrapped, and counts only if the
+    parser reaches the end of the wrapping.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     parsed = F.from_json(wrapped, f"values array<{schema}>, complete boolean", _STRICT)
+    # Passing it through a list of one lets three conditions share a single parse.
     only_value = F.transform(
         F.array(parsed),
         lambda p: F.when(p["complete"] & (F.size(p["values"]) == 1), F.get(p["values"], 0)),

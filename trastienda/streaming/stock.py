@@ -16,7 +16,8 @@ from trastienda.streaming.revisions import IN_FORCE, in_force, revise
 from trastienda.streaming.runner import read_arrivals, start
 from trastienda.tables.declaration import TIME, ByPeriod, Field, Table
 from trastienda.tables.feeds import INVENTORY_FEED
-from trastienda.warehouse.store import Warehouse, days_in
+from trastienda.warehouse.partitions import days_in
+from trastienda.warehouse.store import Warehouse
 
 _SERIES = ["id_producto", "ubicacion"]
 _READING = (

@@ -66,8 +66,8 @@ class Table:
     """A feed or a stored table.
 
     `key` is the primary key, and `natural_key` identifies a row where the primary key is a
-    serial id. Files are sorted by `sort_by` and carry Bloom filters on `bloom_filters`, which
-    together do the work of indexes.
+    serial id. Files are sorted by `sort_by` and, once rewritten, carry Bloom filters on
+    `bloom_filters`. Together these do the work of indexes.
     """
 
     name: str

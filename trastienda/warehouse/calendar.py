@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.times import calendar_names, calendar_parts
+from trastienda.functions.times import calendar_names, calendar_parts, date_literal
 from trastienda.operators.merge import apply_defaults
 from trastienda.tables.star import CALENDAR
 from trastienda.warehouse.store import Warehouse
@@ -26,8 +26,7 @@ def calendar_years(
     """Every day of the given years, with its calendar attributes."""
     start = date(first_year, 1, 1)
     offsets = spark.range((date(last_year, 12, 31) - start).days + 1, numPartitions=1)
-    first_day = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
-    days = offsets.select(F.date_add(first_day, F.col("id").cast("int")).alias("fecha"))
+    days = offsets.select(F.date_add(date_literal(start), F.col("id").cast("int")).alias("fecha"))
     described = days.withColumns(calendar_parts("fecha") | calendar_names("fecha"))
     return apply_defaults(described, CALENDAR)
 

@@ -5,32 +5,29 @@ import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.files import exists, make_folder, matching
-from trastienda.functions import ColumnOrName, sql_text
-from trastienda.functions.times import day_of, month_of, time_literal
+from trastienda.files import absolute, exists, make_folder, matching
+from trastienda.functions import ColumnOrName
+from trastienda.functions.times import date_literal, day_of, time_literal
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import broadcast_if_few, lookup
 from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_changes
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import staging
-from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, Table
+from trastienda.tables.declaration import ByPeriod, Table
 from trastienda.tables.star import STAR_SCHEMA
-
-# For each length of period: the name of the partition column, and the first day of a period.
-PERIODS = {"month": ("periodo_mes", month_of), "day": ("periodo_dia", day_of)}
-
-
-class Partition(NamedTuple):
-    """The column that names a table's folders, and how it follows from a row."""
-
-    name: str
-    type: str
-    value: Column
+from trastienda.warehouse.partitions import (
+    PERIODS,
+    Partition,
+    among,
+    days_in,
+    gather,
+    partition_of,
+    period_start,
+)
 
 
 class UnfinishedSwap(RuntimeError):
@@ -48,11 +45,6 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def days_in(rows: DataFrame, time: str) -> list[date]:
-    """The days on which a date or time column has values, in order. The calendar bounds them."""
-    return sorted(day for [day] in rows.select(day_of(time)).distinct().collect() if day)
-
-
 class Warehouse:
     """The tables under one location, each in a folder `NAME.parquet`.
 
@@ -79,7 +71,7 @@ class Warehouse:
         if period not in PERIODS:
             raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self.location = absolute(spark, str(location))
         self.name = name
         self.period = self._stored_period() or period
         self.clock = clock
@@ -99,31 +91,22 @@ class Warehouse:
         return exists(self.spark, self.path(table))
 
     def partition(self, table: Table) -> Partition | None:
-        match table.partitioning:
-            case ByPeriod(column):
-                name, first_day = PERIODS[self.period]
-                return Partition(name, "date", first_day(column))
-            case ByHash(column, folders):
-                return Partition("cubeta", "int", F.pmod(F.xxhash64(column), folders).cast("int"))
-            case ByValue(column):
-                return Partition(column, table.field(column).type, F.col(column))
-        return None
+        return partition_of(table, self.period)
 
     def read(self, table: Table, since: date | None = None) -> DataFrame:
         """A table's rows, or none before its first write. `since` skips older days."""
         rows = self._scan(table)
         if since:
-            period, period_start = PERIODS[self.period]
-            day = day_of(table.partitioning.column)
-            first = day_of(F.lit(since.isoformat()))
-            rows = rows.where((F.col(period) >= period_start(first)) & (day >= first))
+            first_period = date_literal(period_start(since, self.period))
+            rows = rows.where(F.col(self.partition(table).name) >= first_period)
+            rows = rows.where(day_of(table.partitioning.column) >= date_literal(since))
         return rows.selectExpr(*table.columns)
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows that a dated table has on some days. Other partitions are not opened."""
-        periods = days if self.period == "day" else {day.replace(day=1) for day in days}
-        nearby = self._scan(table).where(_among(self.partition(table).name, "date", periods))
-        on_days = nearby.where(_among(table.partitioning.column, "date", days))
+        periods = {period_start(day, self.period) for day in days}
+        nearby = self._scan(table).where(among(self.partition(table).name, "date", periods))
+        on_days = nearby.where(among(table.partitioning.column, "date", days))
         return on_days.selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
@@ -180,7 +163,7 @@ class Warehouse:
         if updates:
             updated = changes.where(operation == UPDATE)
             keys = broadcast_if_few(updated.select(table.match_key), sum(updates.values()))
-            touched = self._scan(table).where(_among(partition.name, partition.type, updates))
+            touched = self._scan(table).where(among(partition.name, partition.type, updates))
             kept = touched.join(keys, table.match_key, "anti")
             self._write(table, self._gathered(table, updated).unionByName(kept), "overwrite")
         if any(row.operacion == INSERT for row in tally):
@@ -262,15 +245,7 @@ class Warehouse:
         return rows.withColumn(partition.name, partition.value) if partition else rows
 
     def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Complete rows, shuffled so that a file holds few days. Spark splits a large day up."""
-        rows = self._completed(table, rows)
-        match table.partitioning:
-            case ByPeriod(column):
-                dated = rows.withColumn("_day", day_of(column))
-                return dated.hint("rebalance", "_day").drop("_day")
-            case ByHash():
-                return rows.hint("rebalance", self.partition(table).name)
-        return rows.hint("rebalance")
+        return gather(self._completed(table, rows), table)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         if stranded := matching(self.spark, f"{self.path(table)}/.spark-staging-*/*=*"):
@@ -290,11 +265,3 @@ class Warehouse:
         make_folder(self.spark, self._marker(self.period))
         rows.write.options(**options).parquet(self.path(table), mode, partitionBy=folders or None)
         self.refresh_catalog(table)
-
-
-def _among(column: str, kind: str, values: Collection[object]) -> Column:
-    """Whether a column, cast to `kind`, has one of the values, of which one may be None."""
-    listed = ", ".join(f"CAST({sql_text(str(v))} AS {kind})" for v in values if v is not None)
-    tests = [f"CAST({column} AS {kind}) IN ({listed})"] if listed else []
-    tests += [f"{column} IS NULL"] if None in values else []
-    return F.expr(" OR ".join(tests) or "false")
