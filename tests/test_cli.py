@@ -5,6 +5,8 @@ import json
 from tests.support.frames import values
 from trastienda.catalog import all_queries
 from trastienda.cli import main
+from trastienda.plans.customers import SEGMENT_HISTORY
+from trastienda.plans.sales_changes import CHANGE_FEED, STORED_SUMMARY
 from trastienda.plans.web_load import WEB_EVENTS
 from trastienda.streaming.customers import CURRENT_CUSTOMERS
 from trastienda.tables.star import CUSTOMERS, ERRORS, INVENTORY, SALES
@@ -25,6 +27,9 @@ def test_from_setup_to_a_report(spark, awkward_folder, tmp_path, capsys):
         ("recover", tills, "--hours", "2400"),
         ("reprocess",),
         ("restate", crm),
+        ("history", crm),
+        ("summarize",),
+        ("load", "pos_ventas", tills, "--mark", "2025-02-05", "--publish", "1"),
         ("recluster",),
         ("follow", "customers", str(tmp_path / "progress"), crm),
     ]:
@@ -36,6 +41,10 @@ def test_from_setup_to_a_report(spark, awkward_folder, tmp_path, capsys):
     assert sum(values(spark.read.parquet(report), "num_transacciones")) == sales > 0
     assert spark.table("cadena.v_ventas_detalle").count() == sales
     assert warehouse.period == "day" and warehouse.has(CURRENT_CUSTOMERS)
+    assert warehouse.has(SEGMENT_HISTORY)
+    assert "update" in values(warehouse.read(CHANGE_FEED), "operacion")
+    current = spark.table("cadena.v_ventas_resumen_diario")
+    assert values(warehouse.read(STORED_SUMMARY)) == values(current)
     assert "insertados" in capsys.readouterr().out
 
 

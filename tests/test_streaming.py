@@ -93,9 +93,10 @@ def test_restarts_quarantine_each_rejected_row_once(spark, interrupted, awkward_
     assert values(records, "record.*") == values(unusable)
 
 
-def test_totals_carry_on_under_a_new_progress_folder(spark, warehouse):
-    backfill(sales.follow_hourly_sales, warehouse, [till_feed(spark, sale(1))])
-    backfill(sales.follow_hourly_sales, warehouse, [till_feed(spark, sale(1), sale(2))])
+def test_totals_carry_on_under_a_new_progress_folder(spark, warehouse, tmp_path):
+    for run, batch in {"old": [sale(1)], "new": [sale(1), sale(2)]}.items():
+        folder = str(tmp_path / run)
+        backfill(sales.follow_hourly_sales, warehouse, folder, [till_feed(spark, *batch)])
     assert values(warehouse.read(sales.HOURLY_SALES), "num_ventas") == [2]
 
 
@@ -109,12 +110,12 @@ def test_a_file_that_is_moved_in_long_after_it_was_written_counts(spark, warehou
     assert values(warehouse.read(sales.REJECTION_RATES), "filas") == [2]
 
 
-def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse):
+def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse, tmp_path):
     def views(*minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]
         return frame(spark, WEB_FEED, *(("page_view", moment, "s") for moment in times))
 
-    backfill(follow_visits, empty_warehouse, [views(-50, -30, 30, 61), views(0)])
+    backfill(follow_visits, empty_warehouse, str(tmp_path), [views(-50, -30, 30, 61), views(0)])
 
     assert values(empty_warehouse.read(VISITS), "inicio", "eventos", "vigente") == [
         (MIDNIGHT - timedelta(minutes=50), 4, True),
@@ -123,7 +124,7 @@ def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse):
     ]
 
 
-def test_late_readings_move_and_split_an_alert(spark, empty_warehouse):
+def test_late_readings_move_and_split_an_alert(spark, empty_warehouse, tmp_path):
     def day(number):
         return MIDNIGHT + timedelta(days=number)
 
@@ -132,7 +133,7 @@ def test_late_readings_move_and_split_an_alert(spark, empty_warehouse):
         return frame(spark, INVENTORY_FEED, *rows)
 
     arrivals = [readings({0: 29, 2: 5, 3: 30}), readings({-1: 1}), readings({1: 99})]
-    backfill(follow_stock, empty_warehouse, arrivals)
+    backfill(follow_stock, empty_warehouse, str(tmp_path), arrivals)
 
     assert values(empty_warehouse.read(STOCK_ALERTS), "ts", "resuelta_en", "vigente") == [
         (day(-1), day(1), True),

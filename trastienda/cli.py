@@ -7,12 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from trastienda.catalog import all_queries
+from trastienda.mining.summaries import store_customer_sketches
 from trastienda.plans import sales_recovery
 from trastienda.plans.crosswalk import register_till_codes
-from trastienda.plans.customers import refresh_customers, restate_unclassified_sales
+from trastienda.plans.customers import (
+    rebuild_segment_history,
+    refresh_customers,
+    restate_unclassified_sales,
+)
 from trastienda.plans.inventory_load import load_inventory
 from trastienda.plans.refresh import refresh_all
 from trastienda.plans.sales_catch_up import RUN_LOG, load_deliveries
+from trastienda.plans.sales_changes import load_and_publish, rebuild_daily_summary
 from trastienda.plans.sales_load import LoadReport, load_sales, load_sales_folder
 from trastienda.plans.web_load import load_web_events
 from trastienda.session import build_session
@@ -24,6 +30,7 @@ from trastienda.streaming.purchases import follow_purchases
 from trastienda.streaming.sales import follow_hourly_sales, follow_rejections, follow_sales
 from trastienda.streaming.stock import follow_stock
 from trastienda.streaming.visits import follow_visits
+from trastienda.tables.star import SALES
 from trastienda.warehouse import layout
 from trastienda.warehouse.partitions import PERIODS
 from trastienda.warehouse.setup import SEEDED_TABLES, set_up
@@ -61,11 +68,16 @@ def setup(options: Namespace) -> None:
 
 def load(options: Namespace) -> LoadReport | int:
     """Load what one source has delivered past its watermark."""
-    warehouse, source = _open(options), _SOURCES[options.source]
+    source = _SOURCES[options.source]
+    if options.publish is not None and source is not POS:
+        raise SystemExit(f"Only {POS.name} has a change feed to publish to")
+    warehouse = _open(options)
     if options.landed:
         feed = as_feed(scan_folder(warehouse, source, options.feed), source)
     else:
         feed = read_path(warehouse.spark, options.feed, source.feed)
+    if options.publish is not None:
+        return load_and_publish(warehouse, feed, options.publish, options.mark)
     return _LOADS[source](warehouse, feed, options.mark)
 
 
@@ -113,6 +125,19 @@ def restate(options: Namespace) -> int:
     return restate_unclassified_sales(warehouse, versions).count()
 
 
+def history(options: Namespace) -> None:
+    """Rebuild the history of customer segments from all the CRM's versions."""
+    warehouse = _open(options)
+    rebuild_segment_history(warehouse, read_path(warehouse.spark, options.feed, CRM.feed))
+
+
+def summarize(options: Namespace) -> None:
+    """Rebuild the stored daily summary and the customer sketches from the fact table."""
+    warehouse = _open(options)
+    rebuild_daily_summary(warehouse)
+    store_customer_sketches(warehouse, warehouse.read(SALES))
+
+
 def recluster(options: Namespace) -> None:
     """Rewrite the large tables as few, sorted files."""
     layout.recluster(_open(options))
@@ -121,6 +146,9 @@ def recluster(options: Namespace) -> None:
 def follow(options: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     job = _STREAMS[options.job]
+    needed = 2 if job is follow_purchases else 1
+    if len(options.landing) != needed:
+        raise SystemExit(f"The job {options.job} follows {needed} landing folder(s)")
     job(_open(options), *options.landing, options.progress, every=options.every).awaitTermination()
 
 
@@ -159,9 +187,10 @@ def _parser() -> ArgumentParser:
     loading.add_argument("feed", help="a Parquet file or folder")
     loading.add_argument("--landed", action="store_true", help="the feed is CSV or JSON files")
     loading.add_argument("--mark", type=datetime.fromisoformat, help="instead of the saved one")
+    loading.add_argument("--publish", type=int, metavar="RUN", help="add to the change feed")
     add(first_load, target).add_argument("landing")
     add(refresh, target).add_argument("feeds", help="a data folder with the four feeds")
-    for command in (catch_up, map_codes, restate):
+    for command in (catch_up, map_codes, restate, history):
         add(command, target).add_argument("feed", help="a Parquet file or folder")
     recovering = add(recover, target)
     recovering.add_argument("feed", help="a Parquet file or folder")
@@ -171,8 +200,8 @@ def _parser() -> ArgumentParser:
         default=sales_recovery.DEFAULT_LOOKBACK,
         help="how far to look back",
     )
-    add(reprocess, target)
-    add(recluster, target)
+    for command in (reprocess, summarize, recluster):
+        add(command, target)
     following = add(follow, target)
     following.add_argument("job", choices=_STREAMS)
     following.add_argument("progress", help="the folder in which the job keeps its progress")

@@ -1,16 +1,20 @@
 """Publishing what an upsert changed, and keeping the stored daily summary in step with it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.plans.sales_load import add_missing_parents
+from trastienda.plans.sales_load import LoadReport, add_missing_parents, load_increment
 from trastienda.plans.sales_transform import CORRECTABLE
 from trastienda.scratch import checkpoint, staging
+from trastienda.sources.systems import POS
 from trastienda.tables.declaration import MONEY, MONEY_TOTAL, ByPeriod, ByValue, Field, Table
 from trastienda.tables.star import SALES
 from trastienda.warehouse.partitions import days_in
 from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.views import DAILY_SUMMARY
+from trastienda.warehouse.watermarks import next_increment
 
 CHANGE_FEED = Table(
     "cambios_ventas",
@@ -51,6 +55,23 @@ STORED_SUMMARY = Table(
 )
 
 
+def load_and_publish(
+    warehouse: Warehouse, feed: DataFrame, batch_id: int, mark: datetime | None = None
+) -> LoadReport:
+    """`load_sales`, with its changes published and the stored summary, if any, kept current.
+
+    `batch_id` names the run, as a scheduler's run number does. A retry must use the same one.
+    """
+
+    def upsert(target: Warehouse, sales: DataFrame) -> None:
+        changes = upsert_and_publish(target, sales, batch_id)
+        if target.has(STORED_SUMMARY):
+            refresh_daily_summary(target, changes)
+
+    with next_increment(warehouse, POS, feed, mark) as increment:
+        return load_increment(warehouse, increment, upsert)
+
+
 def upsert_and_publish(warehouse: Warehouse, sales: DataFrame, batch_id: int) -> DataFrame:
     """Upsert staged fact rows, and return the rows that this adds to the change feed.
 

@@ -1,5 +1,6 @@
 """Loading till records into the fact table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -44,7 +45,7 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = No
     corrects the stored sale. A run that stopped is finished by running it again.
     """
     with next_increment(warehouse, POS, feed, mark) as increment:
-        return _load_increment(warehouse, increment)
+        return load_increment(warehouse, increment)
 
 
 def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
@@ -55,7 +56,7 @@ def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
 def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:
     """Load a whole feed whatever its times, as a first load does, and save the watermark."""
     everything = increment_after(feed, POS, None)
-    report = _load_increment(warehouse, everything)
+    report = load_increment(warehouse, everything)
     save_mark(warehouse, POS, everything.next_mark, everything.count)
     return report
 
@@ -79,8 +80,18 @@ def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
     )
 
 
-def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
-    """Write the errors, then the missing customers and days, then the sales."""
+def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Insert new, staged fact rows and apply the others as corrections."""
+    add_missing_parents(warehouse, sales)
+    warehouse.upsert(SALES, sales, CORRECTABLE)
+
+
+def load_increment(
+    warehouse: Warehouse,
+    increment: Increment,
+    upsert: Callable[[Warehouse, DataFrame], object] = upsert_sales,
+) -> LoadReport:
+    """Quarantine the invalid records of an increment, then `upsert` its fact rows."""
     if not increment.count:
         return LoadReport(0, 0, 0, 0, increment.next_mark)
     spark, checked = warehouse.spark, check_against(warehouse, increment.rows)
@@ -91,7 +102,6 @@ def _load_increment(warehouse: Warehouse, increment: Increment) -> LoadReport:
             partial(stage_sales, conform_sales(valid, warehouse.read(CUSTOMERS)), stage),
             partial(quarantine, warehouse, POS, rejected(checked, increment.rows.columns)),
         )
-        loaded, _ = run_together(spark, sales.count, partial(add_missing_parents, warehouse, sales))
-        warehouse.upsert(SALES, sales, CORRECTABLE)
+        loaded, _ = run_together(spark, sales.count, partial(upsert, warehouse, sales))
     duplicates = increment.count - loaded - errors
     return LoadReport(increment.count, loaded, errors, duplicates, increment.next_mark)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.files import resolve
+from trastienda.files import make_folder, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,22 +38,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a `new_folder` for the block, and remove that one folder on the way out."""
+    folder = new_folder(spark, purpose)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, own_folder = resolve(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that writes rows as Parquet and reads them back, valid inside the block.
 
     A staged batch does not change when the tables it came from are rewritten, and Spark knows
-    its true size when it plans a join. The folder is made here and removed on the way out.
+    its true size when it plans a join.
     """
-    folder = new_folder(spark, "staging")
+    with scratch_folder(spark, "staging") as folder:
 
-    def stage(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    try:
         yield stage
-    finally:
-        file_system, own_folder = resolve(spark, folder)
-        file_system.delete(own_folder, True)

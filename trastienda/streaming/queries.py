@@ -3,8 +3,12 @@
 Each feed lands in slices, with a restart of the job in between, and the final table is returned.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from trastienda.scratch import scratch_folder
 from trastienda.sources.parquet import read_table
 from trastienda.streaming import customers, purchases, sales, stock, visits
 from trastienda.streaming.backfill import backfill, slices_of
@@ -13,6 +17,7 @@ from trastienda.tables.declaration import Table
 from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, WEB_FEED
 from trastienda.tables.star import CROSSWALK, CUSTOMERS, ERRORS, SALES, STORES
 from trastienda.warehouse.setup import working_copy
+from trastienda.warehouse.store import Warehouse
 
 SLICES = 2
 
@@ -20,52 +25,57 @@ SLICES = 2
 def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after all deliveries have streamed in."""
     warehouse = working_copy(spark, folder, SALES, CROSSWALK, STORES, CUSTOMERS, ERRORS)
-    backfill(sales.follow_sales, warehouse, _slices(spark, folder, POS_FEED, "lote"))
+    _replay(sales.follow_sales, warehouse, folder, {POS_FEED: "lote"})
     return warehouse.read(SALES).drop("canal_venta", "fuente", "dedup_hash", "carga_timestamp")
 
 
 def stream_hourly_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units and revenue per store and hour, with each sale counted once."""
     warehouse = working_copy(spark, folder, CROSSWALK, STORES)
-    backfill(sales.follow_hourly_sales, warehouse, _slices(spark, folder, POS_FEED, "seq"))
+    _replay(sales.follow_hourly_sales, warehouse, folder, {POS_FEED: "seq"})
     return warehouse.read(sales.HOURLY_SALES).drop("microlote")
 
 
 def stream_rejection_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The share of invalid till records per store and day, flagged where it is high."""
     warehouse = working_copy(spark, folder, CROSSWALK, STORES)
-    backfill(sales.follow_rejections, warehouse, _slices(spark, folder, POS_FEED, "seq"))
+    _replay(sales.follow_rejections, warehouse, folder, {POS_FEED: "seq"})
     return warehouse.read(sales.REJECTION_RATES).drop("clave", "microlote")
 
 
 def stream_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's current record after all CRM changes have streamed in."""
     warehouse = working_copy(spark, folder)
-    backfill(customers.follow_customers, warehouse, _slices(spark, folder, CRM_FEED, "seq"))
+    _replay(customers.follow_customers, warehouse, folder, {CRM_FEED: "seq"})
     return warehouse.read(customers.CURRENT_CUSTOMERS)
 
 
 def stream_web_pos_match(spark: SparkSession, folder: str) -> DataFrame:
     """Web purchases matched to till records within 15 minutes, with their amounts compared."""
     warehouse = working_copy(spark, folder)
-    feeds = _slices(spark, folder, WEB_FEED, "ts"), _slices(spark, folder, POS_FEED, "seq")
-    backfill(purchases.follow_purchases, warehouse, *feeds)
+    _replay(purchases.follow_purchases, warehouse, folder, {WEB_FEED: "ts", POS_FEED: "seq"})
     return warehouse.read(purchases.MATCHES)
 
 
 def stream_web_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of each web session, with their events counted."""
     warehouse = working_copy(spark, folder)
-    backfill(visits.follow_visits, warehouse, _slices(spark, folder, WEB_FEED, "ts"))
+    _replay(visits.follow_visits, warehouse, folder, {WEB_FEED: "ts"})
     return in_force(warehouse, visits.VISITS).drop("fecha_fin")
 
 
 def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The readings at which a product became low at a location."""
     warehouse = working_copy(spark, folder)
-    backfill(stock.follow_stock, warehouse, _slices(spark, folder, INVENTORY_FEED, "id_respuesta"))
+    _replay(stock.follow_stock, warehouse, folder, {INVENTORY_FEED: "id_respuesta"})
     return in_force(warehouse, stock.STOCK_ALERTS).drop("resuelta_en")
 
 
-def _slices(spark: SparkSession, folder: str, feed: Table, arrival: str) -> list[DataFrame]:
-    return slices_of(read_table(spark, folder, feed), arrival, SLICES)
+def _replay(
+    job: Callable[..., StreamingQuery], warehouse: Warehouse, folder: str, feeds: dict[Table, str]
+) -> None:
+    """Backfill a job from some feeds, each given with the column that it arrives in order of."""
+    spark = warehouse.spark
+    slices = [slices_of(read_table(spark, folder, feed), feeds[feed], SLICES) for feed in feeds]
+    with scratch_folder(spark, "backfill") as landed:
+        backfill(job, warehouse, landed, *slices)

@@ -189,7 +189,7 @@ class Warehouse:
             days = days_in(rows, table.partitioning.column)
             return self.read_days(table, days).join(keys, key, "semi")
         stored, lead = self.read(table), F.col(key[0])
-        keys = keys.where(lead <= stored.agg(F.max(lead)).scalar())
+        keys = keys.where(lead <= F.lit(stored.agg(F.max(lead)).first()[0]))
         count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         nearby = stored.where(lead.between(F.lit(lowest), F.lit(highest)))
         return nearby.join(broadcast_if_few(keys, count), key, "semi")
