@@ -75,8 +75,5 @@ def _grow(growing: DataFrame) -> DataFrame:
 
 def _in_largest() -> Column:
     """How many of the largest baskets hold all `members`."""
-    return F.bit_count(F.aggregate("members.mask", F.lit(-1).cast("bigint"), _both))
-
-
-def _both(bits: Column, other_bits: Column) -> Column:
-    return bits.bitwiseAND(other_bits)
+    all_bits = F.lit(-1).cast("bigint")
+    return F.bit_count(F.aggregate("members.mask", all_bits, lambda a, b: a.bitwiseAND(b)))

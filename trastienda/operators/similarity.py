@@ -57,14 +57,14 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
             F.expr("bit_or(shiftleft(1L, pmod(hash(token), 64)))").alias("bits"),
         )
     )
-    # The larger set of a pair shares at least the first of these fractions of its tokens.
-    larger = _signatures(ranked, threshold, "a")
-    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), "b")
+    # A similar pair shares `threshold` of its larger set, and this much of its mean size.
+    of_mean = 2 * threshold / (1 + threshold)
+    larger, smaller = _signatures(ranked, threshold, "a"), _signatures(ranked, of_mean, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    differences = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    surely_unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     return (
         larger.join(smaller, "signature")
-        .where(_at_least(size_a + size_b, (1 + threshold) / (1 - threshold or 1), differences))
+        .where(_at_least(size_a + size_b - surely_unshared, of_mean, size_a + size_b))
         .where(_at_least(size_b, threshold, size_a))
         .where((size_b < size_a) | ((size_b == size_a) & (F.col("set_b") < F.col("set_a"))))
         .select("set_a", "set_b")
