@@ -4,8 +4,10 @@ import os
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from trastienda.sources.systems import CRM, POS, WEB
 from trastienda.tables.declaration import ByPeriod, Field, Table
 from trastienda.tables.star import CALENDAR, CUSTOMERS, ERRORS, SALES, STORES, WATERMARKS
 from trastienda.warehouse import calendar, layout
+from trastienda.warehouse.partitions import PERIODS
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.setup import object_sizes, set_up
 from trastienda.warehouse.store import UnfinishedSwap, Warehouse
@@ -46,6 +49,22 @@ def test_an_upsert_rewrites_only_partitions_with_changed_rows(spark, empty_wareh
     assert before & data_files(warehouse) == {file for file in before if "2025-01-01" in file}
 
 
+@pytest.mark.parametrize("period", PERIODS)
+def test_any_series_of_upserts_ends_like_a_dictionary(spark, tmp_path, period):
+    draw, expected = Random(6), {}
+    warehouse = Warehouse(spark, str(tmp_path), period=period)
+    days = [JANUARY, date(2025, 1, 1), FEBRUARY, None]
+    for _ in range(4):
+        keys = draw.sample(range(-5, 15), 8)
+        batch = [(key, draw.choice(days), draw.choice(["a", "", None])) for key in keys]
+        for key, day, text in batch:
+            expected[key] = (key, expected.get(key, (key, day))[1], text)
+
+        warehouse.upsert(NOTES, frame(spark, NOTES, *batch), update=["text"])
+
+        assert values(warehouse.read(NOTES)) == sorted(expected.values())
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, empty_warehouse):
     rows = [(1, JANUARY, "a"), (2, FEBRUARY, "b")]
     empty_warehouse.append(NOTES, frame(spark, NOTES, *rows))
@@ -183,6 +202,13 @@ def test_clustered_tables_lose_nothing_and_let_reads_skip(spark, empty_warehouse
     assert "EqualTo(fecha_venta,2024-12-31)" in one_day
 
 
+def test_clustered_sales_rule_out_an_absent_hash_in_every_file(spark, data, empty_warehouse):
+    layout.write_clustered(empty_warehouse, {SALES: read_table(spark, str(data / "sf0.01"), SALES)})
+    files = f"{folder_of(empty_warehouse, SALES)}/*/part-*.parquet"
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{files}', 'dedup_hash', 'aa')"
+    assert set(duckdb.sql(probe).fetchall()) == {(True,)}
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staging(spark) as stage:
         [file] = stage(spark.range(1, numPartitions=1)).inputFiles()
