@@ -61,5 +61,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would pack these rows into few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *key)
+    return rows.repartition(shuffle_partitions(rows), *key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
