@@ -20,13 +20,12 @@ from trastienda.scratch import checkpoint
 BLOCK_WORDS = 16
 DOCS_PER_SHARD = 2_000
 
-_ALL = Window.partitionBy()
 _PLANNED = ("size", "source_size", "target", "taken", "first_word")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source`, by code point and with null last, with the next `weight` of a cycle."""
-    turn = (F.row_number().over(_ALL.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
     return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[turn])
 
 
@@ -60,7 +59,7 @@ def plan_mix(
     sizes = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
     sources = checkpoint(_targets(_join(sizes, weights, "source"), budget, max_epochs))
 
-    blocks = F.round(F.sum("target").over(_ALL) / block_words).cast("long")
+    blocks = F.round(_overall(F.sum("target")) / block_words).cast("long")
     by_source = sainte_lague(sources.withColumn("house", blocks), [], "source", "target")
     houses = by_source.select("source", "source_size", "target", F.col("seats").alias("house"))
     quotas = sainte_lague(_join(shards, houses, "source"), ["source"], "shard", "shard_size")
@@ -130,13 +129,13 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap = F.col("source_size") * max_epochs
-    order = _ALL.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
+    order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
     full = F.sum(cap).over(order.rowsBetween(Window.unboundedPreceding, 0)) - cap
     spent = F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, 0)) - weight
     level = F.try_divide(
-        F.sum("source_size").over(_ALL) * budget - full, F.sum(weight).over(_ALL) - spent
+        _overall(F.sum("source_size")) * budget - full, _overall(F.sum(weight)) - spent
     )
-    highest = F.coalesce(F.max("level").over(_ALL), F.lit(0.0))
+    highest = F.coalesce(_overall(F.max("level")), F.lit(0.0))
     return sources.withColumn("level", F.when(weight > 0, level)).select(
         "source", "source_size", F.least(weight * highest, cap).alias("target")
     )
@@ -155,6 +154,10 @@ def _take_runs(rows: DataFrame) -> DataFrame:
     return placed.withColumns({"taken": passed("stop") - passed("start"), "first_word": first_word})
 
 
+def _overall(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy())
+
+
 def _join(rows: DataFrame, per_key: DataFrame, *key: str) -> DataFrame:
     """A left join in which null matches null."""
     aliases = {name: f"_mix_{name}" for name in key}
