@@ -10,6 +10,10 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
+def log_odds(chance: np.ndarray) -> np.ndarray:
+    return np.log(chance / (1 - chance))
+
+
 def logistic_regression(
     features: np.ndarray, positives: np.ndarray, totals: np.ndarray, prior: np.ndarray, pull: float
 ) -> np.ndarray:
@@ -39,20 +43,20 @@ def logistic_regression(
 
 
 def label_model(
-    votes: np.ndarray, counts: np.ndarray, polarity: np.ndarray, trust: np.ndarray, strength: float
+    votes: np.ndarray, counts: np.ndarray, trust: float, strength: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's reliability and each vote pattern's chance of being true, by EM.
 
-    `votes` says which labelers spoke in a pattern, seen `counts` times. A labeler always votes its
-    `polarity`, 1 or -1, and is right with its reliability, independently of the others (the one-coin
-    model of Dawid and Skene, 1979). `trust` is its prior reliability, worth `strength` votes.
+    A pattern of `votes`, each 1, -1 or 0 for none, was seen `counts` times. A labeler that votes is
+    right with its reliability, independently of the others (the one-coin model of Dawid and Skene,
+    1979), and no worse than chance. `trust` is its prior reliability, worth `strength` votes.
     """
-    reliability = trust
+    reliability = np.full(votes.shape[1], trust)
+    # A lone vote says nothing about its labeler, and would only slow the rounds down.
+    contested = counts * (np.abs(votes).sum(axis=1) > 1)
+    cast = contested @ np.abs(votes) + strength
     for _ in range(_MAX_ROUNDS):
-        truth = sigmoid(votes @ (polarity * np.log(reliability / (1 - reliability))))
-        agreement = np.where(polarity > 0, truth[:, None], 1 - truth[:, None])
-        before = reliability
-        reliability = (counts @ (votes * agreement) + strength * trust) / (counts @ votes + strength)
-        if np.abs(reliability - before).max() < _TOLERANCE:
-            break
+        truth = sigmoid(votes @ log_odds(reliability))
+        right = (contested * truth) @ (votes > 0) + (contested * (1 - truth)) @ (votes < 0)
+        reliability = np.maximum((right + strength * trust) / cast, 0.5)
     return reliability, truth

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.fitting import label_model, logistic_regression
+from trastienda.llm.fitting import label_model, log_odds, logistic_regression
 from trastienda.llm.frames import let, text_or_empty, with_fields
 from trastienda.llm.pii_labelers import (
     BASE_PATTERNS,
@@ -26,8 +26,11 @@ from trastienda.llm.pii_labelers import (
 
 KINDS = [*BASE_PATTERNS, "secret", *SHAPES]
 
+# Every labeler starts out this reliable, as if that had been seen in so many votes.
+TRUST = 0.9
+_TRUST_VOTES = 100
+
 _CONTEXT = 40
-_PRIOR_VOTES = 50
 
 
 @dataclass(frozen=True)
@@ -47,23 +50,22 @@ class SpanModel:
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Learn from every candidate in `docs`. Only one count per kind and vote pattern is collected.
 
-    Where the corpus says little, or is empty, the labelers keep their first `trust`.
+    Where the corpus says little, or is empty, the labelers keep their first `TRUST`.
     """
     candidates = docs.select(F.inline(_candidates(text_or_empty())))
     patterns = sorted(candidates.groupBy("rank", "votes").count().collect())
     votes = np.array([row["votes"] for row in patterns]).reshape(-1, len(LABELERS))
     kinds = np.eye(len(KINDS))[[row["rank"] for row in patterns]]
     counts = np.array([row["count"] for row in patterns], float)
-    polarity, trust = np.array([labeler[:2] for labeler in LABELERS.values()]).T
 
-    reliability, truth = label_model(votes, counts, polarity, trust, _PRIOR_VOTES)
-    prior = np.concatenate([polarity * np.log(reliability / (1 - reliability)), [0] * len(KINDS)])
+    reliability, truth = label_model(votes, counts, TRUST, _TRUST_VOTES)
+    prior = np.concatenate([log_odds(reliability), np.zeros(len(KINDS))])
     weights = logistic_regression(np.hstack([votes, kinds]), truth * counts, counts, prior, 1.0)
     by_vote, by_kind = np.split(weights, [len(LABELERS)])
     return SpanModel(dict(zip(LABELERS, reliability.tolist())), by_vote.tolist(), by_kind.tolist())
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.7) -> DataFrame:
     """Add `spans`: (`start`, `end`, `kind`, `base`, `chance`), by start and then as in `KINDS`.
 
     Offsets count code points from 0 and exclude the end. A `base` span is a well-formed email or
@@ -105,15 +107,15 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Every match of every search, with its kind's `rank` and the labelers' `votes`, 0 or 1."""
+    """Every match of every search, with its kind's `rank` and the labelers' `votes`."""
 
     def examine(span: Column) -> Column:
         return span.withField("well_formed", well_formed(span["kind"], span["value"]))
 
     def vote(span: Column) -> Column:
-        spoke = [labeler.speaks(span).eqNullSafe(True).cast("int") for labeler in LABELERS.values()]
+        votes = F.array(*(labeler.vote(span) for labeler in LABELERS.values()))
         rank = F.array_position(F.lit(KINDS), span["kind"]).cast("int") - 1
-        return span.withField("votes", F.array(*spoke)).withField("rank", rank)
+        return span.withField("votes", votes).withField("rank", rank)
 
     matches = F.concat(*(_matches(text, search) for search in SEARCHES))
     return F.transform(F.transform(matches, examine), vote)

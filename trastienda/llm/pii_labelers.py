@@ -128,11 +128,13 @@ def _iban_remainder(iban: Column) -> Column:
 
 
 class Labeler(NamedTuple):
-    """Votes `polarity` on the candidates for which `speaks` holds. `trust` is a first guess."""
+    """Votes against a candidate if `objects` holds, else for it if `supports` does, else not."""
 
-    polarity: int
-    trust: float
-    speaks: Callable[[Column], Column]
+    supports: Callable[[Column], Column]
+    objects: Callable[[Column], Column]
+
+    def vote(self, span: Column) -> Column:
+        return F.when(self.objects(span), -1).when(self.supports(span), 1).otherwise(0)
 
 
 def _announced(span: Column, cues: list[str]) -> Column:
@@ -149,36 +151,42 @@ def _is(span: Column, kind: str, pattern: str) -> Column:
     return (span["kind"] == kind) & span["value"].rlike(pattern)
 
 
-def _names_any(span: Column, names: list[str]) -> Column:
-    return _is(span, "name", rf"(?<!\p{{L}})(?:{'|'.join(names)})(?!\p{{L}})")
+def _mentions(span: Column, kind: str, names: list[str]) -> Column:
+    return _is(span, kind, rf"(?<!\p{{L}})(?:{'|'.join(names)})(?!\p{{L}})")
+
+
+def _names_a_place(span: Column, kind: str) -> Column:
+    place = rf"^ (?:{'|'.join(INSTITUTIONS + STREETS)})\b"
+    return (span["kind"] == kind) & span["after"].rlike(place)
 
 
-# A candidate has its `kind`, its `value`, whether it is `well_formed`, and text `before` and `after`.
+def _impersonal(span: Column) -> Column:
+    any_setting = _is(span, "secret", f"^(?!{_KEY})") & ~_announced(span, CUES["secret"])
+    return _announced(span, IMPERSONAL_CUES) | any_setting
+
+
+# A candidate has a `kind` and a `value`, may be `well_formed`, and has text `before` and `after` it.
 LABELERS = {
-    "regex_well_formed": Labeler(1, 0.9, lambda span: span["well_formed"]),
-    "regex_malformed": Labeler(-1, 0.95, lambda span: ~span["well_formed"]),
-    "regex_dialling_marks": Labeler(1, 0.75, lambda span: _is(span, "tel", r"^[(0]|-.*-")),
-    "regex_random_looking": Labeler(
-        1, 0.7, lambda span: _is(span, "secret", r"^(?=.{16})(?>.*?[0-9][A-Za-z]){2}")
+    "regex_checks": Labeler(lambda span: span["well_formed"], lambda span: ~span["well_formed"]),
+    "regex_dialling": Labeler(
+        lambda span: _is(span, "tel", r"^[(0]|-.*-"),
+        lambda span: _is(span, "tel", r"^[1-9]..[ .]...[ .]...$"),
+    ),
+    "regex_randomness": Labeler(
+        lambda span: _is(span, "secret", r"^(?=.{16})(?>.*?[0-9][A-Za-z]){2}"),
+        lambda span: _is(span, "secret", r"^[\W0-9]++$|^[$<{%]"),
     ),
-    "regex_plain_number": Labeler(-1, 0.7, lambda span: _is(span, "secret", r"^[\W0-9]++$")),
-    "gazetteer_given_name": Labeler(1, 0.75, lambda span: _names_any(span, GIVEN_NAMES)),
-    "gazetteer_family_name": Labeler(1, 0.85, lambda span: _names_any(span, FAMILY_NAMES)),
-    "gazetteer_title": Labeler(1, 0.8, lambda span: _names_any(span, TITLES)),
-    "gazetteer_street": Labeler(1, 0.8, lambda span: span["kind"] == "address"),
-    "gazetteer_key_prefix": Labeler(1, 0.95, lambda span: _is(span, "secret", f"^{_KEY}")),
-    "gazetteer_placeholder": Labeler(
-        -1, 0.9, lambda span: _is(span, "secret", rf"(?i)^\W*+(?:{'|'.join(PLACEHOLDERS)}|$)")
+    "gazetteer_names": Labeler(
+        lambda span: _mentions(span, "name", GIVEN_NAMES + FAMILY_NAMES + TITLES),
+        lambda span: _names_a_place(span, "name"),
     ),
-    "context_announced": Labeler(1, 0.85, _announced_as_own_kind),
-    "context_impersonal": Labeler(-1, 0.9, lambda span: _announced(span, IMPERSONAL_CUES)),
-    "context_unannounced_value": Labeler(
-        -1, 0.85, lambda span: _is(span, "secret", f"^(?!{_KEY})") & ~_announced(span, CUES["secret"])
+    "gazetteer_streets": Labeler(
+        lambda span: _mentions(span, "address", STREETS),
+        lambda span: _names_a_place(span, "address"),
     ),
-    "context_institution": Labeler(
-        -1,
-        0.97,
-        lambda span: (span["kind"] == "name")
-        & span["after"].rlike(rf"^ (?:{'|'.join(INSTITUTIONS + STREETS)})\b"),
+    "gazetteer_keys": Labeler(
+        lambda span: _is(span, "secret", f"^{_KEY}"),
+        lambda span: _is(span, "secret", f"(?i)^(?:{'|'.join(PLACEHOLDERS)})"),
     ),
+    "context_cues": Labeler(_announced_as_own_kind, _impersonal),
 }
