@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and its *gain* is the number of bytes that the toxic dictionary
-saves. The gain from which a window counts as toxic, and what one or more such windows mean for the
-document, are calibrated on all labelled documents.
+document is compressed with both, and its *gain* is how many tenths of its compressed length the
+toxic dictionary saves. The gain from which a window counts as toxic, and what one or more such
+windows mean for the document, are calibrated on all labelled documents.
 
 A toxic document is mostly ordinary text, and dictionaries trained on whole documents would differ
 by noise alone. So windows are as short as an insult, one word, and the toxic dictionary is trained
@@ -28,15 +28,19 @@ from trastienda.operators.joins import lookup
 
 # Each dictionary is trained on at most this many distinct windows, the most frequent of its class.
 TRAINING_WINDOWS = 20_000
-DICTIONARY_BYTES = 1 << 18
+DICTIONARY_BYTES = 1 << 20
 
 # Longer words, and scripts without spaces, are read in windows of this many bytes, half overlapping.
 WINDOW_BYTES = 32
 
-_THRESHOLDS = range(1, 9)
+_THRESHOLDS = range(1, 11)
 _TOP = 3
 _PRIOR = np.array([-3.0, 3.0, 1.0, 1.0])
 
+# Lengths come in whole bytes. This frame makes a window that only partly matches cost several more.
+_FRAME = b"\1\2\3%s\4\5\6"
+_MATCH_BYTES = 3
+
 # Zstandard stores a short input as it is. This tail makes every window worth compressing.
 _TAIL = b"\0" * 40
 _SEPARATE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -53,8 +57,9 @@ class Dictionaries:
 
     def _top_gains(self, texts: pa.Array) -> pa.StructArray:
         windows, rows, numbers = _windows(texts)
-        framed = [b" %s %s" % (window, _TAIL) for window in windows.to_pylist()]
-        gains = (_sizes(self.ordinary, framed) - _sizes(self.toxic, framed))[numbers]
+        framed = [_FRAME % window + _TAIL for window in windows.to_pylist()]
+        toxic, ordinary = _distances(self.toxic, framed), _distances(self.ordinary, framed)
+        gains = (10 * (ordinary - toxic) // np.maximum(ordinary, 1))[numbers]
         rows, gains = rows[gains > 0], gains[gains > 0]
         order = np.lexsort((-gains, rows))
         rows, gains = rows[order], gains[order]
@@ -135,11 +140,9 @@ def _telling(windows: DataFrame) -> Column:
 
 
 def _train(windows: list[bytes]) -> bytes:
-    """A dictionary for windows given commonest first. If they all fit, they are its content."""
-    samples = [b" %s " % window for window in reversed(windows)]
-    if sum(map(len, samples)) <= DICTIONARY_BYTES:
-        return b"".join(samples) + b"\n" * 8
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
+    """The trainer keeps what recurs in its samples, so each sample holds all the windows."""
+    sample = b"".join(_FRAME % window for window in windows) + b"\n" * 64
+    return zstandard.train_dictionary(DICTIONARY_BYTES, [sample] * 8, k=1024, d=8).as_bytes()
 
 
 def _calibrate(counts: list) -> tuple[int, list[float]]:
@@ -155,12 +158,16 @@ def _calibrate(counts: list) -> tuple[int, list[float]]:
     return min(fits)[1:]
 
 
-def _sizes(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4, write_dict_id=False)
+def _distances(dictionary: bytes, framed: list[bytes]) -> np.ndarray:
+    """The bytes that each window compresses to, beyond those of one that the dictionary holds."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=4, search_log=6, hash_log=17, chain_log=20
+    )
     shared = zstandard.ZstdCompressionDict(dictionary)
     shared.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=shared, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    lengths = np.fromiter(map(len, map(compress, framed)), np.int64, len(framed))
+    return np.maximum(lengths - len(compress(_TAIL)) - _MATCH_BYTES, 0)
 
 
 def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
