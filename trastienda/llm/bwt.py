@@ -80,7 +80,7 @@ def _common_prefixes(interleave: np.ndarray, passes: list[tuple]) -> np.ndarray:
 
 def _sort_suffixes(letters: np.ndarray) -> np.ndarray:
     """Prefix doubling that goes on only with tied suffixes. The last letter must be unique."""
-    count, bits = len(letters), int(letters.max()).bit_length()
+    count, bits = len(letters), int(letters.max() + 1).bit_length()
     depth = 63 // bits
     padded = np.concatenate([letters, np.zeros(depth, np.int64)])
     keys = letters.copy()

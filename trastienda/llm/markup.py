@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 
 
@@ -66,14 +67,18 @@ class _Nesting:
         self._counts = Counter()
 
     def open(self, tag: str, attribute_text: str) -> None:
-        if tag in VOID or tag in FRAME or attribute_text.endswith((" /", '"/')):
+        if tag in VOID or tag in FRAME or _SELF_CLOSING.search(attribute_text):
             return
         if tag in _BREAKS:
             self.close("p")
         if tag in ITEMS and tag == self.stack[-1].tag:
             self.close(tag)
+        outer = self.stack[-1]
+        if tag in ("h1", "h2") and outer.tag == "header" and self._counts["article"]:
+            # The title is part of an article, though the rest of its header is not.
+            outer = self.stack[-2]
         self._counts[tag] += 1
-        self.stack.append(_enter(self.stack[-1], tag, attribute_text))
+        self.stack.append(_enter(outer, tag, attribute_text))
 
     def close(self, tag: str) -> None:
         before = self._counts[tag]
