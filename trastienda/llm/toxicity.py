@@ -102,7 +102,8 @@ def fit_toxicity(
             ranked = windows.where(chosen).orderBy(F.desc("docs"), "window")
             return [bytes(row["window"]) for row in ranked.limit(training_windows).collect()]
 
-        dictionaries = Dictionaries(_train(commonest(telling)), _train(commonest(~telling)))
+        toxic, ordinary = commonest(telling), commonest(~telling)
+        dictionaries = Dictionaries(_train(toxic or ordinary), _train(ordinary))
         outcomes = examples.groupBy(dictionaries.top_gains(F.col("text")).alias("gains"))
         counts = outcomes.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs")).collect()
     return ToxicityModel(dictionaries, *_calibrate(sorted(counts)))
