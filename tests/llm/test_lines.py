@@ -11,13 +11,17 @@ from trastienda.llm.lines import drop_repeated_lines
 from trastienda.llm.minhash import Banding
 
 
+def shingles(line: str) -> set[str]:
+    return {line[first : first + 5] for first in range(max(len(line) - 4, 1))}
+
+
 def jaccard(first: set, second: set) -> float:
     return len(first & second) / len(first | second)
 
 
 def plain_dedup(texts: list[str]) -> list[str]:
     lines = sorted({line for text in texts for line in text.split("\n") if line.strip()})
-    sets = {line: {line[n : n + 5] for n in range(max(len(line) - 4, 1))} for line in lines}
+    sets = {line: shingles(line) for line in lines}
     group = corpus.groups_of(lines, lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
     seen, results = set(), []
     for text in texts:
@@ -50,7 +54,7 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_few_far_below(lengt
     draw, banding = Random(length), Banding()
     lines = [corpus.sentence(draw, length) for _ in range(150_000 // length)]
     twins = [corpus.edited(draw, line, 1 + length // 16) for line in lines]
-    similar = np.array([jaccard(*map(banding.shingles, pair)) for pair in zip(lines, twins)])
+    similar = np.array([jaccard(*map(shingles, pair)) for pair in zip(lines, twins)])
     met = (banding.keys(lines) == banding.keys(twins)).any(axis=1)
     borderline = (similar >= 0.8) & (similar < 0.85)
 
@@ -59,6 +63,15 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_few_far_below(lengt
     assert not (banding.keys(lines[1:]) == banding.keys(lines[:-1])).any()
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "a梦😀"])
+def test_verification_is_exact_in_any_script(alphabet):
+    draw = Random(3)
+    lines = ["".join(draw.choices(alphabet, k=length)) for length in range(1, 90)]
+    firsts, seconds = np.random.default_rng(3).integers(len(lines), size=(2, 500))
+    expected = [jaccard(shingles(lines[a]), shingles(lines[b])) for a, b in zip(firsts, seconds)]
+    assert Banding().similarities(lines, firsts, seconds).tolist() == expected
+
+
 def test_null_and_repeated_ids_and_rows(spark):
     rows = [(None, "menu\nmine"), (5, "menu\n\nmenu\nfive"), (5, "menu\n\nmenu\nfive"), (6, "menu")]
     docs = corpus.cluttered(corpus.documents(spark, *rows, (7, None), (8, "")))

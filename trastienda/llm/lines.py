@@ -10,10 +10,11 @@ A line is known by a 64-bit hash of its text, its `node`.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,21 +205,18 @@ def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, stage: S
 def _verify(
     threshold: float, banding: Banding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    shingles = lru_cache(2 * LINES_PER_BLOCK)(banding.shingles)
-
-    def similar(line: str, other: str) -> bool:
-        first, second = shingles(line), shingles(other)
-        common = len(first & second)
-        return common / (len(first) + len(second) - common) >= threshold
-
     for batch in batches:
-        for part in by_size(batch["others"], 1 << 10):
-            partners = [
-                [other["node"] for other in row["others"] if similar(row["line"], other["line"])]
-                for row in batch[part].to_pylist()
-            ]
-            partners = pa.array(partners, pa.list_(pa.int64()))
-            yield pa.record_batch({"node": batch["node"][part], "partners": partners})
+        rows, others = pc.list_parent_indices(batch["others"]), batch["others"].flatten()
+        nodes = pa.concat_arrays([batch["node"], others.field("node")]).to_numpy()
+        lines = pa.concat_arrays([batch["line"], others.field("line")])
+        pairs = np.stack([rows.to_numpy(), len(batch) + np.arange(len(others))])
+        for part in by_size(others.field("line"), 1 << 17):
+            places = pairs[:, part].ravel()
+            distinct, firsts, which = np.unique(nodes[places], True, return_inverse=True)
+            which = which.reshape(2, -1)
+            similar = banding.similarities(lines.take(places[firsts]).to_pylist(), *which)
+            own, partners = distinct[which[:, similar >= threshold]]
+            yield pa.record_batch({"node": own, "partners": lists(range(len(own) + 1), partners)})
 
 
 def _all_but_first(places: DataFrame, stage: Stage) -> DataFrame:

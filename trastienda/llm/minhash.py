@@ -8,8 +8,10 @@ with the probability of the lines' Jaccard similarity.
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
 from trastienda.llm.arrays import GOLDEN, offsets, scramble
 
@@ -28,10 +30,17 @@ class Banding:
         """The chance that two lines so similar share a band key."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def shingles(self, line: str) -> set[str]:
-        """A line shorter than a shingle is one shingle."""
-        size = self.shingle
-        return {line[first : first + size] for first in range(max(len(line) - size + 1, 1))}
+    def similarities(self, lines: list[str], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The exact Jaccard similarity of pairs of `lines`, given by their places."""
+        sets, count = self._shingle_sets(lines)
+        marked_by, last = np.full(count, -1), -1
+        similarities = []
+        for first, second in zip(firsts.tolist(), seconds.tolist()):
+            if first != last:
+                marked_by[sets[first]] = last = first
+            common = np.count_nonzero(marked_by[sets[second]] == first)
+            similarities.append(common / (len(sets[first]) + len(sets[second]) - common))
+        return np.array(similarities)
 
     def keys(self, lines: list[str]) -> np.ndarray:
         """One row per line and one 64-bit key per band. Different bands have different keys."""
@@ -42,12 +51,34 @@ class Banding:
             keys *= GOLDEN
         return scramble(keys).view(np.int64)
 
-    def _least_hashes(self, lines: list[str]) -> np.ndarray:
-        bins, reach = self.bands * self.rows, self.shingle - 1
+    def _codes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The lines' code points end to end, and their lengths. A short line makes one shingle."""
         padded = [line.ljust(self.shingle, "\n") for line in lines]
-        lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-        text = "".join(padded) + "\n" * reach
+        text = "".join(padded) + "\n" * (self.shingle - 1)
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        return codes, np.fromiter(map(len, padded), np.int64, len(padded))
+
+    def _shingle_sets(self, lines: list[str]) -> tuple[list[np.ndarray], int]:
+        """Each line's distinct shingles, numbered without collisions, and how many there are."""
+        codes, lengths = self._codes(lines)
+        count, base = int(lengths.sum()), int(codes.max()) + 1
+        numbers, bound = codes[:count], base
+        for skip in range(1, self.shingle):
+            if bound * base >= 2**64:
+                numbers, bound = pd.factorize(numbers)[0].astype(np.uint64), count
+            numbers, bound = numbers * np.uint64(base) + codes[skip : skip + count], bound * base
+        numbers, shingles = pd.factorize(numbers)
+
+        sets, places, last_place = [], np.arange(lengths.max()), np.empty(len(shingles), np.int64)
+        for start, end in pairwise(offsets(lengths).tolist()):
+            own = numbers[start : end - self.shingle + 1]
+            last_place[own] = places[: len(own)]
+            sets.append(own[last_place[own] == places[: len(own)]])
+        return sets, len(shingles)
+
+    def _least_hashes(self, lines: list[str]) -> np.ndarray:
+        bins, reach = self.bands * self.rows, self.shingle - 1
+        codes, lengths = self._codes(lines)
         hashes = codes[reach:].copy()
         for skip in range(reach):
             hashes *= GOLDEN
