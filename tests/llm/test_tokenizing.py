@@ -59,6 +59,7 @@ def test_a_unigram_path_has_the_highest_score(size):
     pieces = "a b c ▁ ▁a ▁▁ ab ba bc aab abab bbbbb cab".split()
     scores = {piece: -draw.uniform(1, 6) for piece in pieces}
     vocabulary = Vocabulary(dict(enumerate(scores.items())), bpe=False)
+    finder = lattice.PathFinder(vocabulary)
 
     @cache
     def best(text: str) -> float:
@@ -67,7 +68,7 @@ def test_a_unigram_path_has_the_highest_score(size):
 
     for _ in range(20):
         text = "".join(draw.choices("aaabbbc▁", k=40))
-        path = lattice.best_paths(vocabulary, chunked(vocabulary, text, size)).flatten().to_pylist()
+        path = finder.best_paths(chunked(vocabulary, text, size)).flatten().to_pylist()
         assert "".join(pieces[number] for number in path) == text
         assert sum(scores[pieces[number]] for number in path) == pytest.approx(best(text))
 

@@ -19,9 +19,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that agree in these are one document, even where ids are null or repeated.
 IDENTITY = ("doc_id", "digest")
 
+# Spark's own limit suits short rows. With whole documents it costs each worker hundreds of MB.
+ARROW_BATCH_BYTES = 1 << 22
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python workers small batches, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Stage]:
     """`staging` for a job of many steps: once a step is written, Spark may free its shuffles."""
@@ -95,5 +105,6 @@ def batch_function(
             for part in by_size(values, batch_size):
                 records = kernel(values[part])
                 yield records if isinstance(records, pa.Array) else pa.array(records, kind)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, schema)

@@ -17,9 +17,11 @@ from trastienda.llm.vocabulary import Vocabulary
 
 # SentencePiece writes a space as this mark. No piece runs from another character into it.
 WORD_MARK = "▁"
-_WORD_START = re.compile(f"(?<=[^{WORD_MARK}]){WORD_MARK}")
+_WORD_START = f"(?<=[^{WORD_MARK}])(?={WORD_MARK})"
+_WHOLE_WORDS = re.compile(f"{_WORD_START}.*{_WORD_START}", re.DOTALL)
 
-_BYTES_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 17
+_BYTES_REMEMBERED = 1 << 22
 
 
 class Lattice:
@@ -76,16 +78,29 @@ class Lattice:
         return lists(offsets(on_path)[self._origins], self._last[on_path].astype(np.int32))
 
 
-def best_paths(vocabulary: Vocabulary, strings: pa.StringArray) -> pa.ListArray:
-    """The best path of each string. All paths meet at word starts, so a word is solved once."""
-    words = _words(strings)
-    distinct = words.flatten().dictionary_encode()
-    solved = [
-        Lattice(vocabulary, distinct.dictionary[part].to_pylist()).paths()
-        for part in by_size(distinct.dictionary, _BYTES_AT_ONCE)
-    ]
-    paths = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks().take(distinct.indices)
-    return lists(paths.offsets.take(words.offsets), paths.flatten())
+class PathFinder:
+    """Finds best paths word by word, since all paths meet at word starts, and remembers words."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._forget()
+
+    def best_paths(self, strings: pa.StringArray) -> pa.ListArray:
+        if self._known.nbytes > _BYTES_REMEMBERED:
+            self._forget()
+        words, known = _words(strings), len(self._known)
+        numbered = pa.concat_arrays([self._known, words.flatten()]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        solved = [
+            Lattice(self._vocabulary, new[part].to_pylist()).paths()
+            for part in by_size(new, _BYTES_AT_ONCE)
+        ]
+        self._known, self._paths = numbered.dictionary, pa.concat_arrays([self._paths, *solved])
+        paths = self._paths.take(numbered.indices[known:])
+        return lists(paths.offsets.take(words.offsets), paths.flatten())
+
+    def _forget(self) -> None:
+        self._known, self._paths = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
 
 def states(vocabulary: Vocabulary, text: str, boundary: int) -> list[tuple[int, int]]:
@@ -106,8 +121,8 @@ def transfer_matrix(vocabulary: Vocabulary, text: str, start: int, end: int) ->
     The words wholly inside the chunk add the same weight to every entry, and are left out.
     """
     entries, exits = states(vocabulary, text, start), states(vocabulary, text, end)
-    if words := [found.start() for found in _WORD_START.finditer(text, start + 1, end)]:
-        text, end = text[: words[0]] + text[words[-1] :], end - (words[-1] - words[0])
+    if inner := _WHOLE_WORDS.search(text, start + 1, end):
+        text, end = text[: inner.start()] + text[inner.end() :], end - len(inner[0])
     backs, openers = map(np.array, zip(*entries))
     lattice = Lattice(vocabulary, [text[start - back :] for back in backs], list(openers))
     shift = (start - backs)[lattice.lanes]

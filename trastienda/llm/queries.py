@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trastienda.llm import extraction, lines, mixing, pii, quality, repeats, simhash, tokenizing
 from trastienda.llm import toxicity as toxic_text
-from trastienda.llm.frames import text_or_empty
+from trastienda.llm.frames import limit_arrow_batches, text_or_empty
 from trastienda.llm.pii_labelers import BASE_PATTERNS
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -16,6 +16,8 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A corpus table of a data folder, in a session made ready for long rows."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

@@ -58,6 +58,7 @@ class Tokenizer:
         if kind not in (_UNIGRAM, _BPE) or any(mark in p.lstrip(mark) for p, _ in pieces.values()):
             raise ValueError("Need a unigram or BPE model whose pieces do not span words")
         self.vocabulary = Vocabulary(pieces, bpe=kind == _BPE)
+        self._finder = lattice.PathFinder(self.vocabulary)
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._surfaces = [self._surface(number) for number in range(len(library))]
         self._added_prefix = b" " if library.normalize("a").startswith(mark) else b""
@@ -67,7 +68,7 @@ class Tokenizer:
 
     def trace(self, normalized: pa.StringArray) -> pa.ListArray:
         """The ids of strings that start and end between pieces."""
-        paths = lattice.best_paths(self.vocabulary, normalized)
+        paths = self._finder.best_paths(normalized)
         unknown = np.flatnonzero(paths.values.to_numpy() == self.vocabulary.unknown)
         rows = np.unique(np.searchsorted(paths.offsets.to_numpy(), unknown, "right") - 1)
         spelled = [self._spell(normalized[row].as_py(), paths[row].values) for row in rows]
@@ -113,7 +114,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_size: int = CHUNK_SIZE)
     its result. A model without byte pieces gives one unknown id per character that it lacks.
     """
     fits = F.length(text_or_empty()) <= chunk_size
-    whole = batch_function(partial(_encode, tokenizer), "token_ids array<int>", 1 << 23)
+    whole = batch_function(partial(_encode, tokenizer), "token_ids array<int>")
     short = with_fields(docs.where(fits), whole(text_or_empty()))
     giants = docs.where(~fits)
     return short.union(with_findings(giants, _scan(giants, tokenizer, chunk_size)))
@@ -153,7 +154,7 @@ def _scan(giants: DataFrame, tokenizer: Tokenizer, chunk_size: int) -> DataFrame
         _combine, StructType([*key, *StructType.fromDDL("back_at_start int, back_at_end int")])
     )
     start, end = F.expr("start - back_at_start"), F.expr("end - back_at_end")
-    trace = batch_function(partial(_trace, tokenizer), "token_ids array<int>", 1 << 23)
+    trace = batch_function(partial(_trace, tokenizer), "token_ids array<int>")
     traced = chunks.join(cuts, ["document", "number"]).select(
         "document.*",
         "number",
