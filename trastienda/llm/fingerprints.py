@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.frames import WORD, let, other_columns, text_or_empty, unused_name
+from trastienda.llm.frames import SPACE, text_or_empty
 
 SAMPLES = 32
 
@@ -32,15 +32,13 @@ def weighted_fingerprints(
     text, or one without words, has the empty word as its only term. Other columns are ignored.
     A text's terms are counted within its row, so only finished fingerprints are shuffled.
     """
-    keyed = docs.select(*keys, text_or_empty().alias(text := unused_name(docs, "text")))
-    own = other_columns(keyed, [text])
-    digest, term = (unused_name(keyed, name) for name in ("digest", "term"))
-    terms = keyed.select(*own, F.xxhash64(text).alias(digest), _terms(F.col(text)).alias(term))
-    drawn = terms.withColumn(term, F.explode_outer(term))
-    least = [F.min(_draw(F.col(term), sample)) for sample in range(samples)]
+    places = [f"key_{place}" for place in range(len(keys))]
+    texts = docs.select(*keys, text_or_empty()).toDF(*places, "text")
+    terms = _terms(texts.withColumn("digest", F.xxhash64("text")))
+    least = [F.min(_draw(sample)) for sample in range(samples)]
     names = [F.xxhash64(value).bitwiseAND(16**_DIGITS - 1) for value in least]
-    fingerprint = F.format_string(f"%0{_DIGITS}x" * samples, *names)
-    return drawn.groupBy(*own, digest).agg(fingerprint.alias("fingerprint")).drop(digest)
+    signed = terms.groupBy(*places, "digest").agg(F.format_string(f"%0{_DIGITS}x" * samples, *names))
+    return signed.drop("digest").toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -50,36 +48,34 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(F.array_remove(agree, False)) * _DIGITS / F.length(first)
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text, each as its `hash` and `log_weight`."""
+def _terms(texts: DataFrame) -> DataFrame:
+    """A row for each distinct word of each `text`, with its hash as `term` and its `weight`."""
+    words = F.split(F.btrim(F.lower("text"), F.lit(SPACE)), f"[{SPACE}]+")
+    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+    run_ends = F.expr("filter(sequence(1, size(hashes)), n -> NOT hashes[n - 1] <=> get(hashes, n))")
+    count = F.expr("end - nvl(get(ends, run - 1), 0)")
+    return (
+        texts.withColumn("hashes", hashes)
+        .withColumn("ends", run_ends)
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .withColumns({"term": F.expr("hashes[end - 1]"), "weight": 1 + F.log(count)})
+    )
 
-    def weigh(hashes: Column) -> Column:
-        def term(ends: Column, n: Column) -> Column:
-            count = ends[n] - F.coalesce(F.get(ends, n - 1), F.lit(0))
-            log_weight = F.log1p(F.log(count)).alias("log_weight")
-            return F.struct(hashes[ends[n] - 1].alias("hash"), log_weight)
 
-        run_ends = F.filter(
-            F.sequence(F.lit(1), F.size(hashes)),
-            lambda end: ~hashes[end - 1].eqNullSafe(F.get(hashes, end)),
-        )
-        return let(run_ends, lambda ends: F.transform(ends, lambda _, n: term(ends, n)))
+def _draw(sample: int) -> Column:
+    """A term's value in one sample.
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(rf"{WORD}|\A(?=\s*+\z)"), 0)
-    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), weigh)
-
-
-def _draw(term: Column, sample: int) -> Column:
-    """A term's value in one sample. A Gamma(2, 1) variate is minus the log of two uniforms."""
-    first, second = (F.xxhash64(term["hash"], F.lit(2 * sample + half)) for half in (0, 1))
-    r = -F.log(_uniform(first, 0) * _uniform(first, 1))
-    c = -F.log(_uniform(second, 0) * _uniform(second, 1))
-    b = _uniform(first, 2)
-    level = F.floor(term["log_weight"] / r + b)
-    return c * F.exp(r * (b - level - 1))
+    With uniforms u and v, r = -ln(u v) is Gamma(2, 1) and b = -ln(u) / r is uniform and independent
+    of it. The value is then c v (u v)**t, and the level t is 0 unless weight times v reaches 1.
+    """
+    (u, v), (x, y) = _uniforms(2 * sample), _uniforms(2 * sample + 1)
+    weight = F.col("weight")
+    level = F.floor(F.log(u / weight) / F.log(u * v))
+    return -F.log(x * y) * F.when(weight * v < 1, v).otherwise(v * F.pow(u * v, level))
 
 
-def _uniform(bits: Column, field: int) -> Column:
-    """One of the three numbers strictly between 0 and 1 that a 64-bit hash holds."""
-    steps = F.shiftright(bits, field * _UNIFORM_BITS).bitwiseAND(2**_UNIFORM_BITS - 1)
-    return (steps + 0.5) * 2.0**-_UNIFORM_BITS
+def _uniforms(seed: int) -> list[Column]:
+    """Two numbers strictly between 0 and 1, from the halves of a hash of the term."""
+    bits = F.xxhash64(F.lit(seed), "term")
+    halves = bits.bitwiseAND(2**32 - 1), F.shiftrightunsigned(bits, 32)
+    return [(half + 0.5) * 2.0**-32 for half in halves]
