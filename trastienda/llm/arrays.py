@@ -48,3 +48,29 @@ def by_size(values: pa.Array, size: int) -> Iterator[slice]:
     starts = offsets(measure(values).fill_null(0).to_numpy())[:-1]
     for first, end in pairwise(run_bounds(starts // size).tolist()):
         yield slice(first, end)
+
+
+class KeyIndex:
+    """Where 64-bit numbers stand in a fixed list of them: a sparse table with linear probing."""
+
+    def __init__(self, keys: list[int]):
+        self._keys = np.array([*keys, -1], np.int64)
+        self._bits = len(keys).bit_length() + 3
+        slots = [-1] * (2**self._bits + len(keys))
+        for place, slot in enumerate(self._homes(self._keys[:-1]).tolist()):
+            slots[slots.index(-1, slot)] = place
+        self._slots = np.array(slots, np.int32)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place, or -1."""
+        slots = self._homes(keys)
+        places = self._slots[slots].astype(np.int64)
+        rows = ((places >= 0) & (self._keys[places] != keys)).nonzero()[0]
+        while len(rows):
+            slots[rows] += 1
+            places[rows] = found = self._slots[slots[rows]]
+            rows = rows[(found >= 0) & (self._keys[found] != keys[rows])]
+        return places
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - self._bits)).view(np.int64)

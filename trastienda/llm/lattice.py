@@ -20,8 +20,8 @@ WORD_MARK = "▁"
 _WORD_START = f"(?<=[^{WORD_MARK}])(?={WORD_MARK})"
 _WHOLE_WORDS = re.compile(f"{_WORD_START}.*{_WORD_START}", re.DOTALL)
 
-_BYTES_AT_ONCE = 1 << 17
-_BYTES_REMEMBERED = 1 << 22
+_BYTES_AT_ONCE = 1 << 18
+_BYTES_REMEMBERED = 1 << 23
 
 
 class Lattice:

@@ -6,6 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
+from trastienda.llm.arrays import KeyIndex
+
 _CODE_BITS = 21
 
 
@@ -37,7 +39,7 @@ class Vocabulary:
         starts, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
         found = []
         for depth in range(self.longest):
-            nodes = self._branches.get_indexer(nodes << _CODE_BITS | codes[starts + depth]) + 1
+            nodes = self._branches.places(nodes << _CODE_BITS | codes[starts + depth]) + 1
             ids = self._ending[nodes]
             if depth == 0:
                 ids[ids < 0] = self.unknown
@@ -59,7 +61,7 @@ class Vocabulary:
         apart = np.ones(len(left), bool)
         pairs, left, right = np.arange(len(left)), self._trace[left], self._trace[right]
         while len(pairs):
-            merge = self._merges.get_indexer(self._last[left] << 32 | self._first[right])
+            merge = self._merges.places(self._last[left] << 32 | self._first[right])
             across, in_left, in_right = self._rank[merge], self._next[left], self._next[right]
             joined = (across > in_left) & (across >= in_right)
             apart[pairs[joined]] = False
@@ -90,7 +92,7 @@ class Vocabulary:
 
         halves = [(piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece))]
         halves = [(a, b) for a, b in halves if a in symbols and b in symbols]
-        self._merges = pd.Index([symbols[a] << 32 | symbols[b] for a, b in halves], np.int64)
+        self._merges = KeyIndex([symbols[a] << 32 | symbols[b] for a, b in halves])
         self._rank = np.array([*(scores[a + b] for a, b in halves), -np.inf])
         return made
 
@@ -103,7 +105,7 @@ class Vocabulary:
                 if node == len(ending):
                     ending.append(-1)
             ending[node] = number
-        self._branches, self._ending = pd.Index(list(branches), np.int64), np.array(ending)
+        self._branches, self._ending = KeyIndex(list(branches)), np.array(ending)
 
 
 def _merging(piece: str, scores: dict[str, float]) -> Iterator[tuple[list[str], float]]:
