@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trastienda.llm.arrays import by_size, lists
 from trastienda.llm.fitting import logistic_regression
 from trastienda.llm.frames import batch_function, let, steps, text_or_empty, with_fields
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import broadcast_if_few
 
 # Each dictionary is trained on at most this many distinct windows, the most frequent of its class.
 TRAINING_WINDOWS = 20_000
@@ -91,7 +91,8 @@ def fit_toxicity(
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     with steps(docs.sparkSession) as stage:
-        labelled = stage(lookup(texts, stage(known), ["doc_id"], "inner").drop("doc_id"))
+        known = stage(known)
+        labelled = stage(texts.join(broadcast_if_few(known, known.count()), "doc_id"))
         examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         tallies = examples.mapInArrow(_tally, "window binary, docs long, toxic long")
         sums = [F.sum(name).alias(name) for name in ("docs", "toxic")]
