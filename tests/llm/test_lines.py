@@ -34,13 +34,16 @@ def plain_dedup(texts: list[str]) -> list[str]:
     return results
 
 
-def test_families_chains_and_near_misses_match_brute_force(spark):
+@pytest.mark.parametrize("strays", [512, 1])
+def test_families_chains_and_templates_match_brute_force(spark, monkeypatch, strays):
+    monkeypatch.setattr("trastienda.llm.lines.STRAYS_PER_BUCKET", strays)
     draw = Random(1)
     hot, drifting = corpus.sentence(draw, 40), [corpus.sentence(draw)]
     for _ in range(25):
         drifting.append(corpus.edited(draw, drifting[-1]))
     pool = [corpus.edited(draw, hot, draw.randint(0, 5)) for _ in range(300)] + drifting
     pool += [corpus.sentence(draw) for _ in range(60)] + ["", " \t", "ok", "OK", "ñ", "梦梦"] * 3
+    pool += [f"😀 Posted at {draw.randrange(10**5)} by a guest of this forum" for _ in range(150)]
     draw.shuffle(pool)
     texts = ["\n".join(pool[first : first + 7]) for first in range(0, len(pool), 7)]
 

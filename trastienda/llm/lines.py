@@ -4,7 +4,9 @@ Lines that share a MinHash band key are candidates. Candidates link when the exa
 similarity of their character shingles reaches the threshold, and each connected group keeps its
 first line. A bucket is never expanded into its pairs: its lines are compared with one pivot, which
 settles a family of copies in linear time, and only those that union-find then leaves outside the
-bucket's largest group are compared further, block by block.
+bucket's largest group are compared further, block by block. Where those strays are many, as with
+lines from one template, the bucket is parted by its lines' rarest shingles, of which similar lines
+must share one (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
 
 A line is known by a 64-bit hash of its text, its `node`.
 """
@@ -15,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import by_size, lists, run_bounds
@@ -35,8 +37,9 @@ from trastienda.scratch import Stage, checkpoint
 
 THRESHOLD = 0.8
 
-# These size the work of a task. No result depends on them.
+# These size the work of a task. No link is lost by them.
 LINES_PER_BLOCK = 64
+STRAYS_PER_BUCKET = 512
 _KEYS_PER_PARCEL = 1 << 20
 _KEYS_PER_SLOT = 1 << 20
 
@@ -94,8 +97,16 @@ def similar_lines(
     stars = lookup(lookup(spokes, texts, ["node"]), hubs, ["pivot"]).drop("pivot")
     groups = unite(verified(stars), stage)
 
+    members = lookup(members, groups, ["node"]).selectExpr(
+        "bucket", "node", "nvl(component, node) AS component", "true AS filed"
+    )
+    unsettled = _unsettled(members, texts, stage)
+    crowded = F.col("strays") > STRAYS_PER_BUCKET
+    if not unsettled.where(crowded).isEmpty():
+        parted = _by_rare_shingles(unsettled.where(crowded), threshold, banding.shingle)
+        unsettled = unsettled.where(~crowded).union(_unsettled(parted, texts, stage))
     known = groups.select("node", F.array("component").alias("partners"))
-    return unite(known.union(verified(_unsettled(members, groups, texts, stage))), stage)
+    return unite(known.union(verified(_strays_with_blocks(unsettled))), stage)
 
 
 def _shared_buckets(lines: DataFrame, count: int, banding: Banding) -> DataFrame:
@@ -170,29 +181,53 @@ def _sort_keys(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys, nodes, bounds[:-1], np.flatnonzero(np.repeat(mixed, np.diff(bounds)))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
-    """Each line outside its bucket's largest group, with blocks of the `others` it might join."""
-    members = stage(
-        lookup(members, groups, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    )
+def _unsettled(members: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """The lines of the buckets that hold several groups, with the counts of their bucket.
+
+    Two members of a bucket are candidates if one of them at least is `filed` there.
+    """
+    members = stage(members)
     mixed = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("lines"), F.count_if("filed").alias("filed"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / LINES_PER_BLOCK).alias("blocks"),
-            F.count("*").alias("groups"),
+            F.max_by("component", F.struct("lines", "component")).alias("largest"),
+            (F.sum("lines") - F.max("lines")).alias("strays"),
+            F.ceil(F.sum("filed") / LINES_PER_BLOCK).alias("filed_blocks"),
+            F.ceil(F.expr("sum(lines - filed)") / LINES_PER_BLOCK).alias("other_blocks"),
         )
-        .where("groups > 1")
+        .where("strays > 0 AND filed_blocks > 0")
     )
-    open_lines = stage(lookup(lookup(members, stage(mixed), ["bucket"], "inner"), texts, ["node"]))
-    blocks = open_lines.groupBy("bucket", F.pmod("node", "blocks").alias("block")).agg(
-        F.collect_list(F.struct("node", "line", "component")).alias("others")
+    return stage(lookup(lookup(members, stage(mixed), ["bucket"], "inner"), texts, ["node"]))
+
+
+def _by_rare_shingles(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """Buckets by shingle: two similar lines lack too few of each other's to miss in the rarest.
+
+    The smaller of the two lacks fewer still, so a line is `filed` only under its very rarest.
+    """
+    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{shingle}}})).")))
+    members = (
+        spread(lines.select("node", "component", "line").distinct(), "node")
+        .select("node", "component", F.explode_outer(shingles).alias("shingle"))
+        .select(F.xxhash64("shingle").alias("bucket"), "node", "component")
     )
-    strays = open_lines.where("component != largest").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    line = Window.partitionBy("node")
+    rarer = (F.row_number().over(line.orderBy("count", "bucket")) - 1.001) / F.count("*").over(line)
+    ranked = lookup(members, members.groupBy("bucket").count(), ["bucket"]).withColumn("rarer", rarer)
+    filed = (F.col("rarer") <= (1 - threshold) / (1 + threshold)).alias("filed")
+    return ranked.where(F.col("rarer") <= 1 - threshold).select(*members.columns, filed)
+
+
+def _strays_with_blocks(lines: DataFrame) -> DataFrame:
+    """Each line outside its bucket's largest group, with blocks of the `others` it might join."""
+    own_block = F.expr("if(filed, pmod(node, filed_blocks), -1 - pmod(node, other_blocks)) AS block")
+    blocks = lines.groupBy("bucket", own_block).agg(
+        F.collect_list(F.struct("node", "line", "component")).alias("others")
     )
+    within_reach = F.expr("explode(sequence(if(filed, -other_blocks, 0), filed_blocks - 1))")
+    strays = lines.where("component != largest").withColumn("block", within_reach)
 
     def unlinked(other: Column) -> Column:
         return (other["component"] == F.col("largest")) | (other["component"] < F.col("component"))
