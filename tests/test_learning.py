@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql
 from tests.support.frames import frame, values
-from trastienda.learning.anomalies import suspicious_sales
+from trastienda.learning.anomalies import score_sales, suspicious_sales
 from trastienda.learning.customers import cluster_customers, predict_segments
 from trastienda.learning.demand import forecast_store_demand
-from trastienda.learning.recommendations import recommend_and_test
+from trastienda.learning.product_groups import product_groups
+from trastienda.learning.recommendations import COMMON_TASTE, best_new_products, recommend_and_test
 from trastienda.learning.sessions import predict_purchases
 from trastienda.sources.parquet import read_table, read_tables
 from trastienda.tables.feeds import WEB_FEED
@@ -192,3 +194,63 @@ def test_mistyped_prices_and_quantities_are_found(spark, medium):
     assert len(flagged) - len(chosen) < 0.005 * sales.count()
     assert list(flagged.puesto) == list(range(1, len(flagged) + 1))
     assert flagged.puntaje.is_monotonic_decreasing
+
+
+def test_a_groups_own_norm_gains_weight_gradually(spark):
+    sizes = {1: 5_000, 2: 30, 3: 299, 4: 300}
+    stores = frame(spark, STORES, *({"id_tienda": n, "tipo": str(n)} for n in sizes))
+    rows = [
+        (store * 10_000 + n, DAY, store, None, "P", 1, Decimal(1_000 if store == 1 else 4_000))
+        for store, size in sizes.items()
+        for n in range(size)
+    ]
+    scored = score_sales(frame(spark, SALES, *rows), frame(spark, PRODUCTS), stores)
+    expected = values(scored.select("id_tienda", "precio_esperado").distinct(), "precio_esperado")
+    assert expected == pytest.approx([1_000, 1_134, 1_998, 2_000], rel=0.003)
+
+
+def test_a_store_that_was_quiet_for_90_days_keeps_a_faded_share(spark):
+    rows = [
+        (number, DAY + timedelta(days=number), store, None, "P", 10)
+        for store, days in {1: 400, 2: 295}.items()
+        for number in range(days)
+    ]
+    forecast = forecast_store_demand(frame(spark, SALES, *rows))
+    [(_, busy), (_, quiet)] = values(forecast.groupBy("id_tienda").sum("unidades_previstas"))
+    assert quiet / busy == pytest.approx(0.5**1.5, abs=0.01)
+
+
+def test_products_with_the_same_buyers_form_a_group(spark):
+    draw = Random(1)
+    rows = {(n, f"{'abc'[n % 3]}{draw.randrange(12)}") for n in range(300) for _ in range(6)}
+    groups = product_groups(frame(spark, "id_cliente long, id_producto string", *rows))
+    families = groups.groupBy("group").agg(F.count_distinct(F.left("id_producto", F.lit(1))))
+    assert groups.count() == 36 and set(values(families.drop("group"))) == {1}
+
+
+def test_recommendations_are_the_best_of_all_products_however_long_the_history(spark):
+    draw = Random(2)
+    skus = [f"P{number:04}" for number in range(1_500)]
+    owned = {n: set(draw.sample(skus[: draw.choice([40, 1_500])], 1 + n % 9)) for n in range(200)}
+    owned[200] = set(draw.sample(skus, 1_200))
+    buyers = Counter(sku for own in owned.values() for sku in own)
+    owned[201] = set(buyers) - {min(buyers)}
+    buyers.update(owned[201])
+    group = {sku: draw.randrange(7) for sku in sorted(buyers)}
+    size = Counter(group[sku] for sku in buyers.elements())
+    purchases = [(customer, sku) for customer, own in owned.items() for sku in own]
+    products = [(sku, count, group[sku]) for sku, count in buyers.items()]
+
+    best = best_new_products(
+        frame(spark, "id_cliente long, id_producto string", *purchases),
+        frame(spark, "id_producto string, buyers long, group int", *products),
+        count=5,
+    )
+
+    expected = []
+    for customer, own in owned.items():
+        taste = Counter(group[sku] for sku in own)
+        rate = {n: taste[n] / size[n] + COMMON_TASTE / len(purchases) for n in size}
+        ranked = sorted((-buyers[sku] * rate[group[sku]], sku) for sku in set(buyers) - own)
+        expected += [(customer, place, sku) for place, (_, sku) in enumerate(ranked[:5], 1)]
+    assert values(best, "id_cliente", "puesto", "id_producto") == expected

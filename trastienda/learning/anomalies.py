@@ -14,8 +14,8 @@ from trastienda.operators.ordering import number_rows
 from trastienda.reports.products import catalog
 from trastienda.scratch import checkpoint
 
-# A group with fewer sales is held to what is normal in the whole chain.
-MIN_GROUP_SALES = 300
+# What is normal in the whole chain counts as much as this many of a group's own sales.
+CHAIN_WEIGHT = 300
 # However uniform a group is, values within this factor of its median count as normal.
 MIN_SPREAD_FACTOR = 2.0
 # Below this share of the usual price, larger quantities are to be expected.
@@ -81,18 +81,22 @@ def _usual_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_norm(sales: DataFrame, histogram: DataFrame, measure: str) -> DataFrame:
-    """Add `MEASURE_median` and `MEASURE_spread`, as found among each sale's peers."""
+    """Add `MEASURE_median` and `MEASURE_spread`: those of a sale's peers, blended with the chain's.
+
+    A group of n sales has the weight n / (n + `CHAIN_WEIGHT`) in the blend.
+    """
     peers = f"{measure}_peers"
     levels = F.percentile(measure, [0.01, 0.5, 0.99], F.col("count"))
     low, median, high = (levels[place] for place in range(3))
     spread = F.greatest(median - low, high - median, F.lit(math.log(MIN_SPREAD_FACTOR)))
-    norm = [median.alias(f"{measure}_median"), spread.alias(f"{measure}_spread")]
+    norm = {f"{measure}_median": median, f"{measure}_spread": spread}
     known = histogram.dropna(subset=[measure])
-    overall = known.agg(*norm, F.count_distinct(peers).alias("groups")).fillna(0).first().asDict()
-    groups = overall.pop("groups")
-    norms = known.groupBy(peers).agg(*norm, F.sum("count").alias("sales"))
-    large = norms.where(F.col("sales") >= MIN_GROUP_SALES).drop("sales")
-    return sales.join(broadcast_if_few(large, groups), peers, "left").fillna(overall)
+    groups, *overall = known.agg(F.count_distinct(peers), *map(F.zeroifnull, norm.values())).first()
+    chain = dict(zip(norm, overall))
+    own = F.sum("count") / (F.sum("count") + CHAIN_WEIGHT)
+    blends = [(own * norm[name] + (1 - own) * chain[name]).alias(name) for name in norm]
+    norms = broadcast_if_few(known.groupBy(peers).agg(*blends), groups)
+    return sales.join(norms, peers, "left").fillna(chain)
 
 
 def _distance(measure: str) -> Column:

@@ -9,9 +9,10 @@ from trastienda.scratch import checkpoint
 from trastienda.warehouse.calendar import date_spine
 
 HORIZON_DAYS = 14
-# The chain's weekly rhythm is learned from half a year, and a store's share from twelve weeks.
-RHYTHM_DAYS = 182
-SHARE_DAYS = 84
+# Every past day counts. Its weight halves over this many days, for the chain's weekly rhythm and
+# for a store's share.
+RHYTHM_HALF_LIFE = 365
+SHARE_HALF_LIFE = 60
 
 _NEGLIGIBLE = 1e-9
 
@@ -19,8 +20,9 @@ _NEGLIGIBLE = 1e-9
 def forecast_store_demand(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each store's units on the last `horizon` whole days from the sales before them.
 
-    A forecast is the chain's median for that weekday times the store's recent share. The median
-    keeps a holiday peak out of the weeks after it, and pooling stores steadies the small ones.
+    A forecast is the chain's median for that weekday times the store's share, both weighted
+    towards recent days. The median keeps a holiday peak out of the weeks after it, and pooling
+    stores steadies the small ones.
     Each row also has the real units and, to compare with, the store's plain daily average.
     """
     daily = checkpoint(
@@ -31,14 +33,16 @@ def forecast_store_demand(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     first_day, last_day = (daily.agg(end("fecha")).scalar() for end in (F.min, F.max))
     start = F.date_sub(last_day, horizon)
     past = daily.withColumn("age", F.datediff(start, "fecha")).where(F.col("age") > 0)
-    recent_units = F.sum(F.when(F.col("age") <= SHARE_DAYS, F.col("units")))
+    recent_units = F.sum(_weight(F.col("age"), SHARE_HALF_LIFE).cast("decimal") * F.col("units"))
+    day_weight = _weight(F.datediff(start, "fecha"), RHYTHM_HALF_LIFE)
 
     rhythm = (
         date_spine(daily, "fecha")
-        .where(F.datediff(start, "fecha").between(1, RHYTHM_DAYS))
+        .where(F.col("fecha") < start)
+        .withColumn("weight", day_weight)
         .join(past.groupBy("fecha").agg(F.sum("units").alias("units")), "fecha", "left")
         .groupBy(F.dayofweek("fecha").alias("weekday"))
-        .agg(F.median(F.zeroifnull("units")).alias("chain_units"))
+        .agg(F.percentile(F.zeroifnull("units"), 0.5, F.col("weight")).alias("chain_units"))
     )
     stores = (
         past.groupBy("id_tienda")
@@ -89,6 +93,11 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _weight(age: Column, half_life: int) -> Column:
+    """A day's weight in whole millionths, never none, so that sums do not depend on their order."""
+    return F.greatest(F.ceil(1e6 * F.pow(0.5, age / half_life)), F.lit(1))
+
+
 def _settled(estimate: Column) -> Column:
     """Zero for an estimate that differs from it only by floating-point error."""
     return F.when(F.abs(estimate) <= _NEGLIGIBLE, 0.0).otherwise(estimate)

@@ -1,70 +1,61 @@
-"""Recommending products that customers with similar purchases went on to buy.
+"""Recommending products from the groups that a customer buys in.
 
-Two products are related when they lie close together in a customer's history. Looking only a few
-places ahead keeps the work proportional to the purchases, where all pairs of a customer's products,
-or a score for every customer and product, would grow with their square.
+A customer's chance of buying a product is their taste for its group times the product's share of
+that group. Taste is the group's share of their own purchases, blended with its share of everyone's.
+The groups are learned from all purchases by `product_groups`.
+
+Every product is scored by that one formula, yet few have to be looked at. Within a group the order
+is that of popularity, and so it is among all the groups that a customer has never bought in. So the
+best new products are among the leading ones of the customer's groups and of the whole shop, as many
+as they already own there plus the number wanted. The work follows the purchases.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.dedup import repeat_rows, top_per_key
+from trastienda.learning.product_groups import GROUPS, product_groups
+from trastienda.operators.dedup import repeat_rows, top_per_key, unseen_rows
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import checkpoint
 
 TEST_DAYS = 28
 
-# The model: how far apart related products may lie, how many related ones a product has, how
-# many imaginary buyers damp the evidence of a rare product, and the weight of plain popularity.
-REACH = 8
-NEIGHBOURS = 20
-DAMPING = 10
-POPULARITY_WEIGHT = 3
-
-# A longer history, such as a company's, is dealt into strands of about this many products.
-STRAND_LENGTH = 1_000
+# Everyone's taste counts as much as this many of a customer's own products.
+COMMON_TASTE = 10
 
-# Scores are whole numbers of this fraction, so that their sums and ties never depend on order.
-_SCORE_UNIT = 1e-6
 _PURCHASE = ["id_cliente", "id_producto"]
 
 
-def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
-    """For each customer, the `count` best products that they have not bought, ranked by `puesto`.
+def recommend(purchases: DataFrame, count: int = 5, groups: int = GROUPS) -> DataFrame:
+    """For each customer, the `count` best products that they have not bought, ranked by `puesto`."""
+    bought = checkpoint(purchases.select(_PURCHASE).distinct())
+    return best_new_products(bought, product_groups(bought, groups), count)
 
-    Best sellers make up the number where a history suggests too few. While they are scored,
-    products go by their `place` among the best sellers, which is cheaper to shuffle than a SKU.
-    """
-    bought = checkpoint(
-        purchases.groupBy(_PURCHASE).agg(
-            F.count("*").alias("times"), F.max("created_at").alias("last_bought")
-        )
-    )
-    buyers = bought.groupBy("id_producto").agg(F.count("*").alias("buyers"))
-    places = number_rows(buyers, "place", [F.desc("buyers"), "id_producto"])
-    histories = bought.groupBy("id_cliente").agg(F.count("*").alias("products"))
-    owned = bought.join(places.select("id_producto", "place"), "id_producto")
 
-    suggested = owned.join(checkpoint(_related(owned, histories, places)), "place").select(
-        "id_cliente", F.col("related").alias("place"), _score(F.sqrt("times") * F.col("strength"))
-    )
-    share = F.col("buyers") / bought.agg(F.count("*")).scalar()
-    popular = (
-        repeat_rows(histories, F.col("products") + count, "place")
-        .join(places, "place")
-        .select("id_cliente", "place", _score(share * POPULARITY_WEIGHT))
+def best_new_products(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """`recommend` with each product's `buyers` and `group` given. Ties go to the smaller SKU."""
+    by_buyers = [F.desc("buyers"), "id_producto"]
+    ranked = number_rows(number_rows(products, "place", by_buyers), "shelf", ["group", *by_buyers])
+    groups = ranked.groupBy("group").agg(
+        F.sum("buyers").alias("group_buyers"), (F.min("shelf") - 1).alias("before")
     )
-    candidates = (
-        suggested.union(popular)
-        .union(owned.select("id_cliente", "place", F.lit(None)))
-        .groupBy("id_cliente", "place")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
-        .where(~F.col("owned"))
-    )
-    best = top_per_key(candidates, ["id_cliente"], [F.desc("score"), "place"], count, "puesto")
-    score = (F.col("score") * _SCORE_UNIT).alias("puntaje")
-    return best.join(places, "place").select("id_cliente", "puesto", "id_producto", score)
+    tastes = lookup(bought, ranked, ["id_producto"]).groupBy("id_cliente", "group")
+    tastes = checkpoint(lookup(tastes.agg(F.count("*").alias("owned")), groups, ["group"]))
+    histories = tastes.groupBy("id_cliente").agg(F.sum("owned").alias("history"))
+
+    in_groups = repeat_rows(tastes, F.col("owned") + count, "nth")
+    in_groups = in_groups.selectExpr("id_cliente", "before + nth AS shelf").join(ranked, "shelf")
+    in_shop = repeat_rows(histories, F.col("history") + count, "place").join(ranked, "place")
+    candidates = unseen_rows(in_groups.select(_PURCHASE).union(in_shop.select(_PURCHASE)), bought)
+
+    own = F.zeroifnull(F.col("owned") / F.col("group_buyers"))
+    common = COMMON_TASTE / products.agg(F.sum("buyers")).scalar()
+    chance = F.col("buyers") * (own + common) / (F.col("history") + COMMON_TASTE)
+    scored = lookup(candidates.join(ranked, "id_producto"), tastes, ["id_cliente", "group"])
+    scored = lookup(scored, histories, ["id_cliente"]).withColumn("puntaje", chance)
+    best = top_per_key(scored, ["id_cliente"], [F.desc("puntaje"), "id_producto"], count, "puesto")
+    return best.select("id_cliente", "puesto", "id_producto", "puntaje")
 
 
 def recommend_and_test(sales: DataFrame, count: int = 5) -> DataFrame:
@@ -75,28 +66,3 @@ def recommend_and_test(sales: DataFrame, count: int = 5) -> DataFrame:
     later = purchases.where(age < TEST_DAYS).select(*_PURCHASE, F.lit(True).alias("acierto"))
     tested = recommended.join(later.distinct(), _PURCHASE, "left").fillna({"acierto": False})
     return tested.select(*recommended.columns, "acierto")
-
-
-def _related(owned: DataFrame, histories: DataFrame, places: DataFrame) -> DataFrame:
-    """Each product's closest `related` products, with the `strength` of the relation."""
-    strands = F.ceil(F.col("products") / STRAND_LENGTH)
-    ahead = (
-        Window.partitionBy("id_cliente", F.pmod(F.xxhash64("id_cliente", "place"), strands))
-        .orderBy("last_bought", "place")
-        .rowsBetween(1, REACH)
-    )
-    together = (
-        lookup(owned, histories, ["id_cliente"])
-        .withColumn("following", F.collect_list("place").over(ahead))
-        .select("place", F.explode("following").alias("other"))
-        .groupBy(F.least("place", "other").alias("a"), F.greatest("place", "other").alias("b"))
-        .count()
-        .selectExpr("count", "stack(2, a, b, b, a) AS (place, related)")
-    )
-    closest = top_per_key(together, ["place"], [F.desc("count"), "related"], NEIGHBOURS, "nth")
-    strength = F.col("count") / (F.col("buyers") + DAMPING)
-    return closest.join(places, "place").select("place", "related", strength.alias("strength"))
-
-
-def _score(value: Column) -> Column:
-    return F.rint(value / _SCORE_UNIT).cast("bigint").alias("score")
