@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trastienda.operators.joins import lookup, spread
 from trastienda.scratch import checkpoint
 
-# Many rows with the same tokens are paired up in blocks of about this size, one block to a task.
+# Many rows with the same tokens, or sets with the same signature, meet in blocks of about this size.
 ROWS_PER_BLOCK = 256
 
 
@@ -35,7 +35,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction, block: int = ROWS_PER_BL
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - shared
     different = (
-        _candidates(sets, threshold)
+        _candidates(sets, threshold, block)
         .join(side("a"), "set_a")
         .join(side("b"), "set_b")
         .where(_at_least(shared, threshold, either))
@@ -45,7 +45,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction, block: int = ROWS_PER_BL
     return _member_pairs(different.union(equal), members, sets, block)
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: Fraction, block: int) -> DataFrame:
     """Pairs (`set_a`, `set_b`) of different sets, each once, among them all similar ones."""
     tokens = sets.select("set", F.explode("tokens").alias("token"))
     ranked = checkpoint(
@@ -63,7 +63,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     surely_unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     return (
-        larger.join(smaller, "signature")
+        _meet_in_blocks(larger, smaller, block)
         .where(_at_least(size_a + size_b - surely_unshared, of_mean, size_a + size_b))
         .where(_at_least(size_b, threshold, size_a))
         .where((size_b < size_a) | ((size_b == size_a) & (F.col("set_b") < F.col("set_a"))))
@@ -72,6 +72,19 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _meet_in_blocks(larger: DataFrame, smaller: DataFrame, block: int) -> DataFrame:
+    """Join on `signature`, with the sets of a common one dealt out in blocks over many tasks."""
+    sizes = smaller.groupBy("signature").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("set_b"), F.col("blocks"))
+    tile = ["signature", "block"]
+    firsts, seconds = (
+        spread(lookup(side, sizes, ["signature"], "inner").withColumn("block", placed), *tile)
+        for side, placed in ((larger, every_block), (smaller, own_block))
+    )
+    return firsts.drop("blocks").join(seconds, tile)
+
+
 def _signatures(ranked: DataFrame, shared: Fraction, side: str) -> DataFrame:
     """One row per pair of tokens that could be the first two which a set shares with another."""
     unshared = 1 - shared
