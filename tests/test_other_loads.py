@@ -21,7 +21,7 @@ from trastienda.plans.refresh import control_totals, refresh_all
 from trastienda.plans.sales_load import load_sales
 from trastienda.plans.web_load import WEB_EVENTS, load_web_events
 from trastienda.reports.inventory import low_stock
-from trastienda.sources.parquet import read_table
+from trastienda.sources.parquet import read_path, read_table
 from trastienda.sources.systems import CRM, SOURCES, STOCK, WEB
 from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, WEB_FEED
 from trastienda.tables.star import (
@@ -184,3 +184,16 @@ def test_records_survive_the_trip_through_json(spark, folder):
     texts = values(queries.record_to_json(spark, folder))
     records = [tuple(json.loads(text, parse_float=Decimal).values()) for _, text in texts]
     assert records == values(read_table(spark, folder, POS_FEED))
+
+
+@pytest.mark.parametrize("landed", [False, True])
+def test_an_equal_bad_event_in_a_later_delivery_is_another_error(spark, warehouse, tmp_path, landed):
+    for day in (20, 21):
+        events = [("page_view", datetime(2025, 1, day), "s"), ("page_view", None, "s")]
+        feed = frame(spark, WEB_FEED, *events)
+        if landed:
+            feed.write.parquet(str(tmp_path / "feed"), "append")
+            feed = read_path(spark, str(tmp_path / "feed"), WEB_FEED)
+        load_web_events(warehouse, feed)
+        load_web_events(warehouse, feed)
+    assert values(warehouse.read(ERRORS), "error_descripcion") == ["ts es nulo"] * 2

@@ -2,12 +2,13 @@
 
 import hashlib
 import json
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.support.frames import data_files, frame, values
+from tests.support.frames import data_files, folder_of, frame, values
 from tests.support.shop import CLEAN_BATCH, FAULTY_BATCH, MORNING, sale, till_feed
 from tests.support.stops import run_with_stops
 from trastienda.operators.routing import accepted, rejected
@@ -21,6 +22,7 @@ from trastienda.reports.products import top_products
 from trastienda.reports.sales import sales_by_segment, sales_by_store
 from trastienda.scratch import checkpoint
 from trastienda.sources.systems import POS
+from trastienda.swaps import UnfinishedSwap
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import (
     CALENDAR,
@@ -202,7 +204,7 @@ def test_a_load_stopped_after_every_write_ends_like_a_clean_one(spark, warehouse
     )
     load_sales(clean, feed)
 
-    assert run_with_stops(warehouse, lambda stopping: load_sales(stopping, feed)) == 5
+    assert run_with_stops(warehouse, lambda stopping: load_sales(stopping, feed)) == 4
     assert_same_outcome(warehouse, clean)
 
 
@@ -241,6 +243,44 @@ def test_catching_up_equals_loading_delivery_by_delivery(spark, warehouse):
     ]
 
 
+def test_a_stopped_catch_up_logs_what_a_clean_one_does(spark, warehouse):
+    feed = till_feed(spark, *CLEAN_BATCH)
+    run_with_stops(warehouse, lambda stopping: load_deliveries(stopping, feed))
+    assert values(warehouse.read(RUN_LOG), "insertados", "actualizados") == [(7, 0)]
+
+
+@pytest.mark.parametrize("broken", [WATERMARKS, CALENDAR])
+def test_a_load_on_a_half_swapped_warehouse_changes_nothing(spark, warehouse, broken):
+    load_sales(warehouse, till_feed(spark, sale(1001)))
+    partition = next(folder_of(warehouse, broken).glob("*=*"))
+    shutil.copytree(partition, partition.parent / ".spark-staging-killed" / partition.name)
+    before = data_files(warehouse)
+    with pytest.raises(UnfinishedSwap):
+        load_sales(warehouse, till_feed(spark, CORRECTION, sale(8, None)))
+    assert data_files(warehouse) == before
+
+
+def test_a_load_reads_its_feed_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    load_sales(warehouse, till_feed(spark, *FAULTY_BATCH).mapInArrow(counted, POS_FEED.schema))
+    assert reads.value == len(FAULTY_BATCH)
+
+
+def test_an_old_correction_rewrites_one_day(spark, warehouse):
+    days = [sale(1000 + n, f"2025-01-2{n} 10:00:00") for n in range(3)]
+    load_sales(warehouse, till_feed(spark, *days))
+    before = data_files(warehouse, SALES)
+    load_sales(warehouse, till_feed(spark, CORRECTION))
+    changed = before ^ data_files(warehouse, SALES)
+    assert {file.partition("/")[0] for file in changed} == {"fecha_venta=2025-01-21"}
+
+
 def test_late_sales_are_recovered_once(spark, warehouse):
     load_sales(warehouse, till_feed(spark, sale(1)))
     feed = till_feed(

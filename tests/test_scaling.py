@@ -1,17 +1,23 @@
 """The plans that Spark runs are the ones that hold up on large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame, plan, session_with, values
+from tests.support.frames import data_files, frame, plan, session_with, values
 from trastienda.catalog import all_queries
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import MAX_BROADCAST_VALUES, broadcast_if_few, lookup
+from trastienda.plans.sales_transform import add_segment
+from trastienda.scratch import checkpoint
 from trastienda.sources.parquet import read_table
-from trastienda.tables.star import SALES
+from trastienda.sources.systems import POS
+from trastienda.tables.star import CUSTOMERS, PRODUCTS, SALES, STORES
+from trastienda.warehouse.quarantine import errors_between, quarantine
 from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.views import SALES_DETAIL
 
 QUERIES = all_queries()
 READ_ONLY = [name for name in QUERIES if re.search("reports|quality", QUERIES[name].__module__)]
@@ -81,10 +87,43 @@ def test_an_upsert_finds_stored_sales_without_shuffling_the_table(cluster_like,
     stored = warehouse.stored_versions(SALES, batch)
 
     assert "hashpartitioning" not in plan(stored)
+    assert re.search(r"PartitionFilters: [^]]*\(fecha_venta#\d+ = 202", plan(stored))
     assert f"LessThanOrEqual(id_venta,{resent})" in plan(stored)
     assert values(stored, "id_venta") == [resent]
 
 
+def test_a_large_upsert_reads_whole_rows_only_where_it_has_keys(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr("trastienda.operators.joins.MAX_BROADCAST_VALUES", 0)
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    sales = [(number, date(2025, 1, 1 + number % 3), 1) for number in range(90)]
+    warehouse.append(SALES, frame(cluster_like, SALES, *sales))
+    batch = frame(cluster_like, "id_venta bigint, cantidad int", (0, 5), (87, 5))
+
+    whole_rows = plan(warehouse.stored_versions(SALES, batch))
+    warehouse.upsert(SALES, batch)
+
+    assert re.search(r"PartitionFilters: [^]]*\(fecha_venta#\d+ = 2025-01-01\)", whole_rows)
+    assert values(warehouse.read(SALES).where("cantidad = 5"), "id_venta") == [0, 87]
+    assert sum("2025-01-01" in file for file in data_files(warehouse)) == 1
+
+
+def test_the_search_for_replayed_errors_reaches_the_scan(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    quarantine(warehouse, POS, frame(cluster_like, "seq bigint", (1,)))
+    search = errors_between(warehouse, POS, '{"seq":2}', '{"seq":3}')
+    assert 'GreaterThanOrEqual(registro_json,{"seq":2})' in plan(search) and search.isEmpty()
+
+
+def test_anonymous_sales_do_not_meet_in_one_task(cluster_like, skewed):
+    sales = skewed.selectExpr("xxhash64(text) AS id_venta", "nullif(key, 0) AS id_cliente", "text")
+    customers = cluster_like.range(1_000).selectExpr("id AS id_cliente", "string(id) AS segmento")
+    segmented = add_segment(sales, customers).withColumn("text", F.col("segmento_cliente"))
+    assert busiest_task(segmented) < 5_000
+    tables = (frame(cluster_like, table, {}) for table in (SALES, STORES, CUSTOMERS, PRODUCTS))
+    for rows in (segmented, SALES_DETAIL.over(*map(checkpoint, tables))):
+        assert "hashpartitioning(coalesce(id_cliente" in plan(rows)
+
+
 def test_only_a_proven_size_is_broadcast(skewed):
     def is_broadcast(columns, count):
         other = broadcast_if_few(skewed.select(columns), count)

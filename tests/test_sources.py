@@ -108,6 +108,20 @@ def test_both_json_layouts_give_the_same_events(spark, land):
     assert events.collect() == [(*parsed, None)] * 3 + [(None, None, None, line[:-1])]
 
 
+def test_the_layout_of_a_web_file_follows_from_its_content_alone(spark, land):
+    events = [{"user_id": number} for number in range(400)]
+    folder = land(
+        {
+            "array.jsonl": "\n " + json.dumps(events[:100], indent=2),
+            "lines.json": "\n".join(map(json.dumps, events[100:])),
+        }
+    )
+    in_pieces = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1_000})
+    assert values(read_web_json(in_pieces, folder), "user_id", "linea") == [
+        (number, 1 + number - 100 * (number >= 100)) for number in range(400)
+    ]
+
+
 def test_inventory_files_that_hold_no_response_say_why(spark, land):
     response = json.dumps({"status": "success", "data": [{"stock": 3}, {}]}, indent=2)
     files = {"good": response, "cut": response[:-1], "events": '[{"event_type": "page_view"}]'}

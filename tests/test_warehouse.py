@@ -1,8 +1,11 @@
 """Storing, setting up and laying out the warehouse's tables."""
 
 import os
+import re
 import shutil
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -15,15 +18,18 @@ from pyspark.sql import functions as F
 from tests.support import shop
 from tests.support.frames import data_files, folder_of, frame, plan, values
 from trastienda.scratch import shared_folder, staging
+from trastienda.session import run_together
 from trastienda.sources.parquet import read_table
-from trastienda.sources.systems import CRM, POS, WEB
-from trastienda.tables.declaration import ByPeriod, Field, Table
+from trastienda.sources.systems import CRM, POS, SOURCES, WEB
+from trastienda.swaps import UnfinishedSwap
+from trastienda.tables.declaration import ByHash, ByPeriod, Field, Table
 from trastienda.tables.star import CALENDAR, CUSTOMERS, ERRORS, SALES, STORES, WATERMARKS
 from trastienda.warehouse import calendar, layout
 from trastienda.warehouse.partitions import PERIODS
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.setup import object_sizes, set_up
-from trastienda.warehouse.store import UnfinishedSwap, Warehouse
+from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.views import VIEWS
 from trastienda.warehouse.watermarks import save_mark, saved_mark, seed_marks
 
 NOTES = Table(
@@ -46,7 +52,7 @@ def test_an_upsert_rewrites_only_partitions_with_changed_rows(spark, empty_wareh
 
     merged = [(1, JANUARY, "a"), (2, FEBRUARY, None), (3, None, "c"), (4, JANUARY, "d")]
     assert values(warehouse.read(NOTES)) == merged
-    assert before & data_files(warehouse) == {file for file in before if "2025-01-01" in file}
+    assert before & data_files(warehouse) == {file for file in before if str(JANUARY) in file}
 
 
 @pytest.mark.parametrize("period", PERIODS)
@@ -78,8 +84,8 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, empty_warehouse):
 def test_files_that_a_killed_write_left_are_not_committed(spark, empty_warehouse):
     empty_warehouse.append(NOTES, frame(spark, NOTES, (1, JANUARY)))
     table = folder_of(empty_warehouse, NOTES)
-    month = "periodo_mes=2025-01-01"
-    shutil.copytree(table / month, table / "_temporary/0/task_2025_0001_m_000000" / month)
+    day = f"day={JANUARY}"
+    shutil.copytree(table / day, table / "_temporary/0/task_2025_0001_m_000000" / day)
     for leftover in (table / "_temporary").rglob("part-*"):
         shutil.copy(leftover, leftover.with_name("part-left-behind.parquet"))
 
@@ -88,26 +94,66 @@ def test_files_that_a_killed_write_left_are_not_committed(spark, empty_warehouse
     assert values(empty_warehouse.read(NOTES), "id") == [1, 2]
 
 
-def test_a_table_with_a_half_swapped_partition_takes_no_writes(spark, empty_warehouse):
+def test_a_table_with_a_half_swapped_partition_is_neither_read_nor_written(spark, empty_warehouse):
     empty_warehouse.append(NOTES, frame(spark, NOTES, (1, JANUARY), (2, JANUARY)))
-    month = folder_of(empty_warehouse, NOTES) / "periodo_mes=2025-01-01"
-    shutil.copytree(month, month.parent / ".spark-staging-killed" / month.name)
-    with pytest.raises(UnfinishedSwap, match=month.name):
-        empty_warehouse.upsert(NOTES, frame(spark, NOTES, (1, JANUARY, "a")))
-
-
-def test_a_warehouse_keeps_the_period_it_was_made_with(spark, tmp_path):
-    later = date(2025, 1, 21)
-    daily = Warehouse(spark, str(tmp_path), period="day")
-    daily.append(NOTES, frame(spark, NOTES, (1, JANUARY), (2, later)))
-    before = data_files(daily)
+    day = folder_of(empty_warehouse, NOTES) / f"day={JANUARY}"
+    shutil.copytree(day, day.parent / ".spark-staging-killed" / day.name)
+    for use in (
+        partial(empty_warehouse.upsert, NOTES, frame(spark, NOTES, (1, JANUARY, "a"))),
+        partial(empty_warehouse.append, NOTES, frame(spark, NOTES, (3, JANUARY))),
+        partial(empty_warehouse.read, NOTES),
+        partial(read_table, spark, empty_warehouse.location, NOTES),
+    ):
+        with pytest.raises(UnfinishedSwap, match=day.name):
+            use()
+
+
+def test_a_warehouse_keeps_the_layout_it_was_made_with(spark, tmp_path):
+    later, people = date(2025, 2, 21), frame(spark, CUSTOMERS, *zip(range(50)))
+    monthly = Warehouse(spark, str(tmp_path), period="month", hash_folders=3)
+    monthly.append(NOTES, frame(spark, NOTES, (1, JANUARY), (2, later), (3, FEBRUARY)))
+    monthly.append(CUSTOMERS, people)
+    before = data_files(monthly)
 
     reopened = Warehouse(spark, str(tmp_path))
     reopened.upsert(NOTES, frame(spark, NOTES, (2, later, "b")), ["text"])
+    reopened.upsert(CUSTOMERS, frame(spark, "id_cliente int, segmento string", (7, "vip")))
 
-    assert len(before & data_files(reopened)) == 1
+    assert (len(before), len(before & data_files(reopened))) == (5, 3)
     assert values(reopened.read_days(NOTES, [later])) == [(2, later, "b")]
     assert values(reopened.read(NOTES, since=later), "id") == [2]
+    assert values(reopened.read(CUSTOMERS), "segmento") == [None] * 49 + ["vip"]
+
+
+@pytest.mark.parametrize("period", PERIODS)
+def test_a_rebuild_from_less_input_equals_that_input(spark, tmp_path, period):
+    warehouse = Warehouse(spark, str(tmp_path), period=period)
+    for rows in ([(1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, None, "c")], [(4, JANUARY, "d")], []):
+        layout.write_clustered(warehouse, {NOTES: frame(spark, NOTES, *rows)})
+        assert values(warehouse.read(NOTES)) == rows
+
+
+def test_a_null_key_is_never_stored(spark, warehouse):
+    before = data_files(warehouse)
+    for write in (warehouse.insert_new, warehouse.upsert):
+        with pytest.raises(Exception, match="dim_cliente takes no null in its key"):
+            write(CUSTOMERS, frame(spark, "id_cliente bigint", (9,), (None,)))
+    assert data_files(warehouse) == before
+
+
+def test_a_late_key_opens_only_its_own_part_of_a_log_which_compacts(spark, empty_warehouse):
+    log = replace(NOTES, subpartitioning=ByHash("id", run=2))
+    rows = [(key, day, "a") for key in (0, 2, 4) for day in (JANUARY, FEBRUARY)]
+    for _ in range(2):
+        empty_warehouse.append(log, frame(spark, log, *rows))
+
+    layout.recluster(empty_warehouse, [log])
+
+    assert len(data_files(empty_warehouse)) == len(rows)
+    starts = frame(spark, log, (0, JANUARY), (2, FEBRUARY))
+    opened = empty_warehouse.read_onward(log, starts, "day")
+    assert values(opened, "id", "day") == sorted([(0, JANUARY), (0, FEBRUARY), (2, FEBRUARY)] * 2)
+    assert "DataFilters: []" in plan(opened)
 
 
 def test_defaults_fill_absent_columns_and_stored_rows_win(spark, empty_warehouse):
@@ -145,6 +191,15 @@ def test_a_watermark_never_goes_back(empty_warehouse):
     assert marks[WEB.name] == (WEB.first_mark, empty_warehouse.clock(), 0)
 
 
+def test_threads_save_their_marks_side_by_side(spark, empty_warehouse):
+    def advance(source):
+        for minute in range(1, 26):
+            save_mark(empty_warehouse, source, source.first_mark + timedelta(minutes=minute), minute)
+
+    run_together(spark, *(partial(advance, source) for source in SOURCES))
+    assert values(empty_warehouse.read(WATERMARKS), "registros_procesados") == [25] * len(SOURCES)
+
+
 def test_the_calendar_grows_by_whole_years_and_keeps_holidays(spark, empty_warehouse):
     new_year = calendar.calendar_years(spark).where("fecha = '2025-01-01'")
     empty_warehouse.append(CALENDAR, new_year.withColumn("es_festivo", F.lit(True)))
@@ -185,26 +240,33 @@ def test_setup_completes_a_broken_run_and_shows_later_writes_in_sql(spark, tmp_p
     Warehouse(spark, location, "tienda")
     assert spark.table("tienda.v_ventas_detalle").count() == 2
 
+    views = (spark.table(f"tienda.{view.name}") for view in VIEWS)
+    for rows in (*views, read_table(spark, location, SALES)):
+        one_day = plan(rows.where(f"fecha_venta = DATE'{JANUARY}'"))
+        assert re.search(rf"PartitionFilters: [^]]*fecha_venta#\d+ = {JANUARY}", one_day)
+
 
-def test_clustered_tables_lose_nothing_and_let_reads_skip(spark, empty_warehouse, awkward_folder):
+def test_clustered_tables_lose_nothing_and_let_reads_skip(spark, tmp_path, awkward_folder):
+    monthly = Warehouse(spark, str(tmp_path), period="month")
     tables = {table: read_table(spark, awkward_folder, table) for table in layout.LARGE_TABLES}
-    layout.write_clustered(empty_warehouse, tables)
-    layout.write_clustered(empty_warehouse, tables)
-    layout.recluster(empty_warehouse)
+    layout.write_clustered(monthly, tables)
+    layout.write_clustered(monthly, tables)
+    layout.recluster(monthly)
 
     for table, rows in tables.items():
-        assert values(empty_warehouse.read(table)) == values(rows)
-    for file in folder_of(empty_warehouse, SALES).rglob("part-*.parquet"):
+        assert values(monthly.read(table)) == values(rows)
+    for file in folder_of(monthly, SALES).rglob("part-*.parquet"):
         order = list(zip(*pq.read_table(file).select(SALES.sort_by).to_pydict().values()))
         assert order == sorted(order)
-    one_day = plan(empty_warehouse.read_days(SALES, [date(2024, 12, 31)]))
+    one_day = plan(monthly.read_days(SALES, [date(2024, 12, 31)]))
     assert "2024-12-01" in one_day.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "EqualTo(fecha_venta,2024-12-31)" in one_day
 
 
-def test_clustered_sales_rule_out_an_absent_hash_in_every_file(spark, data, empty_warehouse):
-    layout.write_clustered(empty_warehouse, {SALES: read_table(spark, str(data / "sf0.01"), SALES)})
-    files = f"{folder_of(empty_warehouse, SALES)}/*/part-*.parquet"
+def test_clustered_sales_rule_out_an_absent_hash_in_every_file(spark, data, tmp_path):
+    monthly = Warehouse(spark, str(tmp_path), period="month")
+    layout.write_clustered(monthly, {SALES: read_table(spark, str(data / "sf0.01"), SALES)})
+    files = f"{folder_of(monthly, SALES)}/*/part-*.parquet"
     probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{files}', 'dedup_hash', 'aa')"
     assert set(duckdb.sql(probe).fetchall()) == {(True,)}
 

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or folder, or 0 if there is none."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = resolve(spark, pattern)
     return [str(status.getPath()) for status in file_system.globStatus(path) or []]

@@ -51,9 +51,12 @@ def join_within(
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark at most `count` rows for broadcast if that proves them small; else Spark decides."""
+    return F.broadcast(rows) if is_few(rows, count) else rows
+
+
+def is_few(rows: DataFrame, count: int) -> bool:
     kinds = [kind for _, kind in rows.dtypes]
-    small = _FIXED_WIDTH_TYPES.issuperset(kinds) and count * len(kinds) <= MAX_BROADCAST_VALUES
-    return F.broadcast(rows) if small else rows
+    return _FIXED_WIDTH_TYPES.issuperset(kinds) and count * len(kinds) <= MAX_BROADCAST_VALUES
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

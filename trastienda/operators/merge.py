@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.scratch import Stage
 from trastienda.tables.declaration import Field, Generated, Table
 
 INSERT = "insert"
@@ -31,18 +32,18 @@ def apply_defaults(rows: DataFrame, table: Table, load_time: datetime | None = N
 
 
 def upsert_changes(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], update: Sequence[str]
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], update: Sequence[str], stage: Stage
 ) -> DataFrame:
     """Each incoming row as it stands after an upsert that changes only the `update` columns.
 
     Both sides have the same columns and one row per key. `operacion` tells inserts, updates and
-    unchanged rows apart, and `antes` is the stored row, null for an insert.
+    unchanged rows apart, and `antes` is the stored row, null for an insert. The rows that meet a
+    stored one are staged, so `stored` is read once and may then be rewritten.
     """
-    paired = rows.join(stored.select(*key, F.struct("*").alias("antes")), list(key), "left")
+    paired = rows.join(stored.select(*key, F.struct("*").alias("antes")), list(key))
     same = " AND ".join(f"{name} <=> antes.{name}" for name in update) or "true"
-    operation = f"if(antes IS NULL, '{INSERT}', if({same}, '{UNCHANGED}', '{UPDATE}'))"
-    after = [
-        name if name in (*key, *update) else f"if(antes IS NULL, {name}, antes.{name}) AS {name}"
-        for name in rows.columns
-    ]
-    return paired.selectExpr(*after, f"{operation} AS operacion", "antes")
+    after = [name if name in (*key, *update) else f"antes.{name}" for name in rows.columns]
+    operation = f"if({same}, '{UNCHANGED}', '{UPDATE}') AS operacion"
+    matched = stage(paired.selectExpr(*after, operation, "antes"))
+    new = rows.join(matched, list(key), "anti").withColumn("operacion", F.lit(INSERT))
+    return matched.unionByName(new, allowMissingColumns=True)

@@ -128,4 +128,4 @@ def segment_history(versions: DataFrame) -> DataFrame:
 
 def rebuild_segment_history(warehouse: Warehouse, versions: DataFrame) -> None:
     """Store the `segment_history` of all the CRM's versions in place of the previous one."""
-    warehouse.replace_partitions(SEGMENT_HISTORY, segment_history(versions))
+    warehouse.replace(SEGMENT_HISTORY, segment_history(versions))

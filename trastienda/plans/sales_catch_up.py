@@ -43,31 +43,34 @@ RUN_LOG = Table(
 
 
 def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Load every delivery (`lote`) of the feed, log each, and advance the watermark."""
+    """Load every delivery (`lote`) of the feed, log each, and advance the watermark.
+
+    The log is written before the sales, since a retry would take its own inserts for stored sales.
+    """
     with staging(warehouse.spark) as stage:
         deliveries = stage(delivery_marks(feed, saved_mark(warehouse, POS)))
         marked = feed.join(deliveries.select("lote", "watermark"), "lote")
         extracted = marked.where(is_pending(POS.time(), F.col("watermark"))).select(feed.columns)
-        standing, sales = prepare_deliveries(warehouse, extracted, stage)
+        checked, standing, sales = prepare_deliveries(warehouse, extracted, stage)
         with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
             inserted = sales.join(changes.where(F.col("operacion") != INSERT), "id_venta", "anti")
-            entries = _run_log(deliveries, check_against(warehouse, extracted), standing, inserted)
-            log, _ = run_together(
-                warehouse.spark, partial(stage, entries), partial(warehouse.apply, SALES, changes)
-            )
-        warehouse.insert_new(RUN_LOG, log)
+            log = stage(_run_log(deliveries, checked, standing, inserted))
+            warehouse.insert_new(RUN_LOG, log)
+            warehouse.apply(SALES, changes)
         if last_advance := log.orderBy(F.desc("nuevo_watermark"), "lote").first():
             save_mark(warehouse, POS, last_advance.nuevo_watermark, last_advance.extraidos)
 
 
 def prepare_deliveries(
     warehouse: Warehouse, raw: DataFrame, stage: Stage
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write all that must precede the upsert of some deliveries: errors, customers and days.
 
-    Returns their `standing_per_delivery` and, for the upsert, its `fold_deliveries`, both staged.
+    Returns, all staged, the checked records, their `standing_per_delivery` and, for the upsert,
+    its `fold_deliveries`.
     """
-    checked = check_against(warehouse, raw)
+    warehouse.require_whole()
+    checked = stage(check_against(warehouse, raw))
     standing, _ = run_together(
         warehouse.spark,
         partial(stage_sales, standing_per_delivery(checked, warehouse.read(CUSTOMERS)), stage),
@@ -78,7 +81,7 @@ def prepare_deliveries(
         partial(stage, fold_deliveries(standing)),
         partial(add_missing_parents, warehouse, standing),
     )
-    return standing, sales
+    return checked, standing, sales
 
 
 def delivery_marks(feed: DataFrame, mark: datetime | None) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.plans.sales_load import LoadReport, add_missing_parents, load_increment
+from trastienda.plans.sales_load import LoadReport, add_missing_parents, load_after
 from trastienda.plans.sales_transform import CORRECTABLE
 from trastienda.scratch import checkpoint, staging
 from trastienda.sources.systems import POS
@@ -14,7 +14,7 @@ from trastienda.tables.star import SALES
 from trastienda.warehouse.partitions import days_in
 from trastienda.warehouse.store import Warehouse
 from trastienda.warehouse.views import DAILY_SUMMARY
-from trastienda.warehouse.watermarks import next_increment
+from trastienda.warehouse.watermarks import saved_mark
 
 CHANGE_FEED = Table(
     "cambios_ventas",
@@ -68,8 +68,7 @@ def load_and_publish(
         if target.has(STORED_SUMMARY):
             refresh_daily_summary(target, changes)
 
-    with next_increment(warehouse, POS, feed, mark) as increment:
-        return load_increment(warehouse, increment, upsert)
+    return load_after(warehouse, feed, mark or saved_mark(warehouse, POS), upsert)
 
 
 def upsert_and_publish(warehouse: Warehouse, sales: DataFrame, batch_id: int) -> DataFrame:
@@ -98,7 +97,7 @@ def published_changes(warehouse: Warehouse, batch_id: int) -> DataFrame:
 
 def rebuild_daily_summary(warehouse: Warehouse) -> None:
     """Store the daily summary of the whole fact table."""
-    warehouse.replace_partitions(STORED_SUMMARY, DAILY_SUMMARY.over(warehouse.read(SALES)))
+    warehouse.replace(STORED_SUMMARY, DAILY_SUMMARY.over(warehouse.read(SALES)))
 
 
 def refresh_daily_summary(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

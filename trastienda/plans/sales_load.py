@@ -1,21 +1,19 @@
 """Loading till records into the fact table."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.functions.retail import content_hash
-from trastienda.operators.routing import rejected
+from trastienda.functions.times import time_literal
+from trastienda.operators.routing import extract_after, rejected
 from trastienda.plans.customers import stub_customers
-from trastienda.plans.sales_transform import (
-    CORRECTABLE,
-    check_sales,
-    conform_sales,
-    first_arrivals_after,
-)
+from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
 from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
 from trastienda.sources.ingest import as_feed, scan_folder
@@ -24,7 +22,7 @@ from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES
 from trastienda.warehouse.calendar import cover_sales
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.store import Warehouse
-from trastienda.warehouse.watermarks import Increment, increment_after, next_increment, save_mark
+from trastienda.warehouse.watermarks import save_mark, saved_mark
 
 
 @dataclass(frozen=True)
@@ -44,8 +42,7 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = No
     Invalid records go to the error table. Of the valid ones, the first per sale is inserted, or
     corrects the stored sale. A run that stopped is finished by running it again.
     """
-    with next_increment(warehouse, POS, feed, mark) as increment:
-        return load_increment(warehouse, increment)
+    return load_after(warehouse, feed, mark or saved_mark(warehouse, POS))
 
 
 def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
@@ -55,10 +52,7 @@ def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
 
 def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:
     """Load a whole feed whatever its times, as a first load does, and save the watermark."""
-    everything = increment_after(feed, POS, None)
-    report = load_increment(warehouse, everything)
-    save_mark(warehouse, POS, everything.next_mark, everything.count)
-    return report
+    return load_after(warehouse, feed, None)
 
 
 def check_against(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -82,26 +76,43 @@ def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
 
 def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Insert new, staged fact rows and apply the others as corrections."""
-    add_missing_parents(warehouse, sales)
-    warehouse.upsert(SALES, sales, CORRECTABLE)
+    with ExitStack() as held:
+        changes, _ = run_together(
+            warehouse.spark,
+            partial(held.enter_context, warehouse.compare(SALES, sales, CORRECTABLE)),
+            partial(add_missing_parents, warehouse, sales),
+        )
+        warehouse.apply(SALES, changes)
 
 
-def load_increment(
+def load_after(
     warehouse: Warehouse,
-    increment: Increment,
+    feed: DataFrame,
+    mark: datetime | None,
     upsert: Callable[[Warehouse, DataFrame], object] = upsert_sales,
 ) -> LoadReport:
-    """Quarantine the invalid records of an increment, then `upsert` its fact rows."""
-    if not increment.count:
-        return LoadReport(0, 0, 0, 0, increment.next_mark)
-    spark, checked = warehouse.spark, check_against(warehouse, increment.rows)
-    valid = first_arrivals_after(checked, increment.mark)
+    """Quarantine the invalid records past `mark`, `upsert` the fact rows, and save the new mark.
+
+    The feed is read and checked once. Counts, errors and sales all come from that staged copy.
+    """
+    spark = warehouse.spark
+    warehouse.require_whole()
     with staging(spark) as stage:
-        sales, errors = run_together(
+        checked = stage(check_against(warehouse, extract_after(feed, POS.time(), mark)))
+        if checked.isEmpty():
+            return LoadReport(0, 0, 0, 0, mark)
+
+        def load_valid() -> int:
+            facts = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
+            sales = stage_sales(facts, stage)
+            return run_together(spark, sales.count, partial(upsert, warehouse, sales))[0]
+
+        loaded, errors, (extracted, next_mark) = run_together(
             spark,
-            partial(stage_sales, conform_sales(valid, warehouse.read(CUSTOMERS)), stage),
-            partial(quarantine, warehouse, POS, rejected(checked, increment.rows.columns)),
+            load_valid,
+            partial(quarantine, warehouse, POS, rejected(checked, feed.columns)),
+            checked.agg(F.count("*"), F.greatest(F.max("momento"), time_literal(mark))).first,
         )
-        loaded, _ = run_together(spark, sales.count, partial(upsert, warehouse, sales))
-    duplicates = increment.count - loaded - errors
-    return LoadReport(increment.count, loaded, errors, duplicates, increment.next_mark)
+    if next_mark != mark:
+        save_mark(warehouse, POS, next_mark, extracted)
+    return LoadReport(extracted, loaded, errors, extracted - loaded - errors, next_mark)

@@ -65,9 +65,14 @@ def first_arrivals_after(checked: DataFrame, mark: datetime | None) -> DataFrame
 
 
 def add_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `segmento_cliente` from the customer dimension."""
-    joined = sales.join(customers.select("id_cliente", "segmento"), "id_cliente", "left")
-    return joined.withColumn("segmento_cliente", sale_segment("segmento")).drop("segmento")
+    """Add `segmento_cliente` from the customer dimension.
+
+    An anonymous sale goes to the join by its own id, so that no task gets all of them.
+    """
+    segments = customers.selectExpr("id_cliente AS cliente", "segmento")
+    own = F.expr("coalesce(id_cliente, id_venta) = cliente AND id_cliente IS NOT NULL")
+    joined = sales.join(segments, own, "left")
+    return joined.withColumn("segmento_cliente", sale_segment("segmento")).drop(*segments.columns)
 
 
 def conform_sales(valid: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

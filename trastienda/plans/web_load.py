@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.records import first_failure
@@ -10,7 +11,7 @@ from trastienda.functions.times import day_of
 from trastienda.operators.dedup import unseen_rows
 from trastienda.operators.routing import accepted, rejected
 from trastienda.session import run_together
-from trastienda.sources.systems import WEB
+from trastienda.sources.systems import DELIVERY, WEB
 from trastienda.tables.declaration import ByPeriod, Field, Table
 from trastienda.tables.feeds import ADD_TO_CART, PAGE_VIEW, PURCHASE, WEB_FEED
 from trastienda.warehouse.quarantine import quarantine
@@ -38,7 +39,12 @@ def check_events(events: DataFrame) -> DataFrame:
 
 
 def load_web_events(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = None) -> int:
-    """Store the distinct valid events past the watermark. Returns how many events were read."""
+    """Store the distinct valid events past the watermark. Returns how many events were read.
+
+    Events have no key, so a rejected one is recorded with its delivery (`entrega`). An equal event
+    in another delivery is then another error, and the same delivery read again adds none.
+    """
+    feed = feed.select(_delivery(feed).alias(DELIVERY), *WEB_FEED.columns)
     with next_increment(warehouse, WEB, feed, mark) as increment:
         if increment.count:
             checked = check_events(increment.rows)
@@ -51,3 +57,13 @@ def load_web_events(warehouse: Warehouse, feed: DataFrame, mark: datetime | None
                 lambda: warehouse.append(WEB_EVENTS, unseen_rows(events, stored)),
             )
     return increment.count
+
+
+def _delivery(feed: DataFrame) -> Column:
+    """What the feed calls a row's delivery, or else its file, or else the feed's earliest time."""
+    if DELIVERY in feed.columns:
+        return F.col(DELIVERY)
+    try:
+        return feed.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit(feed.agg(F.min("ts").cast("string")).first()[0]).cast("string")

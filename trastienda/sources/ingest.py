@@ -7,7 +7,7 @@ from trastienda.operators.routing import accepted, rejected
 from trastienda.scratch import checkpoint
 from trastienda.sources import csv_files, json_files
 from trastienda.sources.landing import ARRIVAL_ORDER, files_of
-from trastienda.sources.systems import CRM, POS, STOCK, WEB, Source
+from trastienda.sources.systems import CRM, DELIVERY, POS, STOCK, WEB, Source
 from trastienda.warehouse.quarantine import quarantine
 from trastienda.warehouse.store import Warehouse
 
@@ -39,12 +39,13 @@ def as_feed(scanned: DataFrame, source: Source) -> DataFrame:
     """The readable rows of a scan, in the columns of the source's feed.
 
     File and line stand in for the feed's arrival number. They sort alike, and they tell where a
-    record came from if it is rejected later.
+    record came from if it is rejected later. A feed without one gets the file as its delivery.
     """
     records = accepted(scanned)
     for arrival in source.feed.key:
         records = records.withColumn(arrival, F.struct(_place(scanned)))
-    return records.select([name for name in source.feed.columns if name in records.columns])
+    delivery = [] if source.feed.key else [F.col("id_archivo").alias(DELIVERY)]
+    return records.select(*(c for c in source.feed.columns if c in records.columns), *delivery)
 
 
 def _quarantined(warehouse: Warehouse, source: Source, parsed: DataFrame) -> DataFrame:

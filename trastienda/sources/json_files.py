@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.records import first_failure
 from trastienda.functions.times import iso_instant
+from trastienda.operators.joins import lookup
 from trastienda.sources.landing import (
     lines_of,
     read_files,
@@ -27,18 +28,28 @@ MISFILED = "archivo mal archivado"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NAMES = {"ts": "timestamp"}
 _LISTS = {"items": PURCHASE_ITEM, "data": STOCK_ENTRY}
-_JSON_LINES_SUFFIX = r"\.(jsonl|ndjson)(\.|$)"
+_OPENS_ARRAY = r"^\s*\["
 
 
 def read_web_json(spark: SparkSession, folder: str) -> DataFrame:
     """`parse_web_files` over a landing folder.
 
-    Files named `.jsonl` or `.ndjson` are read in pieces and may have any size. The others are
-    read whole, since they may hold a single array.
+    All files are read line by line, in pieces, whatever their names. Only those that turn out to
+    open an array are put together again, since an array is valid or not as a whole.
     """
-    lines = read_lines(spark, folder, _JSON_LINES_SUFFIX)
-    files = read_files(spark, folder, f"^(?!.*{_JSON_LINES_SUFFIX})")
-    return _web_events(lines).unionByName(parse_web_files(files))
+    unmarked = F.when(F.col("linea") == 1, without_byte_order_mark("texto")).otherwise(F.col("texto"))
+    lines = read_lines(spark, folder).withColumn("texto", unmarked)
+    layouts = (
+        lines.where(F.col("texto").rlike(r"\S"))
+        .groupBy("id_archivo")
+        .agg(F.min_by(F.col("texto").rlike(_OPENS_ARRAY), "linea").alias("is_array"))
+    )
+    lines = lookup(lines, layouts, ["id_archivo"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("linea", "texto")))["texto"]
+    arrays = lines.where("is_array").groupBy("id_archivo")
+    files = arrays.agg(F.concat_ws("\n", in_order).alias("contenido"))
+    by_line = lines.where("NOT is_array").drop("is_array")
+    return _web_events(by_line).unionByName(parse_web_files(files))
 
 
 def read_inventory_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +64,9 @@ def parse_web_files(files: DataFrame) -> DataFrame:
     In an array, `linea` is the event's place.
     """
     content = F.col("contenido")
-    elements = F.coalesce(_whole_json(content, "array<string>"), F.array(content))
-    records = F.when(content.rlike(r"^\s*\["), elements).otherwise(lines_of(content))
+    broken = F.rtrim(F.concat_ws("\n", lines_of(content)), F.lit("\r\n"))
+    elements = F.coalesce(whole_json(content, "array<string>"), F.array(broken))
+    records = F.when(content.rlike(_OPENS_ARRAY), elements).otherwise(lines_of(content))
     unmarked = files.withColumn("contenido", without_byte_order_mark(content))
     return _web_events(split_files(unmarked, records).fillna({"texto": "null"}))
 
@@ -68,7 +80,7 @@ def parse_inventory_files(files: DataFrame) -> DataFrame:
     texts = files.select("id_archivo", without_byte_order_mark("contenido").alias("texto"))
     no_response = F.col("record.status").isNull()
     error = first_failure(
-        (no_response & _whole_json(F.col("texto"), "string").isNull(), UNREADABLE),
+        (no_response & whole_json(F.col("texto"), "string").isNull(), UNREADABLE),
         (no_response, MISFILED),
     )
     return _records(texts.where(F.col("texto") != ""), fields, error)
@@ -76,7 +88,7 @@ def parse_inventory_files(files: DataFrame) -> DataFrame:
 
 def with_json_fields(rows: DataFrame, column: str, record: Table) -> DataFrame:
     """Add the fields of the JSON object in `column`; null where absent, or if it is no object."""
-    parsed = rows.withColumn("record", _whole_json(F.col(column), _text_schema(record.fields)))
+    parsed = rows.withColumn("record", whole_json(F.col(column), _text_schema(record.fields)))
     fields = [_typed(F.col("record"), field) for field in record.fields]
     return parsed.select(*rows.columns, *fields)
 
@@ -88,7 +100,7 @@ def _web_events(texts: DataFrame) -> DataFrame:
 
 def _records(texts: DataFrame, fields: Iterable[Field], error: Column) -> DataFrame:
     """Parse each `texto` into `record`, from which come its `error` and its typed fields."""
-    parsed = texts.withColumn("record", _whole_json(F.col("texto"), _text_schema(fields)))
+    parsed = texts.withColumn("record", whole_json(F.col("texto"), _text_schema(fields)))
     return parsed.withColumn("error", error).select(
         *(name for name in texts.columns if name != "texto"),
         *(_typed(F.col("record"), field) for field in fields),
@@ -97,7 +109,7 @@ def _records(texts: DataFrame, fields: Iterable[Field], error: Column) -> DataFr
     )
 
 
-def _whole_json(text: Column, schema: str) -> Column:
+def whole_json(text: Column, schema: str) -> Column:
     """The value of a text that is exactly one JSON value of that shape, and otherwise null.
 
     `from_json` ignores whatever follows a value. So the text is wrapped, and counts only if the

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions import ColumnOrName, as_column
+from trastienda.scratch import checkpoint
 from trastienda.sources.systems import Source
 
 ARRIVAL_ORDER = ("id_archivo", "linea")
@@ -39,22 +40,25 @@ def split_files(files: DataFrame, parts: Column) -> DataFrame:
     return listed.withColumn("linea", F.col("linea") + 1).hint("rebalance", *ARRIVAL_ORDER)
 
 
-def read_files(spark: SparkSession, folder: str, names: str = "") -> DataFrame:
-    """Each file of a folder as one row. `names` is a regular expression that selects files."""
-    files = _read_text(spark, folder, names, wholetext=True)
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of a folder as one row."""
+    files = spark.read.text(folder, recursiveFileLookup=True, wholetext=True)
     return files.select(_file_id(), F.col("value").alias("contenido"))
 
 
-def read_lines(spark: SparkSession, folder: str, names: str = "") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in a folder. A large file is read, and numbered, in many pieces.
 
-    A first pass counts each piece's lines, which tells the next piece where its numbers begin.
+    The folder is scanned once. Each piece's count of lines tells the next where its numbers begin.
     """
-    lines = _read_text(spark, folder, names, lineSep="\n").select(
-        _file_id(),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("texto"),
+    text = spark.read.text(folder, recursiveFileLookup=True, lineSep="\n")
+    lines = checkpoint(
+        text.select(
+            _file_id(),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("position"),
+            F.regexp_replace("value", r"\r\z", "").alias("texto"),
+        )
     )
     pieces = lines.groupBy("id_archivo", "piece").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
@@ -65,11 +69,6 @@ def read_lines(spark: SparkSession, folder: str, names: str = "") -> DataFrame:
     return lines.join(shifts, ["id_archivo", "piece"]).select("id_archivo", number, "texto")
 
 
-def _read_text(spark: SparkSession, folder: str, names: str, **options) -> DataFrame:
-    text = spark.read.text(folder, recursiveFileLookup=True, **options)
-    return text.where(F.col("_metadata.file_name").rlike(names)) if names else text
-
-
 def _file_id() -> Column:
     return F.struct(
         F.unix_millis("_metadata.file_modification_time").alias("recibido_ms"),

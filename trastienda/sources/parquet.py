@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.swaps import require_whole
 from trastienda.tables.declaration import Table
 
 
 def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The rows of `table` in a Parquet file or folder."""
+    """The rows of `table` in a Parquet file or folder, unless a killed rewrite left it short."""
+    require_whole(spark, path)
     return spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
 
 

@@ -11,6 +11,9 @@ from trastienda.functions.times import till_time
 from trastienda.tables.declaration import TIME, Table
 from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, WEB_FEED
 
+# The column in which a feed without arrival numbers may name each row's delivery.
+DELIVERY = "entrega"
+
 
 @dataclass(frozen=True)
 class Source:

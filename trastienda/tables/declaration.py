@@ -48,10 +48,18 @@ class ByPeriod:
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of folders, for a table that is updated but has no date to go by."""
+    """As many folders as the warehouse is set to have, for a table that has no date to go by.
+
+    With a `run`, that many consecutive numbers share a folder, so new ids fall into few.
+    """
 
     column: str
-    folders: int = 8
+    run: int = 1
+
+
+@dataclass(frozen=True)
+class InOnePiece:
+    """A single folder, for a small table that an update may rewrite whole."""
 
 
 @dataclass(frozen=True)
@@ -67,7 +75,8 @@ class Table:
 
     `key` is the primary key, and `natural_key` identifies a row where the primary key is a
     serial id. Files are sorted by `sort_by` and, once rewritten, carry Bloom filters on
-    `bloom_filters`. Together these do the work of indexes.
+    `bloom_filters`. Together these do the work of indexes. A dated log that is never updated may
+    have its folders divided further, by `subpartitioning`.
     """
 
     name: str
@@ -76,7 +85,8 @@ class Table:
     key: tuple[str, ...] = ()
     natural_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    partitioning: ByPeriod | ByHash | ByValue | None = None
+    partitioning: ByPeriod | ByHash | ByValue | InOnePiece | None = None
+    subpartitioning: ByHash | None = None
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
 

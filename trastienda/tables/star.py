@@ -9,6 +9,7 @@ from trastienda.tables.declaration import (
     Field,
     ForeignKey,
     Generated,
+    InOnePiece,
     Table,
 )
 
@@ -41,6 +42,7 @@ STORES = Table(
         _UPDATED_AT,
     ),
     key=("id_tienda",),
+    partitioning=InOnePiece(),
 )
 
 PRODUCTS = Table(
@@ -57,6 +59,7 @@ PRODUCTS = Table(
         _UPDATED_AT,
     ),
     key=("sku_unificado",),
+    partitioning=InOnePiece(),
     sort_by=("sku_unificado",),
 )
 
@@ -95,6 +98,7 @@ CALENDAR = Table(
         Field("nombre_festivo", "string", max_length=100),
     ),
     key=("fecha",),
+    partitioning=InOnePiece(),
     sort_by=("fecha",),
 )
 
@@ -112,6 +116,7 @@ CROSSWALK = Table(
     key=("id_mapeo",),
     natural_key=("sistema", "id_sistema"),
     foreign_keys=(ForeignKey("fk_producto_unificado", "sku_unificado", PRODUCTS),),
+    partitioning=InOnePiece(),
     sort_by=("sistema", "id_sistema"),
 )
 

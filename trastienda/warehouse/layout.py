@@ -5,7 +5,7 @@ groups by day, store and product, and Bloom filters do the same for a customer o
 creation time lies in its day, so reading that day finds it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,14 +22,14 @@ LARGE_TABLES = (SALES, INVENTORY, ERRORS)
 
 
 def write_clustered(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
-    """Write each table in its declared order, replacing the periods that it has rows for."""
-    write = partial(warehouse.replace_partitions, clustered=True)
+    """Write each table in its declared order, in place of all that it held."""
+    write = partial(warehouse.replace, clustered=True)
     run_together(warehouse.spark, *(partial(write, table, rows) for table, rows in tables.items()))
 
 
-def recluster(warehouse: Warehouse) -> None:
-    """Merge the small files that loads leave in the large tables back into sorted ones."""
-    write_clustered(warehouse, {table: warehouse.read(table) for table in LARGE_TABLES})
+def recluster(warehouse: Warehouse, tables: Iterable[Table] = LARGE_TABLES) -> None:
+    """Merge the small files that loads and streams leave in some tables back into sorted ones."""
+    write_clustered(warehouse, {t: warehouse.read(t) for t in tables if warehouse.has(t)})
 
 
 def monthly_control_totals(warehouse: Warehouse, table: Table, amount: Column) -> DataFrame:

@@ -9,32 +9,57 @@ from pyspark.sql import functions as F
 
 from trastienda.functions import sql_text
 from trastienda.functions.times import day_of, month_of
-from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, Table
+from trastienda.tables.declaration import ByHash, ByPeriod, ByValue, InOnePiece, Table
 
 # For each length of period: the name of the partition column, and the first day of a period.
 PERIODS = {"month": ("periodo_mes", month_of), "day": ("periodo_dia", day_of)}
 
 _HASH_COLUMN = "cubeta"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partition(NamedTuple):
-    """The column that names a table's folders, and how it follows from a row."""
+    """The column that names a table's folders, and how it follows from a row's `sources`."""
 
     name: str
     type: str
     value: Column
-
-
-def partition_of(table: Table, period: str) -> Partition | None:
-    match table.partitioning:
-        case ByPeriod(column):
-            name, first_day = PERIODS[period]
-            return Partition(name, "date", first_day(column))
-        case ByHash(column, folders):
-            return Partition(_HASH_COLUMN, "int", F.pmod(F.xxhash64(column), folders).cast("int"))
-        case ByValue(column):
-            return Partition(column, table.field(column).type, F.col(column))
-    return None
+    sources: tuple[str, ...]
+
+    def values_in(self, rows: DataFrame) -> list:
+        """The folders that rows fall in. The calendar or the table's layout bounds them."""
+        return [value for [value] in rows.select(self.value).distinct().collect()]
+
+    def among(self, values: Collection[object]) -> Column:
+        return among(self.name, self.type, values)
+
+    def folder(self, value: object) -> str:
+        return f"{self.name}={_NULL_FOLDER if value is None else value}"
+
+
+def partitions_of(table: Table, period: str, hash_folders: int) -> list[Partition]:
+    """The levels of a table's folders.
+
+    Days are named by the date column itself where there is one, so that a condition on it skips
+    folders in any query or view.
+    """
+
+    def level(rule: object) -> Partition:
+        match rule:
+            case ByPeriod(column) if period != "day" or table.field(column).type != "date":
+                name, first_day = PERIODS[period]
+                return Partition(name, "date", first_day(column), (column,))
+            case ByPeriod(column) | ByValue(column):
+                return Partition(column, table.field(column).type, F.col(column), (column,))
+            case ByHash(column, run):
+                typed = f"CAST({column} AS {table.field(column).type})"
+                lot = f"xxhash64({typed})" if run == 1 else f"{typed} DIV {run}"
+                folder = F.expr(f"CAST(pmod({lot}, {hash_folders}) AS int)")
+                return Partition(_HASH_COLUMN, "int", folder, (column,))
+            case InOnePiece():
+                return Partition(_HASH_COLUMN, "int", F.lit(0), ())
+
+    return [level(rule) for rule in (table.partitioning, table.subpartitioning) if rule]
 
 
 def period_start(day: date, period: str) -> date:

@@ -8,6 +8,7 @@ from trastienda.operators.dedup import surplus_copies
 from trastienda.operators.joins import lookup
 from trastienda.scratch import staging
 from trastienda.sources.systems import Source
+from trastienda.tables.declaration import Table
 from trastienda.tables.star import ERRORS
 from trastienda.warehouse.store import Warehouse
 
@@ -24,23 +25,28 @@ def error_records(rejected: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, source: Source, rejected: DataFrame) -> int:
-    """Store one error per rejected row, and return the number of those rows.
+def quarantine(warehouse: Warehouse, source: Source | Table, rejected: DataFrame) -> int:
+    """Store one error per rejected row, under the name of its `source`, and return their number.
 
     Copies that the table already holds are not stored again. Two identical rejected rows are thus
-    two errors, while a replayed batch adds none.
+    two errors, while a replayed batch adds none. A row should begin with what places it in its
+    source, such as its arrival number or its file. That tells it from an equal row of another
+    delivery, and lets the search for copies skip the errors of other batches.
     """
     with staging(warehouse.spark) as stage:
         records = stage(error_records(rejected))
-        count = records.count()
+        text = F.col("registro_json")
+        count, first, last = records.agg(F.count("*"), F.min(text), F.max(text)).first()
         if count:
             with warehouse.lock(ERRORS):
-                _add_missing(warehouse, source, records)
+                stored = errors_between(warehouse, source, first, last)
+                replayed = lookup(stored, records.distinct(), records.columns, "semi")
+                new = records if replayed.isEmpty() else surplus_copies(records, replayed)
+                warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))
     return count
 
 
-def _add_missing(warehouse: Warehouse, source: Source, records: DataFrame) -> None:
-    stored = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
-    replayed = lookup(stored, records.distinct(), records.columns, "semi")
-    new = records if replayed.isEmpty() else surplus_copies(records, replayed)
-    warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))
+def errors_between(warehouse: Warehouse, source: Source | Table, first: str, last: str) -> DataFrame:
+    """A source's errors in a range of record texts. Parquet's statistics rule out the others."""
+    own = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
+    return own.where(F.col("registro_json").between(first, last))

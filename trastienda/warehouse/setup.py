@@ -7,34 +7,46 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.files import size_of
 from trastienda.functions import sql_text
 from trastienda.scratch import new_folder
 from trastienda.session import run_together
 from trastienda.sources.parquet import read_table
 from trastienda.tables.declaration import Table
-from trastienda.tables.star import CROSSWALK, CUSTOMERS, PRODUCTS, STAR_SCHEMA, STORES, WATERMARKS
+from trastienda.tables.star import (
+    CROSSWALK,
+    CUSTOMERS,
+    PRODUCTS,
+    SALES,
+    STAR_SCHEMA,
+    STORES,
+    WATERMARKS,
+)
 from trastienda.warehouse.calendar import add_years
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import HASH_FOLDERS, PERIOD, Warehouse
 from trastienda.warehouse.views import VIEWS
 from trastienda.warehouse.watermarks import seed_marks
 
 # The tables that need starting rows before any sale can load.
 SEEDED_TABLES = (STORES, PRODUCTS, CUSTOMERS, CROSSWALK)
 
+_BYTES_WORTH_DAYS = 1 << 30
+
 
 def set_up(
     spark: SparkSession,
     name: str | None,
     location: str,
     seeds: Mapping[Table, DataFrame],
-    period: str = "month",
+    period: str = PERIOD,
+    hash_folders: int = HASH_FOLDERS,
 ) -> Warehouse:
     """Create the star schema with its calendar and first watermarks.
 
     `seeds` are the starting rows of any of its tables; rows already stored win over them. With a
     `name`, the tables and views are registered as that database.
     """
-    warehouse = Warehouse(spark, location, name, period)
+    warehouse = Warehouse(spark, location, name, period, hash_folders=hash_folders)
     run_together(
         spark,
         partial(add_years, warehouse),
@@ -77,11 +89,14 @@ def working_copy(
 
     Jobs can be tried on it without touching the original. If `WATERMARKS` is among the tables
     and the folder has none, the copy starts from each source's first mark. A `named` copy gets a
-    database name of its own, under which it can be registered.
+    database name of its own, under which it can be registered. A warehouse's copy has its layout;
+    that of any other folder has months where the sales are too few to fill a file a day.
     """
-    original = Warehouse(spark, folder)
+    few_sales = size_of(spark, f"{folder}/{SALES.name}.parquet") < _BYTES_WORTH_DAYS
+    original = Warehouse(spark, folder, period="month" if few_sales else PERIOD)
     name = f"copia_{uuid.uuid4().hex}" if named else None
-    copy = Warehouse(spark, new_folder(spark, "warehouse"), name, original.period)
+    location = new_folder(spark, "warehouse")
+    copy = Warehouse(spark, location, name, original.period, hash_folders=original.hash_folders)
 
     def copy_table(table: Table) -> None:
         if table is WATERMARKS and not original.has(table):
@@ -101,7 +116,7 @@ def _register_table(warehouse: Warehouse, table: Table) -> None:
         for field in table.fields
     }
     partitioned_by = ""
-    if partition := warehouse.partition(table):
+    for partition in warehouse.partitions(table):
         columns.setdefault(partition.name, partition.type)
         partitioned_by = f"PARTITIONED BY ({partition.name})"
     warehouse.spark.sql(

@@ -5,18 +5,20 @@ import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.files import absolute, exists, make_folder, matching
 from trastienda.functions import ColumnOrName
 from trastienda.functions.times import date_literal, day_of, time_literal
 from trastienda.operators.dedup import first_per_key
-from trastienda.operators.joins import broadcast_if_few, lookup
+from trastienda.operators.joins import broadcast_if_few, is_few, lookup
 from trastienda.operators.merge import INSERT, UPDATE, apply_defaults, upsert_changes
 from trastienda.operators.ordering import number_rows
 from trastienda.scratch import staging
+from trastienda.swaps import lock_of, require_whole
 from trastienda.tables.declaration import ByPeriod, Table
 from trastienda.tables.star import STAR_SCHEMA
 from trastienda.warehouse.partitions import (
@@ -25,20 +27,15 @@ from trastienda.warehouse.partitions import (
     among,
     days_in,
     gather,
-    partition_of,
+    partitions_of,
     period_start,
 )
 
+PERIOD = "day"
+HASH_FOLDERS = 8
 
-class UnfinishedSwap(RuntimeError):
-    """An application was killed while it swapped rewritten partitions in, so some may be gone."""
-
-    def __init__(self, partitions: Sequence[str]):
-        super().__init__(
-            f"A killed rewrite left {', '.join(partitions)}. If a _SUCCESS file lies beside these"
-            " folders, put them in place of the table's folders of the same name; otherwise"
-            " discard them. Then run the job again."
-        )
+# The empty folders by which a warehouse remembers its layout.
+_PERIOD_MARKER, _HASH_MARKER = "_partitioned_by_", "_hash_folders_"
 
 
 def utc_now() -> datetime:
@@ -50,14 +47,16 @@ class Warehouse:
 
     New rows are appended. An update rewrites just the partitions that hold changed rows: Spark
     writes them aside and swaps them in when all tasks have succeeded, so a lost executor or a
-    failed job leaves the table as it was. A table takes one writer at a time.
+    failed job leaves the table as it was. Threads take turns on a table; applications must too.
 
     Args:
         name: The catalog database under which SQL users see the tables, if any. Its lists of
             partitions are brought up to date now, in case a run stopped short, and on each write.
-        period: Whether dated tables are partitioned by `month` or by `day`. Days make updates
-            cheaper on large tables. An existing warehouse keeps the period it has.
+        period: Whether dated tables are partitioned by `day` or, for few sales, by `month`.
         clock: Gives the load time that is stamped on written rows.
+        hash_folders: How many partitions the large tables without a date have.
+
+    An existing warehouse keeps the `period` and `hash_folders` that it has.
     """
 
     def __init__(
@@ -65,24 +64,29 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         name: str | None = None,
-        period: str = "month",
+        period: str = PERIOD,
         clock: Callable[[], datetime] = utc_now,
+        hash_folders: int = HASH_FOLDERS,
     ):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
+        if period not in PERIODS or hash_folders < 1:
+            raise ValueError(f"Need a period of {list(PERIODS)} and one hash folder or more")
         self.spark = spark
         self.location = absolute(spark, str(location))
         self.name = name
-        self.period = self._stored_period() or period
+        self.period = self._remembered(_PERIOD_MARKER) or period
+        self.hash_folders = int(self._remembered(_HASH_MARKER) or hash_folders)
         self.clock = clock
-        self._locks: dict[str, threading.Lock] = {}
         if name and spark.catalog.databaseExists(f"`{name}`"):
             for table in STAR_SCHEMA:
                 self.refresh_catalog(table)
 
-    def lock(self, table: Table) -> threading.Lock:
-        """The lock by which this warehouse's threads take turns on a table that they share."""
-        return self._locks.setdefault(table.name, threading.Lock())
+    def lock(self, table: Table) -> threading.RLock:
+        """Held by every write. Hold it too from a read up to a write that depends on it."""
+        return lock_of(self.path(table))
+
+    def require_whole(self) -> None:
+        """Raise if any table is half swapped. A job does this before it changes anything."""
+        require_whole(self.spark, f"{self.location}/*.parquet")
 
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}.parquet"
@@ -90,36 +94,48 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return exists(self.spark, self.path(table))
 
-    def partition(self, table: Table) -> Partition | None:
-        return partition_of(table, self.period)
+    def partitions(self, table: Table) -> list[Partition]:
+        return partitions_of(table, self.period, self.hash_folders)
 
     def read(self, table: Table, since: date | None = None) -> DataFrame:
         """A table's rows, or none before its first write. `since` skips older days."""
         rows = self._scan(table)
         if since:
             first_period = date_literal(period_start(since, self.period))
-            rows = rows.where(F.col(self.partition(table).name) >= first_period)
+            rows = rows.where(F.col(self.partitions(table)[0].name) >= first_period)
             rows = rows.where(day_of(table.partitioning.column) >= date_literal(since))
         return rows.selectExpr(*table.columns)
 
+    def read_onward(self, table: Table, starts: DataFrame, time: str) -> DataFrame:
+        """The folders of a subpartitioned log that hold the keys of `starts` from their `time` on."""
+        period, folder = self.partitions(table)
+        firsts = starts.groupBy(folder.value).agg(day_of(F.min(time))).collect()
+        reached = [
+            f"{folder.name} = {number} AND {period.name} >= DATE'{period_start(day, self.period)}'"
+            for number, day in firsts
+        ]
+        return self._scan(table).where(" OR ".join(reached) or "false").selectExpr(*table.columns)
+
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows that a dated table has on some days. Other partitions are not opened."""
-        periods = {period_start(day, self.period) for day in days}
-        nearby = self._scan(table).where(among(self.partition(table).name, "date", periods))
-        on_days = nearby.where(among(table.partitioning.column, "date", days))
-        return on_days.selectExpr(*table.columns)
+        nearby = self._read_folders(table, {period_start(day, self.period) for day in days})
+        return nearby.where(among(table.partitioning.column, "date", days))
 
     def append(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
         """Add rows. Absent columns take their defaults, and serial ids follow `order`."""
-        if table.serial and table.serial not in rows.columns:
-            highest = self.read(table).agg(F.zeroifnull(F.max(table.serial))).scalar()
-            rows = number_rows(rows, table.serial, order, after=highest)
-        self._write(table, self._gathered(table, rows), "append")
+        with self.lock(table):
+            if table.serial and table.serial not in rows.columns:
+                highest = F.zeroifnull(self._highest(table, table.serial))
+                rows = number_rows(rows, table.serial, order, after=highest)
+            self._write(table, self._gathered(table, rows), "append")
 
     def insert_new(self, table: Table, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> None:
-        """Add the rows whose key is new. Stored rows win, then the first row in `order`."""
+        """Add the rows whose key is new. Stored rows win, then the first row in `order`.
+
+        A null in a key fails the write, which then stores nothing.
+        """
         unknown = lookup(rows, self.read(table), table.match_key, "anti")
-        new = first_per_key(unknown, table.match_key, order or rows.columns)
+        new = _keyed(first_per_key(unknown, table.match_key, order or rows.columns), table)
         if table.partitioning or not self.has(table):
             self.append(table, new, order)
             return
@@ -133,11 +149,12 @@ class Warehouse:
     ) -> None:
         """Insert new keys and change the `update` columns of stored ones; by default all given.
 
-        `rows` must be staged and have one row per key. `stamp` names a column that takes the load
-        time whenever a row changes. Repeating an upsert, finished or not, ends in the same table.
+        `rows` must be staged and have one row per key, without nulls in it. `stamp` names a column
+        that takes the load time whenever a row changes. Repeating an upsert, finished or not, ends
+        in the same table.
         """
         if not self.has(table):
-            self.append(table, rows)
+            self.append(table, _keyed(rows, table))
             return
         with self.compare(table, rows, update) as changes:
             stamps = {stamp: time_literal(self.clock())} if stamp else {}
@@ -152,47 +169,59 @@ class Warehouse:
         update = update or [c for c in rows.columns if c in table.columns and c not in key]
         incoming = apply_defaults(rows, table, self.clock())
         with staging(self.spark) as stage:
-            yield upsert_changes(incoming, stage(self.stored_versions(table, rows)), key, update)
+            yield upsert_changes(incoming, self.stored_versions(table, rows), key, update, stage)
 
     def apply(self, table: Table, changes: DataFrame) -> None:
         """The second half of `upsert`: write whole rows as their `operacion` says."""
-        partition = self._swappable(table)
-        operation = F.col("operacion")
-        tally = changes.groupBy(operation, partition.value.alias("folder")).count().collect()
+        operation, folder = F.col("operacion"), self._swappable(table).value.alias("folder")
+        tally = changes.select(operation, folder).groupBy("operacion", "folder").count().collect()
         updates = {row.folder: row["count"] for row in tally if row.operacion == UPDATE}
         if updates:
-            updated = changes.where(operation == UPDATE)
-            keys = broadcast_if_few(updated.select(table.match_key), sum(updates.values()))
-            touched = self._scan(table).where(among(partition.name, partition.type, updates))
-            kept = touched.join(keys, table.match_key, "anti")
-            self._write(table, self._gathered(table, updated).unionByName(kept), "overwrite")
+            updated = self._completed(table, changes.where(operation == UPDATE))
+            keys, count = updated.select(table.match_key), sum(updates.values())
+            touched = self._completed(table, self._read_folders(table, updates))
+            kept = touched.join(broadcast_if_few(keys, count), table.match_key, "anti")
+            if is_few(keys, count):
+                self._write(table, gather(updated, table).unionByName(kept), "overwrite")
+            else:
+                self._write(table, gather(updated.unionByName(kept), table), "overwrite")
         if any(row.operacion == INSERT for row in tally):
             given = [name for name in table.columns if name != table.serial]
-            self.append(table, changes.where(operation == INSERT).selectExpr(*given))
+            self.append(table, _keyed(changes.where(operation == INSERT).selectExpr(*given), table))
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Put changed, staged copies of whole stored rows in their place."""
         self.apply(table, rows.withColumn("operacion", F.lit(UPDATE)))
 
     def stored_versions(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`, found without shuffling the table.
+        """The stored rows that share a key with `rows`, from just the partitions that hold them.
 
-        A key that includes the table's date narrows the search to the days of `rows`. Otherwise
-        keys above the stored maximum are ruled out first. As ids grow over time that usually
-        leaves few enough to broadcast, and their range skips most row groups.
+        Where the key does not tell the partition, the key column alone is searched for it. Keys
+        above the stored maximum are ruled out first. As ids grow over time that usually leaves few
+        enough to broadcast, and their range skips row groups.
         """
-        if not self.has(table):
-            return self.read(table)
-        key = table.match_key
+        key, [partition, *_] = table.match_key, self.partitions(table) or [None]
         keys = rows.select(key)
+        if not self.has(table) or not partition or not partition.sources:
+            return self.read(table).join(keys, key, "semi")
         if isinstance(table.partitioning, ByPeriod) and table.partitioning.column in key:
             days = days_in(rows, table.partitioning.column)
             return self.read_days(table, days).join(keys, key, "semi")
-        stored, lead = self.read(table), F.col(key[0])
-        keys = keys.where(lead <= F.lit(stored.agg(F.max(lead)).first()[0]))
+        lead = F.col(key[0])
+        told_by_key = set(partition.sources) <= set(key)
+        if not told_by_key:
+            keys = keys.where(lead <= self._highest(table, key[0]))
         count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        nearby = stored.where(lead.between(F.lit(lowest), F.lit(highest)))
-        return nearby.join(broadcast_if_few(keys, count), key, "semi")
+        in_range = lead.between(F.lit(lowest), F.lit(highest))
+        wanted = broadcast_if_few(rows.select(key).where(in_range), count)
+        hits = rows if told_by_key else self.read(table).where(in_range).join(wanted, key, "semi")
+        nearby = self._read_folders(table, partition.values_in(hits)).where(in_range)
+        return nearby.join(wanted, key, "semi")
+
+    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        """Make `rows` the whole table. Partitions that they do not fall in are emptied, last."""
+        with self._emptying_unless_written(table, ["*=*"]):
+            self.replace_partitions(table, rows, clustered)
 
     def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Make `rows` the whole content of each partition they fall in.
@@ -200,14 +229,27 @@ class Warehouse:
         `clustered` gives each file its own range of the table's sort order, at the price of a
         sampling pass. The key closes that order, so even a hot value is split between files.
         """
-        partition = self._swappable(table)
+        self._swappable(table)
         if clustered:
-            order = (partition.name, *table.sort_by, *table.key)
+            order = dict.fromkeys([*self._folder_columns(table), *table.sort_by, *table.key])
             placed = self._completed(table, rows).repartitionByRange(*order)
         else:
             placed = self._gathered(table, rows)
         self._write(table, placed, "overwrite")
 
+    def rewrite(
+        self, table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put the partitions that hold `affected` rows through `change`.
+
+        It may alter, merge or drop rows, but not move them to another partition. A stop leaves each
+        partition either changed or as it was.
+        """
+        partition = self._swappable(table)
+        if folders := partition.values_in(affected):
+            with self._emptying_unless_written(table, list(map(partition.folder, folders))):
+                self.replace_partitions(table, change(self._read_folders(table, folders)))
+
     def refresh_catalog(self, table: Table) -> None:
         """Show a table's current files to SQL users, if it is registered for them."""
         catalog, registered = self.spark.catalog, f"`{self.name}`.{table.name}"
@@ -217,41 +259,71 @@ class Warehouse:
             catalog.refreshTable(registered)
 
     def _swappable(self, table: Table) -> Partition:
-        if partition := self.partition(table):
-            return partition
+        if partitions := self.partitions(table):
+            return partitions[0]
         raise ValueError(f"{table.name} has no partitions to swap, so it only takes inserts")
 
-    def _stored_period(self) -> str | None:
-        return next((name for name in PERIODS if exists(self.spark, self._marker(name))), None)
+    def _remembered(self, marker: str) -> str | None:
+        found = matching(self.spark, f"{self.location}/{marker}*")
+        return basename(found[0]).removeprefix(marker) if found else None
+
+    def _highest(self, table: Table, column: str) -> Column:
+        """A column's maximum. That of the latest period lets the scan skip nearly all row groups."""
+        rows, value = self.read(table), F.col(column)
+        if isinstance(table.partitioning, ByPeriod):
+            periods = matching(self.spark, f"{self.path(table)}/*=[0-9]*")
+            if len(periods) > 1:
+                latest = self._read_folders(table, [max(periods).rpartition("=")[2]])
+                if (floor := latest.agg(F.max(value)).first()[0]) is not None:
+                    rows = rows.where(value >= floor)
+        return rows.agg(F.max(value)).scalar()
 
-    def _marker(self, period: str) -> str:
-        """The empty folder by which a warehouse remembers its period."""
-        return f"{self.location}/_partitioned_by_{period}"
+    def _folder_columns(self, table: Table) -> list[str]:
+        return [partition.name for partition in self.partitions(table)]
+
+    def _read_folders(self, table: Table, values: Collection[object]) -> DataFrame:
+        chosen = self.partitions(table)[0].among(values)
+        return self._scan(table).where(chosen).selectExpr(*table.columns)
 
     def _scan(self, table: Table) -> DataFrame:
-        """The table's columns and its partition column."""
-        types = {field.name: field.type for field in table.fields}
-        if partition := self.partition(table):
-            types[partition.name] = partition.type
-        if not self.has(table):
-            columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
-            return self.spark.range(0).selectExpr(*columns).limit(0)
-        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        """The table's columns and its partition columns."""
+        types = {column.name: column.type for column in (*table.fields, *self.partitions(table))}
+        with self.lock(table):
+            if not self.has(table):
+                columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+                return self.spark.range(0).selectExpr(*columns).limit(0)
+            require_whole(self.spark, self.path(table))
+            schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+            return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _completed(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = apply_defaults(rows, table, self.clock())
-        partition = self.partition(table)
-        return rows.withColumn(partition.name, partition.value) if partition else rows
+        return rows.withColumns({level.name: level.value for level in self.partitions(table)})
 
     def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
         return gather(self._completed(table, rows), table)
 
+    @contextmanager
+    def _emptying_unless_written(self, table: Table, folders: list[str]) -> Iterator[None]:
+        """Spark swaps in only partitions that have rows. Write the other `folders` empty."""
+        below = "/*=*" if table.subpartitioning else ""
+        patterns = [f"{self.path(table)}/{folder}{below}/part-*" for folder in folders]
+
+        def files() -> set[str]:
+            return {file for pattern in patterns for file in matching(self.spark, pattern)}
+
+        with self.lock(table):
+            before = files()
+            yield
+            if stale := set(map(dirname, before & files())):
+                schema = self.read(table).drop(*self._folder_columns(table)).schema
+                for folder in stale:
+                    self.spark.createDataFrame([], schema).limit(0).write.parquet(folder, "overwrite")
+                self.refresh_catalog(table)
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        if stranded := matching(self.spark, f"{self.path(table)}/.spark-staging-*/*=*"):
-            raise UnfinishedSwap(stranded)
-        folders = [partition.name] if (partition := self.partition(table)) else []
-        if order := [*folders, *table.sort_by]:
+        folders = self._folder_columns(table)
+        if order := [*dict.fromkeys([*folders, *table.sort_by])]:
             rows = rows.sortWithinPartitions(order)
         # Bloom filters slow a write by a third, so appended rows get theirs when rewritten.
         filtered = table.bloom_filters if mode == "overwrite" else ()
@@ -262,6 +334,15 @@ class Warehouse:
             "parquet.bloom.filter.adaptive.enabled": True,
             **{f"parquet.bloom.filter.enabled#{name}": True for name in filtered},
         }
-        make_folder(self.spark, self._marker(self.period))
-        rows.write.options(**options).parquet(self.path(table), mode, partitionBy=folders or None)
-        self.refresh_catalog(table)
+        for marker in (f"{_PERIOD_MARKER}{self.period}", f"{_HASH_MARKER}{self.hash_folders}"):
+            make_folder(self.spark, f"{self.location}/{marker}")
+        with self.lock(table):
+            require_whole(self.spark, self.path(table))
+            rows.write.options(**options).parquet(self.path(table), mode, folders or None)
+            self.refresh_catalog(table)
+
+
+def _keyed(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows, made to fail their job at a null in the key, which nothing could ever match."""
+    refusal = f"raise_error('{table.name} takes no null in its key')"
+    return rows.withColumns({name: F.expr(f"nvl({name}, {refusal})") for name in table.match_key})

@@ -26,7 +26,8 @@ class View:
         return f"CREATE OR REPLACE VIEW `{database}`.{self.name} AS {self.query.format(**inputs)}"
 
 
-# The date attributes are computed from the day, which spares a join and can never miss.
+# The date attributes are computed from the day, which spares a join and can never miss. An
+# anonymous sale goes to the customers by its own id, so that no task gets all of them.
 SALES_DETAIL = View(
     "v_ventas_detalle",
     (SALES, STORES, CUSTOMERS, PRODUCTS),
@@ -34,7 +35,7 @@ SALES_DETAIL = View(
     WITH store AS (
         SELECT id_tienda, nombre AS nombre_tienda, region, ciudad FROM {dim_tienda}
     ), customer AS (
-        SELECT id_cliente, nombre AS nombre_cliente, email FROM {dim_cliente}
+        SELECT id_cliente AS cliente, nombre AS nombre_cliente, email FROM {dim_cliente}
     ), product AS (
         SELECT sku_unificado AS id_producto, nombre AS nombre_producto, categoria, marca
         FROM {dim_producto}
@@ -49,7 +50,7 @@ SALES_DETAIL = View(
         nombre_producto, categoria, marca,
         cantidad, precio_unitario, total_venta, canal_venta, fuente
     FROM {ventas_consolidadas}
-    LEFT JOIN customer USING (id_cliente)
+    LEFT JOIN customer ON coalesce(id_cliente, id_venta) = cliente AND id_cliente IS NOT NULL
     LEFT JOIN product USING (id_producto)
     LEFT JOIN store USING (id_tienda)
     """,

@@ -32,18 +32,20 @@ def seed_marks(warehouse: Warehouse) -> None:
 
 
 def saved_mark(warehouse: Warehouse, source: Source) -> datetime | None:
-    row = warehouse.read(WATERMARKS).where(F.col("fuente") == source.name).first()
+    with warehouse.lock(WATERMARKS):
+        row = warehouse.read(WATERMARKS).where(F.col("fuente") == source.name).first()
     return row.ultimo_timestamp if row else None
 
 
 def save_mark(warehouse: Warehouse, source: Source, mark: datetime | None, extracted: int) -> None:
     """Save a mark with the number of rows that led to it, unless it is no advance."""
-    current = saved_mark(warehouse, source)
-    if mark and (current is None or mark > current):
-        row = _mark_rows(warehouse, {source: mark})
-        warehouse.replace_partitions(
-            WATERMARKS, row.withColumn("registros_procesados", F.lit(extracted))
-        )
+    with warehouse.lock(WATERMARKS):
+        current = saved_mark(warehouse, source)
+        if mark and (current is None or mark > current):
+            row = _mark_rows(warehouse, {source: mark})
+            warehouse.replace_partitions(
+                WATERMARKS, row.withColumn("registros_procesados", F.lit(extracted))
+            )
 
 
 def progress(extracted: DataFrame, source: Source, mark: datetime | None) -> DataFrame:
@@ -69,6 +71,7 @@ def next_increment(
     The mark is saved only when the block has succeeded. As every write of a load can be
     repeated, a load that stopped anywhere is finished by running it again.
     """
+    warehouse.require_whole()
     increment = increment_after(feed, source, mark or saved_mark(warehouse, source))
     yield increment
     if increment.next_mark != increment.mark:
