@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from trastienda.streaming.backfill import backfill, slices_of
 from trastienda.streaming.customers import CURRENT_CUSTOMERS, follow_customers
 from trastienda.streaming.purchases import MATCHES, follow_purchases
 from trastienda.streaming.revisions import IN_FORCE, in_force
+from trastienda.streaming.runner import Intake
 from trastienda.streaming.stock import STOCK_ALERTS, follow_stock
 from trastienda.streaming.visits import VISITS, follow_visits
 from trastienda.tables.feeds import CRM_FEED, INVENTORY_FEED, POS_FEED, WEB_FEED
@@ -110,6 +112,24 @@ def test_a_file_that_is_moved_in_long_after_it_was_written_counts(spark, warehou
     assert values(warehouse.read(sales.REJECTION_RATES), "filas") == [2]
 
 
+def test_a_small_trigger_delays_rows_but_keeps_deliveries_whole(spark, warehouse, tmp_path):
+    records = [sale(1, quantity=1), sale(1, quantity=2), sale(2, quantity=3), sale(9, None)]
+    feed = till_feed(spark, *records, *(sale(2, quantity=n, delivery=2) for n in (4, 5)))
+    for age, (delivery, arrivals) in enumerate([(1, [2, 4]), (1, [1, 3]), (2, [5]), (2, [6])]):
+        file = tmp_path / "the landing" / str(delivery) / f"{age}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(feed.where(F.col("seq").isin(arrivals)).toArrow(), file)
+        os.utime(file, (0, time.time() - 100 + age))
+
+    folders = str(tmp_path / "the landing"), str(tmp_path / "progress")
+    query = sales.follow_sales(warehouse, *folders, intake=Intake(max_files=1))
+    query.awaitTermination()
+
+    assert len(query.recentProgress) == 4
+    assert values(warehouse.read(SALES), "id_venta", "cantidad") == [(1, 1), (2, 4)]
+    assert warehouse.read(ERRORS).count() == 1
+
+
 def test_a_late_event_joins_two_visits_across_months(spark, empty_warehouse, tmp_path):
     def views(*minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]

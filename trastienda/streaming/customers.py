@@ -12,7 +12,7 @@ from trastienda.plans.customers import identity_rules
 from trastienda.scratch import staging
 from trastienda.session import run_together
 from trastienda.sources.systems import CRM
-from trastienda.streaming.runner import read_arrivals, start
+from trastienda.streaming.runner import Intake, read_arrivals, start
 from trastienda.tables.declaration import ByHash, Field, Table
 from trastienda.tables.feeds import CRM_FEED, CRM_RECORD
 from trastienda.warehouse.quarantine import quarantine
@@ -29,7 +29,11 @@ CURRENT_CUSTOMERS = Table(
 
 
 def follow_customers(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Keep `CURRENT_CUSTOMERS` current. A late, older version never overwrites a newer one.
 
@@ -39,7 +43,7 @@ def follow_customers(
     error = first_failure(*identity_rules())
     version = F.struct("fecha_actualizacion", "seq", "nombre", "email", "segmento")
     latest = (
-        read_arrivals(warehouse.spark, landing, CRM_FEED)
+        read_arrivals(warehouse.spark, landing, CRM_FEED, intake)
         .groupBy("id_cliente", F.when(error.isNotNull(), F.col("seq")).alias("set_aside"))
         .agg(F.max(version).alias("version"), F.count("*").alias("num_filas"))
         .select("id_cliente", "version.*", "num_filas")

@@ -68,7 +68,7 @@ def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The readings at which a product became low at a location."""
     warehouse = working_copy(spark, folder)
     _replay(stock.follow_stock, warehouse, folder, {INVENTORY_FEED: "id_respuesta"})
-    return in_force(warehouse, stock.STOCK_ALERTS).drop("resuelta_en")
+    return in_force(warehouse, stock.STOCK_ALERTS).drop("resuelta_en", "fecha_fin")
 
 
 def _replay(

@@ -14,9 +14,9 @@ from trastienda.plans.sales_load import check_against
 from trastienda.plans.sales_transform import CORRECTABLE, first_arrivals
 from trastienda.scratch import staging
 from trastienda.session import run_together
-from trastienda.streaming.runner import read_arrivals, start
+from trastienda.streaming.runner import Intake, read_arrivals, start, start_on_deliveries
 from trastienda.streaming.totals import LAST_BATCH, add_to_totals
-from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByPeriod, Field, Table
+from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByHash, ByPeriod, Field, Table
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import SALES
 from trastienda.warehouse.store import Warehouse
@@ -30,6 +30,7 @@ COUNTED_SALES = Table(
     "The sales that the hourly totals include, and the micro-batch that brought each",
     (Field("id_venta", "bigint"), LAST_BATCH),
     key=("id_venta",),
+    partitioning=ByHash("id_venta", run=1 << 24),
     sort_by=("id_venta",),
 )
 
@@ -69,36 +70,48 @@ REJECTION_RATES = Table(
 
 
 def follow_sales(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Load deliveries into the fact table as they land; saved progress replaces the watermark.
 
     Deliveries must land whole and in ascending `lote`, for instance as folders that are moved in.
     However many share a micro-batch, the outcome is that of loading them one by one.
     """
-    arrivals = read_arrivals(warehouse.spark, landing, POS_FEED)
-    return start(arrivals, lambda batch, _: _load_deliveries(warehouse, batch), progress, every)
+    load = partial(_load_deliveries, warehouse)
+    return start_on_deliveries(warehouse.spark, landing, load, progress, every, intake)
 
 
 def follow_hourly_sales(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Keep `HOURLY_SALES` current, counting only the first valid record of each sale."""
-    arrivals = read_arrivals(warehouse.spark, landing, POS_FEED)
-    return start(arrivals, partial(_count_sales, warehouse), progress, every)
+    count = partial(_count_sales, warehouse)
+    return start_on_deliveries(warehouse.spark, landing, count, progress, every, intake)
 
 
 def follow_rejections(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Keep `REJECTION_RATES` current. A late record counts on its own day."""
-    arrivals = read_arrivals(warehouse.spark, landing, POS_FEED)
+    arrivals = read_arrivals(warehouse.spark, landing, POS_FEED, intake)
     return start(arrivals, partial(_count_rejections, warehouse), progress, every)
 
 
-def _load_deliveries(warehouse: Warehouse, raw: DataFrame) -> None:
+def _load_deliveries(warehouse: Warehouse, raw: DataFrame, _: str) -> None:
     with staging(warehouse.spark) as stage:
-        _, sales = prepare_deliveries(warehouse, raw, stage)
+        *_, sales = prepare_deliveries(warehouse, raw, stage)
         warehouse.upsert(SALES, sales, CORRECTABLE)
 
 

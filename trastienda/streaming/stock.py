@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.functions.retail import is_low_stock
-from trastienda.functions.times import day_of
+from trastienda.functions.times import date_literal, day_of
 from trastienda.operators.as_of import carry_forward
 from trastienda.operators.dedup import first_per_key
 from trastienda.operators.joins import lookup
@@ -13,8 +13,8 @@ from trastienda.scratch import Stage, checkpoint, staging
 from trastienda.session import run_together
 from trastienda.sources.inventory import confirmed_entries
 from trastienda.streaming.revisions import IN_FORCE, in_force, revise
-from trastienda.streaming.runner import read_arrivals, start
-from trastienda.tables.declaration import TIME, ByPeriod, Field, Table
+from trastienda.streaming.runner import Intake, read_arrivals, start
+from trastienda.tables.declaration import TIME, ByHash, ByPeriod, Field, Table
 from trastienda.tables.feeds import INVENTORY_FEED
 from trastienda.warehouse.partitions import days_in
 from trastienda.warehouse.store import Warehouse
@@ -34,25 +34,35 @@ READING_LOG = Table(
     "The usable entries of all responses. A repeated micro-batch repeats its rows",
     (Field("fecha", "date"), *_READING, Field("id_respuesta", "bigint"), Field("posicion", "int")),
     partitioning=ByPeriod("fecha"),
+    subpartitioning=ByHash("id_producto"),
     sort_by=("fecha", *_SERIES),
 )
 
 STOCK_ALERTS = Table(
     "alertas_stock",
     "The readings at which stock became low",
-    (*_READING, Field("resuelta_en", TIME, comment="The next reading that was not low"), IN_FORCE),
+    (
+        *_READING,
+        Field("resuelta_en", TIME, comment="The next reading that was not low"),
+        Field("fecha_fin", "date", comment="Its day, which lets a read skip old alerts"),
+        IN_FORCE,
+    ),
     key=(*_SERIES, "ts"),
     partitioning=ByPeriod("ts"),
-    sort_by=("ts",),
+    sort_by=("fecha_fin", "ts"),
 )
 
 
 def follow_stock(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Keep `STOCK_ALERTS` current. A late response can move, split or withdraw an alert."""
     entries = (
-        confirmed_entries(read_arrivals(warehouse.spark, landing, INVENTORY_FEED))
+        confirmed_entries(read_arrivals(warehouse.spark, landing, INVENTORY_FEED, intake))
         .dropna(subset=[*_SERIES, "ts", "stock"])
         .withColumn("fecha", day_of("ts"))
         .select(READING_LOG.columns)
@@ -96,11 +106,15 @@ def _add_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         if not days:
             return
         since, ended = F.col("desde"), F.col("resuelta_en")
-        logged = lookup(warehouse.read(READING_LOG, since=days[0]), first_news, _SERIES, "inner")
+        nearby = warehouse.read_onward(READING_LOG, first_news, "desde")
+        logged = lookup(nearby, first_news, _SERIES, "inner")
         last_sent = [F.desc("id_respuesta"), F.desc("posicion")]
         recent = first_per_key(logged.where(F.col("ts") >= since), [*_SERIES, "ts"], last_sent)
-        alerts = lookup(in_force(warehouse, STOCK_ALERTS), first_news, _SERIES, "inner")
+        lasting = F.col("fecha_fin").isNull() | (F.col("fecha_fin") >= date_literal(days[0]))
+        alerts = in_force(warehouse, STOCK_ALERTS).where(lasting)
+        alerts = lookup(alerts, first_news, _SERIES, "inner")
         stale = alerts.where(ended.isNull() | (ended >= since))
         already_low = stale.where(F.col("ts") < since).select(_READING_COLUMNS)
         readings = recent.select(_READING_COLUMNS).union(already_low)
-        revise(warehouse, STOCK_ALERTS, stale, low_stock_spells(readings, stage))
+        spells = low_stock_spells(readings, stage).withColumn("fecha_fin", day_of("resuelta_en"))
+        revise(warehouse, STOCK_ALERTS, stale, spells)

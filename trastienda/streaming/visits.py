@@ -17,8 +17,8 @@ from trastienda.operators.joins import lookup
 from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
 from trastienda.streaming.revisions import IN_FORCE, revise
-from trastienda.streaming.runner import read_arrivals, start
-from trastienda.tables.declaration import TIME, ByPeriod, Field, Table
+from trastienda.streaming.runner import Intake, read_arrivals, start
+from trastienda.tables.declaration import TIME, ByHash, ByPeriod, Field, Table
 from trastienda.tables.feeds import ADD_TO_CART, PAGE_VIEW, PURCHASE, WEB_FEED
 from trastienda.warehouse.partitions import days_in
 from trastienda.warehouse.store import Warehouse
@@ -55,6 +55,7 @@ SLOT_LOG = Table(
     "Summaries per session and half hour. The one with the most events is current",
     (Field("fecha", "date"), Field("tramo", TIME), *_SUMMARY),
     partitioning=ByPeriod("fecha"),
+    subpartitioning=ByHash("session_id"),
     sort_by=("fecha", "session_id"),
 )
 
@@ -69,10 +70,15 @@ VISITS = Table(
 
 
 def follow_visits(
-    warehouse: Warehouse, landing: str, progress: str, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    progress: str,
+    every: str | None = None,
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
     """Keep `VISITS` current. Late events take their place in time and may join two visits."""
-    events = read_arrivals(warehouse.spark, landing, WEB_FEED).dropna(subset=["session_id", "ts"])
+    arrivals = read_arrivals(warehouse.spark, landing, WEB_FEED, intake)
+    events = arrivals.dropna(subset=["session_id", "ts"])
     return start(events, lambda batch, _: _add_events(warehouse, batch), progress, every)
 
 
@@ -127,7 +133,7 @@ def _add_slots(warehouse: Warehouse, slots: DataFrame, first_day: date, stage: S
     starts = slots.select("session_id", "inicio").union(stale.select("session_id", "inicio"))
     first_slot = floor_time(F.min("inicio"), PAUSE_MINUTES).alias("first_slot")
     versions = (
-        warehouse.read(SLOT_LOG, since=min([first_day, *days_in(stale, "inicio")]))
+        warehouse.read_onward(SLOT_LOG, starts, "inicio")
         .join(starts.groupBy("session_id").agg(first_slot), "session_id")
         .where(F.col("tramo") >= F.col("first_slot"))
     )
