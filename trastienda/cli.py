@@ -9,32 +9,42 @@ from pyspark.sql import DataFrame
 from trastienda.catalog import all_queries
 from trastienda.mining.summaries import store_customer_sketches
 from trastienda.plans import sales_recovery
+from trastienda.plans.catalog_load import load_catalog
 from trastienda.plans.crosswalk import register_till_codes
 from trastienda.plans.customers import (
     rebuild_segment_history,
     refresh_customers,
     restate_unclassified_sales,
 )
+from trastienda.plans.dimension_updates import CHANGE_REQUESTS, update_dimensions
+from trastienda.plans.erasure import PENDING_ERASURES, erase_customers
 from trastienda.plans.inventory_load import load_inventory
+from trastienda.plans.product_merges import merge_products
 from trastienda.plans.refresh import refresh_all
 from trastienda.plans.sales_catch_up import RUN_LOG, load_deliveries
 from trastienda.plans.sales_changes import load_and_publish, rebuild_daily_summary
 from trastienda.plans.sales_load import LoadReport, load_sales, load_sales_folder
-from trastienda.plans.web_load import load_web_events
+from trastienda.plans.web_load import WEB_EVENTS, load_web_events
 from trastienda.session import build_session
 from trastienda.sources.ingest import as_feed, scan_folder
 from trastienda.sources.parquet import read_path, read_table
 from trastienda.sources.systems import CRM, POS, SOURCES, STOCK, WEB
 from trastienda.streaming.customers import follow_customers
-from trastienda.streaming.purchases import follow_purchases
-from trastienda.streaming.sales import follow_hourly_sales, follow_rejections, follow_sales
-from trastienda.streaming.stock import follow_stock
-from trastienda.streaming.visits import follow_visits
-from trastienda.tables.star import SALES
+from trastienda.streaming.purchases import ORDER_LOG, follow_purchases
+from trastienda.streaming.runner import Intake
+from trastienda.streaming.sales import (
+    COUNTED_SALES,
+    follow_hourly_sales,
+    follow_rejections,
+    follow_sales,
+)
+from trastienda.streaming.stock import READING_LOG, follow_stock
+from trastienda.streaming.visits import EVENT_LOG, SLOT_LOG, follow_visits
+from trastienda.tables.star import CROSSWALK, PRODUCTS, SALES
 from trastienda.warehouse import layout
 from trastienda.warehouse.partitions import PERIODS
 from trastienda.warehouse.setup import SEEDED_TABLES, set_up
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import HASH_FOLDERS, PERIOD, Warehouse
 
 _SOURCES = {source.name: source for source in SOURCES}
 _LOADS = {POS: load_sales, CRM: refresh_customers, STOCK: load_inventory, WEB: load_web_events}
@@ -47,6 +57,7 @@ _STREAMS = {
     "visits": follow_visits,
     "stock": follow_stock,
 }
+_LOGS = (WEB_EVENTS, COUNTED_SALES, ORDER_LOG, READING_LOG, EVENT_LOG, SLOT_LOG)
 _ROWS_SHOWN = 50
 
 
@@ -63,7 +74,7 @@ def setup(options: Namespace) -> None:
     """Create the tables and views, and seed the dimensions, calendar and watermarks."""
     spark = build_session()
     seeds = {table: read_table(spark, options.seeds, table) for table in SEEDED_TABLES}
-    set_up(spark, options.name, options.warehouse, seeds, options.period)
+    set_up(spark, options.name, options.warehouse, seeds, options.period, options.hash_folders)
 
 
 def load(options: Namespace) -> LoadReport | int:
@@ -118,6 +129,35 @@ def map_codes(options: Namespace) -> None:
     register_till_codes(warehouse, read_path(warehouse.spark, options.feed, STOCK.feed))
 
 
+def catalog(options: Namespace) -> DataFrame:
+    """Insert, update and deactivate products and their codes, and count the outcomes."""
+    warehouse = _open(options)
+    paths = (f"{options.delivery}/{table.name}.parquet" for table in (PRODUCTS, CROSSWALK))
+    outcomes = load_catalog(warehouse, *map(warehouse.spark.read.parquet, paths))
+    return outcomes.groupBy("tabla", "resultado").count()
+
+
+def change(options: Namespace) -> DataFrame:
+    """Change single attributes of stores, products, mappings and calendar days."""
+    warehouse = _open(options)
+    requests = read_path(warehouse.spark, options.requests, CHANGE_REQUESTS)
+    return update_dimensions(warehouse, requests)
+
+
+def merge_skus(options: Namespace) -> DataFrame:
+    """Unify the products with the same description, or those of an approved list."""
+    warehouse = _open(options)
+    approved = warehouse.spark.read.parquet(options.approved) if options.approved else None
+    return merge_products(warehouse, approved)
+
+
+def erase(options: Namespace) -> None:
+    """Erase customers from the warehouse and the feeds, keeping their sales as anonymous ones."""
+    warehouse = _open(options)
+    customers = read_path(warehouse.spark, options.customers, PENDING_ERASURES)
+    erase_customers(warehouse, options.feeds, customers)
+
+
 def restate(options: Namespace) -> int:
     """Give unclassified sales their segment from the CRM feed and show how many changed."""
     warehouse = _open(options)
@@ -139,8 +179,8 @@ def summarize(options: Namespace) -> None:
 
 
 def recluster(options: Namespace) -> None:
-    """Rewrite the large tables as few, sorted files."""
-    layout.recluster(_open(options))
+    """Rewrite the large tables and the streams' logs as few, sorted files."""
+    layout.recluster(_open(options), (*layout.LARGE_TABLES, *_LOGS))
 
 
 def follow(options: Namespace) -> None:
@@ -149,7 +189,8 @@ def follow(options: Namespace) -> None:
     needed = 2 if job is follow_purchases else 1
     if len(options.landing) != needed:
         raise SystemExit(f"The job {options.job} follows {needed} landing folder(s)")
-    job(_open(options), *options.landing, options.progress, every=options.every).awaitTermination()
+    intake = Intake(options.max_files, options.remember_days)
+    job(_open(options), *options.landing, options.progress, options.every, intake).awaitTermination()
 
 
 def query(options: Namespace) -> DataFrame | None:
@@ -164,7 +205,8 @@ def queries(_: Namespace) -> str:
 
 
 def _open(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.name, options.period)
+    spark, folders = build_session(), options.hash_folders
+    return Warehouse(spark, options.warehouse, options.name, options.period, hash_folders=folders)
 
 
 def _parser() -> ArgumentParser:
@@ -173,7 +215,8 @@ def _parser() -> ArgumentParser:
     target = ArgumentParser(add_help=False)
     target.add_argument("warehouse", help="the warehouse's location")
     target.add_argument("--name", help="its database in the catalog, for SQL users")
-    target.add_argument("--period", choices=PERIODS, default="month", help="for a new warehouse")
+    target.add_argument("--period", choices=PERIODS, default=PERIOD, help="for a new warehouse")
+    target.add_argument("--hash-folders", type=int, default=HASH_FOLDERS, help="likewise")
 
     def add(command: Callable, *parents: ArgumentParser) -> ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -192,6 +235,12 @@ def _parser() -> ArgumentParser:
     add(refresh, target).add_argument("feeds", help="a data folder with the four feeds")
     for command in (catch_up, map_codes, restate, history):
         add(command, target).add_argument("feed", help="a Parquet file or folder")
+    add(catalog, target).add_argument("delivery", help="a data folder with products and mappings")
+    add(change, target).add_argument("requests", help="Parquet: tabla, id_fila, columna, valor")
+    add(merge_skus, target).add_argument("--approved", help="Parquet: sku_unificado, sku_maestro")
+    erasing = add(erase, target)
+    erasing.add_argument("feeds", help="a data folder with the feeds, which are rewritten")
+    erasing.add_argument("customers", help="Parquet: id_cliente")
     recovering = add(recover, target)
     recovering.add_argument("feed", help="a Parquet file or folder")
     recovering.add_argument(
@@ -207,6 +256,10 @@ def _parser() -> ArgumentParser:
     following.add_argument("progress", help="the folder in which the job keeps its progress")
     following.add_argument("landing", nargs="+", help="for purchases: the web one, then the tills'")
     following.add_argument("--every", help="an interval such as '1 minute'")
+    following.add_argument("--max-files", type=int, help="per micro-batch; the others wait")
+    following.add_argument(
+        "--remember-days", type=int, default=Intake.remember_days, help="skip files older than this"
+    )
     querying = add(query)
     querying.add_argument("query", choices=all_queries(), metavar="query")
     querying.add_argument("folder")

@@ -15,6 +15,7 @@ from trastienda.operators.routing import extract_after, rejected
 from trastienda.plans import (
     crosswalk,
     customers,
+    product_merges,
     sales_changes,
     sales_load,
     sales_recovery,
@@ -204,6 +205,12 @@ def register_sku_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(CROSSWALK).drop("fecha_creacion")
 
 
+def merge_duplicate_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's master and totals after products with the same description are unified."""
+    warehouse = working_copy(spark, folder, PRODUCTS, CROSSWALK, SALES, INVENTORY)
+    return product_merges.product_totals(warehouse, product_merges.merge_products(warehouse))
+
+
 def load_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event table after loading the web events past the watermark."""
     warehouse = working_copy(spark, folder, WATERMARKS)
