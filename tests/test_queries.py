@@ -1,10 +1,14 @@
-"""Every query runs on realistic, awkward and empty tables, and agrees with its plain SQL."""
+"""Every query runs on realistic, awkward and empty tables, and agrees with its plain SQL.
+
+The plans of its result and of every step that it writes on the way are checked too.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.comparison import assert_same_table, run_sql
+from tests.support.plans import assert_plan_scales, every_step_checked
 from trastienda.catalog import all_queries, plain_sql
 
 QUERIES = all_queries()
@@ -30,12 +34,15 @@ def results(request, spark, folders):
     """The selected queries, started ahead of their tests because each uses few cores."""
 
     def run(name: str, tables: str):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        rows = QUERIES[name](spark, folders[tables])
+        assert_plan_scales(rows)
+        return rows.toArrow()
 
     own = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in own}
-    pool.shutdown(cancel_futures=True)
+    with every_step_checked():
+        pool = ThreadPoolExecutor(6)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in own}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
