@@ -41,7 +41,7 @@ def rows() -> list[tuple]:
 def test_seats_go_to_the_highest_quotients(spark):
     draw, parties, expected = Random(2), [], []
     for election in range(60):
-        votes = [draw.choice([0, 1, 3, 3, 9, 500, draw.randint(0, 99)]) for _ in range(election % 17)]
+        votes = draw.choices([0, 1, 3, 3, 9, 500, *draw.sample(range(99), 3)], k=election % 17)
         house = draw.choice([0, 1, 5, 40, 700])
         parties += [(election, party, own, house) for party, own in enumerate(votes)]
         expected += [(election, *won) for won in enumerate(plain_seats(votes, house))]

@@ -32,7 +32,7 @@ def plain_counts(text: str) -> tuple:
 
 def test_counts_match_brute_force(spark):
     draw = Random(1)
-    parts = ["a ", "a ", "a ", "A ", "b\n", "\n", " \n", "\r", "é😀", "\xa0", "\x1c", "#<", "c d e f "]
+    parts = ["a "] * 3 + ["A ", "b\n", "\n", " \n", "\r", "é😀", "\xa0", "\x1c", "#<", "c d e f "]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(300)]
     texts += [None, "", "a " * 8, "a " * 9]
     judged = judge_quality(corpus.numbered(spark, texts))

@@ -15,6 +15,7 @@ from trastienda.llm import bwt
 from trastienda.llm.repeats import remove_repeats
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=25).map(bytes)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
 
 
 def plain_removal(texts: list[str | None], length: int) -> list[tuple]:
@@ -33,7 +34,7 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple]:
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30))
+@given(SHARDS, st.integers(1, 30))
 def test_a_merge_orders_suffixes_and_measures_their_common_prefixes(shards, depth):
     transforms, suffixes = [], []
     for shard in shards:

@@ -63,7 +63,8 @@ def test_a_unigram_path_has_the_highest_score(size):
 
     @cache
     def best(text: str) -> float:
-        ways = (scores[piece] + best(text[len(piece) :]) for piece in pieces if text.startswith(piece))
+        fitting = filter(text.startswith, pieces)
+        ways = (scores[piece] + best(text[len(piece) :]) for piece in fitting)
         return max(ways, default=0.0)
 
     for _ in range(20):

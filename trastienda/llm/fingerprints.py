@@ -4,9 +4,9 @@ A text is a bag of terms: its lower-cased words, each weighing 1 + ln(count). Fo
 term draws r and c from Gamma(2, 1) and b from U(0, 1), all from its own hash. With the level
 t = floor(ln(weight) / r + b), the term with the least c / exp(r (t - b + 1)) wins (Ioffe, "Improved
 consistent sampling, weighted minhash and L1 sketching", 2010). Two texts have the same winning term
-and level with the probability of their generalised Jaccard similarity, the sum of the lesser weights
-over the sum of the greater. The least value depends on nothing but that term and level, so its hash
-names them.
+and level with the probability of their generalised Jaccard similarity, the sum of the lesser
+weights over the sum of the greater. The least value depends on nothing but that term and level, so
+its hash names them.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,8 @@ def weighted_fingerprints(
     terms = _terms(texts.withColumn("digest", F.xxhash64("text")))
     least = [F.min(_draw(sample)) for sample in range(samples)]
     names = [F.xxhash64(value).bitwiseAND(16**_DIGITS - 1) for value in least]
-    signed = terms.groupBy(*places, "digest").agg(F.format_string(f"%0{_DIGITS}x" * samples, *names))
+    fingerprint = F.format_string(f"%0{_DIGITS}x" * samples, *names)
+    signed = terms.groupBy(*places, "digest").agg(fingerprint)
     return signed.drop("digest").toDF(*keys, "fingerprint")
 
 
@@ -52,11 +53,11 @@ def _terms(texts: DataFrame) -> DataFrame:
     """A row for each distinct word of each `text`, with its hash as `term` and its `weight`."""
     words = F.split(F.btrim(F.lower("text"), F.lit(SPACE)), f"[{SPACE}]+")
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    run_ends = F.expr("filter(sequence(1, size(hashes)), n -> NOT hashes[n - 1] <=> get(hashes, n))")
+    ends = F.expr("filter(sequence(1, size(hashes)), n -> NOT hashes[n - 1] <=> get(hashes, n))")
     count = F.expr("end - nvl(get(ends, run - 1), 0)")
     return (
         texts.withColumn("hashes", hashes)
-        .withColumn("ends", run_ends)
+        .withColumn("ends", ends)
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
         .withColumns({"term": F.expr("hashes[end - 1]"), "weight": 1 + F.log(count)})
     )

@@ -6,6 +6,7 @@ state at its start to each state at its end. Max-plus products of these are asso
 """
 
 import re
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,7 @@ class Lattice:
     weight of a path that ends with it.
     """
 
-    def __init__(self, vocabulary: Vocabulary, strings: list[str], openers: list[int] | None = None):
+    def __init__(self, vocabulary: Vocabulary, strings: list[str], openers: Sequence[int] = ()):
         self._vocabulary = vocabulary
         sizes = np.fromiter(map(len, strings), np.int64, len(strings))
         bounds = offsets(sizes)
@@ -40,7 +41,7 @@ class Lattice:
         lane_of = np.repeat(np.arange(len(sizes)), sizes)
         depth = np.arange(len(codes)) - bounds[lane_of]
         starts, ids = vocabulary.matches(codes, sizes[lane_of] - depth)
-        if openers is not None:
+        if openers:
             wanted = np.array(openers)[lane_of[starts]] * (depth[starts] == 0)
             allowed = (wanted == 0) | (wanted == vocabulary.lengths[ids])
             starts, ids = starts[allowed], ids[allowed]
@@ -104,7 +105,7 @@ class PathFinder:
 
 
 def states(vocabulary: Vocabulary, text: str, boundary: int) -> list[tuple[int, int]]:
-    """The (back, length) of each piece that covers `text[boundary]`. The text's ends have one state."""
+    """The (back, length) of each piece that covers `text[boundary]`; at either end, (0, 0)."""
     if boundary in (0, len(text)):
         return [(0, 0)]
     first = max(boundary - vocabulary.longest + 1, 0)

@@ -43,6 +43,8 @@ STRAYS_PER_BUCKET = 512
 _KEYS_PER_PARCEL = 1 << 20
 _KEYS_PER_SLOT = 1 << 20
 
+_ROUNDING = 1e-12
+
 
 def drop_repeated_lines(
     docs: DataFrame, threshold: float = THRESHOLD, banding: Banding = Banding()
@@ -214,16 +216,17 @@ def _by_rare_shingles(lines: DataFrame, threshold: float, shingle: int) -> DataF
         .select(F.xxhash64("shingle").alias("bucket"), "node", "component")
     )
     line = Window.partitionBy("node")
-    rarer = (F.row_number().over(line.orderBy("count", "bucket")) - 1.001) / F.count("*").over(line)
-    ranked = lookup(members, members.groupBy("bucket").count(), ["bucket"]).withColumn("rarer", rarer)
+    rarer = (F.row_number().over(line.orderBy("count", "bucket")) - 1) / F.count("*").over(line)
+    counted = lookup(members, members.groupBy("bucket").count(), ["bucket"])
+    ranked = counted.withColumn("rarer", rarer - _ROUNDING)
     filed = (F.col("rarer") <= (1 - threshold) / (1 + threshold)).alias("filed")
     return ranked.where(F.col("rarer") <= 1 - threshold).select(*members.columns, filed)
 
 
 def _strays_with_blocks(lines: DataFrame) -> DataFrame:
     """Each line outside its bucket's largest group, with blocks of the `others` it might join."""
-    own_block = F.expr("if(filed, pmod(node, filed_blocks), -1 - pmod(node, other_blocks)) AS block")
-    blocks = lines.groupBy("bucket", own_block).agg(
+    own_block = F.expr("if(filed, pmod(node, filed_blocks), -1 - pmod(node, other_blocks))")
+    blocks = lines.groupBy("bucket", own_block.alias("block")).agg(
         F.collect_list(F.struct("node", "line", "component")).alias("others")
     )
     within_reach = F.expr("explode(sequence(if(filed, -other_blocks, 0), filed_blocks - 1))")

@@ -11,8 +11,8 @@ from typing import NamedTuple
 # Element names by how HTML treats them.
 CONTAINERS = set("article center div main section table td".split())
 BLOCKS = set(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary th tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
+    "pre summary th tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 FRAME = set("body head html".split())

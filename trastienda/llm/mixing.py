@@ -148,7 +148,8 @@ def _take_runs(rows: DataFrame) -> DataFrame:
     placed = rows.withColumn("offset", behind - F.col("size"))
 
     def passed(point: str) -> Column:
-        return F.expr(f"{point} DIV ring * size + greatest(0, least(size, {point} % ring - offset))")
+        last_lap = f"greatest(0, least(size, {point} % ring - offset))"
+        return F.expr(f"{point} DIV ring * size + {last_lap}")
 
     first_word = passed("start") % F.greatest("size", F.lit(1))
     return placed.withColumns({"taken": passed("stop") - passed("start"), "first_word": first_word})

@@ -1,7 +1,7 @@
 """Finding personal data by weak supervision, in DataFrame functions alone.
 
 Patterns propose candidate spans. Regex, gazetteer and context labelers vote on each. Spark counts
-the vote patterns of the whole corpus, expectation-maximisation turns those counts into the labelers'
+the vote patterns of the whole corpus, expectation-maximisation turns the counts into the labelers'
 reliabilities and soft labels, and a logistic span classifier is trained on these (Ratner et al.,
 "Data programming", 2016). The classifier then runs as a column expression, without a shuffle.
 """
@@ -122,7 +122,7 @@ def _candidates(text: Column) -> Column:
 
 
 def _matches(text: Column, search: Search) -> Column:
-    """A search's matches and their context. Offsets add up from the matches and the gaps between."""
+    """A search's matches and their context. Offsets add up from the matches and the gaps."""
 
     def locate(values: Column, gaps: Column) -> Column:
         def span(value: Column, n: Column, end: Column) -> Column:

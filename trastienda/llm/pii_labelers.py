@@ -165,7 +165,7 @@ def _impersonal(span: Column) -> Column:
     return _announced(span, IMPERSONAL_CUES) | any_setting
 
 
-# A candidate has a `kind` and a `value`, may be `well_formed`, and has text `before` and `after` it.
+# A candidate has a `kind` and a `value`, may be `well_formed`, and has text `before` and `after`.
 LABELERS = {
     "regex_checks": Labeler(lambda span: span["well_formed"], lambda span: ~span["well_formed"]),
     "regex_dialling": Labeler(

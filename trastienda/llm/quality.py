@@ -63,11 +63,11 @@ def fit_line_labeller(docs: DataFrame, labels: DataFrame, sample: int = TRAINING
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
     chosen = broadcast_if_few(known.orderBy(F.xxhash64("doc_id")).limit(sample), sample)
-    cut = batch_function(_runs, "runs array<array<array<double>>>")
+    cut = batch_function(_runs, "runs array<array<array<double>>>")(F.col("text"))
     runs = (
         docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
         .join(chosen, "doc_id")
-        .select("doc_id", "quality", F.posexplode(cut(F.col("text"))["runs"]).alias("number", "run"))
+        .select("doc_id", "quality", F.posexplode(cut["runs"]).alias("number", "run"))
         .orderBy(F.xxhash64("doc_id", "number", "run"))
         .limit(sample)
         .collect()

@@ -68,7 +68,8 @@ def _repeated_spans(
 ) -> DataFrame:
     """Each `owner` whose `data` holds a repeat, with the maximal `spans` that repeats cover."""
     segments = stage(_shared_segments(texts, length, anchors[0], stage))
-    distinct = stage(segments.groupBy("anchor", "segment", "data").agg(F.count("*").alias("copies")))
+    copies = F.count("*").alias("copies")
+    distinct = stage(segments.groupBy("anchor", "segment", "data").agg(copies))
     found = []
     if anchors[1:]:
         sizes = distinct.groupBy("anchor").count()

@@ -30,7 +30,7 @@ from trastienda.operators.joins import broadcast_if_few
 TRAINING_WINDOWS = 20_000
 DICTIONARY_BYTES = 1 << 20
 
-# Longer words, and scripts without spaces, are read in windows of this many bytes, half overlapping.
+# Longer words, and scripts without spaces, are read in overlapping windows of this many bytes.
 WINDOW_BYTES = 32
 
 _THRESHOLDS = range(1, 11)
@@ -156,7 +156,8 @@ def _calibrate(counts: list) -> tuple[int, list[float]]:
         features = np.column_stack([np.ones(len(gains)), gains >= threshold])
         weights = logistic_regression(features, toxic, docs, _PRIOR, pull=0.5)
         margins = features @ weights
-        fits.append((docs @ np.logaddexp(0, margins) - toxic @ margins, threshold, weights.tolist()))
+        misfit = docs @ np.logaddexp(0, margins) - toxic @ margins
+        fits.append((misfit, threshold, weights.tolist()))
     return min(fits)[1:]
 
 

@@ -17,7 +17,7 @@ class Vocabulary:
     In a unigram model a path weighs the sum of its pieces' scores. In a BPE model the scores rank
     the merges, and a path is the model's encoding exactly if every two neighbouring pieces, put
     together, would be merged back into the same two (Berglund and van der Merwe, "Formalizing BPE
-    tokenization", 2023). There a step weighs 0 between such neighbours and minus infinity otherwise.
+    tokenization", 2023). There a step weighs 0 between such neighbours, or else minus infinity.
 
     The id `unknown`, one past the last, stands for any single character without a piece.
     """
