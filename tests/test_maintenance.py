@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.frames import data_files, frame, values
-from tests.support.shop import MORNING, sale, till_feed
+from tests.support.shop import MORNING, till_feed
 from tests.support.stops import Stopped, StoppingWarehouse, run_with_stops
 from trastienda.cli import main
 from trastienda.plans.catalog_load import load_catalog
@@ -50,7 +50,8 @@ def test_a_catalog_delivery_inserts_updates_and_quarantines(spark, warehouse):
         ("producto_map", None, "rechazado", "producto desconocido", None),
         ("producto_map", None, "rechazado", "valor obligatorio nulo", None),
     ]
-    stored = values(warehouse.read(PRODUCTS), "nombre", "categoria", "activo", "ultima_actualizacion")
+    shown = ("nombre", "categoria", "activo", "ultima_actualizacion")
+    stored = values(warehouse.read(PRODUCTS), *shown)
     assert [row for row in stored if LATER in row] == [
         ("Botas", "Calzado", True, LATER),
         ("First", None, True, LATER),
@@ -110,7 +111,8 @@ def test_requests_change_only_what_they_name_and_keep_the_constraints(spark, war
 
 def test_a_stopped_merge_counts_no_stock_twice(spark, warehouse):
     day = date(2025, 1, 15)
-    stock = [(1, "PROD_002", "A", 3, None), (2, "PROD_001", "A", 4, 2), (3, "PROD_002", "B", 5, None)]
+    stock = [(1, "PROD_002", "A", 3, None), (2, "PROD_001", "A", 4, 2)]
+    stock += [(3, "PROD_002", "B", 5, None)]
     warehouse.append(INVENTORY, frame(spark, INVENTORY, *((*row, day) for row in stock)))
     warehouse.append(SALES, frame(spark, SALES, (1, day, 3, None, "PROD_002")))
     approved = frame(spark, MERGES, ("PROD_002", "PROD_001"))
@@ -129,16 +131,19 @@ def test_a_stopped_merge_counts_no_stock_twice(spark, warehouse):
 def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_trace(spark, warehouse, tmp_path):
     feeds, tills = str(tmp_path / "feeds"), till_feed(spark, *MORNING)
     tills.write.parquet(f"{feeds}/{POS_FEED.name}.parquet")
-    frame(spark, CRM_FEED, (1, 2341, "Invented Name")).write.parquet(f"{feeds}/crm_clientes.parquet")
+    versions = frame(spark, CRM_FEED, (1, 2341, "Invented Name"), (2, 1523, "Other Name"))
+    # An earlier run was killed while it overwrote this feed, so only its finished copy is left.
+    versions.write.parquet(f"{feeds}/_erasing/{CRM_FEED.name}/rows")
     load_sales(warehouse, tills)
     own = {"user_id": 2341, "email": "made@up.example", "items": [{"price": 7.5}], "page": "é\""}
     foreign = ['{"id_cliente": "2341"}', '{"a": {"id_cliente": 2341}}', '{"id_cliente": 2341']
     records = frame(spark, "registro_json string", *zip([json.dumps(own), *foreign]))
     warehouse.append(ERRORS, records)
 
+    listed = frame(spark, PENDING_ERASURES, (2341,))
     with pytest.raises(Stopped):
-        erase_customers(StoppingWarehouse(warehouse), feeds, frame(spark, PENDING_ERASURES, (2341,)))
-    run_with_stops(warehouse, lambda own: erase_customers(own, feeds, frame(spark, PENDING_ERASURES)))
+        erase_customers(StoppingWarehouse(warehouse), feeds, listed)
+    run_with_stops(warehouse, lambda stopping: erase_customers(stopping, feeds, listed.limit(0)))
 
     assert values(warehouse.read(CUSTOMERS), "id_cliente") == [1523, 4567]
     assert values(warehouse.read(SALES), "id_cliente", "segmento_cliente", "total_venta") == [
@@ -147,6 +152,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_trace(spark, wa
         (1523, "regular", Decimal("45.00")),
     ]
     assert values(read_table(spark, feeds, POS_FEED), "id_cliente") == [None, None, 1523]
-    assert read_table(spark, feeds, CRM_FEED).isEmpty() and warehouse.read(PENDING_ERASURES).isEmpty()
+    assert values(read_table(spark, feeds, CRM_FEED), "id_cliente") == [1523]
+    assert warehouse.read(PENDING_ERASURES).isEmpty()
     [blanked] = set(values(warehouse.read(ERRORS), "registro_json")) - set(foreign)
     assert json.loads(blanked) == own | {"user_id": None, "email": None}

@@ -187,7 +187,7 @@ def test_records_survive_the_trip_through_json(spark, folder):
 
 
 @pytest.mark.parametrize("landed", [False, True])
-def test_an_equal_bad_event_in_a_later_delivery_is_another_error(spark, warehouse, tmp_path, landed):
+def test_an_equal_bad_event_of_a_later_delivery_counts_too(spark, warehouse, tmp_path, landed):
     for day in (20, 21):
         events = [("page_view", datetime(2025, 1, day), "s"), ("page_view", None, "s")]
         feed = frame(spark, WEB_FEED, *events)

@@ -92,7 +92,7 @@ def test_an_upsert_finds_stored_sales_without_shuffling_the_table(cluster_like,
     assert values(stored, "id_venta") == [resent]
 
 
-def test_a_large_upsert_reads_whole_rows_only_where_it_has_keys(cluster_like, tmp_path, monkeypatch):
+def test_a_large_upsert_reads_whole_rows_only_where_keys_are(cluster_like, tmp_path, monkeypatch):
     monkeypatch.setattr("trastienda.operators.joins.MAX_BROADCAST_VALUES", 0)
     warehouse = Warehouse(cluster_like, str(tmp_path))
     sales = [(number, date(2025, 1, 1 + number % 3), 1) for number in range(90)]

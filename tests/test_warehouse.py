@@ -194,7 +194,8 @@ def test_a_watermark_never_goes_back(empty_warehouse):
 def test_threads_save_their_marks_side_by_side(spark, empty_warehouse):
     def advance(source):
         for minute in range(1, 26):
-            save_mark(empty_warehouse, source, source.first_mark + timedelta(minutes=minute), minute)
+            mark = source.first_mark + timedelta(minutes=minute)
+            save_mark(empty_warehouse, source, mark, minute)
 
     run_together(spark, *(partial(advance, source) for source in SOURCES))
     assert values(empty_warehouse.read(WATERMARKS), "registros_procesados") == [25] * len(SOURCES)

@@ -25,8 +25,9 @@ def event(kind: str, session: str | None, hour: float, **details) -> dict:
 
 
 def test_rfm_grades_count_the_strictly_worse(spark):
-    purchases = [(1, 1, 10), (1, 1, 10), (2, 1, 30), (2, 5, -10), (3, 5, 5), (4, 9, 99), (None, 10, 1)]
-    sales = frame(spark, SALES, *(sold(0, on, customer=who, total=paid) for who, on, paid in purchases))
+    purchases = [(1, 1, 10), (1, 1, 10), (2, 1, 30), (2, 5, -10), (3, 5, 5), (4, 9, 99)]
+    named = [sold(0, on, customer=who, total=paid) for who, on, paid in purchases]
+    sales = frame(spark, SALES, *named, sold(0, on=10))
     known = frame(spark, CUSTOMERS, (2, None, None, "vip"))
     assert values(customers.customer_rfm(sales, known)) == [
         (1, None, 9, 1, 20, 1, 1, 2),
@@ -87,7 +88,8 @@ def test_valuation_carries_stock_over_missing_days(spark):
 
 
 def test_stock_movements_leave_what_sales_do_not_explain(spark):
-    snapshots = [("TIENDA_05", 10, 1), ("TIENDA_05", 4, 4), ("TIENDA_05", 9, 5), ("CD", 1, 1), ("CD", 0, 2)]
+    snapshots = [("TIENDA_05", 10, 1), ("TIENDA_05", 4, 4), ("TIENDA_05", 9, 5)]
+    snapshots += [("DEPOT", 1, 1), ("DEPOT", 0, 2)]
     stock = frame(spark, INVENTORY, *((0, "A", *own, None, day(on)) for *own, on in snapshots))
     counted = [sold(1, 2, quantity=6), sold(2, 4, quantity=-1)]
     others = [sold(3, 1), sold(4, 3, store=6), sold(5, 3, sku="B"), sold(6, 6)]
@@ -98,7 +100,8 @@ def test_stock_movements_leave_what_sales_do_not_explain(spark):
 
 
 def test_the_feed_is_reconciled_by_its_last_record_of_each_sale(spark):
-    records = [sale(1, quantity=9), sale(1), sale(2), sale(2, price=None), sale(3, "never"), sale(None)]
+    records = [sale(1, quantity=9), sale(1), sale(2), sale(2, price=None)]
+    records += [sale(3, "never"), sale(None)]
     stored = [sold(number, 2, quantity=2, total=51) for number in (1, 2, 4)]
     assert values(reconcile_feed(till_feed(spark, *records), frame(spark, SALES, *stored))) == [
         (None, "solo_origen", 1, 51, 0),

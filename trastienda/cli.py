@@ -190,7 +190,8 @@ def follow(options: Namespace) -> None:
     if len(options.landing) != needed:
         raise SystemExit(f"The job {options.job} follows {needed} landing folder(s)")
     intake = Intake(options.max_files, options.remember_days)
-    job(_open(options), *options.landing, options.progress, options.every, intake).awaitTermination()
+    running = job(_open(options), *options.landing, options.progress, options.every, intake)
+    running.awaitTermination()
 
 
 def query(options: Namespace) -> DataFrame | None:

@@ -28,7 +28,7 @@ _PURCHASE = ["id_cliente", "id_producto"]
 
 
 def recommend(purchases: DataFrame, count: int = 5, groups: int = GROUPS) -> DataFrame:
-    """For each customer, the `count` best products that they have not bought, ranked by `puesto`."""
+    """Each customer's `count` best products among those not bought, ranked by `puesto`."""
     bought = checkpoint(purchases.select(_PURCHASE).distinct())
     return best_new_products(bought, product_groups(bought, groups), count)
 

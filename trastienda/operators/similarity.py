@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trastienda.operators.joins import lookup, spread
 from trastienda.scratch import checkpoint
 
-# Many rows with the same tokens, or sets with the same signature, meet in blocks of about this size.
+# Many rows with the same tokens, or sets with one signature, meet in blocks of about this size.
 ROWS_PER_BLOCK = 256
 
 

@@ -75,8 +75,9 @@ def _check(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     key, given = table.match_key, [field for field in table.fields if field.name in rows.columns]
     required = [field for field in table.fields if field.required or field.name in key]
     known = lookup(rows, warehouse.read(table).select(*key, F.lit(True).alias("stored")), key)
+    lacking = [F.isnull(field.name if field in given else "stored") for field in required]
     rules = [
-        (reduce(or_, (F.isnull(f.name if f in given else "stored") for f in required)), MISSING_VALUE),
+        (reduce(or_, lacking), MISSING_VALUE),
         (reduce(or_, (too_long(field) for field in given if field.max_length)), TOO_LONG),
     ]
     if table is CROSSWALK and "sku_unificado" in rows.columns:

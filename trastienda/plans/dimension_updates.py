@@ -1,5 +1,6 @@
 """Changing single attributes of stored stores, products, mappings and calendar days."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +46,8 @@ def update_dimensions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     requests = requests.select(CHANGE_REQUESTS.columns).distinct()
     offers = requests.groupBy(_CELL).agg(F.count("*").alias("offers"))
     requests = checkpoint(lookup(requests, offers, _CELL))
-    strays = requests.where(~F.col("tabla").isin([t.name for t in CHANGEABLE]).eqNullSafe(True))
-    verdicts = [
-        _judge(warehouse, table, requests.where(F.col("tabla") == table.name)) for table in CHANGEABLE
-    ]
+    strays = requests.where(_names_none_of("tabla", CHANGEABLE))
+    verdicts = [_judge(warehouse, t, requests.where(F.col("tabla") == t.name)) for t in CHANGEABLE]
     verdicts.append(strays.selectExpr(*_CELL, "valor", "NULL", "NULL", "'tabla desconocida'"))
     result = first_failure(
         (F.col("error").isNotNull(), "rechazado"), (F.expr("antes <=> despues"), "sin_cambio")
@@ -76,7 +75,7 @@ def _judge(warehouse: Warehouse, table: Table, requests: DataFrame) -> DataFrame
     )
     error = first_failure(
         (F.col("stored").isNull(), "fila desconocida"),
-        (~F.col("columna").isin([f.name for f in fields]).eqNullSafe(True), "columna no modificable"),
+        (_names_none_of("columna", fields), "columna no modificable"),
         (F.col("offers") > 1, "solicitudes contradictorias"),
         (F.col("valor").isNotNull() & wanted.isNull(), "valor ilegible"),
         *((_names(field) & broken, why) for field in fields for broken, why in _rules(field)),
@@ -123,5 +122,9 @@ def _names(field: Field) -> Column:
     return F.col("columna") == field.name
 
 
+def _names_none_of(column: str, known: Iterable[Table | Field]) -> Column:
+    return F.isnull(column) | ~F.col(column).isin([own.name for own in known])
+
+
 def _row_id(table: Table) -> Column:
     return F.col(table.columns[0]).cast("string").alias("id_fila")

@@ -50,8 +50,9 @@ class Trace:
         marked, erased = self.marked(rows, customers), F.col("erased")
         if self.blanks is None:
             return marked.where(~erased).select(rows.columns)
-        changed = {c: F.when(erased, blank).otherwise(F.col(c)) for c, blank in self.blanks().items()}
-        return marked.withColumns(changed).select(rows.columns)
+        for name, blank in self.blanks().items():
+            marked = marked.withColumn(name, F.when(erased, blank).otherwise(F.col(name)))
+        return marked.select(rows.columns)
 
 
 def _deleted() -> Trace:
@@ -132,12 +133,15 @@ def _erase_feed(feeds: str, customers: DataFrame, feed: Table, trace: Trace) ->
     """A feed has no partitions to swap, so its erased copy is finished before it is overwritten."""
     spark, path = customers.sparkSession, f"{feeds}/{feed.name}.parquet"
     aside = f"{feeds}/_erasing/{feed.name}"
-    if not exists(spark, f"{aside}/rows/_SUCCESS"):
-        if not exists(spark, path):
-            return
+
+    def put_in_place() -> None:
+        read_path(spark, f"{aside}/rows", feed).write.parquet(path, "overwrite")
+        spark.range(0).write.parquet(aside, "overwrite")
+
+    if exists(spark, f"{aside}/rows/_SUCCESS"):
+        put_in_place()
+    if exists(spark, path):
         rows = read_path(spark, path, feed)
-        if trace.marked(rows, customers).where("erased").isEmpty():
-            return
-        trace.erase(customers, rows).write.parquet(f"{aside}/rows", "overwrite")
-    read_path(spark, f"{aside}/rows", feed).write.parquet(path, "overwrite")
-    spark.range(0).write.parquet(aside, "overwrite")
+        if not trace.marked(rows, customers).where("erased").isEmpty():
+            trace.erase(customers, rows).write.parquet(f"{aside}/rows", "overwrite")
+            put_in_place()

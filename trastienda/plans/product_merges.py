@@ -28,7 +28,7 @@ def master_skus(products: DataFrame) -> DataFrame:
 
 
 def merge_products(warehouse: Warehouse, approved: DataFrame | None = None) -> DataFrame:
-    """Move the mappings, sales and stock of each `sku_unificado` to its `sku_maestro`, and retire it.
+    """Retire each `sku_unificado` and move its mappings, sales and stock to its `sku_maestro`.
 
     Without an `approved` list, all `master_skus` apply. A partition is changed whole or not at all
     and a changed one holds no merged SKU, so a rerun after a stop counts no stock twice. Returns
@@ -48,7 +48,7 @@ def merge_products(warehouse: Warehouse, approved: DataFrame | None = None) -> D
 
 
 def product_totals(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
-    """Each product's master, and the mappings, sales and stock that are stored under its own SKU."""
+    """Each product's master, and the mappings, sales and stock stored under its own SKU."""
     rows = F.count("*")
     measures = {
         CROSSWALK: [rows.alias("mapeos")],

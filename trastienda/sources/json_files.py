@@ -37,8 +37,8 @@ def read_web_json(spark: SparkSession, folder: str) -> DataFrame:
     All files are read line by line, in pieces, whatever their names. Only those that turn out to
     open an array are put together again, since an array is valid or not as a whole.
     """
-    unmarked = F.when(F.col("linea") == 1, without_byte_order_mark("texto")).otherwise(F.col("texto"))
-    lines = read_lines(spark, folder).withColumn("texto", unmarked)
+    first_line = F.when(F.col("linea") == 1, without_byte_order_mark("texto"))
+    lines = read_lines(spark, folder).withColumn("texto", F.coalesce(first_line, "texto"))
     layouts = (
         lines.where(F.col("texto").rlike(r"\S"))
         .groupBy("id_archivo")

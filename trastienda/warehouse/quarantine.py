@@ -46,7 +46,9 @@ def quarantine(warehouse: Warehouse, source: Source | Table, rejected: DataFrame
     return count
 
 
-def errors_between(warehouse: Warehouse, source: Source | Table, first: str, last: str) -> DataFrame:
+def errors_between(
+    warehouse: Warehouse, source: Source | Table, first: str, last: str
+) -> DataFrame:
     """A source's errors in a range of record texts. Parquet's statistics rule out the others."""
     own = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
     return own.where(F.col("registro_json").between(first, last))

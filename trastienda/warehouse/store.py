@@ -107,7 +107,7 @@ class Warehouse:
         return rows.selectExpr(*table.columns)
 
     def read_onward(self, table: Table, starts: DataFrame, time: str) -> DataFrame:
-        """The folders of a subpartitioned log that hold the keys of `starts` from their `time` on."""
+        """The folders of a subpartitioned log with the keys of `starts`, from their `time` on."""
         period, folder = self.partitions(table)
         firsts = starts.groupBy(folder.value).agg(day_of(F.min(time))).collect()
         reached = [
@@ -268,7 +268,7 @@ class Warehouse:
         return basename(found[0]).removeprefix(marker) if found else None
 
     def _highest(self, table: Table, column: str) -> Column:
-        """A column's maximum. That of the latest period lets the scan skip nearly all row groups."""
+        """A column's maximum. That of the latest period lets the scan skip most row groups."""
         rows, value = self.read(table), F.col(column)
         if isinstance(table.partitioning, ByPeriod):
             periods = matching(self.spark, f"{self.path(table)}/*=[0-9]*")
@@ -287,15 +287,20 @@ class Warehouse:
 
     def _scan(self, table: Table) -> DataFrame:
         """The table's columns and its partition columns."""
-        types = {column.name: column.type for column in (*table.fields, *self.partitions(table))}
         with self.lock(table):
             if not self.has(table):
-                columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
-                return self.spark.range(0).selectExpr(*columns).limit(0)
+                return self._no_rows(table)
             require_whole(self.spark, self.path(table))
-            schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+            schema = ", ".join(f"{name} {kind}" for name, kind in self._types(table).items())
             return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _no_rows(self, table: Table) -> DataFrame:
+        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types(table).items()]
+        return self.spark.range(0).selectExpr(*columns).limit(0)
+
+    def _types(self, table: Table) -> dict[str, str]:
+        return {column.name: column.type for column in (*table.fields, *self.partitions(table))}
+
     def _completed(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = apply_defaults(rows, table, self.clock())
         return rows.withColumns({level.name: level.value for level in self.partitions(table)})
@@ -316,9 +321,9 @@ class Warehouse:
             before = files()
             yield
             if stale := set(map(dirname, before & files())):
-                schema = self.read(table).drop(*self._folder_columns(table)).schema
+                nothing = self._no_rows(table).drop(*self._folder_columns(table))
                 for folder in stale:
-                    self.spark.createDataFrame([], schema).limit(0).write.parquet(folder, "overwrite")
+                    nothing.write.parquet(folder, "overwrite")
                 self.refresh_catalog(table)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
