@@ -12,11 +12,11 @@ from tests.support.stops import Stopped, StoppingWarehouse, run_with_stops
 from trastienda.cli import main
 from trastienda.plans.catalog_load import load_catalog
 from trastienda.plans.dimension_updates import CHANGE_REQUESTS, update_dimensions
-from trastienda.plans.erasure import PENDING_ERASURES, erase_customers
+from trastienda.plans.erasure import PENDING_ERASURES, customer_totals, erase_customers
 from trastienda.plans.product_merges import merge_products
 from trastienda.plans.sales_load import check_against, load_sales
 from trastienda.sources.parquet import read_table
-from trastienda.tables.feeds import CRM_FEED, POS_FEED
+from trastienda.tables.feeds import CRM_FEED, POS_FEED, WEB_FEED
 from trastienda.tables.star import CROSSWALK, CUSTOMERS, ERRORS, INVENTORY, PRODUCTS, SALES, STORES
 
 LATER = datetime(2025, 3, 1)
@@ -134,6 +134,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_trace(spark, wa
     versions = frame(spark, CRM_FEED, (1, 2341, "Invented Name"), (2, 1523, "Other Name"))
     # An earlier run was killed while it overwrote this feed, so only its finished copy is left.
     versions.write.parquet(f"{feeds}/_erasing/{CRM_FEED.name}/rows")
+    frame(spark, WEB_FEED, *[{"user_id": 2341}] * 2).write.parquet(f"{feeds}/web_logs.parquet")
     load_sales(warehouse, tills)
     own = {"user_id": 2341, "email": "made@up.example", "items": [{"price": 7.5}], "page": "é\""}
     foreign = ['{"id_cliente": "2341"}', '{"a": {"id_cliente": 2341}}', '{"id_cliente": 2341']
@@ -156,3 +157,10 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_no_trace(spark, wa
     assert warehouse.read(PENDING_ERASURES).isEmpty()
     [blanked] = set(values(warehouse.read(ERRORS), "registro_json")) - set(foreign)
     assert json.loads(blanked) == own | {"user_id": None, "email": None}
+    totals = customer_totals(warehouse, feeds).where("id_cliente IS NULL OR id_cliente = 2341")
+    assert values(totals) == [
+        ("staging_errors", None, None, 4, 0),
+        ("ventas_consolidadas", None, "anonimo", 2, Decimal("140.99")),
+        ("ventas_pos", None, None, 2, 0),
+        ("web_logs", None, None, 2, 0),
+    ]
