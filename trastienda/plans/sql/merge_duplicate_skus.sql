@@ -12,12 +12,12 @@ WITH product AS (
 ), sold AS (
     SELECT sku_maestro AS sku, count(*) AS ventas, sum(total_venta) AS ingresos
     FROM ventas_consolidadas JOIN product ON id_producto = sku_unificado GROUP BY ALL
+), snapshot AS (
+    SELECT sku_maestro AS sku, least(greatest(sum(stock), -2147483648), 2147483647) AS stock
+    FROM dim_inventario JOIN product USING (sku_unificado)
+    GROUP BY sku_maestro, ubicacion, fecha_snapshot
 ), stocked AS (
-    SELECT
-        sku_maestro AS sku,
-        count(DISTINCT (ubicacion, fecha_snapshot)) AS snapshots,
-        sum(stock) AS suma_stock
-    FROM dim_inventario JOIN product USING (sku_unificado) GROUP BY ALL
+    SELECT sku, count(*) AS snapshots, sum(stock) AS suma_stock FROM snapshot GROUP BY ALL
 )
 SELECT
     sku_unificado, sku_maestro,
