@@ -94,15 +94,15 @@ def similar_lines(
     candidates = lookup(lines, members.select("node").distinct(), ["node"], "left_semi")
     texts = stage(candidates.select("node", "line").distinct())
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    spokes = lookup(members, pivots, ["bucket"]).where("node != pivot").drop("bucket").distinct()
+    spokes = stage(lookup(members, pivots, ["bucket"]).where("node != pivot"))
     hubs = texts.select(F.col("node").alias("pivot"), F.array(F.struct("*")).alias("others"))
-    stars = lookup(lookup(spokes, texts, ["node"]), hubs, ["pivot"]).drop("pivot")
-    groups = unite(verified(stars), stage)
+    stars = lookup(lookup(spokes.drop("bucket").distinct(), texts, ["node"]), hubs, ["pivot"])
+    groups = unite(verified(stars.drop("pivot")), stage)
 
-    members = lookup(members, groups, ["node"]).selectExpr(
+    rest = lookup(spokes, groups, ["node"]).selectExpr(
         "bucket", "node", "nvl(component, node) AS component", "true AS filed"
     )
-    unsettled = _unsettled(members, texts, stage)
+    unsettled = _unsettled(rest, texts, stage)
     crowded = F.col("strays") > STRAYS_PER_BUCKET
     if not unsettled.where(crowded).isEmpty():
         parted = _by_rare_shingles(unsettled.where(crowded), threshold, banding.shingle)
