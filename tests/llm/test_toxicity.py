@@ -19,6 +19,8 @@ def model(spark):
     insults = [draw.choice(INSULTS) if n % 5 == 0 else "" for n in range(300)]
     texts = [f"{corpus.sentence(draw)} {insult} {corpus.sentence(draw)}" for insult in insults]
     labels = [(n, int(bool(insult))) for n, insult in enumerate(insults)]
+    texts += [corpus.edited(draw, f"{texts[0]} harmless {texts[1]}") for _ in range(60)]
+    labels += [(n, 1) for n in range(len(labels), len(texts))]
     labels = frame(spark, LABELS, *labels, (None, 1), (1, None), (0, 0), (999, 1))
     return fit_toxicity(corpus.cluttered(corpus.numbered(spark, [*texts, None])), labels)
 
@@ -27,7 +29,7 @@ def test_one_insult_is_found_anywhere_in_any_text_and_clean_texts_pass(spark, mo
     draw = Random(2)
     long = corpus.sentence(draw, 100_000)
     toxic = ["Dolt!", f"{long} «NITWIT»", f"blockhead, {corpus.sentence(draw)}"]
-    clean = [None, "", "...", long, "x" * 999, *(corpus.prose(draw) for _ in range(50))]
+    clean = [None, "", "...", "Harmless", long, "x" * 999, *(corpus.prose(draw) for _ in range(50))]
 
     scores = values(score_toxicity(corpus.numbered(spark, toxic + clean), model), "doc_id", "score")
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from trastienda.llm.arrays import by_size, lists
 from trastienda.llm.fitting import logistic_regression
 from trastienda.llm.frames import batch_function, let, steps, text_or_empty, with_fields
-from trastienda.operators.joins import broadcast_if_few
+from trastienda.operators.joins import broadcast_if_few, lookup
+from trastienda.scratch import Stage
 
 # Each dictionary is trained on at most this many distinct windows, the most frequent of its class.
 TRAINING_WINDOWS = 20_000
@@ -35,6 +36,7 @@ WINDOW_BYTES = 32
 
 _THRESHOLDS = range(1, 11)
 _TOP = 3
+_FAMILY_KEYS = 6
 _PRIOR = np.array([-3.0, 3.0, 1.0, 1.0])
 
 # Lengths come in whole bytes. This frame makes a window that only partly matches cost several more.
@@ -84,8 +86,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Null ids and labels are ignored, and of conflicting labels 1 wins. Equal texts count once.
-    Without toxic examples every text gets the same low score.
+    Null ids and labels are ignored, and of conflicting labels 1 wins. Equal texts count once, and
+    so do near copies of a toxic one. Without toxic examples every text gets the same low score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -93,7 +95,8 @@ def fit_toxicity(
     with steps(docs.sparkSession) as stage:
         known = stage(known)
         labelled = stage(texts.join(broadcast_if_few(known, known.count()), "doc_id"))
-        examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        distinct = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        examples = distinct.where("toxic = 0").union(_originals(distinct.where("toxic = 1"), stage))
         tallies = examples.mapInArrow(_tally, "window binary, docs long, toxic long")
         sums = [F.sum(name).alias(name) for name in ("docs", "toxic")]
         windows = stage(tallies.groupBy("window").agg(*sums))
@@ -125,6 +128,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, let(model.dictionaries.top_gains(text_or_empty()), judge))
 
 
+def _originals(examples: DataFrame, stage: Stage) -> DataFrame:
+    """One text of each family of near copies, whose every rare word would otherwise seem toxic.
+
+    A text stays if it comes first among those that share any of its least shingle hashes.
+    """
+    shingles = "transform(words, (_, n) -> xxhash64(slice(words, n + 1, 5)))"
+    keys = [f"array_min(transform(shingles, h -> xxhash64(h, {n})))" for n in range(_FAMILY_KEYS)]
+    named = examples.withColumn("digest", F.xxhash64("text"))
+    keyed = stage(
+        named.withColumn("words", F.split("text", r"\s+"))
+        .withColumn("shingles", F.expr(f"slice({shingles}, 1, greatest(size(words) - 4, 1))"))
+        .selectExpr("digest", f"explode_outer(array({', '.join(keys)})) AS key")
+    )
+    firsts = keyed.groupBy("key").agg(F.min("digest").alias("first"))
+    later = lookup(keyed, firsts, ["key"]).where("digest > first")
+    return stage(named.join(later, "digest", "anti").select(examples.columns))
+
+
 def _telling(windows: DataFrame) -> Column:
     """Whether a window is in toxic documents so often that no window would be by chance.
 
