@@ -49,9 +49,11 @@ def plan_mix(
     without words has size 0 and is not taken. Repeated rows are separate documents, and ids may be
     null. The result depends on `seed` and not on how the rows are partitioned.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    lot = F.xxhash64(F.lit(seed), "doc_id", text_or_empty()).alias("lot")
-    rows = docs.select(F.struct(*other_columns(docs, _PLANNED)).alias("row"), "source", size, lot)
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    lot = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
+    own = other_columns(docs, _PLANNED)
+    carried = [f"column_{place}" for place in range(len(own))]
+    rows = docs.select(*own, "source", size, lot).toDF(*carried, "source", "size", "lot")
 
     counts = docs.groupBy("source").agg(F.ceil(F.count("*") / docs_per_shard).alias("shards"))
     rows = _join(rows, checkpoint(counts), "source").withColumn("shard", F.pmod("lot", "shards"))
@@ -67,14 +69,17 @@ def plan_mix(
     ring = F.greatest("shard_size", F.lit(1))
     first_block = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(ring / block_words))
     words = F.least(F.col("seats") * block_words, F.col("shard_size") * max_epochs)
+    cell = F.struct("source", "shard").alias("cell")
     runs = quotas.select(
-        *("source", "shard", "source_size", "target"),
+        cell,
+        "source_size",
+        "target",
         ring.alias("ring"),
         (first_block * block_words).alias("start"),
         (first_block * block_words + words).alias("stop"),
     )
-    placed = _take_runs(_join(rows, checkpoint(runs), "source", "shard"))
-    return placed.select("row.*", *_PLANNED)
+    placed = _take_runs(rows.select("*", cell).join(checkpoint(runs), "cell", "left"))
+    return placed.select(*carried, *_PLANNED).toDF(*docs.select(own).columns, *_PLANNED)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 def _take_runs(rows: DataFrame) -> DataFrame:
     """Count the words of each document that its shard's run passes on the way round the ring."""
-    so_far = Window.partitionBy("source", "shard").orderBy("lot", "size")
+    so_far = Window.partitionBy("cell").orderBy("lot", "size")
     behind = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     placed = rows.withColumn("offset", behind - F.col("size"))
 
