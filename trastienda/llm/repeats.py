@@ -35,7 +35,7 @@ SEGMENTS_PER_ANCHOR = 1024
 
 _SHARDS = 4
 _MERGE_BYTES = 1 << 15
-_POSITION_BITS = 16
+_PIECE_WINDOWS = 1 << 16
 _SEGMENT_WINDOWS = 512
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
@@ -124,13 +124,13 @@ def _shared_segments(texts: DataFrame, length: int, anchor: int, stage: Stage) -
 def _cut_texts(
     length: int, anchor: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    step = 1 << _POSITION_BITS
     for batch in batches:
         for part in by_size(batch["data"], 1 << 21):
             rows, cuts = [], []
             for row, data in enumerate(batch["data"][part].to_pylist(), part.start):
-                for first in range(0, len(data) - length + 1, step):
-                    cuts.append(_cut(data[first : first + step + length - 1], length, anchor))
+                for first in range(0, len(data) - length + 1, _PIECE_WINDOWS):
+                    piece = data[first : first + _PIECE_WINDOWS + length - 1]
+                    cuts.append(_cut(piece, length, anchor))
                     cuts[-1][1] += first
                     rows.append(row)
             owners = batch["owner"].take(np.repeat(rows, [own.shape[1] for own in cuts]))
@@ -142,7 +142,8 @@ def _cut_texts(
 def _cut(data: bytes, length: int, anchor: int) -> np.ndarray:
     """The segments' anchors, starts and sizes, and whether each sees its anchor once or twice."""
     hashes = _substring_hashes(data, anchor)
-    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    # A hash's place rides in its low bits, so that the sliding minimum also tells where it is.
+    place_mask = np.uint64((1 << (_PIECE_WINDOWS + length).bit_length()) - 1)
     least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
     for step in _doubling_steps(1, length - anchor + 1):
         least = np.minimum(least[:-step], least[step:])

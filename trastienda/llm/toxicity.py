@@ -150,7 +150,8 @@ def _telling(windows: DataFrame) -> Column:
     """Whether a window is in toxic documents so often that no window would be by chance.
 
     By Chernoff's bound, n documents show a toxic share s with a chance of at most
-    exp(-n KL(s, base)), where base is the toxic share of all sightings of windows.
+    exp(-n KL(s, base)), where base is the toxic share of all sightings of windows. That chance
+    must be under one in as many as there are recurring windows, and under one in twenty.
     """
     base, tested = windows.agg(
         (F.sum("toxic") + 1) / (F.sum("docs") + 2), F.count_if(F.col("docs") > 2)
@@ -159,7 +160,7 @@ def _telling(windows: DataFrame) -> Column:
     base = base or 0.5
     against = F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
     evidence = F.col("docs") * (share * F.log(share / base) + against)
-    return ((share > (1 + base) / 2) & (evidence > np.log1p(tested))).eqNullSafe(True)
+    return ((share > (1 + base) / 2) & (evidence > np.log(max(tested, 20)))).eqNullSafe(True)
 
 
 def _train(windows: list[bytes]) -> bytes:
