@@ -13,7 +13,7 @@ from tests.llm import corpus
 from tests.support.frames import values
 from trastienda.llm import lattice
 from trastienda.llm.queries import load_tokenizer
-from trastienda.llm.tokenizing import decode, encode
+from trastienda.llm.tokenizing import decode, encode, encode_and_verify
 from trastienda.llm.vocabulary import Vocabulary
 
 ODD_TEXTS = [
@@ -85,6 +85,20 @@ def test_documents_encode_as_the_model_does_and_back(spark, tokenizer, chunk_siz
     ]
 
 
+@pytest.mark.parametrize("chunk_size", [13, 1 << 15])
+def test_verifying_tells_which_texts_do_not_come_back(spark, tokenizer, chunk_size):
+    marked = f"a word mark {lattice.WORD_MARK} comes back as a space"
+    texts = [*ODD_TEXTS, marked]
+    docs = corpus.cluttered(corpus.numbered(spark, texts))
+
+    verified = encode_and_verify(docs, tokenizer, chunk_size)
+
+    assert values(verified, "doc_id", "token_ids", "round_trip") == [
+        (n, tokenizer.library.encode(text or ""), text != marked) for n, text in enumerate(texts)
+    ]
+    corpus.assert_clutter_survives(verified, "token_ids")
+
+
 def test_every_row_gets_its_own_ids_whatever_its_id(spark, tokenizer):
     rows = [(None, "a longer text"), (1, "a longer text"), (1, "a longer text"), (1, "another one")]
     rows += [(1, "hi"), (1, "hi")]
@@ -105,3 +119,4 @@ def test_decoding_skips_marks_and_ids_that_do_not_exist(spark, tokenizer):
 
 def test_an_empty_table_stays_empty(spark, tokenizer):
     assert decode(encode(corpus.documents(spark), tokenizer), tokenizer).collect() == []
+    assert encode_and_verify(corpus.documents(spark), tokenizer).collect() == []

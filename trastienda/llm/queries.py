@@ -55,13 +55,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
-    tokenizer = load_tokenizer()
-    encoded = tokenizing.encode(read(spark, folder), tokenizer)
-    return tokenizing.decode(encoded, tokenizer, "decoded").select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    return tokenizing.encode_and_verify(read(spark, folder), load_tokenizer()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip"
     )
 
 

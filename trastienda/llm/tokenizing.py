@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
@@ -113,11 +113,25 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_size: int = CHUNK_SIZE)
     Null and empty texts have no ids. Ids of documents may be null or repeated, and every row gets
     its result. A model without byte pieces gives one unknown id per character that it lacks.
     """
-    fits = F.length(text_or_empty()) <= chunk_size
+    short, giants = _short_and_scanned(docs, tokenizer, chunk_size)
     whole = batch_function(partial(_encode, tokenizer), "token_ids array<int>")
-    short = with_fields(docs.where(fits), whole(text_or_empty()))
-    giants = docs.where(~fits)
-    return short.union(with_findings(giants, _scan(giants, tokenizer, chunk_size)))
+    return with_fields(short, whole(text_or_empty())).union(giants)
+
+
+def encode_and_verify(
+    docs: DataFrame, tokenizer: Tokenizer, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """`encode`, and add `round_trip`: whether the ids `decode` to the text, null being empty.
+
+    A short document is decoded by the worker that encoded it, so a task needs one worker, not two.
+    """
+    short, giants = _short_and_scanned(docs, tokenizer, chunk_size)
+    whole = batch_function(
+        partial(_encode_and_verify, tokenizer), "token_ids array<int>, round_trip boolean"
+    )
+    same = _spelled(tokenizer, "text")["text"] == text_or_empty()
+    verified = with_fields(giants, F.struct("token_ids", same.alias("round_trip")))
+    return with_fields(short, whole(text_or_empty())).union(verified)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, name: str = "text") -> DataFrame:
@@ -126,8 +140,21 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, name: str = "text") -> DataFra
     It is the text as the model normalised it, with a space for every word mark. Null ids, and ids
     that the model does not have, are skipped; a null list gives the empty text.
     """
+    return with_fields(rows, _spelled(tokenizer, name))
+
+
+def _spelled(tokenizer: Tokenizer, name: str) -> Column:
     spell = batch_function(partial(_decode, tokenizer), f"`{name}` string", 1 << 19)
-    return with_fields(rows, spell(F.coalesce("token_ids", F.array()).cast("array<int>")))
+    return spell(F.coalesce("token_ids", F.array()).cast("array<int>"))
+
+
+def _short_and_scanned(
+    docs: DataFrame, tokenizer: Tokenizer, chunk_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents of a single chunk as they are, and the others with their `token_ids`."""
+    fits = F.length(text_or_empty()) <= chunk_size
+    giants = docs.where(~fits)
+    return docs.where(fits), with_findings(giants, _scan(giants, tokenizer, chunk_size))
 
 
 def _scan(giants: DataFrame, tokenizer: Tokenizer, chunk_size: int) -> DataFrame:
@@ -168,6 +195,12 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.StructArray:
     return _trace(tokenizer, pa.array(tokenizer.normalize(texts), pa.string()))
 
 
+def _encode_and_verify(tokenizer: Tokenizer, texts: pa.Array) -> pa.StructArray:
+    paths = _encode(tokenizer, texts).field("token_ids")
+    same = pc.equal(pa.array(tokenizer.texts(paths), texts.type), texts)
+    return pa.StructArray.from_arrays([paths, same], ["token_ids", "round_trip"])
+
+
 def _trace(tokenizer: Tokenizer, normalized: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([tokenizer.trace(normalized)], ["token_ids"])
 
