@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.frames import session_with, values
+from trastienda.files import make_folder
 from trastienda.plans.sales_load import LoadReport, load_sales_folder
 from trastienda.sources.csv_files import read_crm_csv, read_pos_csv
 from trastienda.sources.ingest import as_feed, scan_folder, scan_table
@@ -17,6 +18,7 @@ from trastienda.sources.json_files import read_inventory_json, read_web_json
 from trastienda.sources.landing import files_of
 from trastienda.sources.parquet import read_table
 from trastienda.sources.systems import POS, SOURCES
+from trastienda.swaps import UnfinishedSwap
 from trastienda.tables.feeds import LANDED_FILES, POS_RECORD
 from trastienda.tables.star import ERRORS, SALES
 from trastienda.warehouse.watermarks import saved_mark
@@ -78,6 +80,18 @@ def test_a_first_load_takes_files_in_arrival_order(warehouse, land):
     assert saved_mark(warehouse, POS) == POS.first_mark
 
 
+def test_landed_files_leave_no_error_in_a_half_swapped_warehouse(spark, warehouse, land):
+    folder = land({"a.csv": f"{HEADER}\nbroken,line"})
+    make_folder(spark, f"{warehouse.path(SALES)}/.spark-staging-1/fecha_venta=2020-01-01")
+
+    with pytest.raises(UnfinishedSwap):
+        load_sales_folder(warehouse, folder)
+    with pytest.raises(UnfinishedSwap):
+        scan_folder(warehouse, POS, folder)
+
+    assert warehouse.read(ERRORS).isEmpty()
+
+
 def test_quoted_fields_lose_only_their_quoting(spark, land):
     long_name = 'a ""b"", ' * 20_000
     lines = ["header", '1," Pérez, ""Ana""",,VIP,2025-01-10', f'2,"{long_name}",,,']

@@ -30,7 +30,8 @@ from trastienda.plans.sales_transform import CORRECTABLE, check_sales, first_arr
 from trastienda.reports.sales import sales_by_store
 from trastienda.scratch import staging
 from trastienda.session import run_together
-from trastienda.sources.ingest import as_feed, scan_table
+from trastienda.sources.csv_files import parse_pos_files
+from trastienda.sources.landing import files_of
 from trastienda.sources.parquet import read_table, read_tables
 from trastienda.sources.systems import POS, SOURCES
 from trastienda.tables.declaration import MONEY
@@ -77,8 +78,8 @@ def run_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def pos_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a first load from the landed till files."""
     warehouse = working_copy(spark, folder, CROSSWALK, STORES, CUSTOMERS)
-    lines = scan_table(warehouse, POS, read_table(spark, folder, LANDED_FILES))
-    sales_load.load_all_sales(warehouse, as_feed(lines, POS))
+    files = files_of(read_table(spark, folder, LANDED_FILES), POS)
+    sales_load.load_sales_lines(warehouse, parse_pos_files(files))
     return warehouse.read(SALES).drop(*_SALE_PROVENANCE)
 
 

@@ -14,9 +14,10 @@ from trastienda.functions.times import time_literal
 from trastienda.operators.routing import extract_after, rejected
 from trastienda.plans.customers import stub_customers
 from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
-from trastienda.scratch import Stage, staging
+from trastienda.scratch import Stage, checkpoint, staging
 from trastienda.session import run_together
-from trastienda.sources.ingest import as_feed, scan_folder
+from trastienda.sources.csv_files import read_pos_csv
+from trastienda.sources.ingest import as_feed, quarantine_unreadable
 from trastienda.sources.systems import POS
 from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES
 from trastienda.warehouse.calendar import cover_sales
@@ -46,8 +47,22 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, mark: datetime | None = No
 
 
 def load_sales_folder(warehouse: Warehouse, landing: str) -> LoadReport:
-    """`load_all_sales` for a landing folder of CSV files. Corrupt lines go to the error table."""
-    return load_all_sales(warehouse, as_feed(scan_folder(warehouse, POS, landing), POS))
+    """`load_sales_lines` for a landing folder of CSV files."""
+    return load_sales_lines(warehouse, read_pos_csv(warehouse.spark, landing))
+
+
+def load_sales_lines(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
+    """`load_all_sales` for parsed till lines, while the corrupt ones go to the error table.
+
+    No watermark holds lines back, so a second run finishes whichever of the two stopped.
+    """
+    scanned = checkpoint(lines)
+    report, _ = run_together(
+        warehouse.spark,
+        partial(load_all_sales, warehouse, as_feed(scanned, POS)),
+        partial(quarantine_unreadable, warehouse, POS, scanned),
+    )
+    return report
 
 
 def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:

@@ -48,9 +48,15 @@ def as_feed(scanned: DataFrame, source: Source) -> DataFrame:
     return records.select(*(c for c in source.feed.columns if c in records.columns), *delivery)
 
 
+def quarantine_unreadable(warehouse: Warehouse, source: Source, scanned: DataFrame) -> None:
+    """Store the rows of a scan that have an `error`, unless a table is half swapped."""
+    warehouse.require_whole()
+    quarantine(warehouse, source, rejected(scanned, [*_place(scanned), "texto"]))
+
+
 def _quarantined(warehouse: Warehouse, source: Source, parsed: DataFrame) -> DataFrame:
     scanned = checkpoint(parsed)
-    quarantine(warehouse, source, rejected(scanned, [*_place(scanned), "texto"]))
+    quarantine_unreadable(warehouse, source, scanned)
     return scanned
 
 
