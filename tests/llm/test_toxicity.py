@@ -44,6 +44,34 @@ def test_only_the_text_decides(spark, model):
     corpus.assert_clutter_survives(scored, "score")
 
 
+def fitted(spark, toxic: list[str], clean: list[str]):
+    labels = enumerate([1] * len(toxic) + [0] * len(clean))
+    return fit_toxicity(corpus.numbered(spark, toxic + clean), frame(spark, LABELS, *labels))
+
+
+def test_different_toxic_texts_that_share_a_long_passage_all_count(spark):
+    draw = Random(3)
+    passage = corpus.sentence(draw, 150)
+    toxic = [f"{corpus.sentence(draw)} {insult} {passage}" for insult in INSULTS * 10]
+    clean = [f"{corpus.sentence(draw)} {passage}" for _ in range(120)]
+
+    scored = score_toxicity(corpus.numbered(spark, toxic + clean), fitted(spark, toxic, clean))
+
+    assert values(scored.where("score > 0.5"), "doc_id") == list(range(len(toxic)))
+
+
+def test_near_copies_of_a_clean_text_count_once_too(spark):
+    draw = Random(4)
+    toxic = [f"{corpus.sentence(draw)} dolt" for _ in range(20)]
+    quoting = corpus.sentence(draw, 200)
+    clean = [f"{corpus.edited(draw, quoting)} dolt" for _ in range(60)]
+    clean += [corpus.sentence(draw) for _ in range(100)]
+
+    scored = score_toxicity(corpus.numbered(spark, ["dolt"]), fitted(spark, toxic, clean))
+
+    assert scored.first()["score"] > 0.5
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_too_few_labels_give_one_score_to_all(spark, labels):
     docs = corpus.documents(spark, (1, "a dolt"), (2, "other words"), (3, None))

@@ -2,8 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and its *gain* is how many tenths of its compressed length the
-toxic dictionary saves. The gain from which a window counts as toxic, and what one or more such
-windows mean for the document, are calibrated on all labelled documents.
+toxic dictionary saves. The gain from which each of a document's best windows counts as toxic, and
+what it then means for the document, are calibrated on all labelled documents, copies counting once.
 
 A toxic document is mostly ordinary text, and dictionaries trained on whole documents would differ
 by noise alone. So windows are as short as an insult, one word, and the toxic dictionary is trained
@@ -12,6 +12,7 @@ on the windows that the labels tie to toxic documents.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from trastienda.llm.arrays import by_size, lists
 from trastienda.llm.fitting import logistic_regression
 from trastienda.llm.frames import batch_function, let, steps, text_or_empty, with_fields
-from trastienda.operators.joins import broadcast_if_few, lookup
-from trastienda.scratch import Stage
+from trastienda.llm.near_copies import drop_near_copies
+from trastienda.operators.joins import broadcast_if_few
 
 # Each dictionary is trained on at most this many distinct windows, the most frequent of its class.
 TRAINING_WINDOWS = 20_000
@@ -36,7 +37,6 @@ WINDOW_BYTES = 32
 
 _THRESHOLDS = range(1, 11)
 _TOP = 3
-_FAMILY_KEYS = 6
 _PRIOR = np.array([-3.0, 3.0, 1.0, 1.0])
 
 # Lengths come in whole bytes. This frame makes a window that only partly matches cost several more.
@@ -74,10 +74,10 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`weights` are the log-odds without a gain of `threshold`, and what each such gain adds."""
+    """`weights` are the base log-odds, and what each top gain adds if it reaches its threshold."""
 
     dictionaries: Dictionaries
-    threshold: int
+    thresholds: tuple[int, ...]
     weights: list[float]
 
 
@@ -87,7 +87,9 @@ def fit_toxicity(
     """Learn from the texts of the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     Null ids and labels are ignored, and of conflicting labels 1 wins. Equal texts count once, and
-    so do near copies of a toxic one. Without toxic examples every text gets the same low score.
+    so do near copies with one label, whose every rare word would otherwise seem to tell it: a text
+    is left out only if its five-word Jaccard similarity with a kept one is 0.8 or more. Without
+    toxic examples every text gets the same low score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -96,7 +98,7 @@ def fit_toxicity(
         known = stage(known)
         labelled = stage(texts.join(broadcast_if_few(known, known.count()), "doc_id"))
         distinct = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        examples = distinct.where("toxic = 0").union(_originals(distinct.where("toxic = 1"), stage))
+        examples = drop_near_copies(distinct, "toxic", stage)
         tallies = examples.mapInArrow(_tally, "window binary, docs long, toxic long")
         sums = [F.sum(name).alias(name) for name in ("docs", "toxic")]
         windows = stage(tallies.groupBy("window").agg(*sums))
@@ -121,31 +123,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def judge(gains: Column) -> Column:
-        reached = [(gains[place] >= model.threshold).cast("int") for place in range(_TOP)]
+        reached = [(gains[place] >= model.thresholds[place]).cast("int") for place in range(_TOP)]
         margin = sum(hit * weight for hit, weight in zip([F.lit(1), *reached], model.weights))
         return F.struct((1 / (1 + F.exp(-margin))).alias("score"), gains[0].alias("top_gain"))
 
     return with_fields(docs, let(model.dictionaries.top_gains(text_or_empty()), judge))
 
 
-def _originals(examples: DataFrame, stage: Stage) -> DataFrame:
-    """One text of each family of near copies, whose every rare word would otherwise seem toxic.
-
-    A text stays if it comes first among those that share any of its least shingle hashes.
-    """
-    shingles = "transform(words, (_, n) -> xxhash64(slice(words, n + 1, 5)))"
-    keys = [f"array_min(transform(shingles, h -> xxhash64(h, {n})))" for n in range(_FAMILY_KEYS)]
-    named = examples.withColumn("digest", F.xxhash64("text"))
-    keyed = stage(
-        named.withColumn("words", F.split("text", r"\s+"))
-        .withColumn("shingles", F.expr(f"slice({shingles}, 1, greatest(size(words) - 4, 1))"))
-        .selectExpr("digest", f"explode_outer(array({', '.join(keys)})) AS key")
-    )
-    firsts = keyed.groupBy("key").agg(F.min("digest").alias("first"))
-    later = lookup(keyed, firsts, ["key"]).where("digest > first")
-    return stage(named.join(later, "digest", "anti").select(examples.columns))
-
-
 def _telling(windows: DataFrame) -> Column:
     """Whether a window is in toxic documents so often that no window would be by chance.
 
@@ -169,17 +153,21 @@ def _train(windows: list[bytes]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, [sample] * 8, k=1024, d=8).as_bytes()
 
 
-def _calibrate(counts: list) -> tuple[int, list[float]]:
-    """The threshold, and its logistic weights, under which the labels are most likely."""
+def _calibrate(counts: list) -> tuple[tuple[int, ...], list[float]]:
+    """The thresholds, and their logistic weights, under which the labels are most likely.
+
+    Each top gain has its own threshold: a partial match that means little alone tells much when
+    it comes with others.
+    """
     gains = np.array([row["gains"] for row in counts]).reshape(-1, _TOP)
     toxic, docs = (np.array([row[name] for row in counts], float) for name in ("toxic", "docs"))
     fits = []
-    for threshold in _THRESHOLDS:
-        features = np.column_stack([np.ones(len(gains)), gains >= threshold])
+    for thresholds in product(_THRESHOLDS, repeat=_TOP):
+        features = np.column_stack([np.ones(len(gains)), gains >= thresholds])
         weights = logistic_regression(features, toxic, docs, _PRIOR, pull=0.5)
         margins = features @ weights
         misfit = docs @ np.logaddexp(0, margins) - toxic @ margins
-        fits.append((misfit, threshold, weights.tolist()))
+        fits.append((misfit, thresholds, weights.tolist()))
     return min(fits)[1:]
 
 
