@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm import corpus
 from tests.support.frames import frame, values
+from tests.support.plans import columns_into, recorded_steps
 from trastienda.llm import simhash
 from trastienda.llm.union_find import unite
 from trastienda.scratch import staging
@@ -85,3 +86,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(corpus.documents(spark)).collect() == []
+
+
+def test_neither_the_probes_nor_the_index_pass_through_a_broadcast(spark):
+    with recorded_steps() as plans:
+        simhash.drop_near_duplicates(corpus.numbered(spark, ["a b c", "d e f"]))
+    broadcasts = columns_into("BroadcastExchange", plans)
+    assert not any(columns & {"key", "filed"} for columns in broadcasts)
+    assert {"fingerprint", "free", "key"} in columns_into("Exchange", plans)

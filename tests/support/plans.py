@@ -33,3 +33,29 @@ def every_step_checked() -> Iterator[None]:
         patch.setattr(DataFrameWriter, "parquet", checked_write)
         patch.setattr(DataFrame, "checkpoint", checked_checkpoint)
         yield
+
+
+@contextmanager
+def recorded_steps() -> Iterator[list[str]]:
+    """The formatted plans of all that is written as Parquet or checkpointed in the block."""
+    write, checkpoint, plans = DataFrameWriter.parquet, DataFrame.checkpoint, []
+
+    def record(rows):
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        return rows
+
+    def recorded_write(writer, *arguments, **options):
+        record(writer._df)
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded_write)
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(record(rows)))
+        yield plans
+
+
+def columns_into(node: str, plans: list[str]) -> list[set[str]]:
+    """The names of the columns that enter each node of a kind, such as `Exchange`."""
+    inputs = re.findall(rf"\) {node}\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -133,7 +133,8 @@ def hamming_links(
         roomy = lookup(table, crowded, _BUCKET, "left_anti")
         buckets = roomy.groupBy(*_BUCKET).agg(F.collect_list(own).alias("filed"))
         close = F.filter("filed", lambda other: _distance(own, other).between(1, max_distance))
-        matches = lookup(probes, buckets, _BUCKET, "inner")
+        # Spark sizes the probes as if there were one per fingerprint, and would broadcast them.
+        matches = lookup(probes, buckets.hint("merge"), _BUCKET, "inner")
         found.append(matches.select(own.alias("node"), close.alias("partners")))
         if crowded.isEmpty():
             break
