@@ -94,3 +94,10 @@ def test_neither_the_probes_nor_the_index_pass_through_a_broadcast(spark):
     broadcasts = columns_into("BroadcastExchange", plans)
     assert not any(columns & {"key", "filed"} for columns in broadcasts)
     assert {"fingerprint", "free", "key"} in columns_into("Exchange", plans)
+
+
+def test_grouping_broadcasts_only_the_keys_of_crowded_buckets(spark):
+    with recorded_steps() as plans:
+        simhash.near_duplicate_groups(corpus.numbered(spark, ["a b c", "d e f"]))
+    broadcast = set().union(*columns_into("BroadcastExchange", plans))
+    assert broadcast == {"_lookup_free", "_lookup_key"}

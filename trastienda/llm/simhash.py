@@ -80,12 +80,14 @@ def near_duplicate_groups(
         distinct = stage(rows.select("fingerprint").distinct())
         components = unite(hamming_links(distinct, max_distance, bucket_size, stage), stage)
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), *IDENTITY)
+        # Both lookups grow with the corpus, and take far more memory than their files suggest.
+        linked = components.toDF("fingerprint", "group").hint("merge")
         grouped = stage(
-            lookup(rows, components.toDF("fingerprint", "group"), ["fingerprint"]).withColumns(
+            lookup(rows, linked, ["fingerprint"]).withColumns(
                 {"group": F.coalesce("group", "fingerprint"), "rank": rank}
             )
         )
-        leaders = grouped.groupBy("group").agg(F.min("rank").alias("leader"))
+        leaders = grouped.groupBy("group").agg(F.min("rank").alias("leader")).hint("merge")
         return checkpoint(
             lookup(grouped, leaders, ["group"]).select(
                 *IDENTITY,
