@@ -52,7 +52,7 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
         marked = feed.join(deliveries.select("lote", "watermark"), "lote")
         extracted = marked.where(is_pending(POS.time(), F.col("watermark"))).select(feed.columns)
         checked, standing, sales = prepare_deliveries(warehouse, extracted, stage)
-        with warehouse.compare(SALES, sales, CORRECTABLE) as changes:
+        with warehouse.compare(SALES, sales, CORRECTABLE, brief=True) as changes:
             inserted = sales.join(changes.where(F.col("operacion") != INSERT), "id_venta", "anti")
             log = stage(_run_log(deliveries, checked, standing, inserted))
             warehouse.insert_new(RUN_LOG, log)

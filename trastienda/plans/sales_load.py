@@ -94,7 +94,7 @@ def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     with ExitStack() as held:
         changes, _ = run_together(
             warehouse.spark,
-            partial(held.enter_context, warehouse.compare(SALES, sales, CORRECTABLE)),
+            partial(held.enter_context, warehouse.compare(SALES, sales, CORRECTABLE, brief=True)),
             partial(add_missing_parents, warehouse, sales),
         )
         warehouse.apply(SALES, changes)

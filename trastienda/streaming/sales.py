@@ -112,7 +112,8 @@ def follow_rejections(
 def _load_deliveries(warehouse: Warehouse, raw: DataFrame, _: str) -> None:
     with staging(warehouse.spark) as stage:
         *_, sales = prepare_deliveries(warehouse, raw, stage)
-        warehouse.upsert(SALES, sales, CORRECTABLE)
+        with warehouse.compare(SALES, sales, CORRECTABLE, brief=True) as changes:
+            warehouse.apply(SALES, changes)
 
 
 def _count_sales(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:

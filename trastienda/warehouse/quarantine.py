@@ -40,8 +40,7 @@ def quarantine(warehouse: Warehouse, source: Source | Table, rejected: DataFrame
         if count:
             with warehouse.lock(ERRORS):
                 stored = errors_between(warehouse, source, first, last)
-                replayed = lookup(stored, records.distinct(), records.columns, "semi")
-                new = records if replayed.isEmpty() else surplus_copies(records, replayed)
+                new = surplus_copies(records, stored) if _may_repeat(records, stored) else records
                 warehouse.append(ERRORS, new.withColumn("fuente", F.lit(source.name)))
     return count
 
@@ -52,3 +51,10 @@ def errors_between(
     """A source's errors in a range of record texts. Parquet's statistics rule out the others."""
     own = warehouse.read(ERRORS).where(F.col("fuente") == source.name)
     return own.where(F.col("registro_json").between(first, last))
+
+
+def _may_repeat(records: DataFrame, stored: DataFrame) -> bool:
+    """Whether any record has the digest of a stored one. The texts are not shuffled for this."""
+    digest = F.xxhash64(*records.columns).alias("digest")
+    known = records.select(digest).distinct()
+    return not lookup(stored.select(digest), known, ["digest"], "semi").isEmpty()
