@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.frames import frame, values
 from trastienda.plans.sales_load import load_all_sales
+from trastienda.streaming.sales import follow_sales
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import CROSSWALK, SALES, STORES
 
@@ -47,3 +48,18 @@ def test_a_repeated_load_pairs_whole_rows_only_where_they_change(warehouse, feed
     load_all_sales(warehouse, feed.where("seq > 0"))
     assert rows_with("antes", staged) == 1
     assert values(warehouse.read(SALES), "cantidad") == [1] * 19 + [5]
+
+
+@pytest.mark.parametrize("broadcast_values, folded", [(100, 1), (0, 20)])
+def test_a_stream_folds_only_resent_sales_while_they_are_few(
+    warehouse, feed, staged, tmp_path, monkeypatch, broadcast_values, folded
+):
+    monkeypatch.setattr("trastienda.operators.joins.MAX_BROADCAST_VALUES", broadcast_values)
+    feed.write.parquet(f"{tmp_path}/landing")
+
+    follow_sales(warehouse, f"{tmp_path}/landing", f"{tmp_path}/progress").awaitTermination()
+
+    assert rows_with("dedup_hash", staged) == folded
+    assert values(warehouse.read(SALES), "cantidad") == [1] * 19 + [5]
+    [hash_as_first_sent] = set(values(warehouse.read(SALES), "dedup_hash"))
+    assert len(hash_as_first_sent) == 32

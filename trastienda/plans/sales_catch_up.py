@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import time_literal
+from trastienda.operators.dedup import few_repeated_keys, settle_repeats
 from trastienda.operators.merge import INSERT
-from trastienda.operators.routing import is_pending, rejected
+from trastienda.operators.routing import accepted, is_pending, rejected
 from trastienda.plans.sales_load import add_missing_parents, check_against, stage_sales
 from trastienda.plans.sales_transform import CORRECTABLE, fold_deliveries, standing_per_delivery
 from trastienda.scratch import Stage, staging
@@ -71,14 +72,16 @@ def prepare_deliveries(
     """
     warehouse.require_whole()
     checked = stage(check_against(warehouse, raw))
+    resent = few_repeated_keys(accepted(checked), ["id_venta"], stage)
+    facts = standing_per_delivery(checked, warehouse.read(CUSTOMERS), resent)
     standing, _ = run_together(
         warehouse.spark,
-        partial(stage_sales, standing_per_delivery(checked, warehouse.read(CUSTOMERS)), stage),
+        partial(stage_sales, facts, stage),
         partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
     )
     sales, _ = run_together(
         warehouse.spark,
-        partial(stage, fold_deliveries(standing)),
+        partial(settle_repeats, standing, resent, lambda rows: stage(fold_deliveries(rows))),
         partial(add_missing_parents, warehouse, standing),
     )
     return checked, standing, sales

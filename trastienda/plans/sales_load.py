@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.retail import content_hash
 from trastienda.functions.times import time_literal
+from trastienda.operators.dedup import few_repeated_keys, settle_repeats
 from trastienda.operators.routing import extract_after, rejected
 from trastienda.plans.customers import stub_customers
 from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
@@ -118,7 +119,10 @@ def load_after(
             return LoadReport(0, 0, 0, 0, mark)
 
         def load_valid() -> int:
-            facts = conform_sales(first_arrivals(checked), warehouse.read(CUSTOMERS))
+            valid = checked.where(F.col("error").isNull())
+            resent = few_repeated_keys(valid, ["id_venta"], stage)
+            firsts = settle_repeats(valid, resent, first_arrivals)
+            facts = conform_sales(firsts, warehouse.read(CUSTOMERS))
             sales = stage_sales(facts, stage)
             return run_together(spark, sales.count, partial(upsert, warehouse, sales))[0]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from trastienda.functions.money import line_total
 from trastienda.functions.records import Rule, first_failure, unmapped_product_reason
 from trastienda.functions.retail import content_hash, sale_segment
 from trastienda.functions.times import day_of, time_literal
-from trastienda.operators.dedup import first_per_key
+from trastienda.operators.dedup import first_per_key, settle_repeats
 from trastienda.operators.joins import lookup
 from trastienda.operators.routing import accepted, is_pending
 from trastienda.plans.crosswalk import map_sku
@@ -95,9 +96,15 @@ def conform_sales(valid: DataFrame, customers: DataFrame, keep: Sequence[str] =
     return facts.withColumn("dedup_hash", content_hash())
 
 
-def standing_per_delivery(checked: DataFrame, customers: DataFrame) -> DataFrame:
-    """The fact row that each delivery (`lote`), loaded by itself, has for each sale."""
-    standing = first_per_key(accepted(checked), ["id_venta", "lote"], ["seq"])
+def standing_per_delivery(
+    checked: DataFrame, customers: DataFrame, resent: DataFrame | None = None
+) -> DataFrame:
+    """The fact row that each delivery (`lote`), loaded by itself, has for each sale.
+
+    `resent` may name all sales with several valid records, which spares the others a shuffle.
+    """
+    first = partial(first_per_key, key=["id_venta", "lote"], order=["seq"])
+    standing = settle_repeats(accepted(checked), resent, first)
     return conform_sales(standing, customers, keep=["lote"])
 
 
