@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.frames import frame, values
+from tests.support.frames import folder_of, frame, values
+from tests.support.plans import columns_into, recorded_steps
 from trastienda.plans.sales_load import load_all_sales
 from trastienda.streaming.sales import follow_sales
 from trastienda.tables.feeds import POS_FEED
@@ -63,3 +64,17 @@ def test_a_stream_folds_only_resent_sales_while_they_are_few(
     assert values(warehouse.read(SALES), "cantidad") == [1] * 19 + [5]
     [hash_as_first_sent] = set(values(warehouse.read(SALES), "dedup_hash"))
     assert len(hash_as_first_sent) == 32
+
+
+@pytest.mark.parametrize("day, shuffles", [("id DIV 25", 0), ("id % 4", 1)])
+def test_a_copy_is_compact_and_shuffled_only_if_out_of_order(empty_warehouse, day, shuffles):
+    sales = empty_warehouse.spark.range(100, numPartitions=4).selectExpr(
+        "id AS id_venta", f"date_add(DATE'2025-01-01', int({day})) AS fecha_venta"
+    )
+    with recorded_steps() as plans:
+        empty_warehouse.copy_in(SALES, sales)
+
+    assert len(columns_into("Exchange", plans)) == shuffles
+    assert values(empty_warehouse.read(SALES), *sales.columns) == values(sales)
+    files = map(pq.read_metadata, folder_of(empty_warehouse, SALES).rglob("part-*.parquet"))
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 4
