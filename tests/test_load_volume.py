@@ -6,10 +6,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.frames import folder_of, frame, values
 from tests.support.plans import columns_into, recorded_steps
+from trastienda.plans.sales_catch_up import load_deliveries
 from trastienda.plans.sales_load import load_all_sales
 from trastienda.streaming.sales import follow_sales
 from trastienda.tables.feeds import POS_FEED
-from trastienda.tables.star import CROSSWALK, SALES, STORES
+from trastienda.tables.star import CROSSWALK, ERRORS, SALES, STORES
 
 
 @pytest.fixture
@@ -78,3 +79,13 @@ def test_a_copy_is_compact_and_shuffled_only_if_out_of_order(empty_warehouse, da
     assert values(empty_warehouse.read(SALES), *sales.columns) == values(sales)
     files = map(pq.read_metadata, folder_of(empty_warehouse, SALES).rglob("part-*.parquet"))
     assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 4
+
+
+def test_only_rejected_records_are_staged_as_they_were_sent(warehouse, feed, staged):
+    load_deliveries(warehouse, feed.where("lote = 1").replace(7, None, "id_venta"))
+
+    checked = [batch for batch in staged if "momento" in batch.column_names]
+    assert rows_with("created_at", checked) == rows_with("id_producto", checked) == 1
+    [record] = values(warehouse.read(ERRORS), "registro_json")
+    assert "2025-01-15 12:00:00" in record and feed.first().id_producto in record
+    assert warehouse.read(SALES).count() == 19

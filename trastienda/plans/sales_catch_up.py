@@ -15,7 +15,7 @@ from trastienda.functions.times import time_literal
 from trastienda.operators.dedup import few_repeated_keys, settle_repeats
 from trastienda.operators.merge import INSERT
 from trastienda.operators.routing import accepted, is_pending, rejected
-from trastienda.plans.sales_load import add_missing_parents, check_against, stage_sales
+from trastienda.plans.sales_load import add_missing_parents, stage_checked, stage_sales
 from trastienda.plans.sales_transform import CORRECTABLE, fold_deliveries, standing_per_delivery
 from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
@@ -23,7 +23,7 @@ from trastienda.sources.systems import POS
 from trastienda.tables.declaration import TIME, Field, Table
 from trastienda.tables.star import CUSTOMERS, SALES
 from trastienda.warehouse.quarantine import quarantine
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import CODEC, Warehouse
 from trastienda.warehouse.watermarks import save_mark, saved_mark
 
 RUN_LOG = Table(
@@ -48,7 +48,7 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
 
     The log is written before the sales, since a retry would take its own inserts for stored sales.
     """
-    with staging(warehouse.spark) as stage:
+    with staging(warehouse.spark, CODEC) as stage:
         deliveries = stage(delivery_marks(feed, saved_mark(warehouse, POS)))
         marked = feed.join(deliveries.select("lote", "watermark"), "lote")
         extracted = marked.where(is_pending(POS.time(), F.col("watermark"))).select(feed.columns)
@@ -71,7 +71,7 @@ def prepare_deliveries(
     its `fold_deliveries`.
     """
     warehouse.require_whole()
-    checked = stage(check_against(warehouse, raw))
+    checked = stage_checked(warehouse, raw, stage)
     resent = few_repeated_keys(accepted(checked), ["id_venta"], stage)
     facts = standing_per_delivery(checked, warehouse.read(CUSTOMERS), resent)
     standing, _ = run_together(

@@ -12,18 +12,25 @@ from pyspark.sql import functions as F
 from trastienda.functions.retail import content_hash
 from trastienda.functions.times import time_literal
 from trastienda.operators.dedup import few_repeated_keys, settle_repeats
+from trastienda.operators.joins import is_little_text
 from trastienda.operators.routing import extract_after, rejected
+from trastienda.plans.crosswalk import active_mappings
 from trastienda.plans.customers import stub_customers
-from trastienda.plans.sales_transform import CORRECTABLE, check_sales, conform_sales, first_arrivals
+from trastienda.plans.sales_transform import (
+    CORRECTABLE,
+    check_sales,
+    conform_staged,
+    first_arrivals,
+)
 from trastienda.scratch import Stage, checkpoint, staging
 from trastienda.session import run_together
 from trastienda.sources.csv_files import read_pos_csv
 from trastienda.sources.ingest import as_feed, quarantine_unreadable
 from trastienda.sources.systems import POS
-from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES
+from trastienda.tables.star import CROSSWALK, CUSTOMERS, SALES, STORES, TILL_CODES
 from trastienda.warehouse.calendar import cover_sales
 from trastienda.warehouse.quarantine import quarantine
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import CODEC, Warehouse
 from trastienda.warehouse.watermarks import save_mark, saved_mark
 
 
@@ -72,8 +79,21 @@ def load_all_sales(warehouse: Warehouse, feed: DataFrame) -> LoadReport:
 
 
 def check_against(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """`check_sales` with the warehouse's current crosswalk and stores."""
-    return check_sales(raw, warehouse.read(CROSSWALK), warehouse.read(STORES))
+    """`check_sales` with the warehouse's current crosswalk and stores.
+
+    Spark would size the till's mappings by those of all systems, and shuffle the feed too soon.
+    """
+    crosswalk = warehouse.read(CROSSWALK)
+    if is_little_text(active_mappings(crosswalk, TILL_CODES)):
+        crosswalk = F.broadcast(crosswalk)
+    return check_sales(raw, crosswalk, warehouse.read(STORES))
+
+
+def stage_checked(warehouse: Warehouse, raw: DataFrame, stage: Stage) -> DataFrame:
+    """Stage `check_against`. Only a rejected record keeps its time and code as they were sent."""
+    failed = F.col("error").isNotNull()
+    as_sent = {name: F.when(failed, F.col(name)) for name in ("created_at", "id_producto")}
+    return stage(check_against(warehouse, raw).withColumns(as_sent))
 
 
 def stage_sales(facts: DataFrame, stage: Stage) -> DataFrame:
@@ -113,8 +133,8 @@ def load_after(
     """
     spark = warehouse.spark
     warehouse.require_whole()
-    with staging(spark) as stage:
-        checked = stage(check_against(warehouse, extract_after(feed, POS.time(), mark)))
+    with staging(spark, CODEC) as stage:
+        checked = stage_checked(warehouse, extract_after(feed, POS.time(), mark), stage)
         if checked.isEmpty():
             return LoadReport(0, 0, 0, 0, mark)
 
@@ -122,7 +142,7 @@ def load_after(
             valid = checked.where(F.col("error").isNull())
             resent = few_repeated_keys(valid, ["id_venta"], stage)
             firsts = settle_repeats(valid, resent, first_arrivals)
-            facts = conform_sales(firsts, warehouse.read(CUSTOMERS))
+            facts = conform_staged(firsts, warehouse.read(CUSTOMERS))
             sales = stage_sales(facts, stage)
             return run_together(spark, sales.count, partial(upsert, warehouse, sales))[0]
 

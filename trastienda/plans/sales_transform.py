@@ -43,8 +43,9 @@ def check_sales(raw: DataFrame, crosswalk: DataFrame, stores: DataFrame) -> Data
         (F.col("total_venta").isNull(), "total_venta fuera de rango"),
     )
     return (
-        map_sku(raw.withColumn("momento", POS.time()), crosswalk)
+        map_sku(raw, crosswalk)
         .join(known_stores, "id_tienda", "left")
+        .withColumn("momento", POS.time())
         .withColumn("total_venta", line_total().try_cast(MONEY))
         .withColumn("error", error)
         .drop("tienda_conocida")
@@ -96,6 +97,13 @@ def conform_sales(valid: DataFrame, customers: DataFrame, keep: Sequence[str] =
     return facts.withColumn("dedup_hash", content_hash())
 
 
+def conform_staged(valid: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`conform_sales` for records that are cheap to read twice. Anonymous ones skip the join."""
+    named = F.col("id_cliente").isNotNull()
+    anonymous = conform_sales(valid.where(~named), customers.limit(0), keep)
+    return conform_sales(valid.where(named), customers, keep).union(anonymous)
+
+
 def standing_per_delivery(
     checked: DataFrame, customers: DataFrame, resent: DataFrame | None = None
 ) -> DataFrame:
@@ -105,7 +113,7 @@ def standing_per_delivery(
     """
     first = partial(first_per_key, key=["id_venta", "lote"], order=["seq"])
     standing = settle_repeats(accepted(checked), resent, first)
-    return conform_sales(standing, customers, keep=["lote"])
+    return conform_staged(standing, customers, keep=["lote"])
 
 
 def fold_deliveries(standing: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from trastienda.streaming.totals import LAST_BATCH, add_to_totals
 from trastienda.tables.declaration import MONEY_TOTAL, TIME, ByHash, ByPeriod, Field, Table
 from trastienda.tables.feeds import POS_FEED
 from trastienda.tables.star import SALES
-from trastienda.warehouse.store import Warehouse
+from trastienda.warehouse.store import CODEC, Warehouse
 
 # A store's day is flagged from this many rows on, if more than this share of them is invalid.
 ALERT_MIN_ROWS = 5
@@ -110,7 +110,7 @@ def follow_rejections(
 
 
 def _load_deliveries(warehouse: Warehouse, raw: DataFrame, _: str) -> None:
-    with staging(warehouse.spark) as stage:
+    with staging(warehouse.spark, CODEC) as stage:
         *_, sales = prepare_deliveries(warehouse, raw, stage)
         with warehouse.compare(SALES, sales, CORRECTABLE, brief=True) as changes:
             warehouse.apply(SALES, changes)
