@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.frames import folder_of, frame, values
 from tests.support.plans import columns_into, recorded_steps
+from trastienda.functions.retail import content_hash
 from trastienda.plans.sales_catch_up import load_deliveries
 from trastienda.plans.sales_load import load_all_sales
 from trastienda.streaming.sales import follow_sales
@@ -89,3 +90,13 @@ def test_only_rejected_records_are_staged_as_they_were_sent(warehouse, feed, sta
     [record] = values(warehouse.read(ERRORS), "registro_json")
     assert "2025-01-15 12:00:00" in record and feed.first().id_producto in record
     assert warehouse.read(SALES).count() == 19
+
+
+def test_new_sales_are_hashed_after_their_last_shuffle(warehouse, feed):
+    with recorded_steps() as plans:
+        load_all_sales(warehouse, feed)
+
+    [insert] = [text for text in plans if "md5(" in text]
+    assert insert.index("md5(") > insert.rindex(") Exchange\n")
+    sales = warehouse.read(SALES)
+    assert sales.where(sales.dedup_hash == content_hash()).count() == 20

@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trastienda.functions.retail import content_hash
 from trastienda.functions.times import time_literal
 from trastienda.operators.dedup import few_repeated_keys, settle_repeats
 from trastienda.operators.merge import INSERT
 from trastienda.operators.routing import accepted, is_pending, rejected
-from trastienda.plans.sales_load import add_missing_parents, stage_checked, stage_sales
+from trastienda.plans.sales_load import add_missing_parents, apply_sales, stage_checked, stage_sales
 from trastienda.plans.sales_transform import CORRECTABLE, fold_deliveries, standing_per_delivery
 from trastienda.scratch import Stage, staging
 from trastienda.session import run_together
@@ -57,7 +58,7 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
             inserted = sales.join(changes.where(F.col("operacion") != INSERT), "id_venta", "anti")
             log = stage(_run_log(deliveries, checked, standing, inserted))
             warehouse.insert_new(RUN_LOG, log)
-            warehouse.apply(SALES, changes)
+            apply_sales(warehouse, changes)
         if last_advance := log.orderBy(F.desc("nuevo_watermark"), "lote").first():
             save_mark(warehouse, POS, last_advance.nuevo_watermark, last_advance.extraidos)
 
@@ -68,7 +69,7 @@ def prepare_deliveries(
     """Write all that must precede the upsert of some deliveries: errors, customers and days.
 
     Returns, all staged, the checked records, their `standing_per_delivery` and, for the upsert,
-    its `fold_deliveries`.
+    its `fold_deliveries`. A sale that needed no folding gets its hash from `apply_sales`.
     """
     warehouse.require_whole()
     checked = stage_checked(warehouse, raw, stage)
@@ -79,9 +80,14 @@ def prepare_deliveries(
         partial(stage_sales, facts, stage),
         partial(quarantine, warehouse, POS, rejected(checked, raw.columns)),
     )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return stage(fold_deliveries(rows.withColumn("dedup_hash", content_hash())))
+
+    unhashed = standing.withColumn("dedup_hash", F.lit(None).cast("string"))
     sales, _ = run_together(
         warehouse.spark,
-        partial(settle_repeats, standing, resent, lambda rows: stage(fold_deliveries(rows))),
+        partial(settle_repeats, unhashed, resent, fold),
         partial(add_missing_parents, warehouse, standing),
     )
     return checked, standing, sales

@@ -110,15 +110,21 @@ def add_missing_parents(warehouse: Warehouse, sales: DataFrame) -> None:
     )
 
 
+def apply_sales(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Write compared fact rows. An insert without a hash gets it once it has been shuffled."""
+    warehouse.apply(SALES, changes, {"dedup_hash": F.coalesce("dedup_hash", content_hash())})
+
+
 def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Insert new, staged fact rows and apply the others as corrections."""
+    """Insert the new rows of `stage_sales` and apply the others as corrections."""
+    sales = sales.drop("dedup_hash")
     with ExitStack() as held:
         changes, _ = run_together(
             warehouse.spark,
             partial(held.enter_context, warehouse.compare(SALES, sales, CORRECTABLE, brief=True)),
             partial(add_missing_parents, warehouse, sales),
         )
-        warehouse.apply(SALES, changes)
+        apply_sales(warehouse, changes)
 
 
 def load_after(

@@ -10,7 +10,7 @@ from trastienda.functions.money import ratio
 from trastienda.functions.records import record_json
 from trastienda.functions.times import day_of, floor_time
 from trastienda.plans.sales_catch_up import prepare_deliveries
-from trastienda.plans.sales_load import check_against
+from trastienda.plans.sales_load import apply_sales, check_against
 from trastienda.plans.sales_transform import CORRECTABLE, first_arrivals
 from trastienda.scratch import staging
 from trastienda.session import run_together
@@ -113,7 +113,7 @@ def _load_deliveries(warehouse: Warehouse, raw: DataFrame, _: str) -> None:
     with staging(warehouse.spark, CODEC) as stage:
         *_, sales = prepare_deliveries(warehouse, raw, stage)
         with warehouse.compare(SALES, sales, CORRECTABLE, brief=True) as changes:
-            warehouse.apply(SALES, changes)
+            apply_sales(warehouse, changes)
 
 
 def _count_sales(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
